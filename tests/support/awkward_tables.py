@@ -45,8 +45,8 @@ _SPELLINGS = {
 _QUESTIONS = [
     None,
     "",
-    " \t　\xa0\n",
-    "​",
+    " \t\N{IDEOGRAPHIC SPACE}\N{NO-BREAK SPACE}\n",
+    "\N{ZERO WIDTH SPACE}",
     "系统中有多少用户？",
     "新用户 流失率",
     "流 失 比 例",
@@ -89,7 +89,7 @@ class _Dice:
             name: self.optional(pools.get(data_type) or [None, *_SPELLINGS[name] * 8, *HARD_TEXTS])
             for name, data_type in CUSTOMERS.types.items()
         }
-        ids = [None, *[0] * 10, *range(2**40, 2**40 + 300, 3)]
+        ids = [*[None] * 5, *[0] * 10, *range(2**40, 2**40 + 300, 3)]
         return {**row, "customer_id": self.optional(ids), "churn": self.optional([None, 2, *[0, 0, 1] * 5]), **fixed}
 
 
