@@ -29,6 +29,7 @@ _OPTIONS = {
     "file_format": ("--format", {"choices": inputs.SHEET_FORMATS, "default": "parquet", "help": "of the input"}),
     "snapshot": ("--snapshot", {"required": True, "help": "the accepted customer table, as Parquet"}),
     "model": ("--model", {"required": True, "help": "the output location of the job that saved it"}),
+    "preprocessing": ("--preprocessing", {"required": True, "help": "the output location of the job that saved it"}),
     "kind": ("--kind", {"required": True, "choices": LAYOUTS, "help": "what the files hold"}),
     "as_table": ("--uploads-table", {"action": "store_true", "help": "the input is a table of files, not a folder"}),
     "strict": ("--strict", {"action": "store_true", "help": "stop on failed checks, naming each"}),
@@ -64,8 +65,8 @@ def _uploads(spark: SparkSession, source: str, as_table: bool, kind: str, extens
     return uploads.read_folder(spark, inputs.locate(spark, source), kind, extension)
 
 
-def _saved(spark: SparkSession, model: str) -> runs.Run:
-    return runs.require_current_run(spark, inputs.locate(spark, model))
+def _saved(spark: SparkSession, location: str) -> runs.Run:
+    return runs.require_current_run(spark, inputs.locate(spark, location))
 
 
 @command
@@ -188,6 +189,18 @@ def prepare_features(spark: SparkSession, source: str, output: str, file_format:
     modelling.prepare_features(_customers(spark, source, file_format), output, seed)
 
 
+@command
+def learn_preprocessing(spark: SparkSession, source: str, output: str, file_format: str) -> None:
+    """Learn fill values, scaling and categories from a whole table, and save them."""
+    modelling.learn_preprocessing(_customers(spark, source, file_format), output)
+
+
+@command
+def encode_updates(spark: SparkSession, source: str, preprocessing: str, output: str) -> None:
+    """Build the model matrix of customer updates with saved preprocessing, without learning anything."""
+    modelling.encode_updates(_table(spark, source, "customer_updates"), _saved(spark, preprocessing), output)
+
+
 @command
 def compare_models(spark: SparkSession, source: str, output: str, file_format: str, chosen: str, seed: int) -> None:
     """Compare a baseline and three classifiers; then score, explain and save the chosen one."""

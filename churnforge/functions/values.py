@@ -1,25 +1,25 @@
 """Missing values, flags and row-wise arithmetic."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
+def quoted(name: str) -> str:
+    """A column name as SQL text, even if it holds dots or backticks.
 
-def nan_as_null(number: Column) -> Column:
-    return F.nanvl(number, F.lit(None))
+    Operators that repeat an expression for every column of a wide table write it as SQL: that is one call
+    into the JVM, where the Column API takes dozens.
+    """
+    return "`" + name.replace("`", "``") + "`"
 
 
-def is_finite(number: Column) -> Column:
-    """False for null, NaN and both infinities."""
-    return holds(F.abs(number) < float("inf"))
+def column(name: str) -> Column:
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def holds(condition: Column) -> Column:
@@ -52,9 +52,22 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return row_sum(condition.cast("bigint") for condition in conditions)
 
 
+def _sum_sql(terms: Sequence[str]) -> str:
+    """Add up by halves, so that the expression stays shallow even for thousands of columns."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0L"
+    middle = len(terms) // 2
+    return f"({_sum_sql(terms[:middle])} + {_sum_sql(terms[middle:])})"
+
+
 def missing_cells(names: Iterable[str]) -> Column:
     """How many of the named columns are null in a row."""
-    return count_true(column(name).isNull() for name in names)
+    return F.expr(_sum_sql([f"bigint({quoted(name)} IS NULL)" for name in names]))
+
+
+def non_finite_cells(names: Iterable[str]) -> Column:
+    """How many of the named columns are null, NaN or infinite in a row."""
+    return F.expr(_sum_sql([f"if(abs({quoted(name)}) < double('inf'), 0L, 1L)" for name in names]))
 
 
 def total(number: Column | str) -> Column:

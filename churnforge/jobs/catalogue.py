@@ -37,8 +37,7 @@ def export_catalogue(listings: DataFrame, output: str) -> DataFrame:
     A spreadsheet knows no empty text, so that is exported as a missing value.
     """
     no_empty_text = {name: F.nullif(F.col(name), F.lit("")) for name in columns_of_type(listings, StringType)}
-    sheet = spread(listings).withColumns(no_empty_text).select(*PRODUCTS.names).toDF(*PRODUCTS.headers)
     with publish(listings.sparkSession, output) as run:
-        exported = run.write_csv("catalogue", sheet)
+        exported = run.write_csv("catalogue", spread(listings).withColumns(no_empty_text), PRODUCTS.header_of)
         run.verify_csv("catalogue", PRODUCTS.headers, listings.count())
-    return exported.toDF(*PRODUCTS.names)
+    return exported

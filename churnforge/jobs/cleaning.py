@@ -6,39 +6,46 @@ from pyspark.sql import functions as F
 from churnforge import domain
 from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.operators.checks import require_passed
-from churnforge.operators.cleaning import cleaning_log, fill_with_median, replace_synonyms
-from churnforge.operators.duplicates import duplicate_summary
+from churnforge.operators.cleaning import cleaning_log, fill_with_median, repair, replace_synonyms
+from churnforge.operators.duplicates import COPIES, count_copies, duplicate_summary
 from churnforge.operators.outliers import outlier_report
 from churnforge.operators.profiling import missing_report, quality_report, value_counts
 from churnforge.operators.quantiles import Histogram
 from churnforge.operators.rules import rule_report
 from churnforge.reports import audit, updates
-from churnforge.runtime.parallel import concurrently, spread
-from churnforge.runtime.scratch import cached
-from churnforge.sources.runs import publish
+from churnforge.runtime.parallel import concurrently
+from churnforge.runtime.scratch import cached, materialize
+from churnforge.schema import CUSTOMERS
+from churnforge.sources.runs import Reports, publish
 
 
 def _outliers(cleaned: DataFrame) -> DataFrame:
     return outlier_report(Histogram.of_columns(cleaned, domain.OUTLIER_COLUMNS))
 
 
+def _deliver(cleaned: DataFrame, reports: Reports, output: str) -> None:
+    """Publish the sheet as `customers`, under the headers that it has in uploaded files, with its reports."""
+    with publish(cleaned.sparkSession, output) as run:
+        concurrently(
+            run.spark,
+            [lambda: run.write_csv("customers", cleaned, CUSTOMERS.header_of), lambda: run.write_reports(reports)],
+        )
+
+
 def quick_clean(raw: DataFrame, output: str) -> DataFrame:
     """Fill gaps and unify spellings, keep every row, and count duplicates, outliers and rule breaks."""
     recipe = domain.QUICK_CLEANING
     filled = fill_with_median(raw, recipe.median_columns)
     cleaned = replace_synonyms(filled, recipe.synonyms)
-    with publish(raw.sparkSession, output) as run:
-        run.write_reports(
-            {
-                "customers": spread(cleaned),
-                "duplicates": duplicate_summary(filled, CUSTOMER_ID),
-                "outliers": lambda: _outliers(cleaned),
-                "frequencies": lambda: value_counts(cleaned, list(recipe.synonyms)),
-                "missing_before": missing_report(raw),
-                "missing_after": missing_report(filled),
-                "business_rules": rule_report(cleaned, domain.BUSINESS_RULES),
-            }
-        )
+    reports = {
+        "missing_before": lambda: missing_report(raw),
+        "missing_after": lambda: missing_report(filled),
+        "duplicates": lambda: duplicate_summary(count_copies(filled), CUSTOMER_ID),
+        "frequencies": lambda: value_counts(cleaned, list(recipe.synonyms)),
+        "outliers": lambda: _outliers(cleaned),
+        "business_rules": lambda: rule_report(cleaned, domain.BUSINESS_RULES),
+    }
+    _deliver(cleaned, reports, output)
     return cleaned
 
 
@@ -47,24 +54,24 @@ def audited_clean(raw: DataFrame, output: str, strict: bool = False) -> DataFram
 
     The job stops if cleaning has left anything undone. A strict run also stops on null labels.
     """
+    recipe = domain.AUDITED_CLEANING
     if strict:
         require_passed(audit.null_label_checks(raw), "the raw sheet")
-    cleaned = audit.clean_customers(raw)
+    # The only shuffle of whole rows; the cleaned table, the log and the duplicate counts all read its result.
+    counted = materialize(count_copies(raw), "distinct-rows")
+    cleaned = audit.with_derived_columns(repair(counted.drop(COPIES), recipe))
     require_passed(audit.cleaning_checks(cleaned, fillable_only=True), "the cleaned sheet")
-    with publish(raw.sparkSession, output) as run:
-        run.write_reports(
-            {
-                "customers": cleaned,
-                "quality_before": lambda: quality_report(raw).orderBy("ordinal"),
-                "quality_after": lambda: quality_report(cleaned).orderBy("ordinal"),
-                "cleaning_log": lambda: cleaning_log(raw, domain.AUDITED_CLEANING),
-                "duplicates": lambda: duplicate_summary(raw, CUSTOMER_ID),
-                "outliers": lambda: _outliers(cleaned),
-                "frequencies": lambda: value_counts(raw, audit.SPELLING_COLUMNS),
-                "churn_rate": raw.agg(F.bround(F.avg(CHURN), 4).alias("churn_rate")),
-                "business_rules": rule_report(cleaned, domain.BUSINESS_RULES),
-            }
-        )
+    reports = {
+        "quality_before": lambda: quality_report(raw).orderBy("ordinal"),
+        "quality_after": lambda: quality_report(cleaned).orderBy("ordinal"),
+        "cleaning_log": lambda: cleaning_log(counted, recipe),
+        "duplicates": lambda: duplicate_summary(counted, CUSTOMER_ID),
+        "frequencies": lambda: value_counts(raw, audit.SPELLING_COLUMNS),
+        "churn_rate": lambda: raw.agg(F.bround(F.avg(CHURN), 4).alias("churn_rate")),
+        "outliers": lambda: _outliers(cleaned),
+        "business_rules": lambda: rule_report(cleaned, domain.BUSINESS_RULES),
+    }
+    _deliver(cleaned, reports, output)
     return cleaned
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.functions.text import sentence
 from churnforge.operators.ordering import SORT_ORDER
 from churnforge.reports import assistant, dashboard
 from churnforge.reports.assistant import Phrasebook
@@ -40,8 +41,9 @@ def export_category_slices(snapshot: DataFrame, output: str) -> DataFrame:
     """
     spark = snapshot.sparkSession
     rows = dashboard.selections(SegmentReports(snapshot).by_category()).withColumn("export", F.sha2("selection", 256))
-    index = rows.where(F.col(SORT_ORDER) == 1).select("export", "selection", dashboard.download_name().alias("file_name"))
-    one_file_each = rows.repartition("export").sortWithinPartitions("export", SORT_ORDER).select(*CATEGORY_HEADERS, "export")
+    index = rows.where(F.col(SORT_ORDER) == 1).select("export", "selection", dashboard.download_name())
+    in_order = rows.repartition("export").sortWithinPartitions("export", SORT_ORDER)
+    one_file_each = in_order.select(*CATEGORY_HEADERS, "export")
     with publish(spark, output) as run:
         index, _ = concurrently(
             spark,
@@ -51,13 +53,14 @@ def export_category_slices(snapshot: DataFrame, output: str) -> DataFrame:
             ],
         )
     exported = exports.read_export(spark, run.path("slices"), one_file_each.schema)
-    return exported.join(index, "export").select("selection", "category", "file_name", "users", "churn_rate", "avg_orders")
+    named = exported.join(index, "export")
+    return named.select("selection", "category", "file_name", "users", "churn_rate", "avg_orders")
 
 
 def respond_to_requests(requests: DataFrame, snapshot: DataFrame, output: str) -> DataFrame:
     """Answer every request for the category table, as JSON lines with `request_id` and `response`."""
     responses = dashboard.category_responses(requests, SegmentReports(snapshot).by_category())
-    line = F.concat(F.lit('{"request_id":'), F.col("request_id").cast("string"), F.lit(',"response":'), "response", F.lit("}"))
+    line = sentence('{{"request_id":{request_id},"response":{response}}}')
     with publish(requests.sparkSession, output) as run:
         responses.select(line).write.text(run.path("responses"))
     return responses

@@ -7,7 +7,6 @@ from churnforge import domain
 from churnforge.operators.aggregation import ROW_COUNT, summarize
 from churnforge.operators.cleaning import Recipe, clean
 from churnforge.reports import measures as m
-from churnforge.runtime.parallel import concurrently
 from churnforge.runtime.scratch import cached
 from churnforge.schema import CUSTOMERS, SheetLayout
 from churnforge.sources import csv_uploads
@@ -26,38 +25,24 @@ def _workbook_records(uploads: DataFrame, layout: SheetLayout) -> DataFrame:
 
 def ingest_workbooks(uploads: DataFrame, layout: SheetLayout, output: str) -> DataFrame:
     """Read many workbooks into the typed table `rows`, and list the `refused_files`."""
-    spark = uploads.sparkSession
-    with publish(spark, output) as run, cached(_workbook_records(uploads, layout)) as records:
-        rows, _ = concurrently(
-            spark,
-            [
-                lambda: run.write_table("rows", accepted_rows(records, layout, "sheet_row")),
-                lambda: run.write_csv("refused_files", refused_files(records)),
-            ],
-        )
-    return rows
+    with publish(uploads.sparkSession, output) as run, cached(_workbook_records(uploads, layout)) as records:
+        run.write_csv("refused_files", refused_files(records))
+        return run.write_table("rows", accepted_rows(records, layout, "sheet_row"))
 
 
 def ingest_csv(uploads: DataFrame, layout: SheetLayout, output: str) -> DataFrame:
     """Read many CSV files into the typed table `rows`, and set `refused_files` and `refused_records` aside."""
-    spark = uploads.sparkSession
-    with publish(spark, output) as run, cached(csv_uploads.decode_csv(uploads, layout)) as records:
-        rows, _, _ = concurrently(
-            spark,
-            [
-                lambda: run.write_table("rows", accepted_rows(records, layout, "record_number")),
-                lambda: run.write_csv("refused_files", refused_files(records)),
-                lambda: run.write_json("refused_records", refused_records(records)),
-            ],
-        )
-    return rows
+    with publish(uploads.sparkSession, output) as run, cached(csv_uploads.decode_csv(uploads, layout)) as records:
+        run.write_csv("refused_files", refused_files(records))
+        run.write_json("refused_records", refused_records(records))
+        return run.write_table("rows", accepted_rows(records, layout, "record_number"))
 
 
 def report_csv_schemas(uploads: DataFrame, output: str) -> DataFrame:
-    """Infer the column types of every CSV file, to find those that drift from the declared schema."""
+    """Infer the column types of every CSV file. Returns where they `drift` from the declared schema."""
     with publish(uploads.sparkSession, output) as run:
-        reports = {"schemas": csv_uploads.infer_schemas(uploads), "files": uploads.select("file_id", "file_name")}
-        return run.write_reports(reports)["schemas"]
+        inferred = run.write_table("schemas", csv_uploads.infer_schemas(uploads))
+        return run.write_csv("drift", csv_uploads.schema_drift(uploads, inferred))
 
 
 def report_workbook_lifecycle(uploads: DataFrame, output: str) -> DataFrame:

@@ -9,7 +9,7 @@ from churnforge.ml import evaluation
 from churnforge.ml.baselines import BASELINE, ClassBalance
 from churnforge.ml.experiment import Experiment
 from churnforge.ml.explain import feature_importance
-from churnforge.ml.features import feature_schema, with_derived_features
+from churnforge.ml.features import feature_schema, update_features, with_derived_features
 from churnforge.ml.models import FOREST, ChurnModel, fit_preprocessor, require_known_model
 from churnforge.ml.preprocessing import Preprocessor, matrix_checks
 from churnforge.ml.split import SEED, SPLIT, held_out_rows, split_summary, stratified_split, train_rows
@@ -18,14 +18,18 @@ from churnforge.operators.checks import require_passed
 from churnforge.operators.cleaning import replace_synonyms
 from churnforge.operators.ordering import SORT_ORDER
 from churnforge.reports.audit import require_trainable
-from churnforge.runtime.parallel import concurrently, spread
+from churnforge.runtime.parallel import concurrently
 from churnforge.runtime.scratch import checkpoint
 from churnforge.sources.runs import Run, publish
 
-PREPROCESSOR = "preprocessor.json"
-
+_PREPROCESSOR = "preprocessor.json"
 _MATRIX_KEYS = (CUSTOMER_ID, CHURN, SPLIT)
 _PREVIEW_ROWS = 20
+_BASELINE_METRICS = {
+    "accuracy": "baseline_accuracy",
+    "churn_recall": "baseline_recall",
+    "predicted_churn_count": "baseline_predicted",
+}
 # Train and test count as alike while their churn rates differ by less than this.
 _RATE_GAP_LIMIT = 0.01
 
@@ -34,44 +38,43 @@ def learn_preprocessing(train: DataFrame, output: str) -> Preprocessor:
     """Learn fills, scaling and categories from a whole table, and save them for `encode_updates`."""
     preprocessor = fit_preprocessor(train)
     with publish(train.sparkSession, output) as run:
-        run.write_document(PREPROCESSOR, preprocessor.to_document())
+        run.write_document(_PREPROCESSOR, preprocessor.to_document())
     return preprocessor
 
 
-def saved_preprocessing(run: Run) -> Preprocessor:
-    """What a run of `learn_preprocessing`, `build_matrix` or `prepare_features` has learned."""
-    return Preprocessor.from_document(run.read_document(PREPROCESSOR))
-
-
-def encode_updates(updates: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    """The compact matrix of newly delivered rows, one for each distinct update."""
-    rows = replace_synonyms(updates.drop("exported_at", "received_at", CUSTOMER_ID, CHURN).distinct(), domain.SYNONYMS)
-    return preprocessor.compact_matrix(with_derived_features(rows), ["update_id"])
+def encode_updates(updates: DataFrame, learned: Run, output: str) -> DataFrame:
+    """Write the `matrix` of newly delivered rows, by what an earlier run has learned and saved."""
+    preprocessor = Preprocessor.from_document(learned.read_document(_PREPROCESSOR))
+    with publish(updates.sparkSession, output) as run:
+        return run.write_table("matrix", preprocessor.matrix(update_features(updates), ["update_id"]))
 
 
 def _write_matrix(run: Run, split: DataFrame) -> tuple[Preprocessor, DataFrame]:
     """Learn from the train rows, write the matrix of all rows, and stop unless it is whole and finite."""
     preprocessor = fit_preprocessor(train_rows(split))
-    run.write_document(PREPROCESSOR, preprocessor.to_document())
-    matrix = run.write_table("matrix", preprocessor.matrix(with_derived_features(spread(split)), _MATRIX_KEYS))
+    run.write_document(_PREPROCESSOR, preprocessor.to_document())
+    matrix = run.write_table("matrix", preprocessor.matrix(with_derived_features(split), _MATRIX_KEYS))
     require_passed(matrix_checks(matrix, preprocessor, _MATRIX_KEYS), "the model matrix")
     return preprocessor, matrix
 
 
+def _with_width(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    return df.withColumn("matrix_width", F.lit(len(preprocessor.names)).cast("bigint"))
+
+
 def build_matrix(snapshot: DataFrame, output: str, seed: int = SEED) -> DataFrame:
     """Split the snapshot and write the full named `matrix`. Returns its compact form and `matrix_width`."""
     split = stratified_split(snapshot, seed=seed)
     with publish(snapshot.sparkSession, output) as run:
         preprocessor, _ = _write_matrix(run, split)
-    compact = preprocessor.compact_matrix(with_derived_features(split), _MATRIX_KEYS)
-    return compact.withColumn("matrix_width", F.lit(len(preprocessor.names)).cast("bigint"))
+    return _with_width(preprocessor.compact_matrix(with_derived_features(split), _MATRIX_KEYS), preprocessor)
 
 
 def _split_report(split: DataFrame) -> DataFrame:
     """For train and for test, its size and churn, and what the baseline achieves on it."""
     majority = ClassBalance.of(train_rows(split)).majority
     outcomes = evaluation.confusion_counts(evaluation.by_model(split, {BASELINE: majority}, [SPLIT]), [SPLIT])
-    baseline = evaluation.with_metrics(outcomes).select(SPLIT, "accuracy", "churn_recall", "predicted_churn_count")
+    baseline = evaluation.with_metrics(outcomes).select(SPLIT, *_BASELINE_METRICS)
     return checkpoint(split_summary(split).join(F.broadcast(baseline), SPLIT))
 
 
@@ -91,13 +94,10 @@ def prepare_features(snapshot: DataFrame, output: str, seed: int = SEED) -> Data
                 "split_summary": report.select(SPLIT, "row_count", "churn_count", "churn_rate"),
                 "split_balance": report.agg(gap.alias("churn_rate_gap"), (gap < _RATE_GAP_LIMIT).alias("balanced")),
                 "matrix_preview": train_rows(matrix).orderBy(CUSTOMER_ID).limit(_PREVIEW_ROWS).drop(*_MATRIX_KEYS),
-                "baseline_metrics": to_metric_rows(
-                    held_out_rows(report).select("accuracy", "churn_recall", "predicted_churn_count")
-                ),
+                "baseline_metrics": to_metric_rows(held_out_rows(report).select(*_BASELINE_METRICS)),
             }
         )
-    renamed = {"accuracy": "baseline_accuracy", "churn_recall": "baseline_recall", "predicted_churn_count": "baseline_predicted"}
-    return report.withColumnsRenamed(renamed).withColumn("matrix_width", F.lit(len(preprocessor.names)).cast("bigint"))
+    return _with_width(report.withColumnsRenamed(_BASELINE_METRICS), preprocessor)
 
 
 def _write_risk_list(run: Run, predictions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnforge import domain
 from churnforge.functions.values import total
-from churnforge.operators.checks import ChecksFailed, failed_checks
+from churnforge.operators.checks import Check, ChecksFailed, failed_checks, run_checks
 from churnforge.operators.ordering import SORT_ORDER
 from churnforge.operators.reshape import literal_table, stack
 from churnforge.reports import audit, charts, topics
@@ -87,7 +87,8 @@ def report_segments(snapshot: DataFrame, output: str, strict: bool = False) -> D
     return (
         shown.unionByName(every_report, allowMissingColumns=True)
         .groupBy("report")
-        .agg(total("rows").alias("row_count"), total("users").alias("users_total"), F.max("rate").alias("top_churn_rate"))
+        .agg(total("rows"), total("users"), F.max("rate"))
+        .toDF("report", "row_count", "users_total", "top_churn_rate")
     )
 
 
@@ -102,21 +103,24 @@ def report_topic(snapshot: DataFrame, output: str, topic: Topic, strict: bool =
         [
             lambda: _accept(snapshot, strict),
             lambda: checkpoint(SegmentReports(snapshot).overall()),
-            lambda: checkpoint(topics.segment_report(snapshot, topic.dimension)),
-            lambda: checkpoint(topics.cross_reports(snapshot, [topic.cross])),
+            lambda: topics.segment_report(snapshot, topic.dimension),
+            lambda: topics.cross_reports(snapshot, [topic.cross]),
         ],
     )
-    table_rows, segment_users, cross_users = concurrently(
-        spark, [snapshot.count, partial(_users_covered, segments), partial(_users_covered, cross)]
+    table_rows = acceptance.where("check_name = 'row_count'").first().observed
+    lost_rows = table_rows - total("users")
+    reconciliation = checkpoint(
+        run_checks(segments, [Check("rows_outside_segments", lost_rows)]).union(
+            run_checks(cross, [Check("rows_outside_cross", lost_rows)])
+        )
     )
-    lost = {"rows_outside_segments": table_rows - segment_users, "rows_outside_cross": table_rows - cross_users}
-    if strict and any(lost.values()):
-        raise ChecksFailed("the topic report", {name: rows for name, rows in lost.items() if rows})
+    failures = failed_checks(reconciliation)
+    if strict and failures:
+        raise ChecksFailed("the topic report", failures)
 
-    reconciliation = literal_table(spark, [(name, rows, rows == 0) for name, rows in lost.items()], acceptance.schema.toDDL())
     reports = {
         "overall_metrics": overall,
-        "segment_report": segments.withColumn("reconciled", F.lit(segment_users == table_rows)),
+        "segment_report": segments.withColumn("reconciled", F.lit("rows_outside_segments" not in failures)),
         "cross_report": cross,
         "checks": acceptance.union(reconciliation),
     }
@@ -125,10 +129,6 @@ def report_topic(snapshot: DataFrame, output: str, topic: Topic, strict: bool =
     return reports["segment_report"]
 
 
-def _users_covered(report: DataFrame) -> int:
-    return report.agg(total("users")).first()[0]
-
-
 def _write_verified(run: Run, name: str, report: DataFrame) -> None:
     run.write_csv(name, report)
     run.verify_csv(name, report.columns, report.count())

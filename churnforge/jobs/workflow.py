@@ -39,13 +39,12 @@ def run_workflow(spark: SparkSession, source: str, output: str, file_format: str
             job(location)
         return require_current_run(spark, location)
 
-    cleaned = phase(
-        "clean", lambda location: cleaning.audited_clean(inputs.read_sheet(spark, source, CUSTOMERS, file_format), location)
-    )
-    accepted = phase(
-        "accept", lambda location: cleaning.accept_customers(cleaned.read_csv("customers"), location)
-    ).read_table("accepted")
-    customers = accepted.select(*CUSTOMERS.names)
+    def clean(location: str) -> None:
+        cleaning.audited_clean(inputs.read_sheet(spark, source, CUSTOMERS, file_format), location)
+
+    cleaned = phase("clean", clean)
+    accepted = phase("accept", lambda location: cleaning.accept_customers(cleaned.read_csv("customers"), location))
+    customers = accepted.read_table("accepted").select(*CUSTOMERS.names)
     phase("report", lambda location: reporting.report_segments(customers, location))
     trained = phase("train", lambda location: modelling.train_model(customers, location))
     summary = phase("summarize", lambda location: _summarize(customers, trained.read_csv("predictions"), location))

@@ -11,6 +11,7 @@ from churnforge.ml.baselines import BASELINE, HAND_RULE, ClassBalance, hand_rule
 from churnforge.operators.checks import Check, run_checks
 from churnforge.operators.duplicates import surplus_keys
 from churnforge.operators.ordering import descending, number_rows
+from churnforge.operators.reshape import literal_table
 
 # Each cell of the confusion matrix, with its actual and its predicted label.
 OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -19,7 +20,8 @@ OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 def as_predictions(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Scored customers as a prediction file, with `keep` after the id."""
     correct = "churn = predicted_churn AS prediction_correct"
-    return scored.selectExpr(CUSTOMER_ID, *keep, "churn AS actual_churn", "churn_probability", "predicted_churn", correct)
+    actual = "churn AS actual_churn"
+    return scored.selectExpr(CUSTOMER_ID, *keep, actual, "churn_probability", "predicted_churn", correct)
 
 
 def by_model(customers: DataFrame, predicted: Mapping[str, Column | int], keep: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +67,9 @@ def hand_rule_predictions(customers: DataFrame) -> DataFrame:
 def untrained_metrics(train: DataFrame, judged: DataFrame) -> DataFrame:
     """The metrics of the baseline from `train`, and of the rule of thumb, on the labelled rows of `judged`."""
     balance = ClassBalance.of(train)
-    predictions = by_model(judged, {BASELINE: balance.majority, HAND_RULE: hand_rule()})
+    predicted = {BASELINE: balance.majority, HAND_RULE: hand_rule()}
+    both_models = literal_table(judged.sparkSession, [(name,) for name in predicted], "model string")
+    predictions = by_model(judged, predicted).unionByName(both_models, allowMissingColumns=True)
     metrics = with_metrics(confusion_counts(predictions, ["model"]))
     prior = F.when(F.col("model") == BASELINE, balance.prior).alias("prior")
     return metrics.select("model", prior, *metrics.columns[1:])

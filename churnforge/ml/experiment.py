@@ -13,6 +13,7 @@ from churnforge.ml.baselines import BASELINE, ClassBalance
 from churnforge.ml.evaluation import OUTCOMES
 from churnforge.ml.models import MODEL_NAMES, ChurnModel, saved_metadata, train_models
 from churnforge.ml.split import SEED, SPLIT, held_out_rows, stratified_split, train_rows
+from churnforge.operators.aggregation import Measure, summarize
 from churnforge.operators.checks import ChecksFailed
 from churnforge.operators.ordering import SORT_ORDER
 from churnforge.operators.reshape import literal_table
@@ -51,7 +52,8 @@ class Experiment:
         for name, model in self.models.items():
             scored = model.score(scored).drop("churn_probability").withColumnRenamed("predicted_churn", name)
         majority = ClassBalance.of(train_rows(self.customers)).majority
-        return evaluation.by_model(scored, {BASELINE: majority, **{name: F.col(name) for name in self.models}}, ["stage"])
+        trained = {name: F.col(name) for name in self.models}
+        return evaluation.by_model(scored, {BASELINE: majority, **trained}, ["stage"])
 
     def comparison(self) -> DataFrame:
         """The metrics of the baseline and of every model, on the same test customers."""
@@ -70,12 +72,13 @@ class Experiment:
 
     def errors_by_stage(self) -> DataFrame:
         """Each model's hits and misses in each lifecycle stage, also in stages without test customers."""
-        stages = domain.with_stage(self.customers).where("stage IS NOT NULL").groupBy("stage").agg(F.count("*").alias("users"))
+        stages = summarize(domain.with_stage(self.customers), ["stage"], [Measure("users", "*", "rows")])
         grid = stages.withColumn("model", F.explode(F.lit([BASELINE, *self.models])))
         # At most one row for each model and stage.
         counts = F.broadcast(evaluation.confusion_counts(self._outcomes(), ["model", "stage"]))
         metrics = evaluation.with_metrics(grid.join(counts, ["model", "stage"], "left").fillna(0))
-        return metrics.selectExpr("model", "stage", "users", "total AS test_rows", *OUTCOMES, "precision", "churn_recall")
+        test_rows = F.col("total").alias("test_rows")
+        return metrics.select("model", "stage", "users", test_rows, *OUTCOMES, "precision", "churn_recall")
 
     def save(self, name: str, run: Run) -> None:
         self.models[name].save(run, test_rows=held_out_rows(self.customers).count())
@@ -97,10 +100,10 @@ class Experiment:
             raise ChecksFailed("the saved model", {"mismatches": mismatches})
 
         saved = saved_metadata(run)
-        described = (saved["selected_model"], saved["random_state"], saved["test_rows"], ",".join(saved["feature_columns"]))
+        described = saved["selected_model"], saved["random_state"], saved["test_rows"]
         return literal_table(
             run.spark,
-            [(*described, compared, mismatches, at_risk)],
+            [(*described, ",".join(saved["feature_columns"]), compared, mismatches, at_risk)],
             "selected_model string, random_state bigint, test_rows bigint, feature_columns string, "
             "compared_rows bigint, mismatches bigint, predicted_churn_count bigint",
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnforge.domain import CHURN
 from churnforge.ml.baselines import ClassBalance
 from churnforge.ml.models import LOGISTIC, ChurnModel, with_features
-from churnforge.operators.ordering import descending, number_report
+from churnforge.operators.ordering import descending, number_few_rows
 from churnforge.operators.reshape import literal_table
 
 
@@ -16,8 +16,8 @@ def _ranked_weights(spark: SparkSession, model: ChurnModel) -> DataFrame:
     """Each matrix column's coefficient, or its share of the trees' impurity decrease, largest size first."""
     weights = model.classifier.coefficients if model.name == LOGISTIC else model.classifier.featureImportances
     rows = zip(model.preprocessor.names, weights.toArray().tolist(), strict=True)
-    table = literal_table(spark, rows, "feature string, coefficient double").withColumn("importance", F.abs("coefficient"))
-    return number_report(table, [descending("importance"), "feature"])
+    table = literal_table(spark, rows, "feature string, coefficient double")
+    return number_few_rows(table.withColumn("importance", F.abs("coefficient")), [descending("importance"), "feature"])
 
 
 def feature_importance(spark: SparkSession, model: ChurnModel) -> DataFrame:

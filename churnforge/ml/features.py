@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from churnforge import domain
 from churnforge.domain import CHURN, CUSTOMER_ID
+from churnforge.operators.cleaning import replace_synonyms
 from churnforge.operators.reshape import literal_table
 from churnforge.schema import CUSTOMERS
 
@@ -25,6 +26,12 @@ def with_derived_features(customers: DataFrame) -> DataFrame:
     return customers.withColumns(dict(zip(DERIVED_FEATURES, (domain.lifecycle_stage(), domain.is_mobile_login()))))
 
 
+def update_features(updates: DataFrame) -> DataFrame:
+    """The `FEATURES` of each distinct update, in standard spelling, beside its `update_id`."""
+    given = updates.select("update_id", *(name for name in FEATURES if name not in DERIVED_FEATURES))
+    return with_derived_features(replace_synonyms(given.distinct(), domain.SYNONYMS))
+
+
 def feature_schema(customers: DataFrame) -> DataFrame:
     """Each column's role in modelling, and the block of the matrix that it goes into."""
     special = {CUSTOMER_ID: "identifier", CHURN: "target", **dict.fromkeys(DERIVED_FEATURES, "derived_feature")}

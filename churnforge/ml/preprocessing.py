@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from churnforge.functions.labels import map_labels
-from churnforge.functions.values import column, is_finite
+from churnforge.functions.values import column, non_finite_cells, quoted, total
 from churnforge.operators.checks import Check, run_checks
 from churnforge.operators.profiling import frequencies
 from churnforge.operators.quantiles import MEDIAN, Histogram
@@ -50,7 +50,8 @@ class Scaler:
         return f"num__{self.feature}"
 
     def scaled(self) -> Column:
-        return (F.coalesce(column(self.feature), F.lit(self.fill)) - self.center) / self.scale
+        fill, center, scale = (f"double('{number!r}')" for number in (self.fill, self.center, self.scale))
+        return F.expr(f"(coalesce({quoted(self.feature)}, {fill}) - {center}) / {scale}")
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,8 @@ class Preprocessor:
 
     @classmethod
     def from_document(cls, document: dict) -> "Preprocessor":
-        return cls([Scaler(**entry) for entry in document["scalers"]], [OneHot(**entry) for entry in document["encoders"]])
+        scalers = [Scaler(**entry) for entry in document["scalers"]]
+        return cls(scalers, [OneHot(**entry) for entry in document["encoders"]])
 
     def to_document(self) -> dict:
         return asdict(self)
@@ -116,12 +118,12 @@ class Preprocessor:
 
         Spark and Parquet take names that differ only in case for the same, so the second of those ends in `#2`.
         """
-        seen, cells = Counter(), []
-        for name, cell in zip(self.names, self._cells()):
+        seen, titles = Counter(), []
+        for name in self.names:
             seen[name.casefold()] += 1
             repeat = seen[name.casefold()]
-            cells.append(cell.alias(name if repeat == 1 else f"{name}#{repeat}"))
-        return df.select(*keep, *cells)
+            titles.append(name if repeat == 1 else f"{name}#{repeat}")
+        return df.select(*keep, *self._cells()).toDF(*keep, *titles)
 
     def compact_matrix(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The matrix under a fixed schema: `active_categories` names the 0/1 columns that are set."""
@@ -164,11 +166,5 @@ def _fit_encoders(train: DataFrame, names: Sequence[str]) -> list[OneHot]:
 def matrix_checks(matrix: DataFrame, preprocessor: Preprocessor, keep: Sequence[str] = ()) -> DataFrame:
     """Check that a matrix has all the preprocessor's columns after `keep`, and only finite values in them."""
     names = matrix.columns[len(keep) :]
-    cells = matrix.select(F.explode(F.array(*map(column, names))).alias("cell"))
-    return run_checks(
-        cells,
-        [
-            Check("matrix_width", len(names), lambda width: width == len(preprocessor.names)),
-            Check("non_finite_cells", F.count_if(~is_finite(F.col("cell")))),
-        ],
-    )
+    width = Check("matrix_width", len(names), lambda columns: columns == len(preprocessor.names))
+    return run_checks(matrix, [width, Check("non_finite_cells", total(non_finite_cells(names)))])

@@ -6,20 +6,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnforge.functions.values import column, total
+from churnforge.functions.values import quoted
 from churnforge.operators.quantiles import MEDIAN, Histogram
 from churnforge.operators.selection import where_present
 from churnforge.runtime.scratch import checkpoint
 
+# Each aggregate as SQL over a column of the table and, if it adds up, over the counts and sums of a cube.
 _AGGREGATES = {
-    "rows": lambda _: F.count("*"),
-    "count": F.count,
-    "distinct": F.count_distinct,
-    "sum": total,
-    "mean": F.avg,
-    "std": F.stddev_samp,
-    "min": F.min,
-    "max": F.max,
+    "rows": "count(*)",
+    "count": "count({})",
+    "distinct": "count(DISTINCT {})",
+    "sum": "coalesce(sum({}), 0)",
+    "mean": "avg({})",
+    "std": "stddev_samp({})",
+    "min": "min({})",
+    "max": "max({})",
+}
+_ROLL_UPS = {
+    "rows": "coalesce(sum(_rows), 0)",
+    "count": "coalesce(sum({count}), 0)",
+    "sum": "coalesce(sum({sum}), 0)",
+    "mean": "try_divide(sum({sum}), sum({count}))",
 }
 
 
@@ -51,11 +58,7 @@ def summarize(
     Rows with a null in `by` belong to no group, unless `keep_null_keys` is set.
     """
     rows = df if keep_null_keys else where_present(df, by)
-    plain = [
-        _AGGREGATES[measure.aggregate](column(measure.column)).alias(measure.name)
-        for measure in measures
-        if measure.aggregate != "median"
-    ]
+    plain = [_aggregated(measure) for measure in measures if measure.aggregate != "median"]
     report = rows.groupBy(*by).agg(F.count("*"), *plain)
     for measure in measures:
         if measure.aggregate == "median":
@@ -74,8 +77,8 @@ def _with_median(report: DataFrame, rows: DataFrame, by: Sequence[str], measure:
 def to_metric_rows(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn a report's measure columns into `metric, value` rows; all values become doubles."""
     measures = [name for name in report.columns if name not in by]
-    doubles = report.withColumns({name: F.col(name).cast("double") for name in measures})
-    return doubles.unpivot(list(by), measures, "metric", "value")
+    doubles = report.selectExpr(*by, *(f"double({name}) AS {name}" for name in map(quoted, measures)))
+    return doubles.unpivot(list(by), None, "metric", "value")
 
 
 def pivot_cells(
@@ -106,14 +109,8 @@ class Cube:
 
     @classmethod
     def of(cls, df: DataFrame, dimensions: Sequence[str], measures: Sequence[Measure]) -> "Cube":
-        counted = dict.fromkeys(m.column for m in measures if m.aggregate in ("count", "mean"))
-        summed = dict.fromkeys(m.column for m in measures if m.aggregate in ("sum", "mean"))
-        cells = df.groupBy(*dict.fromkeys(dimensions)).agg(
-            F.count("*").alias("_rows"),
-            *(F.count(name).alias(f"_count_{name}") for name in counted),
-            *(F.sum(name).alias(f"_sum_{name}") for name in summed),
-        )
-        return cls(cells)
+        partials = dict.fromkeys(partial for measure in measures for partial in _partials(measure))
+        return cls(df.groupBy(*dict.fromkeys(dimensions)).agg(F.count("*").alias("_rows"), *map(_aggregated, partials)))
 
     def computed(self) -> "Cube":
         """The cube with its cells stored, for use by several actions."""
@@ -142,20 +139,21 @@ class Cube:
         return complete.groupBy("dimensions", "segments").agg(*map(_rolled_up, measures))
 
 
+def _aggregated(measure: Measure) -> Column:
+    return F.expr(f"{_AGGREGATES[measure.aggregate].format(quoted(measure.column))} AS {quoted(measure.name)}")
+
+
+def _partials(measure: Measure) -> list[Measure]:
+    """What a cube has to hold for a measure to roll up from it."""
+    needed = {"count": ["count"], "sum": ["sum"], "mean": ["count", "sum"]}.get(measure.aggregate, [])
+    return [Measure(f"_{aggregate}_{measure.column}", measure.column, aggregate) for aggregate in needed]
+
+
 def _rolled_up(measure: Measure) -> Column:
-    counts, sums = f"_count_{measure.column}", f"_sum_{measure.column}"
-    match measure.aggregate:
-        case "rows":
-            figure = total("_rows")
-        case "count":
-            figure = total(counts)
-        case "sum":
-            figure = total(sums)
-        case "mean":
-            figure = F.try_divide(F.sum(sums), F.sum(counts))
-        case other:
-            raise ValueError(f"the aggregate {other!r} of {measure.name} cannot be rolled up from cells")
-    return figure.alias(measure.name)
+    if measure.aggregate not in _ROLL_UPS:
+        raise ValueError(f"the aggregate {measure.aggregate!r} of {measure.name} cannot be rolled up from cells")
+    partials = {partial.aggregate: quoted(partial.name) for partial in _partials(measure)}
+    return F.expr(f"{_ROLL_UPS[measure.aggregate].format(**partials)} AS {quoted(measure.name)}")
 
 
 def summarize_stacked(df: DataFrame, groupings: Sequence[Sequence[str]], measures: Sequence[Measure]) -> DataFrame:

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from churnforge.functions.labels import replace_values
 from churnforge.functions.values import column, total
-from churnforge.operators.duplicates import COPIES, count_copies
+from churnforge.operators.duplicates import COPIES
 from churnforge.operators.quantiles import Histogram, column_medians
 from churnforge.operators.reshape import aggregate_to_rows
 from churnforge.runtime.scratch import materialize
 
 Synonyms = Mapping[str, Mapping[str, str]]
 
+_DROP_RULE = "keep one of the rows that are equal in every column"
+_FILL_RULE = "fill gaps with the column's median"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -54,57 +57,49 @@ def synonym_matches(synonyms: Synonyms) -> dict[str, Column]:
     return {name: column(name).isin(*spellings) for name, spellings in synonyms.items()}
 
 
-def clean(df: DataFrame, recipe: Recipe, keep: Sequence[str] | None = None) -> DataFrame:
-    """Apply a recipe. With `keep`, copies are still judged on whole rows, but only these columns go on.
+def repair(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Apply the steps of a recipe that come after dropping copies, to those of its columns that are there."""
+    filled = fill_with_median(rows, [name for name in recipe.median_columns if name in rows.columns])
+    labels = {name: column(name).cast("bigint") for name in recipe.label_columns if name in rows.columns}
+    return replace_synonyms(filled, recipe.synonyms).withColumns(labels)
+
+
+def clean(df: DataFrame, recipe: Recipe, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """Apply a recipe. Copies are judged on whole rows, but only the columns `keep` go on.
 
     The distinct rows are stored once, since the medians and the result both read them.
     """
-    kept = df.columns if keep is None else list(keep)
-    rows = (df.distinct() if recipe.drop_copies else df).select(*map(column, kept))
-    if recipe.drop_copies:
-        rows = materialize(rows, "distinct-rows")
-    filled = fill_with_median(rows, [name for name in recipe.median_columns if name in kept])
-    labels = {name: column(name).cast("bigint") for name in recipe.label_columns if name in kept}
-    return replace_synonyms(filled, recipe.synonyms).withColumns(labels)
+    rows = materialize(df.distinct().select(*keep), "distinct-rows") if recipe.drop_copies else df.select(*keep)
+    return repair(rows, recipe)
 
 
 def cleaned_histogram(df: DataFrame, recipe: Recipe, names: Sequence[str]) -> Histogram:
     """The histogram of some number columns of the cleaned table, without building that table."""
     histogram = Histogram.of_columns(df.distinct() if recipe.drop_copies else df, names)
-    medians = histogram.medians()
-    return histogram.filled({name: medians[name] for name in recipe.median_columns if name in medians})
+    return histogram.filled(histogram.only(recipe.median_columns).medians())
 
 
-def cleaning_log(df: DataFrame, recipe: Recipe) -> DataFrame:
-    """What each step of a recipe does to the table, from one pass over it.
+def cleaning_log(counted: DataFrame, recipe: Recipe) -> DataFrame:
+    """What each step of a recipe does to a table, from one pass over its `duplicates.count_copies`.
 
     Columns: `step_number, action, column_name, rule, rows_before, rows_after, rows_affected`.
     """
-    rows = count_copies(df) if recipe.drop_copies else df
-    remaining = F.count("*")
-    steps = []
+    weight = F.lit(1) if recipe.drop_copies else F.col(COPIES)
+    given, kept = total(COPIES), total(weight)
 
-    def log(action: str, name: str | None, rule: str, affected: Column, before: Column = remaining) -> None:
-        steps.append(
-            {
-                "step_number": F.lit(len(steps) + 1).cast("bigint"),
-                "action": action,
-                "column_name": F.lit(name).cast("string"),
-                "rule": rule,
-                "rows_before": before,
-                "rows_after": remaining,
-                "rows_affected": affected,
-            }
-        )
+    def step(action: str, name: str | None, rule: str, affected: Column, before: Column = kept) -> dict[str, object]:
+        counts = {"rows_before": before, "rows_after": kept, "rows_affected": affected}
+        return {"action": action, "column_name": name, "rule": rule, **counts}
 
+    steps = []
     if recipe.drop_copies:
-        given = total(COPIES)
-        log("drop_duplicates", None, "keep one of the rows that are equal in every column", given - remaining, given)
+        steps.append(step("drop_duplicates", None, _DROP_RULE, given - kept, before=given))
     for name in recipe.median_columns:
-        log("fill_median", name, "fill gaps with the column's median", F.count_if(column(name).isNull()))
+        steps.append(step("fill_median", name, _FILL_RULE, total(F.when(column(name).isNull(), weight))))
     for name, matches in synonym_matches(recipe.synonyms).items():
         rule = "; ".join(f"{synonym} becomes {standard}" for synonym, standard in recipe.synonyms[name].items())
-        log("standardize", name, rule, F.count_if(matches))
+        steps.append(step("standardize", name, rule, total(F.when(matches, weight))))
     if recipe.label_columns:
-        log("cast_labels", None, f"store {' and '.join(recipe.label_columns)} as integers", F.lit(0).cast("bigint"))
-    return aggregate_to_rows(rows, steps)
+        steps.append(step("cast_labels", None, f"store {' and '.join(recipe.label_columns)} as integers", F.expr("0L")))
+    numbered = ({"step_number": F.expr(f"{number}L"), **entry} for number, entry in enumerate(steps, 1))
+    return aggregate_to_rows(counted, numbered)

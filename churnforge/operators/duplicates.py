@@ -1,29 +1,45 @@
 """Repeated rows and repeated keys. Nulls equal each other throughout.
 
-All of these are aggregates, so a row or key with a mass of copies is counted before the shuffle.
+A row or key with a mass of copies is counted before the shuffle, so it burdens no single task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnforge.functions.values import column, total
+from churnforge.functions.values import column, quoted, total
+from churnforge.operators.joins import join_lookup
 
 COPIES = "_copies"
 
+_STREAM_SALTS = 256
+
+# A group's rows disagree in a column if it has two values, or a value and a null.
+_DISAGREES = "min({0}) <> max({0}) OR count({0}) NOT IN (0, count(*))"
+
 
 def count_copies(df: DataFrame) -> DataFrame:
     """The distinct rows, with how often each occurs in the column `COPIES`."""
     return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias(COPIES))
 
 
+def drop_resent(stream: DataFrame, key: str) -> DataFrame:
+    """Let each key of a stream through once, however much later it is sent again.
+
+    A stream's deduplication shuffles every row by its key before it drops any. A first, salted pass
+    therefore thins a mass of copies down to one per salt.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+
 def surplus_keys(key: str) -> Column:
     """An aggregate for the rows beyond the first of each key, all null keys forming one set."""
-    return F.count("*") - F.count_distinct(key) - F.least(F.count_if(F.col(key).isNull()), F.lit(1))
+    return F.expr(f"count(*) - count(DISTINCT {quoted(key)}) - least(count_if({quoted(key)} IS NULL), 1)")
 
 
-def duplicate_summary(df: DataFrame, key: str) -> DataFrame:
-    """One row: `row_count, duplicate_rows, duplicate_ids, id_is_unique`."""
-    per_key = count_copies(df).groupBy(key).agg(F.sum(COPIES).alias("rows"), F.count("*").alias("versions"))
+def duplicate_summary(counted: DataFrame, key: str) -> DataFrame:
+    """From a table's `count_copies`, one row: `row_count, duplicate_rows, duplicate_ids, id_is_unique`."""
+    per_key = counted.groupBy(key).agg(F.sum(COPIES).alias("rows"), F.count("*").alias("versions"))
     rows = total("rows")
     return per_key.agg(
         rows.alias("row_count"),
@@ -40,16 +56,14 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def key_conflicts(df: DataFrame, key: str) -> DataFrame:
-    """The `repeated_keys`, with their distinct `versions` and the `differing_columns` between those."""
-
-    def disagrees(name: str) -> Column:
-        value = column(name)
-        return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
-
-    differing = F.concat_ws(",", *(F.when(disagrees(name), name) for name in df.columns if name != key))
-    return (
-        count_copies(df.where(F.col(key).isNotNull()))
-        .groupBy(key)
-        .agg(F.sum(COPIES).alias("row_count"), F.count("*").alias("versions"), differing.alias("differing_columns"))
-        .where("row_count > 1")
+    """The `repeated_keys`, with their distinct `versions` and the `differing_columns` between those.
+
+    The keys are found first, from their column alone, so that only their rows are compared in full.
+    """
+    disagreements = [
+        F.when(F.expr(_DISAGREES.format(quoted(name))), name) for name in df.columns if name != key
+    ]
+    versions = join_lookup(df, repeated_keys(df, key), [key]).distinct()
+    return versions.groupBy(key, "row_count").agg(
+        F.count("*").alias("versions"), F.concat_ws(",", *disagreements).alias("differing_columns")
     )

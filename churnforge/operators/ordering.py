@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnforge.functions.values import column, total
+from churnforge.functions.values import column
 from churnforge.operators.joins import join_lookup
 from churnforge.operators.selection import column_names
 from churnforge.runtime import limits
@@ -30,6 +30,12 @@ def sort_keys(order: Order) -> list[Column]:
     return [column(key).asc_nulls_last() if isinstance(key, str) else key for key in order]
 
 
+def groups_fit_one_task(stored: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether no group of a stored frame has more rows than a single task should be given."""
+    limit = limits.task_rows(stored.sparkSession)
+    return stored.count() <= limit or stored.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
 def sorted_ranges(df: DataFrame, order: Order) -> DataFrame:
     """Cut the sorted rows into ranges of about equal size, numbered in order in the column `RANGE`.
 
@@ -53,32 +59,36 @@ def number_rows(df: DataFrame, order: Order, within: Sequence[str] = (), name: s
     # A group has at most one block per range, which bounds this window.
     earlier = Window.partitionBy(*within).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
-    shifted = join_lookup(ranged, blocks.select(*within, RANGE, shift.alias("_shift")), [*within, RANGE])
+    shifts = blocks.select(*within, RANGE, shift.alias("_shift"))
+    # Without groups there is one shift per range, so there is no need to measure them.
+    shifted = join_lookup(ranged, shifts, [*within, RANGE]) if within else ranged.join(F.broadcast(shifts), RANGE)
     return shifted.withColumn(name, F.col(_PLACE) + F.col("_shift")).drop(RANGE, _PLACE, "_shift")
 
 
-def number_report(
-    report: DataFrame, order: Order, within: Sequence[str] = (), name: str = SORT_ORDER
-) -> DataFrame:
-    """Number the rows of a report from 1, with one task for each group of `within`.
+def number_few_rows(df: DataFrame, order: Order, within: Sequence[str] = (), name: str = SORT_ORDER) -> DataFrame:
+    """`number_rows` with one task per group, for a frame of bounded size, such as one row per column."""
+    window = Window.partitionBy(*within).orderBy(*sort_keys(order))
+    return df.withColumn(name, F.row_number().over(window).cast("bigint"))
 
-    This is for results that do not grow with the data, such as one row per segment. Anything else goes
-    through `number_rows`.
+
+def number_report(report: DataFrame, order: Order, within: Sequence[str] = (), name: str = SORT_ORDER) -> DataFrame:
+    """`number_rows` for the result of an aggregation, which is usually small but need not be.
+
+    The report is computed once and measured, to find out which way of numbering it takes.
     """
-    window = Window.partitionBy(*within).orderBy(*sort_keys(order))
-    return report.withColumn(name, F.row_number().over(window).cast("bigint"))
+    stored = checkpoint(report)
+    number = number_few_rows if groups_fit_one_task(stored, within) else number_rows
+    return number(stored, order, within, name)
 
 
-def top_rows(
-    df: DataFrame, order: Order, count: int, within: Sequence[str] = (), name: str = SORT_ORDER
-) -> DataFrame:
+def top_rows(df: DataFrame, order: Order, count: int, within: Sequence[str] = (), name: str = SORT_ORDER) -> DataFrame:
     """The first `count` rows of the table, or of each group of `within`, numbered from 1.
 
     Up to its group limit threshold, Spark cuts every input partition to `count` rows per group before the
     shuffle. Longer lists are numbered in ranges.
     """
     threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    number = number_report if count <= threshold else number_rows
+    number = number_few_rows if count <= threshold else number_rows
     return number(df, order, within, name).where(F.col(name) <= count)
 
 

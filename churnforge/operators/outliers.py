@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from churnforge.functions.labels import first_match
 from churnforge.functions.values import column, total
+from churnforge.operators import sketches
 from churnforge.operators.joins import join_lookup
-from churnforge.operators.quantiles import Histogram, approximate_quartiles
+from churnforge.operators.quantiles import Histogram
 from churnforge.operators.reshape import aggregate_to_rows
 from churnforge.operators.selection import where_present
 
@@ -68,10 +69,10 @@ def approximate_outlier_report(df: DataFrame, names: Sequence[str]) -> DataFrame
 
     A sketch may come out differently each time it is computed, so the fences are fixed before counting.
     """
-    sketched = aggregate_to_rows(df, ({"column_name": name, "at": approximate_quartiles(name)} for name in names))
-    fenced = with_fences(sketched.selectExpr("column_name", "at[0] AS q1", "at[2] AS q3")).collect()
+    sketched = sketches.estimate(df, [], {name: sketches.quartiles(name) for name in names})
+    per_column = sketched.unpivot([], None, "column_name", "at").selectExpr("column_name", "at[0] AS q1", "at[2] AS q3")
     rows = []
-    for found in fenced:
+    for found in with_fences(per_column).collect():
         value = column(found.column_name)
         figures = {name: F.lit(found[name]).cast("double") for name in ("q1", "q3", *FENCES)}
         outliers = F.count(_side(value, figures["lower_fence"], figures["upper_fence"]))

@@ -9,14 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.functions.labels import first_match
-from churnforge.functions.values import column, percentage
-from churnforge.operators.ordering import descending, number_rows
+from churnforge.functions.values import column, percentage, quoted
+from churnforge.operators import sketches
+from churnforge.operators.ordering import descending, number_report
 from churnforge.operators.quantiles import Histogram
-from churnforge.operators.reshape import aggregate_to_rows, literal_table
-from churnforge.runtime.scratch import checkpoint
-
-# 2^14 registers give a distinct-count sketch a standard error of 0.8%.
-_SKETCH_REGISTER_BITS = 14
+from churnforge.operators.reshape import literal_table
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -35,11 +32,13 @@ def quality_report(df: DataFrame) -> DataFrame:
     """
     types = [data_type for _, data_type in df.dtypes]
     slots = {data_type: f"slot_{number}" for number, data_type in enumerate(dict.fromkeys(types))}
-    empty = {data_type: F.lit(None).cast(data_type).alias(slot) for data_type, slot in slots.items()}
-    cells = [
-        F.struct(*{**empty, data_type: column(name).alias(slots[data_type])}.values())
-        for name, data_type in df.dtypes
-    ]
+
+    def cell(name: str, own_type: str) -> Column:
+        contents = {slot: f"CAST(NULL AS {data_type})" for data_type, slot in slots.items()}
+        contents[slots[own_type]] = quoted(name)
+        return F.expr("struct(" + ", ".join(f"{content} AS {slot}" for slot, content in contents.items()) + ")")
+
+    cells = [cell(name, data_type) for name, data_type in df.dtypes]
     values = (
         df.select(F.posexplode(F.array(*cells)).alias("ordinal", "cell"))
         .select("ordinal", "cell.*")
@@ -48,7 +47,9 @@ def quality_report(df: DataFrame) -> DataFrame:
     )
     present = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
     placeholders = literal_table(
-        df.sparkSession, [(ordinal, False, 0) for ordinal in range(len(types))], "ordinal int, present boolean, cells bigint"
+        df.sparkSession,
+        [(ordinal, False, 0) for ordinal in range(len(types))],
+        "ordinal int, present boolean, cells bigint",
     )
     missing = F.sum(F.when(~F.col("present"), F.col("cells")))
     return (
@@ -74,26 +75,17 @@ def _describe_ordinal(df: DataFrame) -> list[Column]:
     ]
 
 
-def approximate_distinct(value: Column) -> Column:
-    """An aggregate that estimates the distinct non-null values of any type from a sketch of a few kB."""
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_REGISTER_BITS))
-
-
 def approximate_quality_report(df: DataFrame) -> DataFrame:
-    """Per column: `column_name, row_count, null_count, approx_distinct`. Only sketches are shuffled."""
-    rows = F.count("*")
-    return aggregate_to_rows(
-        df,
-        (
-            {
-                "column_name": name,
-                "row_count": rows,
-                "null_count": rows - F.count(value),
-                "approx_distinct": approximate_distinct(value),
-            }
-            for name, value in zip(df.columns, map(column, df.columns))
-        ),
+    """Per column: `column_name, row_count, null_count` and the sketched `approx_distinct`."""
+    counts = {f"count_{ordinal}": sketches.exact_count(name) for ordinal, name in enumerate(df.columns)}
+    distinct = {f"distinct_{ordinal}": sketches.distinct_count(name) for ordinal, name in enumerate(df.columns)}
+    one_row = sketches.estimate(df, [], {"row_count": sketches.exact_count(), **counts, **distinct})
+    pairs = F.arrays_zip(F.array(*counts).alias("present"), F.array(*distinct).alias("distinct"))
+    return one_row.select("row_count", F.posexplode(pairs).alias("ordinal", "found")).select(
+        _describe_ordinal(df)[0],
+        "row_count",
+        F.expr("row_count - found.present AS null_count"),
+        F.expr("found.distinct AS approx_distinct"),
     )
 
 
@@ -110,15 +102,15 @@ def describe(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def frequencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """`column_name, value, row_count` for each value of the named columns, as text; null is a value too."""
-    as_text = df.select(*(column(name).cast("string").alias(name) for name in names))
+    as_text = df.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, names)))
     cells = as_text.unpivot([], None, "column_name", "value")
     return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The `frequencies` of the non-null values, with a `sort_order` in each column, commonest first."""
-    counts = checkpoint(frequencies(df, names).where(F.col("value").isNotNull()))
-    return number_rows(counts, [descending("row_count"), "value"], within=["column_name"])
+    counts = frequencies(df, names).where("value IS NOT NULL")
+    return number_report(counts, [descending("row_count"), "value"], within=["column_name"])
 
 
 def value_shares(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact quantiles and moments of groups of any size, and their approximate counterpart.
+"""Exact quantiles and moments of groups of any size.
 
 Spark's exact `percentile` holds all distinct values of a group in one buffer that cannot spill. Here the
 values are counted first, which collapses ties before the shuffle, and the quantiles are read off the
@@ -6,91 +6,95 @@ running total of those counts.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.functions.labels import map_labels
-from churnforge.functions.values import column, nan_as_null
+from churnforge.functions.values import quoted
 from churnforge.operators.joins import join_lookup
-from churnforge.operators.ordering import RANGE, sorted_ranges
+from churnforge.operators.ordering import RANGE, groups_fit_one_task, sorted_ranges
 from churnforge.operators.reshape import literal_table
-from churnforge.runtime import limits
 from churnforge.runtime.scratch import checkpoint
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# An approximate quantile's rank is off by at most one part in this many.
-_SKETCH_ACCURACY = 10_000
+_MEAN = "try_divide(_group_sum, _group_count)"
 
 
+@dataclass(frozen=True)
 class Histogram:
     """How often each value occurs in each group: `*keys, value, frequency`.
 
-    A null value counts a group's missing cells. Building a histogram is the only pass over the table;
-    every statistic afterwards reads the counts.
+    Null values count a group's missing cells. Building a histogram is the only pass over the table; every
+    statistic afterwards reads the counts.
     """
 
-    def __init__(self, frequencies: DataFrame, keys: Sequence[str]) -> None:
-        self.frequencies = frequencies
-        self.keys = list(keys)
+    frequencies: DataFrame
+    keys: Sequence[str]
+    groups_fit_one_task: bool
 
     @classmethod
     def of_groups(cls, df: DataFrame, name: str, by: Sequence[str] = ()) -> "Histogram":
         """The values of one column, in each group of `by`."""
-        counted = df.groupBy(*by, _as_number(name).alias("value")).agg(F.count("*").alias("frequency"))
-        return cls(checkpoint(counted), by)
+        return cls._stored(df.groupBy(*by, _as_number(name).alias("value")).agg(F.count("*").alias("frequency")), by)
 
     @classmethod
     def of_columns(cls, df: DataFrame, names: Sequence[str]) -> "Histogram":
         """The values of several columns, keyed by `column_name`. An empty table keeps all its columns."""
-        cells = df.select(F.posexplode(F.array(*map(_as_number, names))).alias("ordinal", "value"), F.lit(1))
+        cells = df.select(F.posexplode(F.array(*map(_as_number, names))).alias("ordinal", "value"))
         placeholders = literal_table(
             df.sparkSession,
             [(ordinal, None, 0) for ordinal in range(len(names))],
             "ordinal int, value double, frequency bigint",
         )
-        counted = placeholders.union(cells).groupBy("ordinal", "value").agg(F.sum("frequency").alias("frequency"))
+        counted = placeholders.union(cells.groupBy("ordinal", "value").count())
         column_name = F.lit(list(names))[F.col("ordinal")].alias("column_name")
-        return cls(checkpoint(counted.select(column_name, "value", "frequency")), ["column_name"])
+        return cls._stored(counted.select(column_name, "value", "frequency"), ["column_name"])
+
+    @classmethod
+    def _stored(cls, frequencies: DataFrame, keys: Sequence[str]) -> "Histogram":
+        stored = checkpoint(frequencies)
+        return cls(stored, keys, groups_fit_one_task(stored, keys))
 
     def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
         """One row per group: `value_count, null_count, mean, squared_deviation, min, max` and the quantiles.
 
         Quantile p is interpolated linearly at position p × (n − 1) among the n sorted values.
         """
-        value, frequency = F.col("value"), F.col("frequency")
-        mean = F.try_divide(F.col("_group_sum"), F.col("_group_count"))
-        return (
-            self._ranked()
-            .groupBy(*self.keys)
-            .agg(
-                F.coalesce(F.sum("_count"), F.lit(0)).alias("value_count"),
-                F.coalesce(F.sum(frequency - F.col("_count")), F.lit(0)).alias("null_count"),
-                F.max(mean).alias("mean"),
-                F.sum(frequency * (value - mean) * (value - mean)).alias("squared_deviation"),
-                F.min(value).alias("min"),
-                F.max(value).alias("max"),
-                *(_quantile(p).alias(name) for name, p in quantiles.items()),
-            )
-        )
+        figures = {
+            "value_count": "coalesce(sum(_count), 0)",
+            "null_count": "coalesce(sum(frequency - _count), 0)",
+            "mean": f"max({_MEAN})",
+            "squared_deviation": f"sum(frequency * (value - {_MEAN}) * (value - {_MEAN}))",
+            "min": "min(value)",
+            "max": "max(value)",
+            **{name: _quantile_sql(p) for name, p in quantiles.items()},
+        }
+        return self._ranked().groupBy(*self.keys).agg(*map(F.expr, figures.values())).toDF(*self.keys, *figures)
 
     def medians(self) -> dict[str, float]:
         """The median of each column of an `of_columns` histogram, leaving out those without values."""
         rows = self.summary(MEDIAN).select("column_name", "median").collect()
         return {name: median for name, median in rows if median is not None}
 
+    def only(self, names: Sequence[str]) -> "Histogram":
+        """Some columns of an `of_columns` histogram."""
+        return replace(self, frequencies=self.frequencies.where(F.col("column_name").isin(list(names))))
+
     def filled(self, fills: Mapping[str, float]) -> "Histogram":
         """The `of_columns` histogram that the table would have with these values in its gaps."""
         value = F.coalesce("value", map_labels(F.col("column_name"), fills))
-        return Histogram(self.frequencies.where("frequency > 0 OR value IS NULL").withColumn("value", value), self.keys)
+        return replace(self, frequencies=self.frequencies.withColumn("value", F.when(F.col("frequency") > 0, value)))
 
     def _ranked(self) -> DataFrame:
         """Give each value the number of smaller ones (`_below`), and its group's count and sum."""
-        count = F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0)
-        values = self.frequencies.withColumns({"_count": count, "_sum": F.col("value") * F.col("frequency")})
-        if self.frequencies.count() <= limits.task_rows(values.sparkSession):
+        values = self.frequencies.selectExpr(
+            "*", "if(value IS NULL, 0, frequency) AS _count", "value * frequency AS _sum"
+        )
+        if self.groups_fit_one_task:
             return _with_group_totals(values, self.keys, "value")
 
         # Too many distinct values for one task: total up sorted ranges first, then rank inside each.
@@ -103,7 +107,7 @@ class Histogram:
 
 
 def _as_number(name: str) -> Column:
-    return nan_as_null(column(name).cast("double"))
+    return F.expr(f"nanvl(double({quoted(name)}), NULL)")
 
 
 def _count_before(group: Sequence[str], order: str) -> Column:
@@ -112,9 +116,8 @@ def _count_before(group: Sequence[str], order: str) -> Column:
 
 
 def _with_group_totals(df: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    whole = (
-        Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    # Ordered like the running count, so that Spark computes all three in one window.
+    whole = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.withColumns(
         {
             "_below": _count_before(group, order),
@@ -124,23 +127,16 @@ def _with_group_totals(df: DataFrame, group: Sequence[str], order: str) -> DataF
     )
 
 
-def _quantile(p: float) -> Column:
+def _quantile_sql(p: float) -> str:
     """An aggregate over ranked values that interpolates between the two around the quantile's position."""
     if not 0 <= p <= 1:
         raise ValueError(f"a quantile lies between 0 and 1, not at {p}")
-    position = (F.col("_group_count") - 1) * float(p)
-    low, high = (
-        F.max(F.when(F.col("_below") <= rank, F.col("value"))) for rank in (F.floor(position), F.ceil(position))
-    )
-    fraction = F.max(position % 1)
-    return F.when(low == high, low).otherwise(low * (1 - fraction) + high * fraction)
+    position = f"(_group_count - 1) * {float(p)}D"
+    low, high = (f"max(if(_below <= {nearest}({position}), value, NULL))" for nearest in ("floor", "ceil"))
+    fraction = f"max({position} % 1)"
+    return f"if({low} = {high}, {low}, {low} * (1 - {fraction}) + {high} * {fraction})"
 
 
 def column_medians(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """The exact median of each named column that has a value, from one pass over the table."""
     return Histogram.of_columns(df, names).medians() if names else {}
-
-
-def approximate_quartiles(name: str) -> Column:
-    """An aggregate for the array of the three quartiles, from a mergeable sketch of bounded size."""
-    return F.percentile_approx(_as_number(name), list(QUARTILES.values()), _SKETCH_ACCURACY)

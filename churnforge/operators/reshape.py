@@ -24,7 +24,10 @@ def aggregate_to_rows(df: DataFrame, rows: Iterable[Mapping[str, object]]) -> Da
 
     Each row maps the output's column names to an aggregate or a constant.
     """
-    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in row.items())) for row in rows]
+    rows = list(rows)
+    titles = {name: F.lit(name) for name in rows[0]}
+    structs = [F.named_struct(*(part for name in row for part in (titles[name], F.lit(row[name])))) for row in rows]
+    # The count keeps this an aggregate, with one row, even if all cells are constants.
     return df.agg(F.array(*structs).alias("rows"), F.count("*")).select(F.inline("rows"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
-from churnforge.functions.values import column, nan_as_null
+from churnforge.functions.values import column, quoted
 from churnforge.operators.reshape import aggregate_to_rows
 
 
@@ -17,8 +17,9 @@ def columns_of_type(df: DataFrame, *types: type[DataType]) -> list[str]:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only missing value. Spark would count NaN, average it and sort it highest."""
-    fractional = columns_of_type(df, DoubleType, FloatType)
-    return df.withColumns({name: nan_as_null(column(name)) for name in fractional})
+    fractional = set(map(quoted, columns_of_type(df, DoubleType, FloatType)))
+    names = map(quoted, df.columns)
+    return df.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if name in fractional else name for name in names))
 
 
 def column_names(df: DataFrame, columns: Sequence[str | int]) -> list[str]:

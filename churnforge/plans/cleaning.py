@@ -6,8 +6,10 @@ from churnforge import domain
 from churnforge.domain import AUDITED_CLEANING, BUSINESS_RULES, CUSTOMER_ID, OUTLIER_COLUMNS, RULE_COLUMNS
 from churnforge.jobs import cleaning as jobs
 from churnforge.operators import cleaning, outliers, profiling, rules
+from churnforge.operators.duplicates import count_copies
 from churnforge.operators.reshape import stack
-from churnforge.reports import audit
+from churnforge.reports import audit, updates
+from churnforge.reports.segments import SegmentReports
 from churnforge.runtime.scratch import scratch_path
 from churnforge.sources.tables import load
 
@@ -26,19 +28,21 @@ def audited_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows before, after and affected by each step of audited cleaning."""
-    return cleaning.cleaning_log(load(spark, data_dir, _RAW), AUDITED_CLEANING)
+    return cleaning.cleaning_log(count_copies(load(spark, data_dir, _RAW)), AUDITED_CLEANING)
 
 
 def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's missing and distinct values, before and after audited cleaning."""
     raw = load(spark, data_dir, _RAW)
-    return audit.quality_change(profiling.quality_report(raw), profiling.quality_report(audit.clean_customers(raw)))
+    cleaned = audit.with_derived_columns(cleaning.clean(raw, AUDITED_CLEANING))
+    return audit.quality_change(profiling.quality_report(raw), profiling.quality_report(cleaned))
 
 
 def post_clean_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning promises, checked before and after it; `checks.require_passed` stops on such checks."""
     raw = load(spark, data_dir, _RAW)
-    phases = {"raw": audit.cleaning_checks(raw), "cleaned": audit.cleaning_checks(audit.clean_customers(raw))}
+    cleaned = cleaning.clean(raw, AUDITED_CLEANING, keep=[*domain.GAP_COLUMNS, *domain.SYNONYMS])
+    phases = {"raw": audit.cleaning_checks(raw), "cleaned": audit.cleaning_checks(audit.with_derived_columns(cleaned))}
     return stack(phases, "phase").withColumnRenamed("observed", "violations")
 
 
@@ -74,3 +78,22 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the update feed into the snapshot; returns the merged customers."""
     snapshot, feed = load(spark, data_dir, "customer_snapshot"), load(spark, data_dir, "customer_updates")
     return jobs.merge_snapshot(snapshot, feed, scratch_path(spark, "merged-snapshot")).drop("exported_at")
+
+
+def quarantined_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows that cannot be accepted, each with the reason."""
+    cleaned = cleaning.clean(load(spark, data_dir, _RAW), AUDITED_CLEANING)
+    return audit.with_quarantine_reason(cleaned).where("reason IS NOT NULL")
+
+
+def quarantined_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates that a merge passes over, each with the reason."""
+    refused = updates.unacceptable_updates(load(spark, data_dir, "customer_updates"))
+    return refused.select("update_id", CUSTOMER_ID, "reason")
+
+
+def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lifecycle report on the cleaned sheet itself, by its tenure bands and with its repeated ids."""
+    needed = [CUSTOMER_ID, domain.CHURN, "preferred_login_device", "cashback_amount", *domain.GAP_COLUMNS]
+    cleaned = audit.with_derived_columns(cleaning.clean(load(spark, data_dir, _RAW), AUDITED_CLEANING, keep=needed))
+    return SegmentReports(cleaned, unique_ids=False).by_lifecycle("tenure_band")

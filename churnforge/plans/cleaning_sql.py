@@ -74,12 +74,11 @@ SELECT *, violations = 0 AS passed
 FROM (UNPIVOT leftovers ON * EXCLUDE (phase) INTO NAME check_name VALUE violations)
 """
 
+_OUTLIER_COLUMNS = ["warehouse_to_home", "order_count", "cashback_amount"]
+
 
 def _fenced_cells(rows: str) -> str:
-    cells = union(
-        f"SELECT customer_id, '{{name}}' AS column_name, {{name}} AS value FROM {rows}",
-        ["warehouse_to_home", "order_count", "cashback_amount"],
-    )
+    cells = union(f"SELECT customer_id, '{{name}}' AS column_name, {{name}} AS value FROM {rows}", _OUTLIER_COLUMNS)
     return f"""(
     SELECT *, q3 - q1 AS iqr, q1 - 1.5 * iqr AS lower_fence, q3 + 1.5 * iqr AS upper_fence,
         CASE WHEN lower_fence - value > 1e-9 THEN 'low' WHEN value - upper_fence > 1e-9 THEN 'high' END AS side
@@ -91,7 +90,8 @@ def _fenced_cells(rows: str) -> str:
 
 IQR_OUTLIER_REPORT = f"""{_WITH_CLEANED}
 SELECT column_name, q1, q3, iqr, lower_fence, upper_fence, count(side) AS outlier_count
-FROM {_fenced_cells("cleaned")} GROUP BY ALL
+FROM unnest({_OUTLIER_COLUMNS}) AS checked (column_name)
+LEFT JOIN {_fenced_cells("cleaned")} USING (column_name) GROUP BY ALL
 """
 
 IQR_OUTLIER_ROWS = f"""{_WITH_FILLED}
@@ -127,3 +127,24 @@ SELECT {CUSTOMER_COLUMNS},
 FROM latest
 UNION ALL SELECT *, 'kept', NULL FROM {SNAPSHOT} WHERE customer_id NOT IN (SELECT customer_id FROM latest)
 """
+
+QUARANTINED_CUSTOMERS = f"""{_WITH_CLEANED}
+SELECT {CUSTOMER_COLUMNS}, CASE WHEN customer_id IS NULL THEN 'missing_id'
+    WHEN count(*) OVER (PARTITION BY customer_id) > 1 THEN 'repeated_id'
+    WHEN (churn IN (0, 1)) IS NOT TRUE THEN 'bad_label' END AS reason
+FROM cleaned QUALIFY reason IS NOT NULL
+"""
+
+QUARANTINED_UPDATES = """
+SELECT DISTINCT update_id, customer_id, CASE WHEN customer_id IS NULL THEN 'missing_id'
+    WHEN exported_at IS NULL THEN 'missing_export_time' WHEN (churn IN (0, 1)) IS NOT TRUE THEN 'bad_label'
+    WHEN complain IS NULL THEN 'missing_complaint' END AS reason
+FROM customer_updates WHERE reason IS NOT NULL
+"""
+
+CHURN_BY_TENURE_BAND = f"""{_WITH_CLEANED}
+SELECT tenure_band, count(DISTINCT customer_id) AS users, coalesce(sum(churn), 0)::BIGINT AS churned,
+    avg(churn) AS churn_rate, avg(order_count) AS avg_orders, avg(cashback_amount) AS avg_cashback,
+    avg(day_since_last_order) AS avg_days_since_order
+FROM cleaned WHERE tenure_band IS NOT NULL GROUP BY tenure_band
+"""

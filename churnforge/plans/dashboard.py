@@ -42,3 +42,9 @@ def answer_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assistant's answer to every question."""
     questions, snapshot = load(spark, data_dir, _QUESTIONS), load(spark, data_dir, _SNAPSHOT)
     return jobs.answer_questions(questions, snapshot, scratch_path(spark, "answers"))
+
+
+def earlier_assistant_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the earlier assistant, with its own keywords and wording, answers to every question."""
+    reports = dashboard.DashboardReports.of(load(spark, data_dir, _SNAPSHOT))
+    return assistant.answer(load(spark, data_dir, _QUESTIONS), reports, assistant.EARLIER)

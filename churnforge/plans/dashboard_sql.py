@@ -93,3 +93,20 @@ ANSWER_QUESTIONS_JOB = f"""{_WITH_FIGURES}, answers (intent, answer) AS (
 )
 SELECT question_id, intent, answer FROM ({ROUTE_QUESTIONS}) LEFT JOIN answers USING (intent)
 """
+
+EARLIER_ASSISTANT_ANSWERS = f"""{_WITH_FIGURES}, answers (earlier_intent, answer) AS (
+    SELECT 'users', '数据集中共有' || users || '名用户。' FROM overall
+    UNION ALL SELECT 'churn', '平台整体流失率为' || rate || '，总流失用户' || replace(churned, ',', '') || '人。'
+    FROM overall
+    UNION ALL (
+        SELECT 'category', '用户数量最多的品类是' || category || '，共' || users || '位用户。'
+        FROM categories ORDER BY users DESC, sort_order LIMIT 1
+    )
+    UNION ALL SELECT 'lifecycle', '流失风险最高的生命周期分组是' || stage || '，流失率' || rate || '。' FROM riskiest
+    UNION ALL SELECT 'orders', '平台用户平均订单数为' || mean_orders || '单。' FROM overall
+    UNION ALL SELECT 'fallback', '暂时无法识别该问题，请更换与用户、流失、品类、订单相关的提问。'
+    UNION ALL SELECT 'rejected', '请输入一个与项目数据有关的问题。'
+)
+SELECT question_id, earlier_intent AS intent, answer
+FROM ({ROUTE_QUESTIONS}) LEFT JOIN answers USING (earlier_intent)
+"""

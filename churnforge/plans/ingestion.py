@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.jobs import ingestion as jobs
+from churnforge.operators.reshape import stack
 from churnforge.runtime.scratch import scratch_path
 from churnforge.schema import CUSTOMERS, PRODUCTS
-from churnforge.sources.csv_uploads import infer_schemas
+from churnforge.sources.csv_uploads import decode_csv, infer_schemas
 from churnforge.sources.tables import load
+from churnforge.sources.uploads import refused_files
+from churnforge.sources.workbooks import decode_workbooks
 
 _WORKBOOKS, _CSV_FILES = "workbook_files", "csv_files"
 
 
 def ingest_customer_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all customer workbooks, each with its file and sheet row."""
-    return jobs.ingest_workbooks(load(spark, data_dir, _WORKBOOKS), CUSTOMERS, scratch_path(spark, "customer-workbooks"))
+    uploads = load(spark, data_dir, _WORKBOOKS)
+    return jobs.ingest_workbooks(uploads, CUSTOMERS, scratch_path(spark, "customer-workbooks"))
 
 
 def ingest_product_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all product workbooks, each with its file and sheet row."""
-    return jobs.ingest_workbooks(load(spark, data_dir, _WORKBOOKS), PRODUCTS, scratch_path(spark, "product-workbooks"))
+    uploads = load(spark, data_dir, _WORKBOOKS)
+    return jobs.ingest_workbooks(uploads, PRODUCTS, scratch_path(spark, "product-workbooks"))
 
 
 def ingest_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +44,18 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbooks_to_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by lifecycle stage, straight from the customer workbooks."""
     return jobs.report_workbook_lifecycle(load(spark, data_dir, _WORKBOOKS), scratch_path(spark, "workbook-lifecycle"))
+
+
+def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of CSV files that are missing, extra, or hold text in place of numbers."""
+    return jobs.report_csv_schemas(load(spark, data_dir, _CSV_FILES), scratch_path(spark, "csv-schemas"))
+
+
+def refused_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workbook and CSV file that gives no rows, with the reason to pass on to whoever uploaded it."""
+    csv_files = load(spark, data_dir, _CSV_FILES)
+    records = {
+        "xlsx": decode_workbooks(load(spark, data_dir, _WORKBOOKS)),
+        "csv": decode_csv(csv_files, CUSTOMERS).union(decode_csv(csv_files, PRODUCTS)),
+    }
+    return stack({file_format: refused_files(found) for file_format, found in records.items()}, "file_format")

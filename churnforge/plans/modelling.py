@@ -48,7 +48,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the preprocessing of the whole snapshot; returns the learned values."""
-    return jobs.learn_preprocessing(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "preprocessing")).describe(spark)
+    learned = jobs.learn_preprocessing(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "preprocessing"))
+    return learned.describe(spark)
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact matrix of the update feed, by what the snapshot teaches."""
     preprocessor = models.fit_preprocessor(load(spark, data_dir, _SNAPSHOT))
-    return jobs.encode_updates(load(spark, data_dir, "customer_updates"), preprocessor)
+    updates = features.update_features(load(spark, data_dir, "customer_updates"))
+    return preprocessor.compact_matrix(updates, ["update_id"])
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's prediction for every distinct row of the raw sheet."""
-    return jobs.score_customers(load(spark, data_dir, _RAW), saved_forest(spark, data_dir), scratch_path(spark, "scores"))
+    model_run = saved_forest(spark, data_dir)
+    return jobs.score_customers(load(spark, data_dir, _RAW), model_run, scratch_path(spark, "scores"))
 
 
 def churn_workflow_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and estimated distinct values of the customer and the product sheet."""
-    tables = (_RAW, "product_listings")
-    return stack({name: profiling.approximate_quality_report(load(spark, data_dir, name)) for name in tables}, "table_name")
+    tables = {name: load(spark, data_dir, name) for name in (_RAW, "product_listings")}
+    return stack({name: profiling.approximate_quality_report(table) for name, table in tables.items()}, "table_name")
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def raw_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the raw sheet repeat another row, or another row's id."""
-    return duplicates.duplicate_summary(load(spark, data_dir, _RAW), CUSTOMER_ID)
+    return duplicates.duplicate_summary(duplicates.count_copies(load(spark, data_dir, _RAW)), CUSTOMER_ID)
 
 
 def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:

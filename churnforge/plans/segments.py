@@ -80,7 +80,8 @@ def approx_segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the lifecycle topic; returns its segment report."""
-    return jobs.report_topic(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "topic-report"), topics.Topic.choose("A"))
+    snapshot = load(spark, data_dir, _SNAPSHOT)
+    return jobs.report_topic(snapshot, scratch_path(spark, "topic-report"), topics.Topic.choose("A"))
 
 
 def all_topic_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from churnforge import domain
 from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.functions.values import count_true, is_binary, missing_cells, row_sum, total
 from churnforge.operators.checks import Check, require_passed, run_checks
-from churnforge.operators.cleaning import clean, synonym_matches
+from churnforge.operators.cleaning import synonym_matches
 from churnforge.operators.duplicates import repeated_keys, surplus_keys
 from churnforge.operators.joins import join_lookup
 from churnforge.operators.rules import first_broken
@@ -31,10 +31,9 @@ _QUARANTINE_RULES = {
 }
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """The sheet after audited cleaning, with the `DERIVED_COLUMNS` appended."""
-    derived = dict(zip(DERIVED_COLUMNS, (domain.tenure_band(), domain.is_mobile_login())))
-    return clean(raw, domain.AUDITED_CLEANING).withColumns(derived)
+def with_derived_columns(cleaned: DataFrame) -> DataFrame:
+    """Append the `DERIVED_COLUMNS`, which go by the filled tenure and the standard device spelling."""
+    return cleaned.withColumns(dict(zip(DERIVED_COLUMNS, (domain.tenure_band(), domain.is_mobile_login()))))
 
 
 def quality_change(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -5,11 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.operators import sketches
 from churnforge.operators.aggregation import Measure, summarize
-from churnforge.operators.ordering import SORT_ORDER, descending, number_report, number_rows, slice_rows, top_rows
+from churnforge.operators.ordering import (
+    SORT_ORDER,
+    descending,
+    number_few_rows,
+    number_report,
+    number_rows,
+    slice_rows,
+    top_rows,
+)
 from churnforge.operators.outliers import outliers_within
 from churnforge.operators.profiling import describe, missing_report
-from churnforge.operators.quantiles import approximate_quartiles
 from churnforge.operators.selection import count_matches, where_present
 
 HOME_PROVINCE = "广东"
@@ -40,7 +48,7 @@ def _in_cents(report: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def overview(listings: DataFrame) -> DataFrame:
     """The table's shape, types and missing values, numbered from the column with most gaps."""
-    return number_report(missing_report(listings), [descending("null_count"), "ordinal"])
+    return number_few_rows(missing_report(listings), [descending("null_count"), "ordinal"])
 
 
 def preview(listings: DataFrame, rows: int = 5) -> DataFrame:
@@ -108,7 +116,11 @@ def price_outliers(listings: DataFrame) -> DataFrame:
 
 def approximate_price_quartiles(listings: DataFrame, by: Sequence[str] = ("province", "category")) -> DataFrame:
     """Sketched price quartiles for each group, beside its exact count and mean."""
-    sketched = where_present(listings, [*by, "price"]).groupBy(*by).agg(
-        F.count("*").alias("price_count"), F.avg("price").alias("avg_price"), approximate_quartiles("price").alias("at")
+    figures = {
+        "price_count": sketches.exact_count(),
+        "sum": sketches.exact_sum("price"),
+        "at": sketches.quartiles("price"),
+    }
+    return sketches.estimate(where_present(listings, [*by, "price"]), by, figures).selectExpr(
+        *by, "price_count", "sum / price_count AS avg_price", "at[0] AS q1", "at[1] AS median_price", "at[2] AS q3"
     )
-    return sketched.selectExpr(*by, "price_count", "avg_price", "at[0] AS q1", "at[1] AS median_price", "at[2] AS q3")

@@ -76,7 +76,9 @@ def elements(reports: DashboardReports) -> DataFrame:
         element("option", 1, ALL),
         element("insight", 1, F.col("riskiest.stage"), sentence(INSIGHT)),
     ]
-    options = reports.churn_by_category.selectExpr("'option' AS section", "sort_order + 1 AS sort_order", "category AS label")
+    options = reports.churn_by_category.selectExpr(
+        "'option' AS section", "sort_order + 1 AS sort_order", "category AS label"
+    )
     shown = reports.figures().select(F.inline(F.array(*fixed))).where("label IS NOT NULL")
     return shown.unionByName(options, allowMissingColumns=True)
 
@@ -100,8 +102,8 @@ def selections(by_category: DataFrame) -> DataFrame:
 
 
 def download_name() -> Column:
-    """The file name under which a `selection` is downloaded."""
-    return F.when(F.col("selection") == ALL, DOWNLOAD_ALL).otherwise(sentence(DOWNLOAD_ONE))
+    """The `file_name` under which a `selection` is downloaded."""
+    return F.when(F.col("selection") == ALL, DOWNLOAD_ALL).otherwise(sentence(DOWNLOAD_ONE)).alias("file_name")
 
 
 def _resolve_choices(requests: DataFrame, shown: DataFrame) -> DataFrame:

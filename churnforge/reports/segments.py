@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnforge import domain
 from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.functions.labels import map_labels
-from churnforge.operators.aggregation import ROW_COUNT, Cube, Measure, pivot_cells, summarize, to_metric_rows
+from churnforge.operators import sketches
+from churnforge.operators.aggregation import Cube, Measure, pivot_cells, summarize, to_metric_rows
 from churnforge.operators.cleaning import replace_synonyms
 from churnforge.operators.ordering import SORT_ORDER, descending, number_report
-from churnforge.operators.profiling import approximate_distinct, value_shares
+from churnforge.operators.profiling import value_shares
 from churnforge.operators.selection import where_present
 from churnforge.reports import measures as m
 
@@ -53,19 +54,21 @@ class SegmentReports:
         if shared_pass and unique_ids:
             self._cube = Cube.of(self._customers, _DIMENSIONS, [m.USERS, m.CHURN_RATE, *m.BEHAVIOR]).computed()
 
-    def _by(self, dimensions: Sequence[str], *measures: Measure, keep_null_keys: bool = False) -> DataFrame:
+    def _by(self, dimensions: Sequence[str], *measures: Measure) -> DataFrame:
         if self._cube:
-            return self._cube.summarize(dimensions, [self._users, *measures], keep_null_keys)
-        return summarize(self._customers, dimensions, [self._users, *measures], keep_null_keys)
+            return self._cube.summarize(dimensions, [self._users, *measures])
+        return summarize(self._customers, dimensions, [self._users, *measures])
 
     def overall(self) -> DataFrame:
         """The ten headline figures, as `metric, sort_order, value`."""
         figures = [self._users, m.CHURNED, m.CHURN_RATE, m.AVG_ORDERS, m.MEDIAN_ORDERS, *m.BEHAVIOR[1:]]
         place = F.array_position(F.lit([figure.name for figure in figures]), F.col("metric"))
-        return to_metric_rows(summarize(self._customers, [], figures)).select("metric", place.alias(SORT_ORDER), "value")
+        metrics = to_metric_rows(summarize(self._customers, [], figures))
+        return metrics.select("metric", place.alias(SORT_ORDER), "value")
 
-    def by_lifecycle(self) -> DataFrame:
-        return self._by(["stage"], m.CHURNED, m.CHURN_RATE, m.AVG_ORDERS, m.AVG_CASHBACK, m.AVG_DAYS_SINCE_ORDER)
+    def by_lifecycle(self, grouping: str = "stage") -> DataFrame:
+        """By stage, or by another grouping of tenure that the table has, such as a cleaned sheet's `tenure_band`."""
+        return self._by([grouping], m.CHURNED, m.CHURN_RATE, m.AVG_ORDERS, m.AVG_CASHBACK, m.AVG_DAYS_SINCE_ORDER)
 
     def by_complaint(self) -> DataFrame:
         report = self._by(["complain"], m.CHURNED, m.CHURN_RATE, m.AVG_SATISFACTION, m.AVG_ORDERS)
@@ -73,18 +76,15 @@ class SegmentReports:
 
     def by_category(self) -> DataFrame:
         """Numbered from the riskiest. `user_share` is of all rows, those without a category included."""
-        groups = self._by(["prefered_order_cat"], *_BUYING, ROW_COUNT, keep_null_keys=True)
-        report = (
-            groups.withColumnRenamed("prefered_order_cat", "category")
-            .withColumn("user_share", F.col("users") / F.sum(ROW_COUNT.name).over(Window.partitionBy()))
-            .drop(ROW_COUNT.name)
-            .where("category IS NOT NULL")
-        )
-        return number_report(report, [descending("churn_rate"), descending("users"), "category"])
+        report = self._by(["prefered_order_cat"], *_BUYING).withColumnRenamed("prefered_order_cat", "category")
+        share = F.col("users") / self._customers.agg(F.count("*")).scalar()
+        order = [descending("churn_rate"), descending("users"), "category"]
+        return number_report(report.withColumn("user_share", share), order)
 
     def by_payment(self) -> DataFrame:
         """Numbered from the most used."""
-        report = self._by(["preferred_payment_mode"], *_BUYING).withColumnRenamed("preferred_payment_mode", "payment_mode")
+        report = self._by(["preferred_payment_mode"], *_BUYING)
+        report = report.withColumnRenamed("preferred_payment_mode", "payment_mode")
         return number_report(report, [descending("users"), "payment_mode"])
 
     def behavior_by_churn(self) -> DataFrame:
@@ -92,7 +92,8 @@ class SegmentReports:
 
     def lifecycle_by_complaint(self) -> DataFrame:
         report = self._by(["stage", "complain"], m.CHURNED, m.CHURN_RATE, m.AVG_ORDERS)
-        return _with_label(report, "complain", "complaint_status", COMPLAINT_STATUS).withColumn("sample_flag", sample_flag())
+        flagged = report.withColumn("sample_flag", sample_flag())
+        return _with_label(flagged, "complain", "complaint_status", COMPLAINT_STATUS)
 
     def tenure_pivot(self) -> DataFrame:
         """Users and churn rate for each month of tenure, without and with a complaint."""
@@ -107,10 +108,10 @@ def profile_distribution(customers: DataFrame, fields: Sequence[str] = PROFILE_F
 
 def approximate_category_users(updates: DataFrame) -> DataFrame:
     """Estimated distinct customers and churners per category, for a feed in which customers come many times."""
-    customer = F.col(CUSTOMER_ID)
     rows = replace_synonyms(where_present(updates, ["prefered_order_cat"]), domain.SYNONYMS)
-    return rows.groupBy(F.col("prefered_order_cat").alias("category")).agg(
-        F.count("*").alias("row_count"),
-        approximate_distinct(customer).alias("approx_users"),
-        approximate_distinct(F.when(F.col(CHURN) == 1, customer)).alias("approx_churned_users"),
-    )
+    figures = {
+        "row_count": sketches.exact_count(),
+        "approx_users": sketches.distinct_count(CUSTOMER_ID),
+        "approx_churned_users": sketches.distinct_count(CUSTOMER_ID, where="churn = 1"),
+    }
+    return sketches.estimate(rows.withColumnRenamed("prefered_order_cat", "category"), ["category"], figures)

@@ -45,3 +45,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def remove_own(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
+    """Remove a folder, now or when the application ends, that this run has created under a random name."""
+    file_system, location = _locate(spark, folder)
+    if at_exit:
+        file_system.deleteOnExit(location)
+    else:
+        file_system.delete(location, True)

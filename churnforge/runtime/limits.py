@@ -11,7 +11,7 @@ BROADCAST_BYTES = "spark.churnforge.broadcastBytes"
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that an operator hands to a single task."""
-    return int(spark.conf.get(TASK_ROWS, "500000"))
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnforge.runtime import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -39,9 +41,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute a wide frame once, as Parquet, so that each later pass reads only its own columns."""
+    """Compute a wide frame once, as Parquet, so that each later pass reads only its own columns.
+
+    The files last as long as the application.
+    """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
+    files.remove_own(df.sparkSession, path, at_exit=True)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -41,6 +41,10 @@ class SheetLayout:
     def headers(self) -> list[str]:
         return [column.header for column in self.columns]
 
+    @property
+    def header_of(self) -> dict[str, str]:
+        return {column.name: column.header for column in self.columns}
+
     @property
     def types(self) -> dict[str, DataType]:
         return {column.name: column.data_type for column in self.columns}

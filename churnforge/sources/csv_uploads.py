@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnforge.functions.labels import first_match
 from churnforge.functions.parsing import is_integer_text, is_missing_text, is_number_text
 from churnforge.runtime.parallel import spread
-from churnforge.schema import SheetLayout
+from churnforge.schema import LAYOUTS, SheetLayout
 from churnforge.sources.exports import BYTE_ORDER_MARK
 from churnforge.sources.uploads import FILE_COLUMNS
 
@@ -93,12 +93,12 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
     well_formed = F.when(F.size("fields") == F.size("header"), F.col("fields"))
     cells = records.select("file_id", "header", "position", F.posexplode(well_formed).alias("ordinal", "value"))
 
-    value, is_data = F.col("value"), F.col("position") > 0
+    is_data = F.col("position") > 0
     tallies = cells.groupBy("file_id", "ordinal", F.expr("header[ordinal]").alias("header")).agg(
         F.count_if(is_data).alias("record_count"),
-        F.count_if(is_data & is_missing_text(value)).alias("null_count"),
-        F.count_if(is_data & is_integer_text(value)).alias("integers"),
-        F.count_if(is_data & is_number_text(value)).alias("numbers"),
+        F.count_if(is_data & is_missing_text("value")).alias("null_count"),
+        F.count_if(is_data & is_integer_text("value")).alias("integers"),
+        F.count_if(is_data & is_number_text("value")).alias("numbers"),
     )
     inferred = first_match(
         [
@@ -108,6 +108,35 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
         ],
         "string",
     )
-    return tallies.select(
-        "file_id", F.col("ordinal").cast("bigint"), "header", inferred.alias("inferred_type"), "record_count", "null_count"
+    typed = tallies.withColumns({"ordinal": F.col("ordinal").cast("bigint"), "inferred_type": inferred})
+    return typed.select("file_id", "ordinal", "header", "inferred_type", "record_count", "null_count")
+
+
+def schema_drift(uploads: DataFrame, inferred: DataFrame) -> DataFrame:
+    """Where the files' `infer_schemas` depart from the layout of their kind.
+
+    The `drift` is `missing`, `extra`, or `not_a_number` for a number column that holds text. Whole numbers
+    are inferred as double as soon as one is missing, so a difference between number types is no drift.
+    """
+    declared = F.create_map(
+        *(
+            part
+            for kind, layout in LAYOUTS.items()
+            for part in (F.lit(kind), F.lit([[it.header, it.data_type.simpleString()] for it in layout.columns]))
+        )
+    )
+    readable = uploads.where(F.col("kind").isin(*LAYOUTS)).select(*FILE_COLUMNS).join(inferred, "file_id")
+    expected = readable.where("ordinal = 0").select(*FILE_COLUMNS, F.explode(declared[F.col("kind")]).alias("column"))
+    drift = first_match(
+        [
+            (F.isnull("inferred_type"), "missing"),
+            (F.isnull("declared_type"), "extra"),
+            (F.expr("declared_type <> 'string' AND inferred_type = 'string' AND record_count > 0"), "not_a_number"),
+        ]
+    )
+    return (
+        expected.selectExpr(*FILE_COLUMNS, "column[0] AS header", "column[1] AS declared_type")
+        .join(readable, [*FILE_COLUMNS, "header"], "full")
+        .select(*FILE_COLUMNS, "header", "declared_type", "inferred_type", drift.alias("drift"))
+        .where("drift IS NOT NULL")
     )

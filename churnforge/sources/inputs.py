@@ -48,7 +48,7 @@ def _read_csv_sheet(spark: SparkSession, path: str, layout: SheetLayout) -> Data
     texts = exports.read_csv(spark, path).withColumnsRenamed(dict(zip(layout.headers, layout.names)))
     _require_columns(path, [entry.header for entry in layout.columns if entry.name not in texts.columns])
     typed = [
-        (column(name).try_cast(DOUBLE) if data_type == DOUBLE else parse_as(column(name), data_type)).alias(name)
+        (column(name).try_cast(DOUBLE) if data_type == DOUBLE else parse_as(name, data_type)).alias(name)
         for name, data_type in layout.types.items()
     ]
     return materialize(nan_to_null(texts.select(*typed)), "csv-sheet")

@@ -20,10 +20,13 @@ from churnforge.runtime import files
 from churnforge.runtime.parallel import concurrently
 from churnforge.sources import exports
 
+# Reports by name. One is given as a function if building it takes time of its own, so that this overlaps too.
+Reports = Mapping[str, DataFrame | Callable[[], DataFrame]]
+
 _RUN_NAME = re.compile(r"run-(?P<number>\d{8})-[0-9a-f]{8}")
 _COMPLETE_MARKER = "_COMPLETE"
 _CSV_SCHEMA = "_schema.json"
-_CURRENT = "/@current"
+_CURRENT = re.compile(r"/@current(?=/|$)")
 
 
 @dataclass(frozen=True)
@@ -57,9 +60,9 @@ class Run:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write_csv(self, name: str, df: DataFrame) -> DataFrame:
-        """Write spreadsheet-friendly CSV with a note of its types, and return it as read from its files."""
-        exports.write_csv(df, self.path(name))
+    def write_csv(self, name: str, df: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
+        """Write spreadsheet-friendly CSV with a note of its schema, and return it as read from its files."""
+        exports.write_csv(df, self.path(name), headers)
         self.write_document(f"{name}/{_CSV_SCHEMA}", df.schema.jsonValue())
         return exports.read_export(self.spark, self.path(name), df.schema)
 
@@ -73,11 +76,8 @@ class Run:
         if (shape := (found.count(), found.columns)) != (rows, list(headers)):
             raise OSError(f"{self.path(name)} reads back as {shape} instead of {rows, list(headers)}")
 
-    def write_reports(self, reports: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """`write_csv` for several datasets, side by side.
-
-        Give a report as a function if building it already runs Spark jobs; those then overlap as well.
-        """
+    def write_reports(self, reports: Reports) -> dict[str, DataFrame]:
+        """`write_csv` for several datasets, side by side."""
 
         def write(name: str) -> DataFrame:
             report = reports[name]
@@ -135,7 +135,7 @@ def publish(spark: SparkSession, location: str) -> Iterator[Run]:
 
 def resolve(spark: SparkSession, path: str) -> str:
     """Replace each `<location>/@current` in a path by the folder of that location's current run."""
-    while _CURRENT in path:
-        location, _, rest = path.partition(_CURRENT)
-        path = require_current_run(spark, location).folder + rest
-    return path
+    resolved, *remainders = _CURRENT.split(path)
+    for remainder in remainders:
+        resolved = require_current_run(spark, resolved).folder + remainder
+    return resolved

@@ -32,7 +32,7 @@ def accepted_rows(records: DataFrame, layout: SheetLayout, position_name: str =
     """The rows of one kind that were taken: `file_id`, their position, and the layout's typed columns."""
     taken = records.where((F.col("kind") == layout.kind) & F.expr("position > 0 AND refusal IS NULL"))
     texts = taken.selectExpr("file_id", "position", *(f"cells[{at}] AS {name}" for at, name in enumerate(layout.names)))
-    typed = {name: parse_as(F.col(name), data_type) for name, data_type in layout.types.items()}
+    typed = {name: parse_as(name, data_type) for name, data_type in layout.types.items()}
     return texts.withColumns(typed).withColumnRenamed("position", position_name)
 
 

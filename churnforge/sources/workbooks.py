@@ -4,6 +4,7 @@ Spark cannot open a zip archive, so this is the one step that runs Python in the
 cells; typing them is left to Spark. A workbook is decoded whole, which the format bounds at 1,048,576 rows.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -35,6 +36,7 @@ _RECORD_SCHEMA = pa.schema(
 )
 _RECORDS_PER_BATCH = 4096
 _HEADER_ROW = 1
+_WITH_EXPONENT = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)[eE][+-]?\d+")
 
 SheetRow = tuple[int, list[str | None]]
 
@@ -72,10 +74,7 @@ def _read_workbook(kind: str, content: bytes | None) -> tuple[str | None, list[S
         rows = _layout_rows(content or b"", LAYOUTS[kind])
     except xlsx.NoSuchTab:
         return "no_sheet", []
-    except MemoryError:
-        raise
-    except Exception:
-        # Arbitrary bytes fail in the zip, compression or XML layer, or on a lookup, in many different ways.
+    except xlsx.Unreadable:
         return "unreadable", []
     return ("missing_columns", []) if rows is None else (None, rows)
 
@@ -85,7 +84,7 @@ def _layout_rows(content: bytes, layout: SheetLayout) -> list[SheetRow] | None:
     places, rows = None, []
     for row_number, cells in xlsx.tab_rows(content, layout.tab):
         if row_number == _HEADER_ROW:
-            found = {cell.text: place for place, cell in cells.items()}
+            found = {title: letters for letters, (title, _) in cells.items()}
             if found.keys() >= set(layout.headers):
                 places = [(found[column.header], column.data_type != STRING) for column in layout.columns]
         elif places:
@@ -95,8 +94,7 @@ def _layout_rows(content: bytes, layout: SheetLayout) -> list[SheetRow] | None:
 
 def _cell_text(cell: xlsx.Cell | None, in_number_column: bool) -> str | None:
     """The stored text. A true number in a number column loses its exponent, which typed text may not have."""
-    if cell is None:
-        return None
-    if in_number_column and cell.is_number and "e" in cell.text.lower():
-        return np.format_float_positional(float(cell.text))
-    return cell.text
+    text, is_number = cell or (None, False)
+    if is_number and in_number_column and _WITH_EXPONENT.fullmatch(text):
+        return np.format_float_positional(float(text))
+    return text

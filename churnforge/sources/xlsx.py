@@ -3,42 +3,70 @@
 import io
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+_CHUNK_BYTES = 1 << 18
+_LAST_ROW = 1_048_576
+_COMPRESSIONS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
+
+# A cell's stored text, which is None for an error value, and whether it was stored as a number.
+Cell = tuple[str | None, bool]
+
+# How arbitrary bytes fail: in the archive, its compression or encryption, the XML, or on a lookup in it.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ElementTree.ParseError,
+    LookupError,
+    ValueError,
+    OverflowError,
+)
 
-class NoSuchTab(Exception):
-    """The workbook is intact but lacks the wanted tab."""
 
+class Unreadable(Exception):
+    """The bytes are not an intact workbook."""
 
-class Cell(NamedTuple):
-    """A cell's stored text, None for an error value, and whether it was stored as a number."""
 
-    text: str | None
-    is_number: bool = False
+class NoSuchTab(Exception):
+    """The workbook is intact but lacks the wanted tab."""
 
 
-def tab_rows(content: bytes, tab: str | None) -> Iterator[tuple[int, dict[int, Cell]]]:
-    """Yield the number of each row that has a value, and its cells by column number.
+def tab_rows(content: bytes, tab: str | None) -> Iterator[tuple[int, dict[str, Cell]]]:
+    """Yield the number of each row that has a value, and its cells by column letters.
 
     `tab` is a tab's name, or None for the first one in tab order.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        if damaged := package.testzip():
-            raise zipfile.BadZipFile(f"damaged member {damaged}")
-        workbook = _linked_parts(package, "")["officeDocument"]
-        parts = _linked_parts(package, workbook)
-        sheet = parts[_tab_link(package, workbook, tab)]
-        strings = parts.get("sharedStrings")
-        shared = [_text(item, prefix) for item, prefix in _elements(package, strings, "si")] if strings else []
-
-        row_number = 0
-        for row, prefix in _elements(package, sheet, "row"):
-            row_number = int(row.get("r", row_number + 1))
-            if cells := dict(_cells(row, prefix, shared)):
-                yield row_number, cells
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as package:
+            if any(member.compress_type not in _COMPRESSIONS for member in package.infolist()):
+                raise Unreadable("compressed in a way that workbooks are not")
+            if damaged := package.testzip():
+                raise Unreadable(f"damaged member {damaged}")
+            yield from _rows(package, tab)
+    except _DAMAGE as error:
+        raise Unreadable(str(error)) from error
+
+
+def _rows(package: zipfile.ZipFile, tab: str | None) -> Iterator[tuple[int, dict[str, Cell]]]:
+    workbook = _linked_parts(package, "")["officeDocument"]
+    parts = _linked_parts(package, workbook)
+    sheet = parts[_tab_link(package, workbook, tab)]
+    strings = parts.get("sharedStrings")
+    shared = [_text(item) for item in _children(package, strings, "{*}sst")] if strings else []
+
+    row_number = 0
+    for row in _children(package, sheet, "{*}worksheet/{*}sheetData"):
+        row_number = int(row.get("r", row_number + 1))
+        if not 1 <= row_number <= _LAST_ROW:
+            raise Unreadable(f"a sheet has no row {row_number}")
+        if cells := _cells(row, shared):
+            yield row_number, cells
 
 
 def _linked_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -52,49 +80,57 @@ def _linked_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _tab_link(package: zipfile.ZipFile, workbook: str, tab: str | None) -> str:
-    for sheet in ElementTree.fromstring(package.read(workbook)).find("{*}sheets"):
+    for sheet in ElementTree.fromstring(package.read(workbook)).iterfind("{*}sheets/{*}sheet"):
         if tab in (None, sheet.get("name")):
-            return next(link for attribute, link in sheet.items() if attribute.endswith("}id"))
+            return {attribute.rpartition("}")[2]: value for attribute, value in sheet.items()}["id"]
     raise NoSuchTab(tab)
 
 
-def _elements(package: zipfile.ZipFile, member: str, name: str) -> Iterator[tuple[Element, str]]:
-    """Stream a member's elements of one name, each with its namespace prefix, freeing them after use."""
-    suffix = "}" + name
+def _children(package: zipfile.ZipFile, member: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element of a member, holding only a chunk of its XML at a time."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with package.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element, element.tag.removesuffix(name)
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(parent_path)) is not None:
+                # The last child may go on in the next chunk.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
+
+
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
 
 
-def _text(item: Element, prefix: str) -> str:
+def _text(item: Element) -> str:
     """Plain or rich text, without its phonetic guides."""
-    return "".join(piece.findtext(prefix + "t", "") for piece in (item, *item.findall(prefix + "r")))
+    namespace = _namespace(item)
+    return "".join([piece.findtext(namespace + "t", "") for piece in (item, *item.findall(namespace + "r"))])
 
 
-def _cells(row: Element, prefix: str, shared: list[str]) -> Iterator[tuple[int, Cell]]:
-    value_tag, inline_tag = prefix + "v", prefix + "is"
-    number = 0
-    for cell in row.findall(prefix + "c"):
-        address = cell.get("r")
-        number = _column_number(address.rstrip("0123456789")) if address else number + 1
+def _cells(row: Element, shared: list[str]) -> dict[str, Cell]:
+    cell_tag, value_tag, inline_tag = (_namespace(row) + name for name in ("c", "v", "is"))
+    cells, letters = {}, ""
+    for cell in row.findall(cell_tag):
+        letters = cell.get("r", "").rstrip("0123456789") or _next_column(letters)
         kind, stored = cell.get("t", "n"), cell.findtext(value_tag)
-        if kind == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
-            yield number, Cell(_text(inline, prefix))
-        elif not stored:
-            continue
+        if not stored:
+            if (inline := cell.find(inline_tag)) is not None:
+                cells[letters] = _text(inline), False
         elif kind == "s":
-            yield number, Cell(shared[int(stored)])
-        elif kind == "e":
-            yield number, Cell(None)
+            cells[letters] = shared[int(stored)], False
         else:
-            yield number, Cell(stored, kind == "n")
+            cells[letters] = None if kind == "e" else stored, kind == "n"
+    return cells
 
 
-def _column_number(letters: str) -> int:
-    """1 for A, 27 for AA."""
-    number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _next_column(letters: str) -> str:
+    """Where a cell without an address stands: B after A, and AA after Z."""
+    if not letters:
+        return "A"
+    head, last = letters[:-1], letters[-1]
+    return _next_column(head) + "A" if last == "Z" else head + chr(ord(last) + 1)

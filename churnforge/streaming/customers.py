@@ -10,6 +10,7 @@ from churnforge.functions.values import count_true, flag, is_binary, missing_cel
 from churnforge.ml.models import ChurnModel
 from churnforge.operators.aggregation import summarize
 from churnforge.operators.cleaning import fill_gaps, replace_synonyms, synonym_matches
+from churnforge.operators.duplicates import drop_resent
 from churnforge.operators.ordering import latest_per_key
 from churnforge.operators.quantiles import column_medians
 from churnforge.operators.rules import breaks_any
@@ -43,7 +44,7 @@ def clean_updates(updates: DataFrame, snapshot: DataFrame, streams: Streams) ->
         "cells_filled": missing_cells(fills),
         "cells_replaced": count_true(synonym_matches(domain.SYNONYMS).values()),
     }
-    distinct = updates.select("update_id", *CUSTOMERS.names).dropDuplicates(["update_id"]).withColumns(changes)
+    distinct = drop_resent(updates.select("update_id", *CUSTOMERS.names), "update_id").withColumns(changes)
     cleaned = replace_synonyms(fill_gaps(distinct, fills), domain.SYNONYMS)
     mobile = domain.is_mobile_login().alias("is_mobile_login")
     streams.append(CLEANED_UPDATES, cleaned.select("update_id", *CUSTOMERS.names, mobile, *changes))
@@ -61,7 +62,7 @@ def monitor_quality(updates: DataFrame, streams: Streams) -> LiveTable:
     daily = (
         updates.withColumns({"export_day": utc_day(F.col("exported_at")), **faults})
         .select("update_id", "export_day", *faults)
-        .dropDuplicates(["update_id"])
+        .transform(drop_resent, "update_id")
         .groupBy("export_day")
         .agg(F.count("*").alias("updates"), *(F.sum(name).alias(name) for name in faults))
     )

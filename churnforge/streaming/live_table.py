@@ -1,18 +1,35 @@
 """A keyed Parquet table that a stream keeps up to date while others read it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.operators.ordering import latest_per_key
-from churnforge.sources.runs import current_run, publish, require_current_run
+from churnforge.runtime import files
+from churnforge.sources.runs import Run, current_run, publish, require_current_run
 
-_BASE, _CHANGES, _BATCH = "base", "changes", "_batch"
+_BASE, _CHANGES, _KEY, _BATCH = "base", "changes", "key.json", "_batch"
 
+# Superseded bases stay for a while, for the readers who are still at work on them.
+_BASES_KEPT = 4
 
-@dataclass(frozen=True)
+
+def read_live_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current row of every key of the `LiveTable` at a location."""
+    run = require_current_run(spark, location)
+    base = run.read_table(_BASE)
+    if not run.has(_CHANGES):
+        return base
+    key = run.read_document(_KEY)
+    changes = spark.read.schema(f"{base.schema.toDDL()}, {_BATCH} bigint").parquet(run.path(_CHANGES))
+    latest = latest_per_key(changes, key, [_BATCH]).drop(_BATCH)
+    unchanged = base.join(latest, [base[name].eqNullSafe(latest[name]) for name in key], "left_anti")
+    return unchanged.unionByName(latest)
+
+
+@dataclass
 class LiveTable:
     """A published base, and the changes appended to it since.
 
@@ -24,10 +41,19 @@ class LiveTable:
     location: str
     key: Sequence[str]
     compact_every: int = 16
+    _published: list[Run] = field(default_factory=list, init=False)
+
+    def read(self) -> DataFrame:
+        return read_live_table(self.spark, self.location)
 
     def replace(self, rows: DataFrame) -> None:
+        """Publish a new base, and remove the oldest of those that this very object has published."""
         with publish(self.spark, self.location) as run:
             run.write_table(_BASE, rows)
+            run.write_document(_KEY, self.key)
+        self._published.append(run)
+        if len(self._published) > _BASES_KEPT:
+            files.remove_own(self.spark, self._published.pop(0).folder)
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Take in a batch that has at most one row per key."""
@@ -38,14 +64,3 @@ class LiveTable:
         changed.withColumn(_BATCH, F.lit(batch).cast("bigint")).write.mode("append").parquet(run.path(_CHANGES))
         if batch % self.compact_every == 0:
             self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        run = require_current_run(self.spark, self.location)
-        base = run.read_table(_BASE)
-        if not run.has(_CHANGES):
-            return base
-        changes = self.spark.read.schema(f"{base.schema.toDDL()}, {_BATCH} bigint").parquet(run.path(_CHANGES))
-        latest = latest_per_key(changes, self.key, [_BATCH]).drop(_BATCH)
-        unchanged = base.join(latest, [base[name].eqNullSafe(latest[name]) for name in self.key], "left_anti")
-        return unchanged.unionByName(latest)

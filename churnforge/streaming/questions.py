@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.functions.instants import utc_hour
+from churnforge.operators.duplicates import drop_resent
 from churnforge.reports.assistant import intent
 from churnforge.runtime.scratch import cached
 from churnforge.streaming.live_table import LiveTable
@@ -19,8 +20,9 @@ def count_intents(questions: DataFrame, streams: Streams) -> LiveTable:
     many people share. Each batch then recounts the askers of the hours that it has touched.
     """
     per_asker = (
-        questions.select("question_id", utc_hour(F.col("asked_at")).alias("hour_start"), intent().alias("intent"), "username")
-        .dropDuplicates(["question_id"])
+        questions.withColumns({"hour_start": utc_hour(F.col("asked_at")), "intent": intent()})
+        .select("question_id", *_HOURLY, "username")
+        .transform(drop_resent, "question_id")
         .groupBy(*_HOURLY, "username")
         .agg(F.count("*").alias("questions"))
     )

@@ -12,9 +12,12 @@ from tests.support import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    # Hundreds of tiny queries end before the JVM's optimizing compiler could pay for itself.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -33,7 +33,7 @@ HARD_TEXTS = [
     "long " * 100,
 ]
 
-_NUMBERS = [None, math.nan, 0.0, -0.0, -0.5, -3.0, 1.0, 1.0, 2.0, 3.0, 6.0, 6.5, 10.0, 12.0, 24.0, 25.0, 100.0, 130.0, 1e7]
+_NUMBERS = [None, math.nan, -0.0, *map(float, [0, -0.5, -3, 1, 1, 2, 3, 6, 6.5, 10, 12, 24, 25, 100, 130, 1e7])]
 _CODES = [None, -1, 0, 1, 1, 2, 3, 10]
 _SPELLINGS = {
     "preferred_login_device": ["Phone", "Mobile", "Mobile Phone", "Computer", "phone", " Phone"],
@@ -125,13 +125,13 @@ def write(folder: Path, hollow: bool = False) -> str:
         "product_listings": dice.with_copies(listings),
         "assistant_questions": dice.with_copies(
             [
-                {"question_id": n, "asked_at": dice.instant(), "username": pick(logins), "question": optional(_QUESTIONS)}
+                dict(question_id=n, asked_at=dice.instant(), username=pick(logins), question=optional(_QUESTIONS))
                 for n in range(200)
             ]
         ),
         "dashboard_requests": dice.with_copies(
             [
-                {"request_id": n, "requested_at": dice.instant(), "username": pick(logins), "category": optional(choices)}
+                dict(request_id=n, requested_at=dice.instant(), username=pick(logins), category=optional(choices))
                 for n in range(100)
             ]
         ),

@@ -9,10 +9,14 @@ import duckdb
 from pyspark.sql import DataFrame
 
 
+def _without_zone(cell: object) -> object:
+    return cell.replace(tzinfo=None) if isinstance(cell, datetime) else cell
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as tuples, with instants as UTC wall-clock times."""
     columns = [column.to_pylist() for column in df.toArrow().columns]
-    return [tuple(cell.replace(tzinfo=None) if isinstance(cell, datetime) else cell for cell in row) for row in zip(*columns)]
+    return [tuple(map(_without_zone, row)) for row in zip(*columns)]
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

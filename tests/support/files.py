@@ -47,7 +47,7 @@ def _cell_xml(address: str, value: object, shared: list[str]) -> str:
 
 
 def _links_xml(links: Mapping[str, str]) -> str:
-    listed = (f'<Relationship Id="{target}" Type="{_LINKS}/{kind}" Target="{target}"/>' for target, kind in links.items())
+    listed = (f'<Relationship Id="{to}" Type="{_LINKS}/{kind}" Target="{to}"/>' for to, kind in links.items())
     return f"<Relationships>{''.join(listed)}</Relationships>"
 
 
@@ -60,7 +60,8 @@ def workbook(tabs: Mapping[str, Sequence[Sequence[object]]], cut_sheets_at: int
             cells = (_cell_xml(f"{chr(ord('A') + at)}{row_number}", value, shared) for at, value in enumerate(row))
             body += f'<row r="{row_number}">{"".join(cells)}</row>'
         sheets[name] = f"worksheets/sheet{number}.xml"
-        members[f"xl/{sheets[name]}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'[:cut_sheets_at]
+        sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        members[f"xl/{sheets[name]}"] = sheet[:cut_sheets_at]
     listed = "".join(f'<sheet name="{name}" r:id="{target}"/>' for name, target in sheets.items())
     members["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{listed}</sheets></workbook>'
     members["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(shared)}</sst>'
@@ -99,11 +100,13 @@ def sheet_cells(content: bytes | None, layout: SheetLayout) -> tuple[str, dict[i
     for cell in elements("xl/" + target.getAttribute("Target"), "c"):
         letters, number = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
         kind, stored = cell.getAttribute("t"), text(cell, "v") or text(cell, "t")
-        grid.setdefault(int(number), {})[letters] = shared[int(stored)] if kind == "s" else None if kind == "e" else stored
+        value = shared[int(stored)] if kind == "s" else stored
+        grid.setdefault(int(number), {})[letters] = None if kind == "e" else value
     header = grid.pop(1, {})
     if not set(layout.headers) <= set(header.values()):
         return "missing_columns", {}
-    return "loaded", {number: {title: row.get(letters) for letters, title in header.items()} for number, row in grid.items()}
+    rows = {number: {title: row.get(letters) for letters, title in header.items()} for number, row in grid.items()}
+    return "loaded", rows
 
 
 def csv_records(content: bytes | None) -> list[list[str]]:

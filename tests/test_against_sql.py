@@ -46,11 +46,15 @@ SIZE_DEPENDENT = [
     catalogue.province_price_summary,
     catalogue.subcategory_price_outliers,
     cleaning.iqr_outlier_report,
+    cleaning.quarantined_customers,
     dashboard.category_api_responses,
     dashboard.dashboard_category_rows,
     modelling.fit_preprocessor,
     quality.numeric_profile,
     quality.raw_value_counts,
+    quality.repeated_customer_ids,
+    segments.all_cross_segments,
+    segments.churn_by_category,
     segments.overall_metrics,
 ]
 

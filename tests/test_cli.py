@@ -47,6 +47,12 @@ def test_from_a_folder_of_csv_files_to_charts(run, small_dir, tmp_path):
     assert datasets(charts) == {"stage_churn", "tenure_churn", "category_share", "order_cashback"}
 
 
+def test_saved_preprocessing_encodes_updates(run):
+    run("learn-preprocessing --input {data}/customer_snapshot.parquet --output {out}/rules")
+    encoded = run("encode-updates --input {data}/customer_updates.parquet --preprocessing {out}/rules --output {out}/x")
+    assert datasets(encoded) == {"matrix"}
+
+
 def test_a_merge_continues_from_the_one_before(run, spark):
     feed = "merge-updates --input {data}/customer_updates.parquet --output {out}/merged --snapshot "
     first, second = run(feed + "{data}/customer_snapshot.parquet"), run(feed + "{out}/merged/@current/customers")

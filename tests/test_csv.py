@@ -9,21 +9,31 @@ import pytest
 
 from churnforge.jobs import ingestion as jobs
 from churnforge.plans import ingestion
-from churnforge.schema import CUSTOMERS, PRODUCTS, TABLES
+from churnforge.schema import CUSTOMERS, LAYOUTS, PRODUCTS, TABLES
 from churnforge.sources import exports, inputs, uploads
 from churnforge.sources.csv_uploads import decode_csv, infer_schemas
 from churnforge.sources.runs import require_current_run
 from churnforge.sources.tables import load
 from tests.support.awkward_tables import HARD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.files import MISSING, csv_records, read_csv_output, read_json_output, stored_uploads, typed, upload
+from tests.support.files import (
+    MISSING,
+    csv_records,
+    read_csv_output,
+    read_json_output,
+    sheet_cells,
+    stored_uploads,
+    typed,
+    upload,
+)
 
 HEADER = ",".join(PRODUCTS.headers)
 
 
 def as_uploads(spark, *contents):
     encoded = [content.encode() if isinstance(content, str) else content for content in contents]
-    return spark.createDataFrame([upload(n, "products", content) for n, content in enumerate(encoded)], TABLES["csv_files"])
+    files = [upload(number, "products", content) for number, content in enumerate(encoded)]
+    return spark.createDataFrame(files, TABLES["csv_files"])
 
 
 def expected_rows(files, layout):
@@ -71,7 +81,7 @@ def test_random_quoting_is_read_as_pythons_csv_module_reads_it(spark):
     for _ in range(60):
         text = io.StringIO()
         quoting, ending = dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), dice.choice(["\n", "\r\n"])
-        rows = [[dice.choice([*HARD_TEXTS, "7", " 3.0 "]) for _ in range(dice.choice([0, 1, 7, 7, 7, 8]))] for _ in range(20)]
+        rows = [dice.choices([*HARD_TEXTS, "7", " 3.0 "], k=width) for width in dice.choices([0, 1, 7, 7, 7, 8], k=20)]
         csv.writer(text, quoting=quoting, lineterminator=ending).writerows([PRODUCTS.headers, *rows])
         contents.append(dice.choice(["", exports.BYTE_ORDER_MARK]) + text.getvalue())
         scramble = "".join(dice.choices(['"', '""', ",", ",", ",", ",", "a", " ", "\n", "\r\n"], k=300))
@@ -96,7 +106,8 @@ def test_refused_files_and_records_are_set_aside_with_a_reason(spark, output):
     run = require_current_run(spark, output)
     refused = {int(file["file_id"]): file["reason"] for file in read_csv_output(run.path("refused_files"))}
     assert refused == {0: "no_content", 1: "empty", 2: "empty", 3: "not_utf8", 4: "missing_columns"}
-    assert [(row["record_number"], row["reason"], row["fields"][0]) for row in read_json_output(run.path("refused_records"))] == [
+    set_aside = read_json_output(run.path("refused_records"))
+    assert [(row["record_number"], row["reason"], row["fields"][0]) for row in set_aside] == [
         (1, "too_few_fields", "1"),
         (3, "too_many_fields", "3"),
     ]
@@ -104,7 +115,7 @@ def test_refused_files_and_records_are_set_aside_with_a_reason(spark, output):
 
 def test_type_inference_judges_every_record(spark):
     text = "whole,gap,huge,exponent,void,late\n" + " +1 ,1,1,1,,1\n" * 500 + f"-2,NA,{2**63},1e-3,null,1 2\nshort\n"
-    found = infer_schemas(as_uploads(spark, text, "lonely")).select("header", "inferred_type", "record_count", "null_count")
+    found = infer_schemas(as_uploads(spark, text, "lonely")).drop("file_id", "ordinal")
     assert_same_rows(
         rows_of(found),
         [
@@ -129,7 +140,7 @@ def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, output):
 
 def test_a_sheet_is_read_from_csv_by_header_or_by_column_name(spark, small_dir, tmp_path):
     sheet = load(spark, small_dir, "customer_snapshot")
-    for name, headers in {"named": {}, "headed": dict(zip(CUSTOMERS.names, CUSTOMERS.headers))}.items():
+    for name, headers in {"named": {}, "headed": CUSTOMERS.header_of}.items():
         exports.write_csv(sheet.select(*reversed(sheet.columns)), str(tmp_path / name), headers)
         assert_same_rows(rows_of(inputs.read_sheet(spark, str(tmp_path / name), CUSTOMERS, "csv")), rows_of(sheet))
 
@@ -138,3 +149,29 @@ def test_types_can_be_inferred_for_a_folder(spark, tmp_path):
     (tmp_path / "a.csv").write_text("编号,amount,note\n1,2.5,x\n", encoding="utf-8-sig")
     found = exports.read_csv(spark, str(tmp_path), infer_types=True)
     assert found.dtypes == [("编号", "int"), ("amount", "double"), ("note", "string")]
+
+
+def test_drift_from_the_declared_schema(spark, output):
+    renamed = HEADER.replace("省份", "地区")
+    files = as_uploads(spark, f"{HEADER}\n,a,b,c,1,d,5", f"{renamed}\n1,a,b,c,待定,d,e", HEADER, None)
+    assert_same_rows(
+        rows_of(jobs.report_csv_schemas(files, output).drop("file_name", "kind")),
+        [
+            (1, "省份", "string", None, "missing"),
+            (1, "地区", None, "string", "extra"),
+            (1, "商品价格", "double", "string", "not_a_number"),
+        ],
+    )
+
+
+def test_the_refused_uploads_are_those_without_a_complete_header(spark, medium_dir):
+    expected = [
+        ("csv", file["file_id"])
+        for file in stored_uploads(medium_dir, "csv_files")
+        if not set(LAYOUTS[file["kind"]].headers) <= set((csv_records(file["content"]) or [[]])[0])
+    ] + [
+        ("xlsx", file["file_id"])
+        for file in stored_uploads(medium_dir, "workbook_files")
+        if sheet_cells(file["content"], LAYOUTS[file["kind"]])[0] != "loaded"
+    ]
+    assert_same_rows(rows_of(ingestion.refused_uploads(spark, medium_dir).select("file_format", "file_id")), expected)

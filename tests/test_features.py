@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from churnforge.jobs import modelling as jobs
 from churnforge.ml import evaluation, preprocessing, split
 from churnforge.ml.baselines import ClassBalance
+from churnforge.ml.features import update_features
 from churnforge.ml.preprocessing import Preprocessor, Scaler
 from churnforge.operators.checks import ChecksFailed, failed_checks
 from churnforge.plans import modelling
 from churnforge.sources.runs import require_current_run
 from churnforge.sources.tables import load
 from tests.support import learning
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import read_csv_output
 
 
@@ -108,9 +109,11 @@ def test_the_matrix_equals_one_learned_from_train_with_pandas(spark, request, ta
     assert set(compact.matrix_width) == {expected.shape[1]}
 
 
-def test_saved_preprocessing_serves_a_later_run(spark, awkward_dir, output):
+def test_saved_preprocessing_serves_a_later_run(spark, awkward_dir, tmp_path, output):
     learned = jobs.learn_preprocessing(load(spark, awkward_dir, "customer_snapshot"), output)
-    assert jobs.saved_preprocessing(require_current_run(spark, output)) == learned
+    updates = load(spark, awkward_dir, "customer_updates")
+    encoded = jobs.encode_updates(updates, require_current_run(spark, output), str(tmp_path / "later"))
+    assert_same_rows(rows_of(encoded), rows_of(learned.matrix(update_features(updates), ["update_id"])), tolerance=0)
 
 
 def test_feature_schema_keeps_id_and_label_out_of_the_matrix(spark, small_dir):
@@ -125,7 +128,8 @@ def test_feature_schema_keeps_id_and_label_out_of_the_matrix(spark, small_dir):
 
 
 def test_feature_preparation(spark, small_dir, output):
-    report = {row.split: row for row in jobs.prepare_features(load(spark, small_dir, "customer_snapshot"), output).collect()}
+    snapshot = load(spark, small_dir, "customer_snapshot")
+    report = {row.split: row for row in jobs.prepare_features(snapshot, output).collect()}
     labels = learning.snapshot(small_dir).churn
     held_out = split.held_out_counts(labels.value_counts().to_dict())
     assert (report["test"].row_count, report["test"].churn_count) == (held_out[0] + held_out[1], held_out[1])
@@ -160,7 +164,8 @@ def test_the_baseline_predicts_staying_on_a_tie():
 
 
 def test_metrics_follow_from_the_confusion_counts(spark):
-    counts = spark.createDataFrame([(820, 116, 27, 163, 1126), (936, 0, 190, 0, 1126)], ["tn", "fp", "fn", "tp", "total"])
+    rows = [(820, 116, 27, 163, 1126), (936, 0, 190, 0, 1126)]
+    counts = spark.createDataFrame(rows, ["tn", "fp", "fn", "tp", "total"])
     trained, baseline = (row[5:] for row in evaluation.with_metrics(counts).collect())
     assert trained == pytest.approx((279, 0.873002, 0.584229, 0.857895), abs=1e-6)
     assert baseline == pytest.approx((0, 0.831261, 0, 0), abs=1e-6)

@@ -24,7 +24,8 @@ def apply(spark):
 
 
 def test_lifecycle_stages(apply):
-    stages = apply(lambda _: domain.lifecycle_stage(), [0.0, 6.0, 6.5, 12.0, 24.0, 25.0, -1.0, None], "double", "tenure")
+    tenures = [0.0, 6.0, 6.5, 12.0, 24.0, 25.0, -1.0, None]
+    stages = apply(lambda _: domain.lifecycle_stage(), tenures, "double", "tenure")
     assert stages == ["新用户", "0-6个月", "7-12个月", "7-12个月", "13-24个月", "24个月以上", "24个月以上", None]
 
 
@@ -57,8 +58,7 @@ def test_labels_match_whole_values(apply):
 
 def test_missing_values(apply):
     numbers = [1.5, None, NAN, -INFINITY]
-    assert apply(values.is_finite, numbers, "double") == [True, False, False, False]
-    assert apply(values.nan_as_null, numbers, "double") == [1.5, None, None, -INFINITY]
+    assert apply(lambda _: values.non_finite_cells(["x", "x"]), numbers, "double") == [0, 2, 2, 2]
     assert apply(lambda x: values.flag(x > 1), [2, 1, None], "int") == [1, 0, 0]
     assert apply(lambda x: values.row_sum([x, x, F.lit(1)]), [2, None], "int") == [5, 1]
     assert apply(lambda x: values.ratio_or_zero(F.lit(1), x), [4, 0, None], "int") == [0.25, 0.0, 0.0]
@@ -71,7 +71,8 @@ def test_numbers_are_formatted_as_python_formats_them(apply, spec):
 
 
 def test_sentences(apply):
-    assert apply(lambda _: text.sentence("{x:,} or {x:d} or {x}!"), [5630, None], "int") == ["5,630 or 5630 or 5630!", None]
+    worded = apply(lambda _: text.sentence("{x:,} or {x:d} or {x}!"), [5630, None], "int")
+    assert worded == ["5,630 or 5630 or 5630!", None]
     with pytest.raises(ValueError, match="unsupported number format"):
         text.sentence("{x:>8}")
 
@@ -98,8 +99,8 @@ def test_only_plain_decimals_are_numbers(apply):
         str(2**63): (None, 2.0**63),
         **dict.fromkeys(["9" * 400, "1e3", "1,250", "1\n", "\t1", "１", "1d", "NaN", "inf", ".", "-", ""], (None, None)),
     }
-    assert apply(parsing.parse_bigint, cells, "string") == [whole for whole, _ in cells.values()]
-    assert apply(parsing.parse_double, cells, "string") == [number for _, number in cells.values()]
+    assert apply(lambda _: parsing.parse_bigint("x"), cells, "string") == [whole for whole, _ in cells.values()]
+    assert apply(lambda _: parsing.parse_double("x"), cells, "string") == [number for _, number in cells.values()]
 
 
 def test_days_and_hours_are_in_utc_in_any_session(spark, apply):

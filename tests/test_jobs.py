@@ -41,7 +41,8 @@ def test_quick_cleaning_counts_copies_after_filling_and_before_respelling(spark,
     one = load(spark, small_dir, SNAPSHOT).dropna().orderBy("customer_id").limit(1)
     card = one.withColumn("preferred_payment_mode", F.lit("Credit Card"))
     without_tenure = card.withColumn("tenure", F.lit(None).cast("double"))
-    cleaning.quick_clean(card.union(without_tenure).union(one.withColumn("preferred_payment_mode", F.lit("CC"))), output)
+    abbreviated = one.withColumn("preferred_payment_mode", F.lit("CC"))
+    cleaning.quick_clean(card.union(without_tenure).union(abbreviated), output)
 
     run = require_current_run(spark, output)
     assert rows_of(run.read_csv("duplicates")) == [(3, 1, 2, False)]
@@ -70,7 +71,8 @@ def test_audited_cleaning_stops_on_null_labels_when_strict(spark, awkward_dir, o
 
 
 def test_audited_cleaning_stops_on_what_it_has_left_undone(spark, awkward_dir, output, monkeypatch):
-    monkeypatch.setattr(audit, "clean_customers", lambda raw: raw)
+    monkeypatch.setattr(cleaning, "repair", lambda rows, recipe: rows)
+    monkeypatch.setattr(audit, "with_derived_columns", lambda rows: rows)
     with pytest.raises(ChecksFailed) as stopped:
         cleaning.audited_clean(load(spark, awkward_dir, RAW), output)
     assert len(stopped.value.failures) == 5
@@ -86,13 +88,9 @@ def test_merging_the_feed_in_any_batches_or_twice_gives_one_table(spark, awkward
 
 def test_unacceptable_updates_are_quarantined_once_with_a_reason(spark, awkward_dir, output):
     cleaning.merge_snapshot(load(spark, awkward_dir, SNAPSHOT), load(spark, awkward_dir, "customer_updates"), output)
-    expected = """
-        SELECT DISTINCT update_id, CASE WHEN customer_id IS NULL THEN 'missing_id'
-            WHEN exported_at IS NULL THEN 'missing_export_time' WHEN (churn IN (0, 1)) IS NOT TRUE THEN 'bad_label'
-            WHEN complain IS NULL THEN 'missing_complaint' END AS reason
-        FROM customer_updates WHERE reason IS NOT NULL"""
     quarantine = require_current_run(spark, output).read_table("quarantine")
-    assert_matches_sql(quarantine.select("update_id", "reason"), awkward_dir, expected)
+    reasons = quarantine.select("update_id", "customer_id", "reason")
+    assert_matches_sql(reasons, awkward_dir, cleaning_sql.QUARANTINED_UPDATES)
 
 
 def test_the_eight_written_reports_equal_their_queries(spark, awkward_dir, output):
@@ -123,7 +121,8 @@ def test_a_strict_run_stops_before_writing(spark, awkward_dir, output):
 def test_another_topic_passes_a_strict_run(spark, small_dir, output):
     topic = Topic.choose(" b ", "satisfaction_score", ["city_tier", "complain"])
     report = reporting.report_topic(load(spark, small_dir, SNAPSHOT), output, topic, strict=True)
-    assert sorted(rows_of(report.select("sort_order", "satisfaction_score", "reconciled"))) == [(n, n, True) for n in range(1, 6)]
+    found = rows_of(report.select("sort_order", "satisfaction_score", "reconciled"))
+    assert sorted(found) == [(score, score, True) for score in range(1, 6)]
     cross = read_csv_output(require_current_run(spark, output).path("cross_report"))
     assert [row["sort_order"] for row in cross] == list("123456")
 
@@ -159,7 +158,8 @@ def test_the_dashboards_json(spark, small_dir, output):
 def test_each_selection_is_exported_as_one_file(spark, small_dir, output):
     dashboard.export_category_slices(load(spark, small_dir, SNAPSHOT), output)
     run = require_current_run(spark, output)
-    folders = {row["selection"]: run.path(f"slices/export={row['export']}") for row in read_csv_output(run.path("index"))}
+    index = read_csv_output(run.path("index"))
+    folders = {row["selection"]: run.path(f"slices/export={row['export']}") for row in index}
     assert [len(list(Path(folder).glob("*.csv"))) for folder in folders.values()] == [1] * 6
     assert len(read_csv_output(folders["全部"])) == 5
     assert [row["偏好品类"] for row in read_csv_output(folders["Fashion"])] == ["Fashion"]
@@ -179,7 +179,8 @@ def test_responses_and_answers_are_json_lines(spark, awkward_dir, tmp_path):
 
 def test_an_unknown_choice_can_show_no_rows(spark, small_dir):
     requests = spark.createDataFrame([(1, None), (2, "Fashion"), (3, "fashion")], "request_id bigint, category string")
-    shown = category_rows(requests, SegmentReports(load(spark, small_dir, SNAPSHOT)).by_category(), unknown_shows_all=False)
+    by_category = SegmentReports(load(spark, small_dir, SNAPSHOT)).by_category()
+    shown = category_rows(requests, by_category, unknown_shows_all=False)
     assert sorted(rows_of(shown.groupBy("request_id").count())) == [(1, 5), (2, 1)]
 
 
@@ -203,7 +204,8 @@ def test_the_workflow_resumes_where_it_stopped(spark, small_dir, tmp_path, outpu
             run_workflow(spark, source, output)
     assert current_run(spark, output) is None
 
-    for module, finished in ((cleaning, "audited_clean"), (cleaning, "accept_customers"), (reporting, "report_segments")):
+    finished_jobs = {"audited_clean": cleaning, "accept_customers": cleaning, "report_segments": reporting}
+    for finished, module in finished_jobs.items():
         monkeypatch.setattr(module, finished, crash)
     assert_same_rows(rows_of(run_workflow(spark, source, output)), rows_of(unbroken))
     quarantine = spark.read.parquet(resolve(spark, f"{output}/@current/accept/@current/quarantine"))

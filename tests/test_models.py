@@ -11,6 +11,7 @@ from churnforge.ml.experiment import Experiment
 from churnforge.ml.models import FOREST, LOGISTIC, MODEL_NAMES, TREE, ChurnModel, saved_metadata
 from churnforge.operators.checks import ChecksFailed, failed_checks
 from churnforge.plans import modelling
+from churnforge.schema import CUSTOMERS
 from churnforge.sources.runs import current_run, publish, require_current_run
 from churnforge.sources.tables import load
 from tests.support import learning
@@ -56,7 +57,8 @@ def test_logistic_coefficients_reach_the_minimum(spark, request, tables):
     matrix = learning.matrix(customers, customers)
     reached = learning.objective(matrix, customers.churn, found.coefficient)
     assert found.objective.tolist() == [pytest.approx(reached, rel=1e-9)] * (matrix.shape[1] + 1)
-    assert reached < 1.001 * learning.objective(matrix, customers.churn, learning.best_coefficients(matrix, customers.churn))
+    best = learning.best_coefficients(matrix, customers.churn)
+    assert reached < 1.001 * learning.objective(matrix, customers.churn, best)
     assert found.drop("intercept").sort_values("sort_order").importance.is_monotonic_decreasing
     assert found.loc["intercept", ["importance", "sort_order"]].isna().all()
 
@@ -74,7 +76,8 @@ def test_trees_depend_neither_on_layout_nor_on_test_rows(spark, small_dir):
     first = Experiment.train(load(spark, small_dir, "customer_snapshot"), [FOREST])
     spoiled = F.when(F.col("split") == "test", 1e6).otherwise(F.col("tenure"))
     second = Experiment.train(first.customers.withColumn("tenure", spoiled).drop("split").repartition(3), [FOREST])
-    assert_same_rows(*(rows_of(trained.models[FOREST].score(first.customers)) for trained in (first, second)), tolerance=0)
+    scores = [rows_of(trained.models[FOREST].score(first.customers)) for trained in (first, second)]
+    assert_same_rows(*scores, tolerance=0)
 
 
 def test_forest_importances(spark, experiment):
@@ -107,7 +110,7 @@ def test_a_saved_model_scores_a_raw_sheet(spark, experiment, medium_dir, tmp_pat
         proof = experiment.save_verified(FOREST, run).first()
     assert proof[:3] == (FOREST, 42, -(-experiment.customers.count() // 5))
     assert (proof.compared_rows, proof.mismatches) == (proof.test_rows, 0)
-    assert proof.feature_columns.startswith("tenure,") and proof.feature_columns.endswith(",tenure_group,is_mobile_login")
+    assert proof.feature_columns.split(",") == [*CUSTOMERS.names[2:], "tenure_group", "is_mobile_login"]
 
     raw = load(spark, medium_dir, "raw_customers")
     scored = jobs.score_customers(raw, run, str(tmp_path / "scores")).toPandas()
@@ -132,7 +135,8 @@ def test_the_comparison_job_delivers_the_chosen_model(spark, awkward_dir, output
     run = require_current_run(spark, output)
     assert saved_metadata(run)["selected_model"] == TREE
     scored = pd.DataFrame(read_csv_output(run.path("predictions"))).astype({"churn_probability": float})
-    expected = scored[scored.predicted_churn == "1"].sort_values(["churn_probability", "customer_id"], ascending=[False, True])
+    at_risk = scored[scored.predicted_churn == "1"]
+    expected = at_risk.sort_values(["churn_probability", "customer_id"], ascending=[False, True])
     listed = read_csv_output(run.path("high_risk_customers"))
     assert [(int(row["risk_rank"]), row["customer_id"]) for row in listed] == list(enumerate(expected.customer_id, 1))
     assert len(listed) == comparison.set_index("model").predicted_churn_count[TREE]
@@ -144,7 +148,7 @@ def test_the_baseline_cannot_be_chosen(spark, small_dir, output):
 
 
 def test_scoring_checks_count_each_fault(spark):
-    columns = "customer_id bigint, actual_churn bigint, predicted_churn bigint, churn_probability double, risk_rank bigint"
+    columns = ["customer_id", "actual_churn", "predicted_churn", "churn_probability", "risk_rank"]
     rows = [(1, 1, 1, 0.9, 1), (1, 2, 1, 1.5, 2), (None, 0, None, None, 3), (None, 0, 0, 0.2, 4), (5, 0, 1, 0.3, 5)]
     faulty = spark.createDataFrame(rows, columns)
     assert failed_checks(evaluation.scoring_checks(faulty, faulty)) == {

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from churnforge.operators import checks, cleaning, ordering, outliers, profiling
 from churnforge.operators.aggregation import Cube, Measure, summarize
+from churnforge.operators.duplicates import count_copies
 from churnforge.operators.joins import join_lookup
 from churnforge.operators.ordering import descending
 from churnforge.operators.quantiles import Histogram
 from churnforge.operators.reshape import literal_table
-from churnforge.operators.selection import count_matches
+from churnforge.operators.selection import count_matches, nan_to_null
 from tests.support.awkward_tables import HARD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -28,7 +29,8 @@ def either_route(request):
 def skewed_rows():
     """A third of the rows are copies of one row; there are null keys, and groups with one value and with none."""
     dice = random.Random(5)
-    rows = [(dice.choice(["hot", "hot", "warm", None]), dice.choice([None, 1.0, dice.lognormvariate(0, 4)])) for _ in range(600)]
+    teams = dice.choices(["hot", "hot", "warm", None], k=600)
+    rows = [(team, dice.choice([None, 1.0, dice.lognormvariate(0, 4)])) for team in teams]
     rows += [("hot", 2.0)] * 300 + [("single", -4.0), ("void", None)]
     dice.shuffle(rows)
     return rows
@@ -78,7 +80,9 @@ def test_a_mass_of_tied_rows_spreads_over_ranges(spark):
     assert max(count for _, count in sizes.collect()) <= 100_000
 
 
-@pytest.mark.parametrize(("start", "stop", "include_stop"), [(0, 4, True), (2, 5, False), (1500, 1503, False), (1999, 2500, True)])
+@pytest.mark.parametrize(
+    ("start", "stop", "include_stop"), [(0, 4, True), (2, 5, False), (1500, 1503, False), (1999, 2500, True)]
+)
 def test_slices(spark, start, stop, include_stop):
     table = spark.range(2000).selectExpr("-id AS minus", "'x' AS filler", "id")
     found = ordering.slice_rows(table, ["id"], start, stop, ["id", 0], include_stop)
@@ -121,6 +125,11 @@ def test_measures_are_validated(skewed):
         Cube.of(skewed, ["team"], []).summarize([], [Measure("middle", "amount", "median")])
 
 
+def test_nan_becomes_null(spark):
+    table = spark.createDataFrame([(1.5, "NaN"), (float("nan"), None), (float("-inf"), "")], ["a.b", "text"])
+    assert rows_of(nan_to_null(table)) == [(1.5, "NaN"), (None, None), (float("-inf"), "")]
+
+
 def test_conditions_may_be_text_or_columns(skewed):
     counts = count_matches(skewed, {"text": "amount < 0", "column": F.col("team") == "nobody"})
     assert rows_of(counts) == [("text", 1, 902), ("column", 0, 902)]
@@ -143,7 +152,7 @@ def test_a_recipe_works_on_any_table(spark):
     table = spark.createDataFrame(rows, "depth double, side string, wet double")
     recipe = cleaning.Recipe(True, ["depth"], {"side": {"n": "north"}}, ["wet"])
     assert_same_rows(rows_of(cleaning.clean(table, recipe)), [(1.0, "north", 1), (4.0, "north", 0), (2.5, "s", None)])
-    assert rows_of(cleaning.cleaning_log(table, recipe).drop("rule")) == [
+    assert rows_of(cleaning.cleaning_log(count_copies(table), recipe).drop("rule")) == [
         (1, "drop_duplicates", None, 5, 3, 2),
         (2, "fill_median", "depth", 3, 3, 1),
         (3, "standardize", "side", 3, 3, 1),
@@ -152,7 +161,8 @@ def test_a_recipe_works_on_any_table(spark):
 
 
 def test_stopping_on_checks_names_every_failure(skewed):
-    wanted = [checks.Check("negative", F.count_if(F.col("amount") < 0)), checks.Check("fine", 0), checks.Check("width", 2)]
+    negative = checks.Check("negative", F.count_if(F.col("amount") < 0))
+    wanted = [negative, checks.Check("fine", 0), checks.Check("width", 2)]
     with pytest.raises(checks.ChecksFailed, match=r"the teams failed these checks: negative \(1\), width \(2\)"):
         checks.require_passed(checks.run_checks(skewed, wanted), "the teams")
 

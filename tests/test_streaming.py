@@ -17,11 +17,11 @@ from churnforge.schema import CUSTOMERS, PRODUCTS
 from churnforge.sources.runs import publish
 from churnforge.sources.tables import load
 from churnforge.streaming import customers, intake, questions
-from churnforge.streaming.live_table import LiveTable
+from churnforge.streaming.live_table import LiveTable, read_live_table
 from churnforge.streaming.runner import Streams, read_feed
 from tests.support.awkward_tables import write_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.files import upload, workbook
+from tests.support.files import datasets, upload, workbook
 
 UPDATES = "customer_updates"
 
@@ -137,3 +137,14 @@ def test_a_live_table_keeps_the_latest_row_through_replays_and_compaction(spark,
             table.upsert(spark.createDataFrame(list(changes.items()), "name string, version int"), number)
         expected |= changes
         assert_same_rows(rows_of(table.read()), expected.items())
+
+
+def test_a_live_table_removes_only_superseded_bases_of_its_own(spark, output):
+    LiveTable(spark, output, ["id"]).replace(spark.range(1))
+    [inherited] = datasets(output)
+    table = LiveTable(spark, output, ["id"])
+    for rows in range(2, 8):
+        table.replace(spark.range(rows))
+    assert inherited in datasets(output)
+    assert len(datasets(output)) == 5
+    assert read_live_table(spark, output).count() == 7

@@ -1,12 +1,15 @@
 """Reading uploaded workbooks. The damaged files here are made up for the tests."""
 
+import contextlib
+import random
+
 import pandas as pd
 import pytest
 
 from churnforge.jobs import ingestion as jobs
 from churnforge.plans import feeds, ingestion
 from churnforge.schema import CUSTOMERS, LAYOUTS, PRODUCTS, TABLES
-from churnforge.sources import inputs, uploads
+from churnforge.sources import inputs, uploads, xlsx
 from churnforge.sources.runs import require_current_run
 from churnforge.sources.workbooks import decode_workbooks
 from tests.support.compare import assert_same_rows, rows_of
@@ -123,6 +126,20 @@ def test_a_folder_of_workbooks(spark, tmp_path, output):
     (folder / "broken.xlsx").write_bytes(b"PK")
     with pytest.raises(ValueError, match=r"broken\.xlsx is refused as unreadable"):
         inputs.read_sheet(spark, str(folder), PRODUCTS, "xlsx")
-    assert jobs.ingest_workbooks(uploads.read_folder(spark, str(folder), "products", "xlsx"), PRODUCTS, output).count() == 2
+    files = uploads.read_folder(spark, str(folder), "products", "xlsx")
+    assert jobs.ingest_workbooks(files, PRODUCTS, output).count() == 2
     [refused] = read_csv_output(require_current_run(spark, output).path("refused_files"))
     assert refused["file_name"].endswith("broken.xlsx")
+
+
+def test_cells_without_an_address_follow_the_one_before():
+    content = workbook({"tab": [[None] * 24 + [Markup("><v>1</v></c><c><v>2</v></c><c><v>3</v>")]]})
+    assert list(xlsx.tab_rows(content, None)) == [(1, {"Y": ("1", True), "Z": ("2", True), "AA": ("3", True)})]
+
+
+def test_a_changed_byte_is_harmless_or_makes_the_file_unreadable():
+    good = workbook({"tab": [HEADER, LISTING]})
+    expected, dice = list(xlsx.tab_rows(good, None)), random.Random(2)
+    for place in range(len(good)):
+        with contextlib.suppress(xlsx.Unreadable):
+            assert list(xlsx.tab_rows(good[:place] + dice.randbytes(1) + good[place + 1 :], None)) == expected
