@@ -44,9 +44,10 @@ def _measured_bytes(df: DataFrame) -> int:
 
 def _salted_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Split each frequent `_key` into task-sized parts, and repeat its lookup rows for every part."""
-    parts_needed = F.ceil(F.count("*") / limits.task_rows(left.sparkSession))
-    sizes = left.groupBy("_key").agg(parts_needed.alias("_parts"))
-    frequent = F.broadcast(checkpoint(sizes.where("_parts > 1").orderBy(F.desc("_parts")).limit(_SALTED_KEYS)))
+    spark = left.sparkSession
+    largest = left.groupBy("_key").count().orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    parts_needed = F.least(F.ceil(F.col("count") / limits.task_rows(spark)), F.lit(limits.shuffle_partitions(spark)))
+    frequent = F.broadcast(checkpoint(largest.select("_key", parts_needed.alias("_parts")).where("_parts > 1")))
     parts = F.coalesce("_parts", F.lit(1))
     # The input partition tells even identical rows apart, and is the same when a task is run again.
     left = left.join(frequent, "_key", "left").withColumn("_salt", F.pmod(F.spark_partition_id(), parts))

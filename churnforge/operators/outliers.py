@@ -20,11 +20,15 @@ FENCES = ("lower_fence", "upper_fence")
 _TOLERANCE = 1e-9
 
 
-def with_fences(quartiles: DataFrame) -> DataFrame:
+def _fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+    reach = (q3 - q1) * FENCE_DISTANCE
+    return q1 - reach, q3 + reach
+
+
+def _with_fences(quartiles: DataFrame) -> DataFrame:
     """Add `iqr` and the two `FENCES` to a frame with `q1` and `q3`."""
     q1, q3 = F.col("q1"), F.col("q3")
-    reach = (q3 - q1) * FENCE_DISTANCE
-    return quartiles.withColumns({"iqr": q3 - q1, "lower_fence": q1 - reach, "upper_fence": q3 + reach})
+    return quartiles.withColumns({"iqr": q3 - q1, **dict(zip(FENCES, _fences(q1, q3)))})
 
 
 def _side(value: Column, lower: Column, upper: Column) -> Column:
@@ -39,7 +43,7 @@ def _beyond_fences(df: DataFrame, name: str) -> DataFrame:
 
 def _column_fences(histogram: Histogram) -> DataFrame:
     """One row per column, and therefore small enough to broadcast."""
-    return F.broadcast(with_fences(histogram.summary().select("column_name", "q1", "q3")))
+    return F.broadcast(_with_fences(histogram.summary().select("column_name", "q1", "q3")))
 
 
 def outlier_report(histogram: Histogram) -> DataFrame:
@@ -60,7 +64,7 @@ def outlier_cells(df: DataFrame, names: Sequence[str], histogram: Histogram, kee
 def outliers_within(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     """The rows whose value is an outlier in their own group, with the group's fences and the `side`."""
     rows = where_present(df, [*by, name])
-    fences = with_fences(Histogram.of_groups(rows, name, by).summary()).select(*by, *FENCES)
+    fences = _with_fences(Histogram.of_groups(rows, name, by).summary()).select(*by, *FENCES)
     return _beyond_fences(join_lookup(rows, fences, by), name)
 
 
@@ -69,14 +73,11 @@ def approximate_outlier_report(df: DataFrame, names: Sequence[str]) -> DataFrame
 
     A sketch may come out differently each time it is computed, so the fences are fixed before counting.
     """
-    sketched = sketches.estimate(df, [], {name: sketches.quartiles(name) for name in names})
-    per_column = sketched.unpivot([], None, "column_name", "at").selectExpr("column_name", "at[0] AS q1", "at[2] AS q3")
+    sketched = sketches.estimate(df, [], {name: sketches.quartiles(name) for name in names}).first()
     rows = []
-    for found in with_fences(per_column).collect():
-        value = column(found.column_name)
-        figures = {name: F.lit(found[name]).cast("double") for name in ("q1", "q3", *FENCES)}
-        outliers = F.count(_side(value, figures["lower_fence"], figures["upper_fence"]))
-        rows.append(
-            {"column_name": found.column_name, "value_count": F.count(value), **figures, "outlier_count": outliers}
-        )
+    for name, quartiles in zip(names, sketched):
+        q1, _, q3 = (F.lit(quartile).cast("double") for quartile in quartiles or [None] * 3)
+        value, fences = column(name), _fences(q1, q3)
+        shown = {"column_name": name, "value_count": F.count(value), "q1": q1, "q3": q3, **dict(zip(FENCES, fences))}
+        rows.append({**shown, "outlier_count": F.count(_side(value, *fences))})
     return aggregate_to_rows(df, rows)

@@ -2,26 +2,33 @@
 
 Spark's exact `percentile` holds all distinct values of a group in one buffer that cannot spill. Here the
 values are counted first, which collapses ties before the shuffle, and the quantiles are read off the
-running total of those counts.
+running total of those counts. If a group has too many distinct values for that, neighboring ones are first
+merged into cells, except around the ranks that the quantiles need.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.functions.labels import map_labels
-from churnforge.functions.values import quoted
+from churnforge.functions.values import any_of, quoted
 from churnforge.operators.joins import join_lookup
-from churnforge.operators.ordering import RANGE, groups_fit_one_task, sorted_ranges
+from churnforge.operators.ordering import groups_fit_one_task
 from churnforge.operators.reshape import literal_table
 from churnforge.runtime.scratch import checkpoint
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_MEAN = "try_divide(_group_sum, _group_count)"
+# A cell stands for `frequency` values. It has their mean, their extremes and their squared deviation.
+_CELL = ("value", "frequency", "_low", "_high", "_spread")
+
+# In each pass of merging, the leading bits of the mantissa on which a cell's values agree. A pass divides
+# the cells that are still needed into at most 2^12 each, and the last leaves at most 2^10 values in one.
+_MANTISSA_BITS = (6, 18, 30, 42)
+_SMALLEST_EXPONENT = -1074
 
 
 @dataclass(frozen=True)
@@ -34,7 +41,7 @@ class Histogram:
 
     frequencies: DataFrame
     keys: Sequence[str]
-    groups_fit_one_task: bool
+    groups_are_small: bool
 
     @classmethod
     def of_groups(cls, df: DataFrame, name: str, by: Sequence[str] = ()) -> "Histogram":
@@ -44,13 +51,13 @@ class Histogram:
     @classmethod
     def of_columns(cls, df: DataFrame, names: Sequence[str]) -> "Histogram":
         """The values of several columns, keyed by `column_name`. An empty table keeps all its columns."""
-        cells = df.select(F.posexplode(F.array(*map(_as_number, names))).alias("ordinal", "value"))
+        values = df.select(F.posexplode(F.array(*map(_as_number, names))).alias("ordinal", "value"))
         placeholders = literal_table(
             df.sparkSession,
             [(ordinal, None, 0) for ordinal in range(len(names))],
             "ordinal int, value double, frequency bigint",
         )
-        counted = placeholders.union(cells.groupBy("ordinal", "value").count())
+        counted = placeholders.union(values.groupBy("ordinal", "value").count())
         column_name = F.lit(list(names))[F.col("ordinal")].alias("column_name")
         return cls._stored(counted.select(column_name, "value", "frequency"), ["column_name"])
 
@@ -64,16 +71,17 @@ class Histogram:
 
         Quantile p is interpolated linearly at position p × (n − 1) among the n sorted values.
         """
+        mean = "try_divide(_group_sum, _group_count)"
         figures = {
             "value_count": "coalesce(sum(_count), 0)",
             "null_count": "coalesce(sum(frequency - _count), 0)",
-            "mean": f"max({_MEAN})",
-            "squared_deviation": f"sum(frequency * (value - {_MEAN}) * (value - {_MEAN}))",
-            "min": "min(value)",
-            "max": "max(value)",
+            "mean": f"max({mean})",
+            "squared_deviation": f"sum(_spread + frequency * (value - {mean}) * (value - {mean}))",
+            "min": "min(_low)",
+            "max": "max(_high)",
             **{name: _quantile_sql(p) for name, p in quantiles.items()},
         }
-        return self._ranked().groupBy(*self.keys).agg(*map(F.expr, figures.values())).toDF(*self.keys, *figures)
+        return _aggregate(_ranked(self._few_cells(quantiles.values()), self.keys), self.keys, figures)
 
     def medians(self) -> dict[str, float]:
         """The median of each column of an `of_columns` histogram, leaving out those without values."""
@@ -89,54 +97,85 @@ class Histogram:
         value = F.coalesce("value", map_labels(F.col("column_name"), fills))
         return replace(self, frequencies=self.frequencies.withColumn("value", F.when(F.col("frequency") > 0, value)))
 
-    def _ranked(self) -> DataFrame:
-        """Give each value the number of smaller ones (`_below`), and its group's count and sum."""
-        values = self.frequencies.selectExpr(
-            "*", "if(value IS NULL, 0, frequency) AS _count", "value * frequency AS _sum"
-        )
-        if self.groups_fit_one_task:
-            return _with_group_totals(values, self.keys, "value")
+    def _few_cells(self, quantiles: Collection[float]) -> DataFrame:
+        """The values as cells, of which each group has few enough for one task."""
+        cells = self.frequencies.selectExpr("*", "value AS _low", "value AS _high", "0D AS _spread")
+        if self.groups_are_small:
+            return cells
+        for bits in _MANTISSA_BITS:
+            cells = checkpoint(_merge_neighbors(cells, self.keys, quantiles, bits))
+            if groups_fit_one_task(cells, self.keys):
+                break
+        return cells
 
-        # Too many distinct values for one task: total up sorted ranges first, then rank inside each.
-        block = [*self.keys, RANGE]
-        ranged = sorted_ranges(values, [*self.keys, "value"])
-        blocks = ranged.groupBy(*block).agg(F.sum("_count").alias("_count"), F.sum("_sum").alias("_sum"))
-        offsets = _with_group_totals(blocks, self.keys, RANGE).drop("_count", "_sum")
-        below = F.col("_below") + _count_before(block, "value")
-        return join_lookup(ranged, offsets, block).withColumn("_below", below)
+
+def column_medians(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """The exact median of each named column that has a value, from one pass over the table."""
+    return Histogram.of_columns(df, names).medians() if names else {}
 
 
 def _as_number(name: str) -> Column:
     return F.expr(f"nanvl(double({quoted(name)}), NULL)")
 
 
-def _count_before(group: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_count").over(so_far) - F.col("_count")
+def _aggregate(df: DataFrame, keys: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*map(F.expr, figures.values())).toDF(*keys, *figures)
 
 
-def _with_group_totals(df: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    # Ordered like the running count, so that Spark computes all three in one window.
-    whole = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return df.withColumns(
+def _ranked(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each cell its `_count` of values, the number of smaller ones (`_below`), and its group's totals."""
+    in_order = Window.partitionBy(*keys).orderBy("value")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return cells.selectExpr("*", "if(value IS NULL, 0, frequency) AS _count").withColumns(
         {
-            "_below": _count_before(group, order),
+            "_below": F.sum("_count").over(so_far) - F.col("_count"),
             "_group_count": F.sum("_count").over(whole),
-            "_group_sum": F.sum("_sum").over(whole),
+            "_group_sum": F.expr("sum(value * frequency)").over(whole),
         }
     )
 
 
-def _quantile_sql(p: float) -> str:
-    """An aggregate over ranked values that interpolates between the two around the quantile's position."""
+def _position_sql(p: float) -> str:
     if not 0 <= p <= 1:
         raise ValueError(f"a quantile lies between 0 and 1, not at {p}")
-    position = f"(_group_count - 1) * {float(p)}D"
+    return f"(_group_count - 1) * {float(p)}D"
+
+
+def _quantile_sql(p: float) -> str:
+    """An aggregate over ranked cells that interpolates between the two values around the quantile's position."""
+    position = _position_sql(p)
     low, high = (f"max(if(_below <= {nearest}({position}), value, NULL))" for nearest in ("floor", "ceil"))
     fraction = f"max({position} % 1)"
     return f"if({low} = {high}, {low}, {low} * (1 - {fraction}) + {high} * {fraction})"
 
 
-def column_medians(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
-    """The exact median of each named column that has a value, from one pass over the table."""
-    return Histogram.of_columns(df, names).medians() if names else {}
+def _merge_neighbors(cells: DataFrame, keys: Sequence[str], quantiles: Collection[float], bits: int) -> DataFrame:
+    """Merge the cells that agree in their exponent and leading bits, unless a quantile falls among them.
+
+    Counts and order are kept, so the cells that stay have the same ranks as before.
+    """
+    step = f"pow(2, greatest(_exponent - {bits}, {_SMALLEST_EXPONENT}))"
+    placed = cells.selectExpr("*", "floor(log2(abs(value))) AS _exponent").selectExpr(
+        "*", f"nanvl(value - value % {step}, value) AS _anchor"
+    )
+    neighborhood = [*keys, "_exponent", "_anchor"]
+
+    # Sums are taken around the anchor, so that they stay precise for values far from zero.
+    offset = "sum(frequency * (value - _anchor))"
+    squares = "sum(_spread + frequency * (value - _anchor) * (value - _anchor))"
+    shift = f"try_divide({offset}, sum(frequency))"
+    figures = {
+        "value": f"least(greatest(_anchor + {shift}, min(_low)), max(_high))",
+        "frequency": "sum(frequency)",
+        "_low": "min(_low)",
+        "_high": "max(_high)",
+        "_spread": f"greatest({squares} - {offset} * {shift}, 0)",
+    }
+    needed = any_of(
+        F.expr(f"floor({position}) < _below + _count AND ceil({position}) >= _below")
+        for position in map(_position_sql, quantiles)
+    )
+    merged = checkpoint(_ranked(_aggregate(placed, neighborhood, figures), keys).withColumn("_needed", needed))
+    kept_apart = join_lookup(placed, merged.where("_needed").select(*neighborhood), neighborhood)
+    return merged.where("NOT _needed").select(*keys, *_CELL).union(kept_apart.select(*keys, *_CELL))

@@ -11,9 +11,14 @@ BROADCAST_BYTES = "spark.churnforge.broadcastBytes"
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that an operator hands to a single task."""
-    return int(spark.conf.get(TASK_ROWS, "1000000"))
+    return int(spark.conf.get(TASK_ROWS, "200000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size of a lookup table that is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Spark's own setting, which is the most parts that it helps to split anything into before a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

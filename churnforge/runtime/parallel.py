@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from churnforge.runtime.limits import shuffle_partitions
+
 T = TypeVar("T")
 
 _CONCURRENT_ACTIONS = 8
@@ -27,5 +29,5 @@ def spread(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if scan.isStreaming:
-        return scan.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        return scan.repartition(max(cores, shuffle_partitions(spark)))
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

@@ -15,6 +15,7 @@ from churnforge.operators.ordering import descending
 from churnforge.operators.quantiles import Histogram
 from churnforge.operators.reshape import literal_table
 from churnforge.operators.selection import count_matches, nan_to_null
+from churnforge.runtime import limits
 from tests.support.awkward_tables import HARD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -54,6 +55,29 @@ def test_quantiles_and_moments_equal_numpys(skewed, skewed_rows):
         assert row.squared_deviation == pytest.approx(amounts.var() * len(amounts))
 
 
+def test_quantiles_stay_exact_for_values_that_are_hard_to_tell_apart(spark):
+    dice = np.random.default_rng(9)
+    near_powers = np.concatenate([power + np.arange(-40, 40) * np.spacing(power / 2) for power in (8.0, -8.0, 2.0**29)])
+    groups = {
+        "dense": 1e9 + dice.random(3000),
+        "adjacent": 1 + np.arange(3000) * np.spacing(1.0),
+        "near powers of two": near_powers,
+        "all magnitudes": dice.normal(size=3000) * 10.0 ** dice.integers(-100, 100, 3000),
+        "around zero": np.arange(-500, 1500) * 5e-324,
+    }
+    rows = [(name, value) for name, values in groups.items() for value in values.tolist()]
+    spark.conf.set(limits.TASK_ROWS, "100")
+    try:
+        summary = Histogram.of_groups(literal_table(spark, rows, "name string, x double"), "x", ["name"]).summary()
+    finally:
+        spark.conf.unset(limits.TASK_ROWS)
+    for row in summary.collect():
+        values = groups[row.name]
+        expected = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+        assert [row["min"], row.q1, row.median, row.q3, row["max"]] == pytest.approx(expected, rel=5e-16, abs=1e-323)
+        assert row.squared_deviation == pytest.approx(values.var() * len(values), rel=1e-6, abs=1e-20)
+
+
 def test_quartiles_interpolate_and_a_value_on_a_fence_is_no_outlier(spark):
     rows = [(1.0, 0.0), (2.0, 3.0), (3.0, 4.0), (10.0, 5.0), (float("nan"), 8.0)]
     histogram = Histogram.of_columns(spark.createDataFrame(rows, "beyond double, upon double"), ["beyond", "upon"])
