@@ -5,12 +5,14 @@ Each command is a function whose parameters after the session are its options, a
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnforge.jobs import catalogue, cleaning, dashboard, ingestion, modelling, reporting
+from churnforge.jobs import catalogue, cleaning, dashboard, features, ingestion, modelling, reporting
 from churnforge.jobs.workflow import run_workflow
 from churnforge.ml.models import FOREST, MODEL_NAMES
 from churnforge.ml.split import SEED
@@ -18,7 +20,7 @@ from churnforge.operators.checks import ChecksFailed
 from churnforge.reports.assistant import PHRASEBOOKS
 from churnforge.reports.topics import CROSS_DIMENSIONS, TOPICS, Topic
 from churnforge.runtime.session import build_session
-from churnforge.schema import CUSTOMERS, LAYOUTS, PRODUCTS, TABLES
+from churnforge.schema import CUSTOMERS, LAYOUTS, PRODUCTS, TABLES, UPLOADS
 from churnforge.sources import inputs, runs, uploads
 from churnforge.streaming import customers, intake, questions
 from churnforge.streaming.runner import Streams, read_feed
@@ -61,7 +63,7 @@ def _table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 def _uploads(spark: SparkSession, source: str, as_table: bool, kind: str, extension: str) -> DataFrame:
     if as_table:
-        return _table(spark, source, "workbook_files")
+        return inputs.read_table(spark, source, UPLOADS).where(F.col("kind") == kind)
     return uploads.read_folder(spark, inputs.locate(spark, source), kind, extension)
 
 
@@ -186,19 +188,19 @@ def answer_questions(spark: SparkSession, source: str, snapshot: str, output: st
 @command
 def prepare_features(spark: SparkSession, source: str, output: str, file_format: str, seed: int) -> None:
     """Split the snapshot, build the model matrix and measure the majority baseline."""
-    modelling.prepare_features(_customers(spark, source, file_format), output, seed)
+    features.prepare_features(_customers(spark, source, file_format), output, seed)
 
 
 @command
 def learn_preprocessing(spark: SparkSession, source: str, output: str, file_format: str) -> None:
     """Learn fill values, scaling and categories from a whole table, and save them."""
-    modelling.learn_preprocessing(_customers(spark, source, file_format), output)
+    features.learn_preprocessing(_customers(spark, source, file_format), output)
 
 
 @command
 def encode_updates(spark: SparkSession, source: str, preprocessing: str, output: str) -> None:
     """Build the model matrix of customer updates with saved preprocessing, without learning anything."""
-    modelling.encode_updates(_table(spark, source, "customer_updates"), _saved(spark, preprocessing), output)
+    features.encode_updates(_table(spark, source, "customer_updates"), _saved(spark, preprocessing), output)
 
 
 @command
@@ -296,6 +298,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print the folder of its output. Bad input and failed checks give the exit status 1."""
     options = vars(build_parser().parse_args(argv))
     name = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("churnforge").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"churnforge {name}")
     try:
         COMMANDS[name](spark, **options)

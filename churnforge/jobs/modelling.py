@@ -1,20 +1,13 @@
-"""Jobs that prepare features, compare models and score customers."""
+"""Jobs that train and compare the churn models, and score customers with them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from churnforge import domain
-from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.ml import evaluation
-from churnforge.ml.baselines import BASELINE, ClassBalance
 from churnforge.ml.experiment import Experiment
 from churnforge.ml.explain import feature_importance
-from churnforge.ml.features import feature_schema, update_features, with_derived_features
-from churnforge.ml.models import FOREST, ChurnModel, fit_preprocessor, require_known_model
-from churnforge.ml.preprocessing import Preprocessor, matrix_checks
-from churnforge.ml.split import SEED, SPLIT, held_out_rows, split_summary, stratified_split, train_rows
-from churnforge.operators.aggregation import to_metric_rows
-from churnforge.operators.checks import require_passed
+from churnforge.ml.models import FOREST, ChurnModel, require_known_model
+from churnforge.ml.split import SEED, held_out_rows
 from churnforge.operators.cleaning import replace_synonyms
 from churnforge.operators.ordering import SORT_ORDER
 from churnforge.reports.audit import require_trainable
@@ -22,83 +15,6 @@ from churnforge.runtime.parallel import concurrently
 from churnforge.runtime.scratch import checkpoint
 from churnforge.sources.runs import Run, publish
 
-_PREPROCESSOR = "preprocessor.json"
-_MATRIX_KEYS = (CUSTOMER_ID, CHURN, SPLIT)
-_PREVIEW_ROWS = 20
-_BASELINE_METRICS = {
-    "accuracy": "baseline_accuracy",
-    "churn_recall": "baseline_recall",
-    "predicted_churn_count": "baseline_predicted",
-}
-# Train and test count as alike while their churn rates differ by less than this.
-_RATE_GAP_LIMIT = 0.01
-
-
-def learn_preprocessing(train: DataFrame, output: str) -> Preprocessor:
-    """Learn fills, scaling and categories from a whole table, and save them for `encode_updates`."""
-    preprocessor = fit_preprocessor(train)
-    with publish(train.sparkSession, output) as run:
-        run.write_document(_PREPROCESSOR, preprocessor.to_document())
-    return preprocessor
-
-
-def encode_updates(updates: DataFrame, learned: Run, output: str) -> DataFrame:
-    """Write the `matrix` of newly delivered rows, by what an earlier run has learned and saved."""
-    preprocessor = Preprocessor.from_document(learned.read_document(_PREPROCESSOR))
-    with publish(updates.sparkSession, output) as run:
-        return run.write_table("matrix", preprocessor.matrix(update_features(updates), ["update_id"]))
-
-
-def _write_matrix(run: Run, split: DataFrame) -> tuple[Preprocessor, DataFrame]:
-    """Learn from the train rows, write the matrix of all rows, and stop unless it is whole and finite."""
-    preprocessor = fit_preprocessor(train_rows(split))
-    run.write_document(_PREPROCESSOR, preprocessor.to_document())
-    matrix = run.write_table("matrix", preprocessor.matrix(with_derived_features(split), _MATRIX_KEYS))
-    require_passed(matrix_checks(matrix, preprocessor, _MATRIX_KEYS), "the model matrix")
-    return preprocessor, matrix
-
-
-def _with_width(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    return df.withColumn("matrix_width", F.lit(len(preprocessor.names)).cast("bigint"))
-
-
-def build_matrix(snapshot: DataFrame, output: str, seed: int = SEED) -> DataFrame:
-    """Split the snapshot and write the full named `matrix`. Returns its compact form and `matrix_width`."""
-    split = stratified_split(snapshot, seed=seed)
-    with publish(snapshot.sparkSession, output) as run:
-        preprocessor, _ = _write_matrix(run, split)
-    return _with_width(preprocessor.compact_matrix(with_derived_features(split), _MATRIX_KEYS), preprocessor)
-
-
-def _split_report(split: DataFrame) -> DataFrame:
-    """For train and for test, its size and churn, and what the baseline achieves on it."""
-    majority = ClassBalance.of(train_rows(split)).majority
-    outcomes = evaluation.confusion_counts(evaluation.by_model(split, {BASELINE: majority}, [SPLIT]), [SPLIT])
-    baseline = evaluation.with_metrics(outcomes).select(SPLIT, *_BASELINE_METRICS)
-    return checkpoint(split_summary(split).join(F.broadcast(baseline), SPLIT))
-
-
-def prepare_features(snapshot: DataFrame, output: str, seed: int = SEED) -> DataFrame:
-    """Split the snapshot, build its matrix from what train teaches, and measure the majority baseline."""
-    spark = snapshot.sparkSession
-    require_trainable(snapshot)
-    split = stratified_split(snapshot, seed=seed)
-    with publish(spark, output) as run:
-        (preprocessor, matrix), report = concurrently(
-            spark, [lambda: _write_matrix(run, split), lambda: _split_report(split)]
-        )
-        gap = F.max("churn_rate") - F.min("churn_rate")
-        run.write_reports(
-            {
-                "feature_schema": feature_schema(snapshot),
-                "split_summary": report.select(SPLIT, "row_count", "churn_count", "churn_rate"),
-                "split_balance": report.agg(gap.alias("churn_rate_gap"), (gap < _RATE_GAP_LIMIT).alias("balanced")),
-                "matrix_preview": train_rows(matrix).orderBy(CUSTOMER_ID).limit(_PREVIEW_ROWS).drop(*_MATRIX_KEYS),
-                "baseline_metrics": to_metric_rows(held_out_rows(report).select(*_BASELINE_METRICS)),
-            }
-        )
-    return _with_width(report.withColumnsRenamed(_BASELINE_METRICS), preprocessor)
-
 
 def _write_risk_list(run: Run, predictions: DataFrame) -> DataFrame:
     at_risk = evaluation.risk_list(predictions)
@@ -119,8 +35,7 @@ def _deliver_model(run: Run, experiment: Experiment, name: str) -> None:
             run.spark, [lambda: run.write_csv("predictions", predictions), lambda: _write_risk_list(run, predictions)]
         )
         checks = run.write_csv("scoring_checks", evaluation.scoring_checks(predictions, at_risk))
-        # A model that finds nobody at risk is worth a look, but its files are not faulty.
-        require_passed(checks.where("check_name <> 'list_empty'"), "the predictions")
+        evaluation.require_sound(checks, "the predictions")
 
     concurrently(
         run.spark,
@@ -136,9 +51,8 @@ def _write_comparison(run: Run, experiment: Experiment) -> DataFrame:
     """Write the metrics of all models, and stop unless each confusion matrix holds every test customer."""
     comparison = run.write_csv("model_comparison", experiment.comparison().orderBy(SORT_ORDER))
     run.write_csv("confusion_summary", comparison.selectExpr("model", *evaluation.OUTCOMES, "test_rows AS total"))
-    test_rows = held_out_rows(experiment.customers).count()
-    totals = comparison.selectExpr("model AS check_name", "test_rows AS observed", f"test_rows = {test_rows} AS passed")
-    require_passed(totals, f"the confusion totals, which must be {test_rows},")
+    checks = evaluation.comparison_checks(comparison, held_out_rows(experiment.customers).count())
+    evaluation.require_sound(run.write_csv("comparison_checks", checks), "the comparison")
     return comparison
 
 

@@ -1,6 +1,8 @@
 """The whole way from the raw customer sheet to the risk list, as one run that can be resumed."""
 
+import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,13 @@ from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.jobs import cleaning, modelling, reporting
 from churnforge.operators.aggregation import Measure, summarize
 from churnforge.reports import measures as m
+from churnforge.runtime.parallel import concurrently
 from churnforge.schema import CUSTOMERS
 from churnforge.sources import inputs
 from churnforge.sources.runs import Run, begin_run, current_run, publish, require_current_run, runs
 
+_log = logging.getLogger(__name__)
+
 _STAGE_MEASURES = (
     m.USERS,
     m.CHURNED,
@@ -36,6 +41,7 @@ def run_workflow(spark: SparkSession, source: str, output: str, file_format: str
     def phase(name: str, job: Callable[[str], object]) -> Run:
         location = workflow.path(name)
         if current_run(spark, location) is None:
+            _log.info("running the phase %s", name)
             job(location)
         return require_current_run(spark, location)
 
@@ -45,8 +51,13 @@ def run_workflow(spark: SparkSession, source: str, output: str, file_format: str
     cleaned = phase("clean", clean)
     accepted = phase("accept", lambda location: cleaning.accept_customers(cleaned.read_csv("customers"), location))
     customers = accepted.read_table("accepted").select(*CUSTOMERS.names)
-    phase("report", lambda location: reporting.report_segments(customers, location))
-    trained = phase("train", lambda location: modelling.train_model(customers, location))
+    trained, _ = concurrently(
+        spark,
+        [
+            lambda: phase("train", partial(modelling.train_model, customers)),
+            lambda: phase("report", partial(reporting.report_segments, customers)),
+        ],
+    )
     summary = phase("summarize", lambda location: _summarize(customers, trained.read_csv("predictions"), location))
     workflow.mark_complete()
     return summary.read_csv("risk_by_lifecycle")
@@ -62,6 +73,7 @@ def _resume_or_begin(spark: SparkSession, output: str, fingerprint: str) -> Run:
     marker = f"_INPUT-{fingerprint}"
     latest = next(runs(spark, output), None)
     if latest and not latest.is_complete() and latest.has(marker):
+        _log.info("resuming %s", latest.folder)
         return latest
     workflow = begin_run(spark, output)
     workflow.mark(marker)

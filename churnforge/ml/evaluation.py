@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.functions.values import holds, is_binary, ratio_or_zero, row_sum
 from churnforge.ml.baselines import BASELINE, HAND_RULE, ClassBalance, hand_rule
-from churnforge.operators.checks import Check, run_checks
+from churnforge.operators.checks import Check, require_passed, run_checks
 from churnforge.operators.duplicates import surplus_keys
 from churnforge.operators.ordering import descending, number_rows
 from churnforge.operators.reshape import literal_table
@@ -16,6 +16,9 @@ from churnforge.operators.reshape import literal_table
 # Each cell of the confusion matrix, with its actual and its predicted label.
 OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
+# The share of churners that a model has to find to be of use for retention work.
+RECALL_GOAL = 0.8
+
 
 def as_predictions(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Scored customers as a prediction file, with `keep` after the id."""
@@ -104,3 +107,20 @@ def scoring_checks(predictions: DataFrame, at_risk: DataFrame) -> DataFrame:
     predecessors = at_risk.selectExpr("risk_rank + 1 AS risk_rank", "churn_probability AS probability_before")
     paired = at_risk.join(predecessors, "risk_rank", "left")
     return run_checks(predictions, file_checks).union(run_checks(paired, list_checks))
+
+
+def comparison_checks(comparison: DataFrame, test_rows: int) -> DataFrame:
+    """Check that every model was judged on all test customers, and that one of them reaches the recall goal."""
+    good_enough = (F.col("model") != BASELINE) & (F.col("churn_recall") > RECALL_GOAL)
+    return run_checks(
+        comparison,
+        [
+            Check("incomplete_confusion_matrices", F.count_if(row_sum(map(F.col, OUTCOMES)) != test_rows)),
+            Check("models_above_recall_goal", F.count_if(good_enough), lambda models: models > 0),
+        ],
+    )
+
+
+def require_sound(checks: DataFrame, subject: str) -> None:
+    """Stop on failed scoring or comparison checks, except those that show a weak model rather than a fault."""
+    require_passed(checks.where("check_name NOT IN ('list_empty', 'models_above_recall_goal')"), subject)

@@ -1,9 +1,9 @@
 """The results of `plans.cleaning` in DuckDB's SQL."""
 
+from churnforge.domain import BUSINESS_RULES, GAP_COLUMNS, OUTLIER_COLUMNS
 from churnforge.plans.quality_sql import quality_of
 from churnforge.plans.shared_sql import (
     CUSTOMER_COLUMNS,
-    GAPS,
     IS_MOBILE_LOGIN,
     RAW,
     SNAPSHOT,
@@ -44,7 +44,7 @@ SELECT 1::BIGINT AS step_number, 'drop_duplicates' AS action, NULL AS column_nam
     'keep one of the rows that are equal in every column' AS rule, (SELECT count(*) FROM raw) AS rows_before,
     count(*) AS rows_after, (SELECT count(*) FROM raw) - count(*) AS rows_affected
 FROM distinct_rows
-UNION ALL {union(_FILL_STEP, GAPS)}
+UNION ALL {union(_FILL_STEP, GAP_COLUMNS)}
 UNION ALL SELECT 9, 'standardize', 'preferred_login_device', 'Phone becomes Mobile Phone',
     count(*), count(*), count(*) FILTER (preferred_login_device = 'Phone') FROM distinct_rows
 UNION ALL SELECT 10, 'standardize', 'preferred_payment_mode',
@@ -63,7 +63,7 @@ FROM ({quality_of("cleaned", [*CUSTOMERS.names, "tenure_band", "is_mobile_login"
 LEFT JOIN ({quality_of("raw", CUSTOMERS.names)}) b USING (column_name)
 """
 
-_LEFTOVERS = f"""SELECT '{{name}}' AS phase, {each("count(*) - count({name})", GAPS, " + ")} AS gaps,
+_LEFTOVERS = f"""SELECT '{{name}}' AS phase, {each("count(*) - count({name})", GAP_COLUMNS, " + ")} AS gaps,
     count(*) FILTER (preferred_login_device = 'Phone') AS device_synonyms,
     count(*) FILTER (preferred_payment_mode IN ('COD', 'CC')) AS payment_synonyms,
     count(*) FILTER (prefered_order_cat = 'Mobile') AS category_synonyms,
@@ -74,11 +74,9 @@ SELECT *, violations = 0 AS passed
 FROM (UNPIVOT leftovers ON * EXCLUDE (phase) INTO NAME check_name VALUE violations)
 """
 
-_OUTLIER_COLUMNS = ["warehouse_to_home", "order_count", "cashback_amount"]
-
 
 def _fenced_cells(rows: str) -> str:
-    cells = union(f"SELECT customer_id, '{{name}}' AS column_name, {{name}} AS value FROM {rows}", _OUTLIER_COLUMNS)
+    cells = union(f"SELECT customer_id, '{{name}}' AS column_name, {{name}} AS value FROM {rows}", OUTLIER_COLUMNS)
     return f"""(
     SELECT *, q3 - q1 AS iqr, q1 - 1.5 * iqr AS lower_fence, q3 + 1.5 * iqr AS upper_fence,
         CASE WHEN lower_fence - value > 1e-9 THEN 'low' WHEN value - upper_fence > 1e-9 THEN 'high' END AS side
@@ -90,7 +88,7 @@ def _fenced_cells(rows: str) -> str:
 
 IQR_OUTLIER_REPORT = f"""{_WITH_CLEANED}
 SELECT column_name, q1, q3, iqr, lower_fence, upper_fence, count(side) AS outlier_count
-FROM unnest({_OUTLIER_COLUMNS}) AS checked (column_name)
+FROM unnest({list(OUTLIER_COLUMNS)}) AS checked (column_name)
 LEFT JOIN {_fenced_cells("cleaned")} USING (column_name) GROUP BY ALL
 """
 
@@ -105,11 +103,10 @@ _JUDGED = """(
         cashback_amount < 0 AS cashback_negative
     FROM cleaned
 )"""
-_RULES = "tenure_negative app_hours_negative distance_negative orders_not_positive cashback_negative".split()
 _VIOLATIONS = "SELECT '{name}' AS rule_name, count(*) FILTER ({name}) AS violations, count(*) AS rows_checked"
-BUSINESS_RULE_REPORT = f"{_WITH_CLEANED}, judged AS {_JUDGED} {union(_VIOLATIONS + ' FROM judged', _RULES)}"
+BUSINESS_RULE_REPORT = f"{_WITH_CLEANED}, judged AS {_JUDGED} {union(_VIOLATIONS + ' FROM judged', BUSINESS_RULES)}"
 
-_BROKEN = each("CASE WHEN {name} THEN '{name}' END", _RULES)
+_BROKEN = each("CASE WHEN {name} THEN '{name}' END", BUSINESS_RULES)
 RULE_REVIEW_QUEUE = f"""{_WITH_CLEANED}
 SELECT customer_id, tenure, hour_spend_on_app, warehouse_to_home, order_count, cashback_amount,
     concat_ws(',', {_BROKEN}) AS broken_rules, list_count([{_BROKEN}]) AS rule_count

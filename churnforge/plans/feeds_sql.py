@@ -1,8 +1,8 @@
 """What the streams of `plans.feeds` end up with, as batch queries in DuckDB's SQL."""
 
+from churnforge.domain import GAP_COLUMNS
 from churnforge.plans.shared_sql import (
     CUSTOMER_COLUMNS,
-    GAPS,
     INTENT,
     IS_MOBILE_LOGIN,
     SNAPSHOT,
@@ -13,7 +13,7 @@ from churnforge.plans.shared_sql import (
     median_filled,
 )
 
-_GAP_CELLS = each("({name} IS NULL)::BIGINT", GAPS, " + ")
+_GAP_CELLS = each("({name} IS NULL)::BIGINT", GAP_COLUMNS, " + ")
 _DISTINCT_UPDATES = f"""(
     SELECT DISTINCT *, {_GAP_CELLS} AS gaps,
         (if(preferred_login_device = 'Phone', 1, 0) + if(preferred_payment_mode IN ('COD', 'CC'), 1, 0)

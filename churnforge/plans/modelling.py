@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.jobs import modelling as jobs
+from churnforge.jobs.features import build_matrix, learn_preprocessing, prepare_features
 from churnforge.jobs.workflow import run_workflow
 from churnforge.ml import evaluation, explain, features, models, split
 from churnforge.ml.baselines import ClassBalance
@@ -31,7 +32,7 @@ def saved_forest(spark: SparkSession, data_dir: str) -> Run:
 
 def feature_preparation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run feature preparation; returns the size, churn and baseline metrics of train and test."""
-    return jobs.prepare_features(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "features"))
+    return prepare_features(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "features"))
 
 
 def feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +49,13 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the preprocessing of the whole snapshot; returns the learned values."""
-    learned = jobs.learn_preprocessing(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "preprocessing"))
+    learned = learn_preprocessing(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "preprocessing"))
     return learned.describe(spark)
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the matrix of train and test; returns it in compact form."""
-    return jobs.build_matrix(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "matrix"))
+    return build_matrix(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "matrix"))
 
 
 def encode_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:

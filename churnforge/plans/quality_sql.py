@@ -1,6 +1,8 @@
 """The results of `plans.quality` in DuckDB's SQL."""
 
+from churnforge.domain import CORE_COLUMNS
 from churnforge.plans.shared_sql import RAW, SNAPSHOT, each, union
+from churnforge.reports.topics import TOPIC_DIMENSIONS
 from churnforge.schema import CUSTOMERS, STRING
 
 _COLUMN_QUALITY = """SELECT '{name}' AS column_name, {ordinal}::BIGINT AS ordinal,
@@ -51,8 +53,6 @@ SELECT customer_id, count(*) AS row_count, count(DISTINCT sheet) AS versions,
 FROM {RAW} AS sheet WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
 """
 
-_CORE = """customer_id churn tenure order_count coupon_used cashback_amount day_since_last_order complain
-    prefered_order_cat preferred_payment_mode preferred_login_device satisfaction_score city_tier""".split()
 _NULL_CELLS = "count(*) - count({name})"
 _OBSERVATIONS = f"""SELECT '{{name}}' AS table_name, count(*) AS row_count,
     (SELECT count(*) FROM (DESCRIBE {{name}})) AS column_count,
@@ -60,7 +60,7 @@ _OBSERVATIONS = f"""SELECT '{{name}}' AS table_name, count(*) AS row_count,
     count(*) FILTER (churn IS NULL OR churn NOT IN (0, 1)) AS bad_labels,
     2 - count(DISTINCT churn) FILTER (churn IN (0, 1)) AS absent_labels,
     {each(_NULL_CELLS, CUSTOMERS.names, " + ")} AS all_nulls,
-    {each(_NULL_CELLS, _CORE, " + ")} AS core_nulls
+    {each(_NULL_CELLS, CORE_COLUMNS, " + ")} AS core_nulls
 FROM {{name}}_rows"""
 ACCEPTANCE_REPORT = f"""
 WITH raw_customers_rows AS {RAW}, customer_snapshot_rows AS {SNAPSHOT},
@@ -73,8 +73,7 @@ FROM (UNPIVOT observations ON * EXCLUDE (table_name) INTO NAME check_name VALUE
 _GROUP_SIZES = """SELECT '{name}' AS dimension, count(DISTINCT {name}) AS group_count,
     count(customer_id) AS report_total
 FROM sheet WHERE {name} IS NOT NULL"""
-_DIMENSIONS = """tenure complain satisfaction_score prefered_order_cat preferred_payment_mode city_tier
-    preferred_login_device""".split()
+_DIMENSIONS = ["tenure" if name == "stage" else name for name in TOPIC_DIMENSIONS]
 RECONCILE_TOTALS = f"""
 WITH sheet AS {RAW}, reports AS (
     {union(_GROUP_SIZES, _DIMENSIONS)}

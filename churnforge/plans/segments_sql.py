@@ -3,6 +3,8 @@
 from itertools import combinations
 
 from churnforge.plans.shared_sql import RAW, SNAPSHOT, STAGE, STAGE_LIST, STAGED_SNAPSHOT, union
+from churnforge.reports.segments import PROFILE_FIELDS
+from churnforge.reports.topics import CROSS_DIMENSIONS, TOPIC_DIMENSIONS
 
 _USERS = "count(DISTINCT customer_id) AS users"
 _CHURN = f"{_USERS}, sum(churn)::BIGINT AS churned, avg(churn) AS churn_rate"
@@ -81,8 +83,7 @@ FROM (SELECT *, users_no_complaint + users_complaint AS users FROM ({TENURE_COMP
 _SHARES = """SELECT '{name}' AS field, {name}::VARCHAR AS value, count(*) AS row_count,
     count(*) / (SELECT count(*) FROM sheet) AS share
 FROM sheet GROUP BY {name}"""
-_PROFILE_FIELDS = "stage prefered_order_cat preferred_payment_mode preferred_login_device city_tier".split()
-VALUE_DISTRIBUTION = f"WITH sheet AS (SELECT *, {STAGE} AS stage FROM {RAW}) {union(_SHARES, _PROFILE_FIELDS)}"
+VALUE_DISTRIBUTION = f"WITH sheet AS (SELECT *, {STAGE} AS stage FROM {RAW}) {union(_SHARES, PROFILE_FIELDS)}"
 
 METRICS_FROM_SPEC = f"""
 SELECT city_tier, preferred_login_device,
@@ -107,15 +108,13 @@ FROM (
 _SEGMENTS = f"""SELECT '{{name}}' AS dimension, {{name}}::VARCHAR AS segment,
     {_CHURN}, {_ORDERS}, {_SATISFACTION}, {_RECENCY}
 FROM staged WHERE {{name}} IS NOT NULL GROUP BY {{name}}"""
-_TOPIC_DIMENSIONS = """stage complain satisfaction_score prefered_order_cat preferred_payment_mode city_tier
-    preferred_login_device""".split()
-ALL_TOPIC_SEGMENTS = f"WITH staged AS {STAGED_SNAPSHOT} {union(_SEGMENTS, _TOPIC_DIMENSIONS)}"
+ALL_TOPIC_SEGMENTS = f"WITH staged AS {STAGED_SNAPSHOT} {union(_SEGMENTS, TOPIC_DIMENSIONS)}"
 
 _CROSS_CELLS = "\nUNION ALL ".join(
     f"""SELECT '{first}' AS dimension_1, '{second}' AS dimension_2,
         {first}::VARCHAR AS segment_1, {second}::VARCHAR AS segment_2, {_CHURN}, {_SATISFACTION}
     FROM staged WHERE {first} IS NOT NULL AND {second} IS NOT NULL GROUP BY {first}, {second}"""
-    for first, second in combinations("stage complain prefered_order_cat city_tier preferred_login_device".split(), 2)
+    for first, second in combinations(CROSS_DIMENSIONS, 2)
 )
 ALL_CROSS_SEGMENTS = f"""
 WITH staged AS {STAGED_SNAPSHOT}

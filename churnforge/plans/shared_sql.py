@@ -1,22 +1,14 @@
 """Pieces of DuckDB SQL that several of the `_sql` modules use.
 
-The SQL is there to test the queries, so it spells out the shop's rules instead of importing them.
+The SQL is there to test the queries, so it shares only column lists with them and spells out every rule.
 """
 
 from collections.abc import Iterable
 
+from churnforge.domain import GAP_COLUMNS
 from churnforge.schema import CUSTOMERS, DOUBLE, TABLES
 
 CUSTOMER_COLUMNS = ", ".join(CUSTOMERS.names)
-GAPS = (
-    "tenure",
-    "warehouse_to_home",
-    "hour_spend_on_app",
-    "order_amount_hike_from_last_year",
-    "coupon_used",
-    "order_count",
-    "day_since_last_order",
-)
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
@@ -36,7 +28,7 @@ def without_nan(table: str) -> str:
 
 def median_filled(rows: str, source: str) -> str:
     """The rows with their gaps filled by the medians of `source`."""
-    fills = each(f"coalesce({{name}}, (SELECT median({{name}}) FROM {source})) AS {{name}}", GAPS)
+    fills = each(f"coalesce({{name}}, (SELECT median({{name}}) FROM {source})) AS {{name}}", GAP_COLUMNS)
     return f"(SELECT * REPLACE ({fills}) FROM {rows})"
 
 

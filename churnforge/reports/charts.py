@@ -40,7 +40,11 @@ def chart_series(customers: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def order_cashback_cells(customers: DataFrame, cell_width: float = CASHBACK_CELL_WIDTH) -> DataFrame:
-    """The scatter of orders against cashback, split by churn, as counted cells instead of single points."""
-    cells = customers.withColumn("cashback_from", floor_to_multiple(F.col("cashback_amount"), cell_width))
+def order_cashback_cells(customers: DataFrame, cell_width: float | None = CASHBACK_CELL_WIDTH) -> DataFrame:
+    """The scatter of orders against cashback, split by churn, as counted cells instead of single points.
+
+    Without a width, only points that coincide share a cell.
+    """
+    cashback = F.col("cashback_amount")
+    cells = customers.withColumn("cashback_from", floor_to_multiple(cashback, cell_width) if cell_width else cashback)
     return summarize(cells, ["order_count", "cashback_from", CHURN], [Measure("points", "*", "rows"), m.AVG_CASHBACK])

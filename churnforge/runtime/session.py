@@ -17,3 +17,8 @@ _SETTINGS = {
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; its master, memory and partition counts are left to `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -102,7 +102,7 @@ PRODUCTS = SheetLayout(
 
 LAYOUTS = {layout.kind: layout for layout in (CUSTOMERS, PRODUCTS)}
 
-_UPLOADS = _schema(file_id=BIGINT, file_name=STRING, kind=STRING, uploaded_at=TIMESTAMP, content=BinaryType())
+UPLOADS = _schema(file_id=BIGINT, file_name=STRING, kind=STRING, uploaded_at=TIMESTAMP, content=BinaryType())
 
 TABLES = {
     "raw_customers": CUSTOMERS.schema,
@@ -115,6 +115,6 @@ TABLES = {
     "dashboard_requests": _schema(
         request_id=BIGINT, requested_at=TIMESTAMP, username=STRING, category=STRING
     ),
-    "workbook_files": _UPLOADS,
-    "csv_files": _UPLOADS,
+    "workbook_files": UPLOADS,
+    "csv_files": UPLOADS,
 }

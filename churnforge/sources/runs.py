@@ -6,6 +6,7 @@ stops halfway leaves the earlier output readable, also on an object store.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -23,6 +24,8 @@ from churnforge.sources import exports
 # Reports by name. One is given as a function if building it takes time of its own, so that this overlaps too.
 Reports = Mapping[str, DataFrame | Callable[[], DataFrame]]
 
+_log = logging.getLogger(__name__)
+
 _RUN_NAME = re.compile(r"run-(?P<number>\d{8})-[0-9a-f]{8}")
 _COMPLETE_MARKER = "_COMPLETE"
 _CSV_SCHEMA = "_schema.json"
@@ -51,6 +54,7 @@ class Run:
 
     def mark_complete(self) -> None:
         self.mark(_COMPLETE_MARKER)
+        _log.info("published %s", self.folder)
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table, and return it as read from its files."""

@@ -9,18 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from churnforge.operators.selection import nan_to_null
 from churnforge.runtime import files
+from churnforge.runtime.session import is_local
 from churnforge.schema import TABLES
+from churnforge.sources.inputs import locate
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_SETTINGS = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 1
 
 
-def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a folder of Parquet files, or a single one, under the declared schema of `table`."""
+    path = locate(spark, location)
     if files.is_file(spark, path):
         # A file source takes a folder or a pattern, so the file is named by a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -84,15 +88,21 @@ class Streams:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.path(f"progress/{name}"))
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             self.queries.append(writer.start())
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the streams that start inside the block RocksDB, unless the session has chosen a state store."""
-    added = {} if spark.conf.get(_STATE_STORE, None) else _STATE_SETTINGS
-    added = {key: value for key, value in added.items() if spark.conf.get(key, None) is None}
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the streams that start inside the block, as far as the session has made no choice.
+
+    Every shuffle partition of a stream is a state store of its own, and adaptive execution cannot merge them.
+    On one machine, Spark's default of 200 would spend more time on stores than on rows.
+    """
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in added.items():
         spark.conf.set(key, value)
     try:

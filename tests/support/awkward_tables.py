@@ -26,6 +26,13 @@ HARD_TEXTS = [
     '\\"',
     '"',
     "#hash",
+    "nul\0inside",
+    "\0",
+    "\N{BYTE ORDER MARK}marked",
+    '",\n"',
+    "\n",
+    "\t",
+    "${env:HOME}",
     "a.b`c",
     "a/b=c%20{d}",
     "ＣＯＤ",

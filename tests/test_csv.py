@@ -135,6 +135,9 @@ def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, output):
     table = spark.createDataFrame(rows, "first string, amount double, id bigint, last string")
     exports.write_csv(table, output, {"first": "标题"})
     assert_same_rows(rows_of(exports.read_export(spark, output, table.schema)), rows, tolerance=0)
+    for place, name in enumerate(table.columns):
+        alone = exports.read_export(spark, output, table.schema).select(name)
+        assert_same_rows(rows_of(alone), [(row[place],) for row in rows], tolerance=0)
     assert sorted(record["标题"] for record in read_csv_output(output)) == sorted([*HARD_TEXTS, ""])
 
 

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from churnforge.jobs import modelling as jobs
+from churnforge.jobs import features as jobs
 from churnforge.ml import evaluation, preprocessing, split
 from churnforge.ml.baselines import ClassBalance
 from churnforge.ml.features import update_features

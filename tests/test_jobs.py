@@ -10,7 +10,7 @@ from churnforge.jobs.workflow import run_workflow
 from churnforge.operators.checks import ChecksFailed
 from churnforge.plans import cleaning_sql, segments_sql
 from churnforge.plans.shared_sql import STAGE
-from churnforge.reports import audit
+from churnforge.reports import audit, charts
 from churnforge.reports.dashboard import category_rows
 from churnforge.reports.segments import SegmentReports
 from churnforge.reports.topics import Topic
@@ -144,6 +144,14 @@ def test_small_groups_are_flagged_below_thirty(spark):
     assert sorted(rows_of(flags)) == [(29, "小样本"), (30, "正常样本")]
 
 
+def test_the_scatter_can_keep_its_exact_points(spark):
+    rows = [(2.0, 131.5, 0), (2.0, 131.5, 0), (2.0, 139.0, 0)]
+    customers = spark.createDataFrame(rows, ["order_count", "cashback_amount", "churn"])
+    assert rows_of(charts.order_cashback_cells(customers)) == [(2.0, 130.0, 0, 3, 134.0)]
+    exact = charts.order_cashback_cells(customers, cell_width=None)
+    assert sorted(rows_of(exact.select("cashback_from", "points"))) == [(131.5, 2), (139.0, 1)]
+
+
 def test_the_dashboards_json(spark, small_dir, output):
     snapshot = load(spark, small_dir, SNAPSHOT)
     dashboard.build_dashboard(snapshot, output)

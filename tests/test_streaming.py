@@ -1,7 +1,6 @@
 """Streams give the same result whatever the batches, their order, and the stops between them."""
 
 import random
-import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +14,7 @@ from churnforge.operators.cleaning import replace_synonyms
 from churnforge.plans import feeds_sql
 from churnforge.schema import CUSTOMERS, PRODUCTS
 from churnforge.sources.runs import publish
-from churnforge.sources.tables import load
+from churnforge.sources.tables import load, table_path
 from churnforge.streaming import customers, intake, questions
 from churnforge.streaming.live_table import LiveTable, read_live_table
 from churnforge.streaming.runner import Streams, read_feed
@@ -115,18 +114,28 @@ def test_workbooks_land_once_across_a_restart(spark, tmp_path, output):
     assert landed("customers", "sheet_row", "customer_id", "churn") == [(4, 2, 7, 1)]
 
 
-def test_a_stream_with_an_interval_takes_in_files_while_it_runs(spark, awkward_dir, tmp_path, output):
+def test_streams_with_an_interval_take_in_files_while_they_run(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    content = workbook({"tab": [PRODUCTS.headers, [5]]})
+    write_table(tmp_path / "late.parquet", "workbook_files", [upload(1, "products", content)])
     streams = Streams(spark, output, interval="100 milliseconds")
-    daily = customers.monitor_quality(read_feed(spark, str(inbox), UPDATES), streams)
     try:
-        time.sleep(0.5)
-        (inbox / "late.parquet").hardlink_to(Path(awkward_dir, f"{UPDATES}.parquet"))
-        streams.queries[0].processAllAvailable()
+        intake.land_workbooks(read_feed(spark, str(inbox), "workbook_files"), streams)
+        (inbox / "late.parquet").hardlink_to(tmp_path / "late.parquet")
+        for query in streams.queries:
+            query.processAllAvailable()
     finally:
         streams.stop()
-    assert_matches_sql(daily.read(), awkward_dir, feeds_sql.STREAM_QUALITY_MONITOR)
+    assert rows_of(spark.read.parquet(streams.path("products")).select("product_id")) == [(5,)]
+
+
+def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, awkward_dir, output):
+    before = spark.conf.getAll
+    with Streams(spark, output) as streams:
+        customers.monitor_quality(read_feed(spark, table_path(awkward_dir, UPDATES), UPDATES), streams)
+    assert spark.conf.getAll == before
+    assert "RocksDB" in Path(streams.path("progress/daily_quality/offsets/0")).read_text()
 
 
 def test_a_live_table_keeps_the_latest_row_through_replays_and_compaction(spark, output):
