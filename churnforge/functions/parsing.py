@@ -1,59 +1,56 @@
-"""Reading typed values out of a column that holds the text of spreadsheet cells or CSV fields."""
+"""Reading typed values out of the text of a spreadsheet cell or a CSV field."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType
-
-from churnforge.functions.values import column, quoted
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 # Texts that stand for a missing value in uploaded files.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null")
 
-_INTEGER = "[+-]?[0-9]++"
-_DECIMAL = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)"
-_WHOLE_DECIMAL = "[+-]?(?:[0-9]++[.]?0*+|[.]0++)"
-_EXPONENT = "(?:[eE][+-]?[0-9]++)?"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_WHOLE_DECIMAL = r"[+-]?(?:[0-9]++\.?0*+|\.0++)"
+_EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
 
 
-def _matches(name: str, pattern: str) -> str:
-    """SQL for whether the whole text, bar spaces around it, matches the pattern."""
-    return rf"{quoted(name)} RLIKE r'\A *+{pattern} *+\z'"
+def _is(text: Column, pattern: str) -> Column:
+    """Whether the whole text, bar spaces around it, matches the pattern."""
+    return text.rlike(rf"\A *+{pattern} *+\z")
 
 
-def is_missing_text(name: str) -> Column:
-    return column(name).isin(*MISSING_TEXTS)
+def is_missing_text(text: Column) -> Column:
+    return text.isin(*MISSING_TEXTS)
 
 
-def is_integer_text(name: str) -> Column:
+def is_integer_text(text: Column) -> Column:
     """Whether the text is optionally signed digits that fit 64 bits."""
-    return F.expr(f"{_matches(name, _INTEGER)} AND try_cast({quoted(name)} AS BIGINT) IS NOT NULL")
+    return _is(text, _INTEGER) & text.try_cast("bigint").isNotNull()
 
 
-def is_number_text(name: str) -> Column:
+def is_number_text(text: Column) -> Column:
     """Whether the text is a decimal number, with or without an exponent."""
-    return F.expr(_matches(name, _DECIMAL + _EXPONENT))
+    return _is(text, _DECIMAL + _EXPONENT)
+
+
+def parse_string(text: Column) -> Column:
+    """The text exactly as it is, unless it stands for a missing value."""
+    return F.when(~is_missing_text(text), text)
 
 
-def parse_double(name: str) -> Column:
+def parse_double(text: Column) -> Column:
     """The value of a plain decimal; null for anything else, or beyond the range of a double."""
-    number = f"try_cast({quoted(name)} AS DOUBLE)"
-    return F.expr(f"CASE WHEN {_matches(name, _DECIMAL)} AND abs({number}) < double('inf') THEN {number} END")
+    number = text.try_cast("double")
+    # Only a text of over 300 digits can overflow, which spares all others a second conversion.
+    in_range = (F.octet_length(text) <= 300) | (F.abs(number) < float("inf"))
+    return F.when(_is(text, _DECIMAL) & in_range, number)
 
 
-def parse_bigint(name: str) -> Column:
+def parse_bigint(text: Column) -> Column:
     """The exact value of a plain decimal without a fraction, such as `12.0` or `.0`; otherwise null."""
-    whole_part = f"substring_index(trim({quoted(name)}), '.', 1)"
-    number = f"if({whole_part} IN ('', '+', '-'), 0, try_cast({whole_part} AS BIGINT))"
-    return F.expr(f"CASE WHEN {_matches(name, _WHOLE_DECIMAL)} THEN {number} END")
-
-
-def parse_as(name: str, data_type: DataType) -> Column:
-    """The text as a value of the declared type. What does not fit becomes null, never an error."""
-    match data_type:
-        case LongType():
-            return parse_bigint(name)
-        case DoubleType():
-            return parse_double(name)
-        case StringType():
-            return F.when(~is_missing_text(name), column(name))
-    raise ValueError(f"sheets hold bigint, double and string columns, not {data_type.simpleString()}")
+    whole_part = F.substring_index(text, ".", 1).try_cast("bigint")
+    no_whole_part = F.when(_is(text, r"[+-]?\.0++"), 0)
+    return F.when(_is(text, _WHOLE_DECIMAL), F.coalesce(whole_part, no_whole_part))
+
+
+# For each type that a sheet's column can have, its parser. What does not fit becomes null, never an error.
+PARSERS = {LongType(): parse_bigint, DoubleType(): parse_double, StringType(): parse_string}

@@ -40,9 +40,9 @@ def _fields(record: Column) -> Column:
 
 
 def _with_header(uploads: DataFrame) -> DataFrame:
-    """Give each file its `records` as text and the fields of its `header`, which is null without one."""
+    """Give each file its `records` as text, and its `header` and that header's `width`, null if it has none."""
     files = spread(uploads.select(*FILE_COLUMNS, "content")).withColumn("records", _record_texts(F.col("content")))
-    return files.withColumn("header", _fields(F.get("records", 0)))
+    return files.withColumn("header", _fields(F.get("records", 0))).withColumn("width", F.array_size("header"))
 
 
 def _explode_records(files: DataFrame, *keep: str) -> DataFrame:
@@ -70,7 +70,7 @@ def decode_csv(uploads: DataFrame, layout: SheetLayout) -> DataFrame:
     )
     files = (
         _with_header(uploads.where(F.col("kind") == layout.kind))
-        .withColumns({"places": places, "width": F.size(header)})
+        .withColumn("places", places)
         .withColumn("refusal", file_refusal)
         .withColumn("records", F.when(F.isnull("refusal"), F.col("records")))
     )
@@ -89,25 +89,30 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
     Every record with as many fields as the header is judged. A column is bigint if all its values are
     integers and none is missing, double if all that are present are numbers, and otherwise string.
     """
-    records = _explode_records(_with_header(uploads), "file_id", "header")
-    well_formed = F.when(F.size("fields") == F.size("header"), F.col("fields"))
-    cells = records.select("file_id", "header", "position", F.posexplode(well_formed).alias("ordinal", "value"))
-
-    is_data = F.col("position") > 0
-    tallies = cells.groupBy("file_id", "ordinal", F.expr("header[ordinal]").alias("header")).agg(
-        F.count_if(is_data).alias("record_count"),
-        F.count_if(is_data & is_missing_text("value")).alias("null_count"),
-        F.count_if(is_data & is_integer_text("value")).alias("integers"),
-        F.count_if(is_data & is_number_text("value")).alias("numbers"),
-    )
-    inferred = first_match(
+    records = _explode_records(_with_header(uploads), "file_id", "width")
+    well_formed = F.when(F.size("fields") == F.col("width"), F.col("fields"))
+    cells = records.select("file_id", "position", F.posexplode(well_formed).alias("ordinal", "value"))
+
+    value, in_header = F.col("value"), F.col("position") == 0
+    sort = first_match(
         [
-            (F.expr("record_count = 0"), "string"),
-            (F.expr("integers = record_count"), "bigint"),
-            (F.expr("numbers + null_count = record_count"), "double"),
+            (in_header, "header"),
+            (is_missing_text(value), "missing"),
+            (is_integer_text(value), "integer"),
+            (is_number_text(value), "number"),
         ],
-        "string",
+        "text",
+    )
+    by_sort = cells.groupBy("file_id", "ordinal", sort.alias("sort"), F.when(in_header, value).alias("header")).count()
+    tallies = by_sort.groupBy("file_id", "ordinal").agg(
+        F.max("header").alias("header"),
+        F.expr("sum(if(sort = 'header', 0, count)) AS record_count"),
+        F.expr("sum(if(sort = 'missing', count, 0)) AS null_count"),
+        F.expr("every(sort IN ('header', 'integer')) AS all_integers"),
+        F.expr("some(sort = 'text') AS has_text"),
     )
+    not_numeric = F.expr("record_count = 0 OR has_text")
+    inferred = first_match([(not_numeric, "string"), (F.col("all_integers"), "bigint")], "double")
     typed = tallies.withColumns({"ordinal": F.col("ordinal").cast("bigint"), "inferred_type": inferred})
     return typed.select("file_id", "ordinal", "header", "inferred_type", "record_count", "null_count")
 

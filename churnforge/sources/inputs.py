@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnforge.functions.parsing import parse_as
+from churnforge.functions.parsing import PARSERS
 from churnforge.functions.values import column
 from churnforge.operators.selection import nan_to_null
 from churnforge.runtime import files
@@ -47,10 +47,8 @@ def _read_csv_sheet(spark: SparkSession, path: str, layout: SheetLayout) -> Data
     """Columns go by their header or their name. Doubles may have an exponent, as those in exports do."""
     texts = exports.read_csv(spark, path).withColumnsRenamed(dict(zip(layout.headers, layout.names)))
     _require_columns(path, [entry.header for entry in layout.columns if entry.name not in texts.columns])
-    typed = [
-        (column(name).try_cast(DOUBLE) if data_type == DOUBLE else parse_as(name, data_type)).alias(name)
-        for name, data_type in layout.types.items()
-    ]
+    parsers = {**PARSERS, DOUBLE: lambda text: text.try_cast(DOUBLE)}
+    typed = [parsers[data_type](column(name)).alias(name) for name, data_type in layout.types.items()]
     return materialize(nan_to_null(texts.select(*typed)), "csv-sheet")
 
 

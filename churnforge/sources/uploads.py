@@ -9,7 +9,7 @@ as text in the order of the file's layout. `refusal` says why a file or a row wa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnforge.functions.parsing import parse_as
+from churnforge.functions.parsing import PARSERS
 from churnforge.schema import SheetLayout
 
 FILE_COLUMNS = ("file_id", "file_name", "kind")
@@ -29,11 +29,21 @@ def read_folder(spark: SparkSession, path: str, kind: str, extension: str) -> Da
 
 
 def accepted_rows(records: DataFrame, layout: SheetLayout, position_name: str = "position") -> DataFrame:
-    """The rows of one kind that were taken: `file_id`, their position, and the layout's typed columns."""
+    """The rows of one kind that were taken: `file_id`, their position, and the layout's typed columns.
+
+    The cells of each type are parsed together, as one array. With an expression per column, Spark would
+    generate a method too long for the JVM to compile, which runs several times slower.
+    """
     taken = records.where((F.col("kind") == layout.kind) & F.expr("position > 0 AND refusal IS NULL"))
-    texts = taken.selectExpr("file_id", "position", *(f"cells[{at}] AS {name}" for at, name in enumerate(layout.names)))
-    typed = {name: parse_as(name, data_type) for name, data_type in layout.types.items()}
-    return texts.withColumns(typed).withColumnRenamed("position", position_name)
+    parsed, found_at = [], {}
+    for data_type, parser in PARSERS.items():
+        places = [place for place, column in enumerate(layout.columns) if column.data_type == data_type]
+        array_name = f"{data_type.simpleString()}_cells"
+        texts = F.array(*(F.expr(f"cells[{place}]") for place in places)).cast("array<string>")
+        parsed.append(F.transform(texts, parser).alias(array_name))
+        found_at |= {place: f"{array_name}[{index}]" for index, place in enumerate(places)}
+    typed = [f"{found_at[place]} AS {name}" for place, name in enumerate(layout.names)]
+    return taken.select("file_id", "position", *parsed).selectExpr("file_id", f"position AS {position_name}", *typed)
 
 
 def refused_files(records: DataFrame) -> DataFrame:
