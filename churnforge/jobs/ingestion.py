@@ -23,17 +23,21 @@ def _workbook_records(uploads: DataFrame, layout: SheetLayout) -> DataFrame:
     return decode_workbooks(uploads.where(F.col("kind") == layout.kind))
 
 
+def _refusal_list(records: DataFrame) -> DataFrame:
+    return refused_files(records).orderBy("file_name", "file_id")
+
+
 def ingest_workbooks(uploads: DataFrame, layout: SheetLayout, output: str) -> DataFrame:
     """Read many workbooks into the typed table `rows`, and list the `refused_files`."""
     with publish(uploads.sparkSession, output) as run, cached(_workbook_records(uploads, layout)) as records:
-        run.write_csv("refused_files", refused_files(records))
+        run.write_csv("refused_files", _refusal_list(records))
         return run.write_table("rows", accepted_rows(records, layout, "sheet_row"))
 
 
 def ingest_csv(uploads: DataFrame, layout: SheetLayout, output: str) -> DataFrame:
     """Read many CSV files into the typed table `rows`, and set `refused_files` and `refused_records` aside."""
     with publish(uploads.sparkSession, output) as run, cached(csv_uploads.decode_csv(uploads, layout)) as records:
-        run.write_csv("refused_files", refused_files(records))
+        run.write_csv("refused_files", _refusal_list(records))
         run.write_json("refused_records", refused_records(records))
         return run.write_table("rows", accepted_rows(records, layout, "record_number"))
 
@@ -53,5 +57,5 @@ def report_workbook_lifecycle(uploads: DataFrame, output: str) -> DataFrame:
         # A stage in which nobody has a label has an unknown number of churners, not none.
         churned = F.when(F.isnotnull("churn_rate"), F.col("churned"))
         report = summarize(customers, ["stage"], _LIFECYCLE_MEASURES).withColumn("churned", churned)
-        reports = {"churn_by_lifecycle": report.orderBy(domain.stage_order()), "refused_files": refused_files(records)}
+        reports = {"churn_by_lifecycle": report.orderBy(domain.stage_order()), "refused_files": _refusal_list(records)}
         return run.write_reports(reports)["churn_by_lifecycle"]

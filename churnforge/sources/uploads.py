@@ -16,7 +16,10 @@ FILE_COLUMNS = ("file_id", "file_name", "kind")
 
 
 def read_folder(spark: SparkSession, path: str, kind: str, extension: str) -> DataFrame:
-    """The files with this extension in a folder tree, as an uploads table. `file_id` hashes the path."""
+    """The files with this extension in a folder tree, as an uploads table. `file_id` hashes the path.
+
+    Spark passes over files of zero bytes, and those whose name starts with a dot or an underscore.
+    """
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}")
     return found.select(
