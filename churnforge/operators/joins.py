@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -45,11 +45,17 @@ def _measured_bytes(df: DataFrame) -> int:
 def _salted_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Split each frequent `_key` into task-sized parts, and repeat its lookup rows for every part."""
     spark = left.sparkSession
+    partitions = limits.shuffle_partitions(spark)
     largest = left.groupBy("_key").count().orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    parts_needed = F.least(F.ceil(F.col("count") / limits.task_rows(spark)), F.lit(limits.shuffle_partitions(spark)))
+    parts_needed = F.least(F.ceil(F.col("count") / limits.task_rows(spark)), F.lit(partitions))
     frequent = F.broadcast(checkpoint(largest.select("_key", parts_needed.alias("_parts")).where("_parts > 1")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(frequent, "_key", "left").withColumn("_salt", salt).drop("_parts")
+        # A fixed partition count keeps adaptive execution from merging the parts of a key that compress well.
+        return marked.repartition(partitions, "_key", "_salt")
+
     parts = F.coalesce("_parts", F.lit(1))
     # The input partition tells even identical rows apart, and is the same when a task is run again.
-    left = left.join(frequent, "_key", "left").withColumn("_salt", F.pmod(F.spark_partition_id(), parts))
-    right = right.join(frequent, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return left.drop("_parts").join(right.drop("_parts").hint("merge"), ["_key", "_salt"], how).drop("_salt")
+    one_salt, every_salt = F.spark_partition_id() % parts, F.explode(F.sequence(F.lit(0), parts - 1))
+    return salted(left, one_salt).join(salted(right, every_salt).hint("merge"), ["_key", "_salt"], how).drop("_salt")

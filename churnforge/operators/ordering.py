@@ -18,7 +18,7 @@ from churnforge.runtime.scratch import checkpoint
 Order = Sequence[str | Column]
 
 SORT_ORDER = "sort_order"
-RANGE = "_range"
+_RANGE = "_range"
 _PLACE = "_place"
 
 
@@ -26,7 +26,7 @@ def descending(name: str) -> Column:
     return column(name).desc_nulls_last()
 
 
-def sort_keys(order: Order) -> list[Column]:
+def _sort_keys(order: Order) -> list[Column]:
     return [column(key).asc_nulls_last() if isinstance(key, str) else key for key in order]
 
 
@@ -36,17 +36,17 @@ def groups_fit_one_task(stored: DataFrame, keys: Sequence[str]) -> bool:
     return stored.count() <= limit or stored.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 
-def sorted_ranges(df: DataFrame, order: Order) -> DataFrame:
-    """Cut the sorted rows into ranges of about equal size, numbered in order in the column `RANGE`.
+def _sorted_ranges(df: DataFrame, order: Order) -> DataFrame:
+    """Cut the sorted rows into ranges of about equal size, and give each row its `_RANGE` and `_PLACE`.
 
-    Equal rows are told apart by their input partition, so that a mass of copies spreads over several
-    ranges. Spark draws the range bounds from a sample; the checkpoint makes every reader, and every task
-    that is run again, see the same ones.
+    Equal rows are told apart by their input partition, so that a mass of copies spreads over several ranges.
+    The number of ranges is fixed, or adaptive execution would merge those again, as copies compress to nearly
+    nothing. Spark draws the bounds from a sample; the checkpoint makes every reader see the same ones.
     """
-    keys = sort_keys(order)
-    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin")
+    keys, ranges = _sort_keys(order), limits.shuffle_partitions(df.sparkSession)
+    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(ranges, *keys, "_origin")
     in_order = ranged.drop("_origin").sortWithinPartitions(*keys)
-    return checkpoint(in_order.withColumns({RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
+    return checkpoint(in_order.withColumns({_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
 
 
 def number_rows(df: DataFrame, order: Order, within: Sequence[str] = (), name: str = SORT_ORDER) -> DataFrame:
@@ -54,20 +54,20 @@ def number_rows(df: DataFrame, order: Order, within: Sequence[str] = (), name: s
 
     Every task numbers its own sorted range, and adds the sizes of the group's earlier ranges.
     """
-    ranged = sorted_ranges(df, [*within, *order])
-    blocks = ranged.groupBy(*within, RANGE).agg(F.count("*").alias("_rows"), F.min(_PLACE).alias("_first"))
+    ranged = _sorted_ranges(df, [*within, *order])
+    blocks = ranged.groupBy(*within, _RANGE).agg(F.count("*").alias("_rows"), F.min(_PLACE).alias("_first"))
     # A group has at most one block per range, which bounds this window.
-    earlier = Window.partitionBy(*within).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*within).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
-    shifts = blocks.select(*within, RANGE, shift.alias("_shift"))
+    shifts = blocks.select(*within, _RANGE, shift.alias("_shift"))
     # Without groups there is one shift per range, so there is no need to measure them.
-    shifted = join_lookup(ranged, shifts, [*within, RANGE]) if within else ranged.join(F.broadcast(shifts), RANGE)
-    return shifted.withColumn(name, F.col(_PLACE) + F.col("_shift")).drop(RANGE, _PLACE, "_shift")
+    shifted = join_lookup(ranged, shifts, [*within, _RANGE]) if within else ranged.join(F.broadcast(shifts), _RANGE)
+    return shifted.withColumn(name, F.col(_PLACE) + F.col("_shift")).drop(_RANGE, _PLACE, "_shift")
 
 
 def number_few_rows(df: DataFrame, order: Order, within: Sequence[str] = (), name: str = SORT_ORDER) -> DataFrame:
     """`number_rows` with one task per group, for a frame of bounded size, such as one row per column."""
-    window = Window.partitionBy(*within).orderBy(*sort_keys(order))
+    window = Window.partitionBy(*within).orderBy(*_sort_keys(order))
     return df.withColumn(name, F.row_number().over(window).cast("bigint"))
 
 

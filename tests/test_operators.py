@@ -20,6 +20,11 @@ from tests.support.awkward_tables import HARD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of
 
 
+def largest_task(df):
+    """The most rows that any one task produces."""
+    return max(rows for _, rows in df.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.fixture(params=["within limits", "beyond limits"])
 def either_route(request):
     if request.param == "beyond limits":
@@ -98,10 +103,9 @@ def test_numbering_equals_a_sort(skewed, skewed_rows, within):
     assert_same_rows(rows_of(ordering.number_rows(skewed, [descending("amount"), "team"], within)), expected)
 
 
-def test_a_mass_of_tied_rows_spreads_over_ranges(spark):
-    tied = spark.range(400_000, numPartitions=16).selectExpr("'same' AS word", "sha2(string(id), 256) AS filler")
-    sizes = ordering.sorted_ranges(tied, ["word"]).groupBy(ordering.RANGE).count()
-    assert max(count for _, count in sizes.collect()) <= 100_000
+def test_a_mass_of_copies_spreads_over_ranges(spark):
+    copies = spark.range(400_000, numPartitions=16).selectExpr("if(id < 0, 'other', 'same') AS word")
+    assert largest_task(ordering.number_rows(copies, ["word"])) <= 100_000
 
 
 @pytest.mark.parametrize(
@@ -128,10 +132,9 @@ def test_a_lookup_join_keeps_every_match(spark, skewed, skewed_rows, how):
 
 @pytest.mark.usefixtures("beyond_limits")
 def test_a_frequent_key_is_joined_in_several_tasks(spark):
-    rows = spark.range(400_000, numPartitions=16).selectExpr("'hot' AS team", "sha2(string(id), 256) AS filler")
-    joined = join_lookup(rows, literal_table(spark, [("hot", 1)], "team string, tag int"), ["team"])
-    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("filler"))
-    assert max(row[1] for row in per_task.collect()) <= 200_000
+    copies = spark.range(400_000, numPartitions=16).selectExpr("if(id < 0, 'cold', 'hot') AS team")
+    lookup = literal_table(spark, [("hot", 1)], "team string, tag int")
+    assert largest_task(join_lookup(copies, lookup, ["team"])) <= 200_000
 
 
 @pytest.mark.parametrize("keep_null_keys", [False, True])
