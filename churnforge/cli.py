@@ -17,6 +17,7 @@ from churnforge.jobs.workflow import run_workflow
 from churnforge.ml.models import FOREST, MODEL_NAMES
 from churnforge.ml.split import SEED
 from churnforge.operators.checks import ChecksFailed
+from churnforge.plans.index import QUERIES, describe_queries
 from churnforge.reports.assistant import PHRASEBOOKS
 from churnforge.reports.topics import CROSS_DIMENSIONS, TOPICS, Topic
 from churnforge.runtime.session import build_session
@@ -26,6 +27,7 @@ from churnforge.streaming import customers, intake, questions
 from churnforge.streaming.runner import Streams, read_feed
 
 _OPTIONS = {
+    "query_name": ("--name", {"required": True, "choices": QUERIES, "metavar": "QUERY", "help": "see below"}),
     "source": ("--input", {"required": True, "help": "the input; <output>/@current names a job's current run"}),
     "output": ("--output", {"required": True, "help": "the location at which the job publishes"}),
     "file_format": ("--format", {"choices": inputs.SHEET_FORMATS, "default": "parquet", "help": "of the input"}),
@@ -283,11 +285,24 @@ def stream_intents(
         questions.count_intents(read_feed(spark, source, "assistant_questions", files_per_batch), streams)
 
 
+@command
+def query(spark: SparkSession, query_name: str, source: str, output: str) -> None:
+    """Run one of the ready-made queries on a folder of <table>.parquet, and write its result as CSV."""
+    with runs.publish(spark, output) as run:
+        run.write_csv(query_name, QUERIES[query_name](spark, inputs.locate(spark, source)))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="churnforge", description="Customer churn analytics on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="<job>")
     for name, job in COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subparser = subparsers.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=f"queries:\n{describe_queries()}" if job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job).parameters)[1:]:
             option, settings = _OPTIONS[parameter]
             subparser.add_argument(option, dest=parameter, **settings)

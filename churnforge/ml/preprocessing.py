@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from churnforge.functions.labels import map_labels
 from churnforge.functions.values import column, non_finite_cells, quoted, total
 from churnforge.operators.checks import Check, run_checks
 from churnforge.operators.profiling import frequencies
@@ -62,19 +61,26 @@ class OneHot:
     fill: str | None
     categories: list[str]
 
+    @property
+    def _prefix(self) -> str:
+        return f"cat__{self.feature}_"
+
     @property
     def names(self) -> list[str]:
-        return [f"cat__{self.feature}_{category}" for category in self.categories]
+        return [self._prefix + category for category in self.categories]
 
     def _filled(self) -> Column:
         return F.coalesce(column(self.feature), F.lit(self.fill))
 
-    def indicators(self) -> list[Column]:
-        value = self._filled()
-        return [(value == category).cast("double") for category in self.categories]
+    def indicators(self) -> Column:
+        """The 0/1 columns as one array, which keeps the plan small however many there are."""
+        known = F.lit(self.categories).cast("array<string>")
+        return F.transform(known, lambda category: (category == self._filled()).cast("double"))
 
     def active_name(self) -> Column:
-        return map_labels(self._filled(), dict(zip(self.categories, self.names)))
+        """The name of the column that is set, if any."""
+        value = self._filled()
+        return F.when(value.isin(self.categories), F.concat(F.lit(self._prefix), value))
 
 
 @dataclass(frozen=True)
@@ -105,13 +111,13 @@ class Preprocessor:
         """The matrix's columns: the numbers first, then each text feature's categories, sorted."""
         return [scaler.name for scaler in self.scalers] + [name for encoder in self.encoders for name in encoder.names]
 
-    def _cells(self) -> list[Column]:
-        indicators = [indicator for encoder in self.encoders for indicator in encoder.indicators()]
-        return [scaler.scaled() for scaler in self.scalers] + indicators
+    def _row(self) -> Column:
+        numbers = F.array(*(scaler.scaled() for scaler in self.scalers))
+        return F.concat(numbers, *(encoder.indicators() for encoder in self.encoders))
 
     def vector(self) -> Column:
         """A row of the matrix, as MLlib takes it."""
-        return array_to_vector(F.array(*self._cells()))
+        return array_to_vector(self._row())
 
     def matrix(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The columns `keep`, followed by the whole matrix.
@@ -123,7 +129,8 @@ class Preprocessor:
             seen[name.casefold()] += 1
             repeat = seen[name.casefold()]
             titles.append(name if repeat == 1 else f"{name}#{repeat}")
-        return df.select(*keep, *self._cells()).toDF(*keep, *titles)
+        cells = [f"_row[{place}]" for place in range(len(titles))]
+        return df.select(*keep, self._row().alias("_row")).selectExpr(*keep, *cells).toDF(*keep, *titles)
 
     def compact_matrix(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The matrix under a fixed schema: `active_categories` names the 0/1 columns that are set."""
@@ -165,6 +172,7 @@ def _fit_encoders(train: DataFrame, names: Sequence[str]) -> list[OneHot]:
 
 def matrix_checks(matrix: DataFrame, preprocessor: Preprocessor, keep: Sequence[str] = ()) -> DataFrame:
     """Check that a matrix has all the preprocessor's columns after `keep`, and only finite values in them."""
-    names = matrix.columns[len(keep) :]
+    # The matrix's own names come from the data, and must not end up in SQL text.
+    names = [f"cell_{place}" for place in range(len(matrix.columns) - len(keep))]
     width = Check("matrix_width", len(names), lambda columns: columns == len(preprocessor.names))
-    return run_checks(matrix, [width, Check("non_finite_cells", total(non_finite_cells(names)))])
+    return run_checks(matrix.toDF(*keep, *names), [width, Check("non_finite_cells", total(non_finite_cells(names)))])

@@ -1,5 +1,6 @@
 """Reading a feed, and running streams so that they can stop and resume."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,6 +22,9 @@ _STATE_ON_DISK = {
 }
 _POLL_SECONDS = 1
 
+# A stream copies the session's settings as it starts, so two must not change them at the same time.
+_STARTING = threading.Lock()
+
 
 def read_feed(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a folder of Parquet files, or a single one, under the declared schema of `table`."""
@@ -88,7 +92,7 @@ class Streams:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.path(f"progress/{name}"))
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             self.queries.append(writer.start())
 
 

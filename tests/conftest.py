@@ -5,15 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from churnforge.runtime import limits
 from churnforge.runtime.session import build_session
 from tests.support import awkward_tables
+from tests.support.settings import LOWEST_LIMITS, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # Hundreds of tiny queries end before the JVM's optimizing compiler could pay for itself.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
@@ -56,8 +54,5 @@ def output(tmp_path: Path) -> str:
 @pytest.fixture
 def beyond_limits(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the routes that are meant for large ones."""
-    spark.conf.set(limits.TASK_ROWS, "5")
-    spark.conf.set(limits.BROADCAST_BYTES, "0")
-    yield
-    spark.conf.unset(limits.TASK_ROWS)
-    spark.conf.unset(limits.BROADCAST_BYTES)
+    with session_settings(spark, LOWEST_LIMITS):
+        yield

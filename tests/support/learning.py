@@ -1,5 +1,7 @@
 """Preprocessing and logistic regression in pandas and NumPy, to hold the Spark versions against."""
 
+import statistics
+
 import numpy as np
 import pandas as pd
 
@@ -28,8 +30,12 @@ def matrix(customers: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
         filled = known[name].fillna(known[name].median())
         columns[f"num__{name}"] = (rows[name].fillna(known[name].median()) - filled.mean()) / (filled.std(ddof=0) or 1)
     for name in known.select_dtypes(exclude="number"):
-        for value in sorted(known[name].dropna().unique()):
-            columns[f"cat__{name}_{value}"] = (rows[name].fillna(known[name].mode().min()) == value).astype(float)
+        # Plain Python, because pandas and NumPy take text to end at a NUL character.
+        values = known[name].dropna().tolist()
+        commonest = min(statistics.multimode(values))
+        for value in sorted(set(values)):
+            ones = [float((commonest if text is None else text) == value) for text in rows[name]]
+            columns[f"cat__{name}_{value}"] = pd.Series(ones, rows.index)
     return pd.DataFrame(columns)
 
 

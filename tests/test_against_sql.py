@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from churnforge.plans import (
@@ -19,6 +21,7 @@ from churnforge.plans import (
     segments_sql,
 )
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import LOWEST_LIMITS, session_settings
 
 _TWINS = {
     catalogue: catalogue_sql,
@@ -63,22 +66,40 @@ def check(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, SQL[query], 0.0100001 if query in IN_CENTS else 1e-9)
 
 
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """Start a trial's selected comparisons side by side, since each alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    selected = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    settings = LOWEST_LIMITS if request.cls.beyond_limits else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(check, spark, data_dir, query) for query in selected}
+
+
+class Trial:
+    tables: str
+    beyond_limits = False
+
+    def test_the_result_equals_that_of_the_sql(self, comparisons, query):
+        comparisons[query].result()
+
+
 @pytest.mark.parametrize("query", SQL)
-def test_on_generated_tables(spark, medium_dir, query):
-    check(spark, medium_dir, query)
+class TestGeneratedTables(Trial):
+    tables = "medium_dir"
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    check(spark, awkward_dir, query)
+class TestAwkwardTables(Trial):
+    tables = "awkward_dir"
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_on_tables_without_values(spark, hollow_dir, query):
-    check(spark, hollow_dir, query)
+class TestTablesWithoutValues(Trial):
+    tables = "hollow_dir"
 
 
-@pytest.mark.usefixtures("beyond_limits")
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
-def test_on_the_routes_for_large_tables(spark, awkward_dir, query):
-    check(spark, awkward_dir, query)
+class TestRoutesForLargeTables(Trial):
+    tables = "awkward_dir"
+    beyond_limits = True

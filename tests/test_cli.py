@@ -68,6 +68,7 @@ def test_a_merge_continues_from_the_one_before(run, spark):
         ("workbook-lifecycle --input {data}/workbook_files.parquet --uploads-table", "churn_by_lifecycle"),
         ("explore-catalogue --input {data}/product_listings.parquet", "category_prices"),
         ("export-catalogue --input {data}/product_listings.parquet", "catalogue"),
+        ("query --name repeated_customer_ids --input {data}", "repeated_customer_ids"),
         ("quick-clean --input {data}/raw_customers.parquet", "customers"),
         ("segment-reports --input {data}/customer_snapshot.parquet --strict", "churn_by_payment"),
         ("topic-report --input {data}/customer_snapshot.parquet --topic e --cross stage city_tier", "cross_report"),

@@ -81,6 +81,13 @@ def test_preprocessing_by_hand(spark):
     assert rows_of(fitted.matrix(unseen)) == [(0.0, 0.0, 2.0, 0.0, 0.0), (0.0, 0.0, 0.0, 1.0, 0.0)]
 
 
+def test_a_feature_with_very_many_categories(spark):
+    codes = spark.range(1200).selectExpr("format_string('%04d', id) AS code")
+    fitted = Preprocessor.fit(codes, ["code"])
+    assert failed_checks(preprocessing.matrix_checks(fitted.matrix(codes), fitted)) == {}
+    assert codes.where("code = '0777'").select(fitted.vector()).first()[0].toArray().nonzero()[0].tolist() == [777]
+
+
 def test_free_text_is_not_encoded(spark):
     notes = spark.range(preprocessing.MAX_CATEGORIES + 1).selectExpr("string(id) AS note")
     with pytest.raises(ValueError, match="too many to one-hot encode"):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnforge import domain
 from churnforge.functions import instants, labels, parsing, text, values
 from tests.support.compare import rows_of
+from tests.support.settings import session_settings
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -105,11 +106,8 @@ def test_only_plain_decimals_are_numbers(apply):
 
 def test_days_and_hours_are_in_utc_in_any_session(spark, apply):
     moments = [datetime(2024, 2, 29, 23, 45, tzinfo=timezone.utc), datetime(1969, 12, 31, 23, 59, tzinfo=timezone.utc)]
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-    try:
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         days = apply(instants.utc_day, moments, "timestamp")
         hours = apply(lambda x: F.unix_seconds(instants.utc_hour(x)), moments, "timestamp")
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert days == [date(2024, 2, 29), date(1969, 12, 31)]
     assert hours == [moment.replace(minute=0).timestamp() for moment in moments]

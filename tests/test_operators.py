@@ -18,6 +18,7 @@ from churnforge.operators.selection import count_matches, nan_to_null
 from churnforge.runtime import limits
 from tests.support.awkward_tables import HARD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.settings import session_settings
 
 
 def largest_task(df):
@@ -71,11 +72,8 @@ def test_quantiles_stay_exact_for_values_that_are_hard_to_tell_apart(spark):
         "around zero": np.arange(-500, 1500) * 5e-324,
     }
     rows = [(name, value) for name, values in groups.items() for value in values.tolist()]
-    spark.conf.set(limits.TASK_ROWS, "100")
-    try:
+    with session_settings(spark, {limits.TASK_ROWS: "100"}):
         summary = Histogram.of_groups(literal_table(spark, rows, "name string, x double"), "x", ["name"]).summary()
-    finally:
-        spark.conf.unset(limits.TASK_ROWS)
     for row in summary.collect():
         values = groups[row.name]
         expected = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
