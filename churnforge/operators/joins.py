@@ -8,54 +8,73 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from churnforge.functions.values import column, row_sum, total
+from churnforge.operators.selection import unused_name
 from churnforge.runtime import limits
 from churnforge.runtime.scratch import checkpoint
 
-# Any key beyond the most frequent thousand holds under a thousandth of the rows and joins unsalted.
-_SALTED_KEYS = 1000
+How = Literal["inner", "left", "semi", "anti"]
+
 _SLOT_BYTES = 8
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: Literal["inner", "left"] = "inner"
-) -> DataFrame:
-    """Equi-join `rows` to `lookup` without sending all rows of a frequent key to one task.
+class Lookup:
+    """A table that is computed once and measured, to be equi-joined any number of times on the columns `on`.
 
-    The lookup is computed once and measured. It is broadcast if it is within the limit; otherwise both
-    sides are shuffled, with the frequent keys of `rows` salted. Null keys match each other.
+    Within the broadcast limit it is broadcast. Otherwise both sides are shuffled, with the frequent keys of
+    the other side salted, so that no key sends all its rows to one task. Null keys match each other.
     """
-    key = F.struct(*on).alias("_key")
-    lookup = checkpoint(lookup)
-    left, right = rows.select("*", key), lookup.select("*", key).drop(*on)
-    if _measured_bytes(lookup) <= limits.broadcast_bytes(rows.sparkSession):
-        return left.join(F.broadcast(right), "_key", how).drop("_key")
-    return _salted_join(left, right, how).drop("_key")
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.table, self.on = checkpoint(table), on
+        self.row_count, size = self.table.agg(F.count("*"), total(_row_bytes(table))).first()
+        self.is_small = size <= limits.broadcast_bytes(table.sparkSession)
+
+    def join(self, rows: DataFrame, how: How = "inner") -> DataFrame:
+        """The columns of `rows`, followed in an inner or left join by the lookup's other columns."""
+        key = unused_name("key", rows, self.table)
+        packed = F.struct(*map(column, self.on)).alias(key)
+        left, right = rows.select("*", packed), self.table.select("*", packed).drop(*self.on)
+        joined = left.join(F.broadcast(right), key, how) if self.is_small else _salted_join(left, right, key, how)
+        return joined.drop(key)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: How = "inner") -> DataFrame:
+    """Equi-join `rows` to a `Lookup` that is needed only once."""
+    return Lookup(lookup, on).join(rows, how)
 
 
-def _measured_bytes(df: DataFrame) -> int:
-    """The size of the rows in memory: a slot for every cell, plus the length of all but numbers."""
+def _row_bytes(df: DataFrame) -> Column:
+    """The size of a row in memory: a slot for every cell, plus the length of all but numbers."""
     lengths = [
         F.octet_length(column(field.name).cast("string"))
         for field in df.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    return df.agg(total(row_sum(lengths) + _SLOT_BYTES * (len(df.columns) + 1))).first()[0]
+    return row_sum(lengths) + _SLOT_BYTES * (len(df.columns) + 1)
+
+
+def frequent_keys(rows: DataFrame, key: str, parts: str) -> DataFrame:
+    """Every key with more rows than both a task and a partition's fair share, with the `parts` to split it into.
+
+    There are fewer such keys than shuffle partitions, so the result may be broadcast.
+    """
+    partitions, task_rows = limits.shuffle_partitions(rows.sparkSession), limits.task_rows(rows.sparkSession)
+    fair_share = max(task_rows, rows.count() / partitions)
+    frequent = rows.groupBy(key).agg(F.count("*").alias(parts)).where(F.col(parts) > fair_share)
+    return checkpoint(frequent.withColumn(parts, F.least(F.ceil(F.col(parts) / task_rows), F.lit(partitions))))
 
 
-def _salted_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Split each frequent `_key` into task-sized parts, and repeat its lookup rows for every part."""
-    spark = left.sparkSession
-    partitions = limits.shuffle_partitions(spark)
-    largest = left.groupBy("_key").count().orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    parts_needed = F.least(F.ceil(F.col("count") / limits.task_rows(spark)), F.lit(partitions))
-    frequent = F.broadcast(checkpoint(largest.select("_key", parts_needed.alias("_parts")).where("_parts > 1")))
+def _salted_join(left: DataFrame, right: DataFrame, key: str, how: How) -> DataFrame:
+    """Split each frequent key into task-sized parts, and repeat its lookup rows for every part."""
+    parts_name, salt_name = unused_name("parts", left, right), unused_name("salt", left, right)
+    frequent = F.broadcast(frequent_keys(left, key, parts_name))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(frequent, "_key", "left").withColumn("_salt", salt).drop("_parts")
+        marked = side.join(frequent, key, "left").withColumn(salt_name, salt).drop(parts_name)
         # A fixed partition count keeps adaptive execution from merging the parts of a key that compress well.
-        return marked.repartition(partitions, "_key", "_salt")
+        return marked.repartition(limits.shuffle_partitions(side.sparkSession), key, salt_name)
 
-    parts = F.coalesce("_parts", F.lit(1))
+    parts = F.coalesce(parts_name, F.lit(1))
     # The input partition tells even identical rows apart, and is the same when a task is run again.
     one_salt, every_salt = F.spark_partition_id() % parts, F.explode(F.sequence(F.lit(0), parts - 1))
-    return salted(left, one_salt).join(salted(right, every_salt).hint("merge"), ["_key", "_salt"], how).drop("_salt")
+    return salted(left, one_salt).join(salted(right, every_salt).hint("merge"), [key, salt_name], how).drop(salt_name)

@@ -27,6 +27,15 @@ def column_names(df: DataFrame, columns: Sequence[str | int]) -> list[str]:
     return [df.columns[key] if isinstance(key, int) else key for key in columns]
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that clashes with no column of these frames."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def where_present(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows with a value in all the named columns. Unlike `dropna`, this reaches the Parquet scan."""
     for name in names:
