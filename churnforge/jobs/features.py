@@ -1,5 +1,7 @@
 """Jobs that turn customers into the matrix that models learn from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from churnforge.runtime.parallel import concurrently
 from churnforge.runtime.scratch import checkpoint
 from churnforge.sources.runs import Run, publish
 
-_PREPROCESSOR = "preprocessor.json"
 _MATRIX_KEYS = (CUSTOMER_ID, CHURN, SPLIT)
 _PREVIEW_ROWS = 20
 _BASELINE_METRICS = {
@@ -33,28 +34,35 @@ def learn_preprocessing(train: DataFrame, output: str) -> Preprocessor:
     """Learn fills, scaling and categories from a whole table, and save them for `encode_updates`."""
     preprocessor = fit_preprocessor(train)
     with publish(train.sparkSession, output) as run:
-        run.write_document(_PREPROCESSOR, preprocessor.to_document())
+        preprocessor.save(run)
     return preprocessor
 
 
 def encode_updates(updates: DataFrame, learned: Run, output: str) -> DataFrame:
     """Write the `matrix` of newly delivered rows, by what an earlier run has learned and saved."""
-    preprocessor = Preprocessor.from_document(learned.read_document(_PREPROCESSOR))
+    preprocessor = Preprocessor.load(learned)
     with publish(updates.sparkSession, output) as run:
-        return run.write_table("matrix", preprocessor.matrix(update_features(updates), ["update_id"]))
+        return _write_encoded(run, preprocessor, update_features(updates), ["update_id"])
+
+
+def _write_encoded(run: Run, preprocessor: Preprocessor, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Write the `matrix`. A sparse one comes with `matrix_columns`, which names its positions."""
+    if preprocessor.vocabulary:
+        run.write_table("matrix_columns", preprocessor.columns(run.spark))
+    return run.write_table("matrix", preprocessor.matrix(rows, keep))
 
 
 def _write_matrix(run: Run, split: DataFrame) -> tuple[Preprocessor, DataFrame]:
     """Learn from the train rows, write the matrix of all rows, and stop unless it is whole and finite."""
     preprocessor = fit_preprocessor(train_rows(split))
-    run.write_document(_PREPROCESSOR, preprocessor.to_document())
-    matrix = run.write_table("matrix", preprocessor.matrix(with_derived_features(split), _MATRIX_KEYS))
+    preprocessor.save(run)
+    matrix = _write_encoded(run, preprocessor, with_derived_features(split), _MATRIX_KEYS)
     require_passed(matrix_checks(matrix, preprocessor, _MATRIX_KEYS), "the model matrix")
     return preprocessor, matrix
 
 
 def _with_width(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    return df.withColumn("matrix_width", F.lit(len(preprocessor.names)).cast("bigint"))
+    return df.withColumn("matrix_width", F.lit(preprocessor.width).cast("bigint"))
 
 
 def build_matrix(snapshot: DataFrame, output: str, seed: int = SEED) -> DataFrame:

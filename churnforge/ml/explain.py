@@ -15,9 +15,11 @@ from churnforge.operators.reshape import literal_table
 def _ranked_weights(spark: SparkSession, model: ChurnModel) -> DataFrame:
     """Each matrix column's coefficient, or its share of the trees' impurity decrease, largest size first."""
     weights = model.classifier.coefficients if model.name == LOGISTIC else model.classifier.featureImportances
-    rows = zip(model.preprocessor.names, weights.toArray().tolist(), strict=True)
-    table = literal_table(spark, rows, "feature string, coefficient double")
-    return number_few_rows(table.withColumn("importance", F.abs("coefficient")), [descending("importance"), "feature"])
+    # The model holds these weights in one piece already, which bounds the broadcast and the ranking.
+    by_position = literal_table(spark, enumerate(weights.toArray().tolist()), "position int, coefficient double")
+    named = model.preprocessor.columns(spark).join(F.broadcast(by_position), "position")
+    table = named.selectExpr("name AS feature", "coefficient", "abs(coefficient) AS importance")
+    return number_few_rows(table, [descending("importance"), "feature"])
 
 
 def feature_importance(spark: SparkSession, model: ChurnModel) -> DataFrame:

@@ -47,7 +47,7 @@ _TRAINING_ORDER = ("tenure", "complain", "prefered_order_cat", "day_since_last_o
 # Telling MLlib that the label has two classes spares it a pass to find out.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-_CLASSIFIER, _PREPROCESSOR, _METADATA = "model/classifier", "model/preprocessor.json", "model/metadata.json"
+MODEL_FOLDER, CLASSIFIER, METADATA = "model", "model/classifier", "model/metadata.json"
 
 
 @dataclass(frozen=True)
@@ -68,26 +68,26 @@ class ChurnModel:
 
     def save(self, run: Run, test_rows: int) -> None:
         """Store the classifier, the preprocessing and their metadata in the run's folder `model`."""
-        self.classifier.save(run.path(_CLASSIFIER))
-        run.write_document(_PREPROCESSOR, self.preprocessor.to_document())
+        self.classifier.save(run.path(CLASSIFIER))
+        self.preprocessor.save(run.within(MODEL_FOLDER))
         metadata = {"selected_model": self.name, "random_state": self.seed, "test_rows": test_rows}
-        run.write_document(_METADATA, {**metadata, "feature_columns": FEATURES})
+        run.write_document(METADATA, {**metadata, "feature_columns": FEATURES})
 
     @classmethod
     def load(cls, run: Run) -> "ChurnModel":
         metadata = saved_metadata(run)
         name = metadata["selected_model"]
-        preprocessor = Preprocessor.from_document(run.read_document(_PREPROCESSOR))
-        return cls(name, preprocessor, _MODEL_CLASSES[name].load(run.path(_CLASSIFIER)), metadata["random_state"])
+        preprocessor = Preprocessor.load(run.within(MODEL_FOLDER))
+        return cls(name, preprocessor, _MODEL_CLASSES[name].load(run.path(CLASSIFIER)), metadata["random_state"])
 
 
 def saved_metadata(run: Run) -> dict:
-    return run.read_document(_METADATA)
+    return run.read_document(METADATA)
 
 
 def with_features(customers: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """Add each customer's row of the matrix, as the vector `features`."""
-    return with_derived_features(customers).withColumn("features", preprocessor.vector())
+    return preprocessor.with_vector(with_derived_features(customers), "features")
 
 
 def fit_preprocessor(train: DataFrame) -> Preprocessor:

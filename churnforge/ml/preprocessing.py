@@ -1,4 +1,8 @@
-"""From customer columns to a matrix of numbers, by rules learned on a training table."""
+"""From customer columns to a matrix of numbers, by rules learned on a training table.
+
+Text may have any number of categories. A few are listed in the plan, and give a dense matrix with a named column
+each. More stay in a table that is joined, and give a sparse matrix.
+"""
 
 import math
 from collections import Counter
@@ -7,20 +11,29 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from churnforge.functions.values import column, non_finite_cells, quoted, total
 from churnforge.operators.checks import Check, run_checks
+from churnforge.operators.joins import Lookup
+from churnforge.operators.ordering import number_rows
 from churnforge.operators.profiling import frequencies
 from churnforge.operators.quantiles import MEDIAN, Histogram
 from churnforge.operators.reshape import literal_table
 from churnforge.operators.selection import columns_of_type
+from churnforge.runtime import limits
 from churnforge.runtime.parallel import concurrently
+from churnforge.runtime.scratch import checkpoint
+from churnforge.sources.runs import Run
+
+# In a sparse matrix, the positions of the 0/1 columns that are set.
+ACTIVE_COLUMNS = "active_columns"
 
-# Text with more distinct values than this is free text, not categories. Fitting stops rather than drop any.
-MAX_CATEGORIES = 10_000
+_CATEGORY = ("_feature", "_category")
+_DOCUMENT, _VOCABULARY = "preprocessor.json", "vocabulary"
 
 
 @dataclass(frozen=True)
@@ -55,72 +68,108 @@ class Scaler:
 
 @dataclass(frozen=True)
 class OneHot:
-    """How a text feature is filled and spread over 0/1 columns. An unseen value sets none of them."""
+    """How a text feature is filled and spread over 0/1 columns. An unseen value sets none of them.
+
+    `categories` is None where they stand in the preprocessor's vocabulary instead.
+    """
 
     feature: str
     fill: str | None
-    categories: list[str]
+    categories: list[str] | None
 
     @property
-    def _prefix(self) -> str:
+    def prefix(self) -> str:
         return f"cat__{self.feature}_"
 
-    @property
-    def names(self) -> list[str]:
-        return [self._prefix + category for category in self.categories]
-
-    def _filled(self) -> Column:
+    def filled(self) -> Column:
         return F.coalesce(column(self.feature), F.lit(self.fill))
 
-    def indicators(self) -> Column:
-        """The 0/1 columns as one array, which keeps the plan small however many there are."""
-        known = F.lit(self.categories).cast("array<string>")
-        return F.transform(known, lambda category: (category == self._filled()).cast("double"))
-
-    def active_name(self) -> Column:
-        """The name of the column that is set, if any."""
-        value = self._filled()
-        return F.when(value.isin(self.categories), F.concat(F.lit(self._prefix), value))
-
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted preprocessing. Applying it is a plain projection, so it works on streams too."""
+    """Fitted preprocessing. The matrix has the numbers first, then each text feature's categories, sorted.
+
+    `vocabulary` gives each category its `_position` in the matrix. It is None while the encoders list them.
+    """
 
     scalers: list[Scaler]
     encoders: list[OneHot]
+    vocabulary: Lookup | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Preprocessor":
         """Learn exact medians, means and deviations of the numbers, and the modes and values of the text."""
-        is_text = set(columns_of_type(train, StringType))
-        numbers = partial(_fit_scalers, train, [name for name in features if name not in is_text])
-        texts = partial(_fit_encoders, train, [name for name in features if name in is_text])
-        return cls(*concurrently(train.sparkSession, [numbers, texts]))
+        texts = [name for name in features if name in columns_of_type(train, StringType)]
+        numbers = [name for name in features if name not in texts]
+        fits = [partial(_fit_scalers, train, numbers), partial(_fit_encoders, train, texts, len(numbers))]
+        scalers, (encoders, vocabulary) = concurrently(train.sparkSession, fits)
+        return cls(scalers, encoders, vocabulary)
+
+    def save(self, run: Run) -> None:
+        rules = {"scalers": list(map(asdict, self.scalers)), "encoders": list(map(asdict, self.encoders))}
+        run.write_document(_DOCUMENT, rules)
+        if self.vocabulary:
+            run.write_table(_VOCABULARY, self.vocabulary.table)
 
     @classmethod
-    def from_document(cls, document: dict) -> "Preprocessor":
-        scalers = [Scaler(**entry) for entry in document["scalers"]]
-        return cls(scalers, [OneHot(**entry) for entry in document["encoders"]])
-
-    def to_document(self) -> dict:
-        return asdict(self)
+    def load(cls, run: Run) -> "Preprocessor":
+        rules = run.read_document(_DOCUMENT)
+        encoders = [OneHot(**entry) for entry in rules["encoders"]]
+        is_listed = all(encoder.categories is not None for encoder in encoders)
+        vocabulary = None if is_listed else Lookup(run.read_table(_VOCABULARY), _CATEGORY)
+        return cls([Scaler(**entry) for entry in rules["scalers"]], encoders, vocabulary)
 
     @property
     def names(self) -> list[str]:
-        """The matrix's columns: the numbers first, then each text feature's categories, sorted."""
-        return [scaler.name for scaler in self.scalers] + [name for encoder in self.encoders for name in encoder.names]
+        """The columns of the matrix that the plan names: all of them, or with a vocabulary only the numbers."""
+        categories = [encoder.prefix + value for encoder in self.encoders for value in encoder.categories or ()]
+        return [scaler.name for scaler in self.scalers] + categories
 
-    def _row(self) -> Column:
+    @property
+    def width(self) -> int:
+        return len(self.names) + (self.vocabulary.row_count if self.vocabulary else 0)
+
+    def columns(self, spark: SparkSession) -> DataFrame:
+        """The `position`, from 0, and the `name` of every column of the matrix."""
+        named = literal_table(spark, enumerate(self.names), "position int, name string")
+        if not self.vocabulary:
+            return named
+        return named.union(self.vocabulary.table.selectExpr("_position", "concat('cat__', _feature, '_', _category)"))
+
+    def _with_positions(self, df: DataFrame) -> DataFrame:
+        """Add the array `_positions`: for each text feature, the column that it sets, or null."""
+        if not self.vocabulary:
+            positions, before = [], len(self.scalers) - 1
+            for encoder in self.encoders:
+                place = F.array_position(F.lit(encoder.categories).cast("array<string>"), encoder.filled())
+                positions.append(F.nullifzero(place) + before)
+                before += len(encoder.categories)
+            return df.withColumn("_positions", F.array(*positions).cast("array<int>"))
+        placed = df.withColumn("_positions", F.array().cast("array<int>"))
+        for encoder in self.encoders:
+            keyed = placed.withColumns(dict(zip(_CATEGORY, (F.lit(encoder.feature), encoder.filled()))))
+            found = self.vocabulary.join(keyed, "left")
+            placed = found.withColumn("_positions", F.expr("array_append(_positions, _position)")).drop("_position")
+        return placed.drop(*_CATEGORY)
+
+    def _indicators(self) -> list[str]:
+        """SQL over `_positions` for each listed category's 0/1 column."""
+        owners = [number for number, encoder in enumerate(self.encoders) for _ in encoder.categories]
+        return [f"double(_positions[{owner}] <=> {place})" for place, owner in enumerate(owners, len(self.scalers))]
+
+    def with_vector(self, df: DataFrame, name: str) -> DataFrame:
+        """Add each row of the matrix as the vector that MLlib takes."""
         numbers = F.array(*(scaler.scaled() for scaler in self.scalers))
-        return F.concat(numbers, *(encoder.indicators() for encoder in self.encoders))
-
-    def vector(self) -> Column:
-        """A row of the matrix, as MLlib takes it."""
-        return array_to_vector(self._row())
+        if self.vocabulary:
+            active = F.array_compact("_positions")
+            indices = F.concat(F.lit(list(range(len(self.scalers)))), active)
+            vector = _sparse_vector(self.width, indices, F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(active))))
+        else:
+            vector = array_to_vector(F.concat(numbers, F.expr(f"array({', '.join(self._indicators())})")))
+        return self._with_positions(df).withColumn(name, vector).drop("_positions")
 
     def matrix(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The columns `keep`, followed by the whole matrix.
+        """The columns `keep`, followed by the whole matrix: its `names`, and with a vocabulary `ACTIVE_COLUMNS`.
 
         Spark and Parquet take names that differ only in case for the same, so the second of those ends in `#2`.
         """
@@ -129,24 +178,43 @@ class Preprocessor:
             seen[name.casefold()] += 1
             repeat = seen[name.casefold()]
             titles.append(name if repeat == 1 else f"{name}#{repeat}")
-        cells = [f"_row[{place}]" for place in range(len(titles))]
-        return df.select(*keep, self._row().alias("_row")).selectExpr(*keep, *cells).toDF(*keep, *titles)
+        placed, numbers = self._with_positions(df), [scaler.scaled() for scaler in self.scalers]
+        if self.vocabulary:
+            return placed.select(*keep, *numbers, F.array_compact("_positions")).toDF(*keep, *titles, ACTIVE_COLUMNS)
+        return placed.select(*keep, *numbers, *map(F.expr, self._indicators())).toDF(*keep, *titles)
 
     def compact_matrix(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The matrix under a fixed schema: `active_categories` names the 0/1 columns that are set."""
-        active = F.concat_ws("|", *(encoder.active_name() for encoder in self.encoders)).alias("active_categories")
-        return df.select(*keep, *(scaler.scaled().alias(scaler.name) for scaler in self.scalers), active)
+        names = (
+            F.when(F.col("_positions")[number].isNotNull(), F.concat(F.lit(encoder.prefix), encoder.filled()))
+            for number, encoder in enumerate(self.encoders)
+        )
+        numbers = (scaler.scaled().alias(scaler.name) for scaler in self.scalers)
+        return self._with_positions(df).select(*keep, *numbers, F.concat_ws("|", *names).alias("active_categories"))
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The learned values, with one row per feature."""
         numbers = [(it.feature, "num", it.fill, it.center, it.scale, None, None) for it in self.scalers]
-        texts = [(it.feature, "cat", None, None, None, it.fill, "|".join(it.categories)) for it in self.encoders]
-        return literal_table(
+        texts = [(it.feature, "cat", None, None, None, it.fill, "|".join(it.categories or ())) for it in self.encoders]
+        described = literal_table(
             spark,
             numbers + texts,
             "feature string, matrix_block string, fill_number double, center double, scale double, "
             "fill_text string, categories string",
         )
+        if not self.vocabulary:
+            return described
+        listed = F.array_join(F.sort_array(F.collect_list("_category")), "|").alias("listed")
+        lists = self.vocabulary.table.groupBy(F.col("_feature").alias("feature")).agg(listed)
+        joined = described.join(lists, "feature", "left")
+        return joined.withColumn("categories", F.coalesce("listed", "categories")).drop("listed")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but it reads one from the JSON of its stored form."""
+    stored = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    as_json = F.to_json(F.array(F.struct(*(part.alias(name) for name, part in stored.items()))))
+    return F.from_json(as_json, ArrayType(VectorUDT()))[0]
 
 
 def _fit_scalers(train: DataFrame, names: Sequence[str]) -> list[Scaler]:
@@ -156,23 +224,29 @@ def _fit_scalers(train: DataFrame, names: Sequence[str]) -> list[Scaler]:
     return [Scaler.from_summary(summaries[name]) for name in names]
 
 
-def _fit_encoders(train: DataFrame, names: Sequence[str]) -> list[OneHot]:
+def _fit_encoders(train: DataFrame, names: Sequence[str], first_position: int) -> tuple[list[OneHot], Lookup | None]:
     if not names:
-        return []
-    found = frequencies(train, names).where("value IS NOT NULL").take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"the text features have over {MAX_CATEGORIES} distinct values, too many to one-hot encode")
-    encoders = []
-    for name in names:
-        counts = {row.value: row.row_count for row in found if row.column_name == name}
-        categories = sorted(counts)
-        encoders.append(OneHot(name, max(categories, key=counts.get, default=None), categories))
-    return encoders
+        return [], None
+    counted = frequencies(train, names).where("value IS NOT NULL")
+    most_listed = limits.listed_categories(train.sparkSession)
+    if len(found := counted.take(most_listed + 1)) <= most_listed:
+        counts = {name: dict(sorted(row[1:] for row in found if row.column_name == name)) for name in names}
+        return [OneHot(name, max(own, key=own.get, default=None), list(own)) for name, own in counts.items()], None
+
+    counted = checkpoint(counted)
+    commonest = F.min_by("value", F.struct(-F.col("row_count"), "value"))
+    modes = dict(counted.groupBy("column_name").agg(commonest).collect())
+    categories = counted.drop("row_count").toDF(*_CATEGORY)
+    order = [F.array_position(F.lit(list(names)), F.col("_feature")), "_category"]
+    position = (F.col("_position") + first_position - 1).cast("int")
+    vocabulary = number_rows(categories, order, name="_position").withColumn("_position", position)
+    return [OneHot(name, modes.get(name), None) for name in names], Lookup(vocabulary, _CATEGORY)
 
 
 def matrix_checks(matrix: DataFrame, preprocessor: Preprocessor, keep: Sequence[str] = ()) -> DataFrame:
-    """Check that a matrix has all the preprocessor's columns after `keep`, and only finite values in them."""
+    """Check that a matrix has all the preprocessor's named columns after `keep`, and only finite values in them."""
+    named = matrix.drop(ACTIVE_COLUMNS)
     # The matrix's own names come from the data, and must not end up in SQL text.
-    names = [f"cell_{place}" for place in range(len(matrix.columns) - len(keep))]
+    names = [f"cell_{place}" for place in range(len(named.columns) - len(keep))]
     width = Check("matrix_width", len(names), lambda columns: columns == len(preprocessor.names))
-    return run_checks(matrix.toDF(*keep, *names), [width, Check("non_finite_cells", total(non_finite_cells(names)))])
+    return run_checks(named.toDF(*keep, *names), [width, Check("non_finite_cells", total(non_finite_cells(names)))])

@@ -1,12 +1,13 @@
 """Sizes up to which operators take their cheap route. Beyond them they take a distributed one.
 
-The limits never change a result. Both are session settings.
+The limits never change a value in a result. All are session settings.
 """
 
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.churnforge.taskRows"
 BROADCAST_BYTES = "spark.churnforge.broadcastBytes"
+LISTED_CATEGORIES = "spark.churnforge.listedCategories"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -19,6 +20,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def listed_categories(spark: SparkSession) -> int:
+    """The most categories that one-hot encoding lists in the plan, as dense columns. More are joined and sparse."""
+    return int(spark.conf.get(LISTED_CATEGORIES, "500"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Spark's own setting, which is the most parts that it helps to split anything into before a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -42,6 +42,10 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> "Run":
+        """A folder of this run, for datasets that belong together."""
+        return Run(self.spark, self.path(name))
+
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 

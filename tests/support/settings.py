@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from churnforge.runtime import limits
 
-LOWEST_LIMITS = {limits.TASK_ROWS: "5", limits.BROADCAST_BYTES: "0"}
+LOWEST_LIMITS = {limits.TASK_ROWS: "5", limits.BROADCAST_BYTES: "0", limits.LISTED_CATEGORIES: "0"}
 
 
 @contextmanager

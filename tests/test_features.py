@@ -1,21 +1,27 @@
 """The split, the preprocessing and the predictions that need no training."""
 
+from dataclasses import replace
+
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnforge.jobs import features as jobs
 from churnforge.ml import evaluation, preprocessing, split
 from churnforge.ml.baselines import ClassBalance
 from churnforge.ml.features import update_features
+from churnforge.ml.models import fit_preprocessor
 from churnforge.ml.preprocessing import Preprocessor, Scaler
 from churnforge.operators.checks import ChecksFailed, failed_checks
 from churnforge.plans import modelling
-from churnforge.sources.runs import require_current_run
+from churnforge.runtime.limits import LISTED_CATEGORIES
+from churnforge.sources.runs import Run, require_current_run
 from churnforge.sources.tables import load
 from tests.support import learning
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import read_csv_output
+from tests.support.settings import session_settings
 
 
 def labelled(spark, customers, churners):
@@ -64,7 +70,7 @@ def test_the_split_refuses_what_it_cannot_do_exactly(spark):
         split.stratified_split(labelled(spark, 50, 10).withColumn("churn", F.nullif("churn", F.lit(1))))
 
 
-def test_preprocessing_by_hand(spark):
+def test_preprocessing_by_hand(spark, output):
     schema = "spread double, constant double, void double, letter string, silent string"
     rows = [(number, 0.1, None, letter, None) for number, letter in zip([1.0, 2.0, 3.0, 10.0], "baba")]
     train = spark.createDataFrame(rows, schema)
@@ -75,7 +81,8 @@ def test_preprocessing_by_hand(spark):
         Scaler("void", 0.0, 0.0, 1.0),
     ]
     assert fitted.names[3:] == ["cat__letter_a", "cat__letter_b"]
-    assert Preprocessor.from_document(fitted.to_document()) == fitted
+    fitted.save(Run(spark, output))
+    assert Preprocessor.load(Run(spark, output)) == fitted
 
     unseen = spark.createDataFrame([(4.0, None, 2.0, "z", "z"), (4.0, 0.1, None, None, None)], schema)
     assert rows_of(fitted.matrix(unseen)) == [(0.0, 0.0, 2.0, 0.0, 0.0), (0.0, 0.0, 0.0, 1.0, 0.0)]
@@ -85,13 +92,34 @@ def test_a_feature_with_very_many_categories(spark):
     codes = spark.range(1200).selectExpr("format_string('%04d', id) AS code")
     fitted = Preprocessor.fit(codes, ["code"])
     assert failed_checks(preprocessing.matrix_checks(fitted.matrix(codes), fitted)) == {}
-    assert codes.where("code = '0777'").select(fitted.vector()).first()[0].toArray().nonzero()[0].tolist() == [777]
+    assert fitted.with_vector(codes.where("code = '0777'"), "row").first().row.toArray().nonzero()[0].tolist() == [777]
+
+
+def test_a_joined_vocabulary_encodes_like_listed_categories(spark, small_dir, awkward_dir):
+    train = load(spark, awkward_dir, "customer_snapshot")
+    updates = update_features(load(spark, small_dir, "customer_updates"))
 
+    def results(fitted):
+        vectors = fitted.with_vector(updates, "row").select("update_id", vector_to_array("row"))
+        tables = vectors, fitted.compact_matrix(updates, ["update_id"]), fitted.columns(spark), fitted.describe(spark)
+        return map(rows_of, tables)
 
-def test_free_text_is_not_encoded(spark):
-    notes = spark.range(preprocessing.MAX_CATEGORIES + 1).selectExpr("string(id) AS note")
-    with pytest.raises(ValueError, match="too many to one-hot encode"):
-        Preprocessor.fit(notes, ["note"])
+    with session_settings(spark, {LISTED_CATEGORIES: "0"}):
+        joined = fit_preprocessor(train)
+    listed = replace(fit_preprocessor(train), scalers=joined.scalers)
+    assert joined.vocabulary and not listed.vocabulary
+    for found, expected in zip(results(joined), results(listed)):
+        assert_same_rows(found, expected)
+
+
+@pytest.mark.usefixtures("beyond_limits")
+def test_a_sparse_matrix_comes_with_the_names_of_its_columns(spark, awkward_dir, output):
+    compact = jobs.build_matrix(load(spark, awkward_dir, "customer_snapshot"), output)
+    run = require_current_run(spark, output)
+    names = dict(rows_of(run.read_table("matrix_columns")))
+    written = rows_of(run.read_table("matrix").select("customer_id", preprocessing.ACTIVE_COLUMNS))
+    spelled = [(customer, "|".join(map(names.get, positions)), len(names)) for customer, positions in written]
+    assert_same_rows(spelled, rows_of(compact.select("customer_id", "active_categories", "matrix_width")))
 
 
 def test_matrix_checks_find_values_that_are_not_finite(spark):

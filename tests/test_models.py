@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnforge.jobs import modelling as jobs
 from churnforge.ml import evaluation, explain
 from churnforge.ml.experiment import Experiment
-from churnforge.ml.models import FOREST, LOGISTIC, MODEL_NAMES, TREE, ChurnModel, saved_metadata
+from churnforge.ml.models import FOREST, LOGISTIC, MODEL_NAMES, TREE, ChurnModel, saved_metadata, with_features
 from churnforge.operators.checks import ChecksFailed, failed_checks
 from churnforge.plans import modelling
 from churnforge.schema import CUSTOMERS
@@ -159,3 +159,19 @@ def test_scoring_checks_count_each_fault(spark):
         "list_out_of_order": 2,
     }
     assert failed_checks(evaluation.scoring_checks(faulty.where("risk_rank = 1"), faulty.limit(0))) == {"list_empty": 1}
+
+
+def test_a_model_with_fifty_thousand_categories_fits_saves_and_scores(spark, small_dir, output):
+    snapshot = load(spark, small_dir, "customer_snapshot")
+    copies = snapshot.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(64_000 // snapshot.count()))))
+    customer = F.xxhash64("customer_id", "copy")
+    customers = copies.withColumns({"customer_id": customer, "marital_status": F.hex(customer)}).drop("copy")
+    with publish(spark, output) as run:
+        Experiment.train(customers, [LOGISTIC]).save_verified(LOGISTIC, run)
+
+    model = ChurnModel.load(run)
+    assert model.preprocessor.width == explain.feature_importance(spark, model).count() > 50_000
+    assert len(model.preprocessor.names) == 14
+    assert len(with_features(customers, model.preprocessor).first().features.indices) <= 20
+    scored = model.score(snapshot).toPandas()
+    assert learning.roc_auc(scored.churn, scored.churn_probability) > 0.9
