@@ -45,6 +45,12 @@ def parse_double(text: Column) -> Column:
     return F.when(_is(text, _DECIMAL) & in_range, number)
 
 
+def parse_number(text: Column) -> Column:
+    """As `parse_double`, but the decimal may have an exponent."""
+    number = text.try_cast("double")
+    return F.when(is_number_text(text) & (F.abs(number) < float("inf")), number)
+
+
 def parse_bigint(text: Column) -> Column:
     """The exact value of a plain decimal without a fraction, such as `12.0` or `.0`; otherwise null."""
     whole_part = F.substring_index(text, ".", 1).try_cast("bigint")

@@ -1,14 +1,15 @@
 """Queries on uploaded workbooks and CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnforge.jobs import ingestion as jobs
 from churnforge.operators.reshape import stack
 from churnforge.runtime.scratch import scratch_path
-from churnforge.schema import CUSTOMERS, PRODUCTS
+from churnforge.schema import CUSTOMERS, LAYOUTS, PRODUCTS
 from churnforge.sources.csv_uploads import decode_csv, infer_schemas
 from churnforge.sources.tables import load
-from churnforge.sources.uploads import refused_files
+from churnforge.sources.uploads import FILE_COLUMNS, files_without_rows
 from churnforge.sources.workbooks import decode_workbooks
 
 _WORKBOOKS, _CSV_FILES = "workbook_files", "csv_files"
@@ -54,8 +55,10 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def refused_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook and CSV file that gives no rows, with the reason to pass on to whoever uploaded it."""
     csv_files = load(spark, data_dir, _CSV_FILES)
-    records = {
-        "xlsx": decode_workbooks(load(spark, data_dir, _WORKBOOKS)),
-        "csv": decode_csv(csv_files, CUSTOMERS).union(decode_csv(csv_files, PRODUCTS)),
+    csv_records = decode_csv(csv_files, CUSTOMERS).union(decode_csv(csv_files, PRODUCTS))
+    unknown = csv_files.where(~F.col("kind").isin(*LAYOUTS)).select(*FILE_COLUMNS, F.lit("unknown_kind"))
+    refused = {
+        "xlsx": files_without_rows(decode_workbooks(load(spark, data_dir, _WORKBOOKS))),
+        "csv": files_without_rows(csv_records).union(unknown),
     }
-    return stack({file_format: refused_files(found) for file_format, found in records.items()}, "file_format")
+    return stack(refused, "file_format")

@@ -1,9 +1,18 @@
 """Markers and small documents on whichever file system Spark reads: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    path: str
+    length: int
+    modified_millis: int
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +37,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[StoredFile]:
+    """Every file at or below `path`, also those that Spark's readers pass over."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        status = entries.next()
+        if status.isDirectory():
+            yield from walk(spark, status.getPath().toString())
+        else:
+            yield StoredFile(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file. It is an error if the file exists."""
     file_system, location = _locate(spark, path)
@@ -47,6 +73,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """The first `length` bytes of a file, or all of a shorter one."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def remove_own(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
     """Remove a folder, now or when the application ends, that this run has created under a random name."""
     file_system, location = _locate(spark, folder)

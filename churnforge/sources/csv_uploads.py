@@ -12,7 +12,7 @@ from churnforge.functions.parsing import is_integer_text, is_missing_text, is_nu
 from churnforge.runtime.parallel import spread
 from churnforge.schema import LAYOUTS, SheetLayout
 from churnforge.sources.exports import BYTE_ORDER_MARK
-from churnforge.sources.uploads import FILE_COLUMNS
+from churnforge.sources.uploads import FILE_COLUMNS, to_decode
 
 # A quote opens a quoted part only at the start of a field. All repeats are possessive, so matching takes
 # linear time and no stack, however long a field is.
@@ -41,7 +41,7 @@ def _fields(record: Column) -> Column:
 
 def _with_header(uploads: DataFrame) -> DataFrame:
     """Give each file its `records` as text, and its `header` and that header's `width`, null if it has none."""
-    files = spread(uploads.select(*FILE_COLUMNS, "content")).withColumn("records", _record_texts(F.col("content")))
+    files = spread(to_decode(uploads)).withColumn("records", _record_texts(F.col("content")))
     return files.withColumn("header", _fields(F.get("records", 0))).withColumn("width", F.array_size("header"))
 
 
@@ -71,7 +71,7 @@ def decode_csv(uploads: DataFrame, layout: SheetLayout) -> DataFrame:
     files = (
         _with_header(uploads.where(F.col("kind") == layout.kind))
         .withColumn("places", places)
-        .withColumn("refusal", file_refusal)
+        .withColumn("refusal", F.coalesce("refusal", file_refusal))
         .withColumn("records", F.when(F.isnull("refusal"), F.col("records")))
     )
 

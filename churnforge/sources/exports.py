@@ -1,8 +1,10 @@
 """CSV that spreadsheets open correctly and that reads back unchanged, and JSON lines."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spreadsheets take a file for UTF-8 only if it starts with this mark.
@@ -42,6 +44,17 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     return spark.read.csv(path, multiLine=True, inferSchema=infer_types, enforceSchema=False, **_DIALECT)
 
 
+def read_fields(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
+    """The records below the headers of these very files, as `width` text columns `field_<number>`.
+
+    `file` is a record's file. If it has another number of fields, `malformed` is its text, otherwise null.
+    """
+    schema = ", ".join(f"{name} string" for name in [*(f"field_{place}" for place in range(width)), "malformed"])
+    literally = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    records = spark.read.csv(literally, schema, multiLine=True, columnNameOfCorruptRecord="malformed", **_DIALECT)
+    return records.withColumn("file", F.col("_metadata.file_path"))
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """Write one JSON object per row, with null fields spelled out."""
     df.write.json(path, ignoreNullFields=False)

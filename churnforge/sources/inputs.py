@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnforge.functions.parsing import PARSERS
-from churnforge.functions.values import column
 from churnforge.operators.selection import nan_to_null
 from churnforge.runtime import files
 from churnforge.runtime.scratch import materialize
-from churnforge.schema import DOUBLE, SheetLayout
-from churnforge.sources import exports, runs, uploads
+from churnforge.schema import SheetLayout
+from churnforge.sources import runs, uploads
+from churnforge.sources.csv_sheets import read_csv_sheet
 from churnforge.sources.workbooks import decode_workbooks
 
 SHEET_FORMATS = ("parquet", "csv", "xlsx")
@@ -37,21 +36,12 @@ def read_sheet(spark: SparkSession, location: str, layout: SheetLayout, file_for
         case "parquet":
             return read_table(spark, location, layout.schema)
         case "csv":
-            return _read_csv_sheet(spark, locate(spark, location), layout)
+            return read_csv_sheet(spark, locate(spark, location), layout)
         case "xlsx":
             return _read_workbook_sheet(spark, locate(spark, location), layout)
     raise ValueError(f"the format must be one of {', '.join(SHEET_FORMATS)}, not {file_format!r}")
 
 
-def _read_csv_sheet(spark: SparkSession, path: str, layout: SheetLayout) -> DataFrame:
-    """Columns go by their header or their name. Doubles may have an exponent, as those in exports do."""
-    texts = exports.read_csv(spark, path).withColumnsRenamed(dict(zip(layout.headers, layout.names)))
-    _require_columns(path, [entry.header for entry in layout.columns if entry.name not in texts.columns])
-    parsers = {**PARSERS, DOUBLE: lambda text: text.try_cast(DOUBLE)}
-    typed = [parsers[data_type](column(name)).alias(name) for name, data_type in layout.types.items()]
-    return materialize(nan_to_null(texts.select(*typed)), "csv-sheet")
-
-
 def _read_workbook_sheet(spark: SparkSession, path: str, layout: SheetLayout) -> DataFrame:
     """A job must not report on part of its input unawares, so a refused workbook is an error here."""
     records = materialize(decode_workbooks(uploads.read_folder(spark, path, layout.kind, "xlsx")), "workbooks")

@@ -6,31 +6,76 @@ has one record at position 0 that stands for the file itself. The others are its
 as text in the order of the file's layout. `refusal` says why a file or a row was not taken.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnforge.functions.labels import first_match
 from churnforge.functions.parsing import PARSERS
+from churnforge.operators.reshape import literal_table
+from churnforge.runtime import files
+from churnforge.runtime.scratch import checkpoint
 from churnforge.schema import SheetLayout
 
 FILE_COLUMNS = ("file_id", "file_name", "kind")
 
+# Spark's own limit on a file that is read as one value: 2 GB, unless it is set lower to suit the executors.
+MAX_FILE_BYTES = "spark.sql.sources.binaryFile.maxLength"
+
+_LISTING = "path string, length bigint, modified_millis bigint"
+_LISTING_CHUNK = 50_000
+
+
+def files_with_extension(spark: SparkSession, path: str, extension: str) -> Iterator[files.StoredFile]:
+    return (file for file in files.walk(spark, path) if file.path.lower().endswith(f".{extension.lower()}"))
+
+
+def _binary_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}")
+
+
+def passed_over(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """The files with this extension that Spark's readers do not see: `path, modificationTime, refusal`.
+
+    They are `empty`, or have a `hidden_name`: their own or a folder's starts with a dot or an underscore.
+    """
+    stored, listing = files_with_extension(spark, path, extension), literal_table(spark, [], _LISTING)
+    while chunk := list(islice(stored, _LISTING_CHUNK)):
+        listing = listing.union(checkpoint(literal_table(spark, chunk, _LISTING)))
+    return listing.join(_binary_files(spark, path, extension).select("path"), "path", "anti").select(
+        "path",
+        F.timestamp_millis("modified_millis").alias("modificationTime"),
+        first_match([(F.col("length") == 0, "empty")], "hidden_name").alias("refusal"),
+    )
+
 
 def read_folder(spark: SparkSession, path: str, kind: str, extension: str) -> DataFrame:
-    """The files with this extension in a folder tree, as an uploads table. `file_id` hashes the path.
+    """Every file with this extension in a folder tree, as an uploads table. `file_id` hashes the path.
 
-    Spark passes over files of zero bytes, and those whose name starts with a dot or an underscore.
+    A file that cannot be read has no content but a `refusal`: `too_large`, or one of `passed_over`.
     """
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}")
-    return found.select(
+    found, fits = _binary_files(spark, path, extension), F.col("length") <= int(spark.conf.get(MAX_FILE_BYTES))
+    too_large = found.where(~fits).select("path", "modificationTime", F.lit("too_large").alias("refusal"))
+    unread = too_large.union(passed_over(spark, path, extension))
+    return found.where(fits).unionByName(unread, allowMissingColumns=True).select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_name"),
         F.lit(kind).alias("kind"),
         F.col("modificationTime").alias("uploaded_at"),
         "content",
+        "refusal",
     )
 
 
+def to_decode(uploads: DataFrame) -> DataFrame:
+    """What a decoder takes: the `FILE_COLUMNS`, `content`, and the `refusal` that a file may have already."""
+    refusal = F.col("refusal") if "refusal" in uploads.columns else F.lit(None).cast("string")
+    return uploads.select(*FILE_COLUMNS, "content", refusal.alias("refusal"))
+
+
 def accepted_rows(records: DataFrame, layout: SheetLayout, position_name: str = "position") -> DataFrame:
     """The rows of one kind that were taken: `file_id`, their position, and the layout's typed columns.
 
@@ -50,10 +95,17 @@ def accepted_rows(records: DataFrame, layout: SheetLayout, position_name: str =
 
 
 def refused_files(records: DataFrame) -> DataFrame:
-    """The files that gave no rows, each with its `reason`."""
+    """The files that were not taken, each with its `reason`."""
     return records.where("position = 0 AND refusal IS NOT NULL").selectExpr(*FILE_COLUMNS, "refusal AS reason")
 
 
+def files_without_rows(records: DataFrame) -> DataFrame:
+    """The `refused_files`, and with the reason `no_rows` those that were taken but gave nothing."""
+    own_refusal = F.expr("max(if(position = 0, refusal, NULL))")
+    no_rows = F.when(F.expr("count_if(position > 0 AND refusal IS NULL) = 0"), "no_rows")
+    return records.groupBy(*FILE_COLUMNS).agg(F.coalesce(own_refusal, no_rows).alias("reason")).dropna(subset="reason")
+
+
 def refused_records(records: DataFrame) -> DataFrame:
     """The rows set aside from files that were taken, each with its `reason` and its `fields` as found."""
     refused = records.where("position > 0 AND refusal IS NOT NULL")

@@ -17,7 +17,7 @@ import churnforge
 from churnforge.runtime.parallel import spread
 from churnforge.schema import LAYOUTS, STRING, SheetLayout
 from churnforge.sources import xlsx
-from churnforge.sources.uploads import FILE_COLUMNS
+from churnforge.sources.uploads import to_decode
 
 _RECORD_DDL = (
     "file_id bigint, file_name string, kind string, position bigint, cells array<string>, refusal string, "
@@ -49,7 +49,7 @@ def decode_workbooks(uploads: DataFrame) -> DataFrame:
     """
     # The decoder travels with the tasks, so the package need not be installed on the executors.
     cloudpickle.register_pickle_by_value(churnforge)
-    return spread(uploads.select(*FILE_COLUMNS, "content")).mapInArrow(_decode_batches, _RECORD_DDL)
+    return spread(to_decode(uploads)).mapInArrow(_decode_batches, _RECORD_DDL)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,8 +59,8 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(map(list, zip(*chunk))), schema=_RECORD_SCHEMA)
 
 
-def _records(file_id: int, file_name: str, kind: str, content: bytes | None) -> Iterator[tuple]:
-    refusal, rows = _read_workbook(kind, content)
+def _records(file_id: int, file_name: str, kind: str, content: bytes | None, refusal: str | None) -> Iterator[tuple]:
+    refusal, rows = (refusal, []) if refusal else _read_workbook(kind, content)
     yield file_id, file_name, kind, 0, None, refusal, len(rows)
     for position, cells in rows:
         yield file_id, file_name, kind, position, cells, None, None

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import re
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +15,7 @@ from churnforge.sources import exports, inputs, uploads
 from churnforge.sources.csv_uploads import decode_csv, infer_schemas
 from churnforge.sources.runs import require_current_run
 from churnforge.sources.tables import load
-from tests.support.awkward_tables import HARD_TEXTS
+from tests.support.awkward_tables import HARD_TEXTS, write_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import (
     MISSING,
@@ -25,7 +26,9 @@ from tests.support.files import (
     stored_uploads,
     typed,
     upload,
+    workbook,
 )
+from tests.support.settings import session_settings
 
 HEADER = ",".join(PRODUCTS.headers)
 
@@ -167,14 +170,74 @@ def test_drift_from_the_declared_schema(spark, output):
     )
 
 
-def test_the_refused_uploads_are_those_without_a_complete_header(spark, medium_dir):
-    expected = [
-        ("csv", file["file_id"])
-        for file in stored_uploads(medium_dir, "csv_files")
-        if not set(LAYOUTS[file["kind"]].headers) <= set((csv_records(file["content"]) or [[]])[0])
-    ] + [
+def test_the_refused_uploads_are_those_that_give_no_rows(spark, medium_dir):
+    def gives_rows(file):
+        header, *records = csv_records(file["content"]) or [[]]
+        return set(LAYOUTS[file["kind"]].headers) <= set(header) and len(header) in map(len, records)
+
+    expected = [("csv", file["file_id"]) for file in stored_uploads(medium_dir, "csv_files") if not gives_rows(file)] + [
         ("xlsx", file["file_id"])
         for file in stored_uploads(medium_dir, "workbook_files")
-        if sheet_cells(file["content"], LAYOUTS[file["kind"]])[0] != "loaded"
+        if not sheet_cells(file["content"], LAYOUTS[file["kind"]])[1]
     ]
     assert_same_rows(rows_of(ingestion.refused_uploads(spark, medium_dir).select("file_format", "file_id")), expected)
+
+
+def test_a_bare_header_and_an_unknown_kind_are_reasons_in_both_formats(spark, tmp_path):
+    for table, bare in {"csv_files": HEADER.encode(), "workbook_files": workbook({"tab": [PRODUCTS.headers]})}.items():
+        write_table(tmp_path / f"{table}.parquet", table, [upload(1, "products", bare), upload(2, "other", bare)])
+    assert_same_rows(
+        rows_of(ingestion.refused_uploads(spark, str(tmp_path)).select("file_format", "file_id", "reason")),
+        [(file_format, *refusal) for file_format in ("csv", "xlsx") for refusal in [(1, "no_rows"), (2, "unknown_kind")]],
+    )
+
+
+@pytest.mark.parametrize("extension", ["csv", "xlsx"])
+def test_every_file_of_a_folder_is_loaded_or_refused(spark, tmp_path, output, extension):
+    job, good = {
+        "csv": (jobs.ingest_csv, f"{HEADER}\n1,a,b,c,1,d,e".encode()),
+        "xlsx": (jobs.ingest_workbooks, workbook({"tab": [PRODUCTS.headers, [1]]})),
+    }[extension]
+    contents = {"a": good, "in depth/ä 100%": good, "_b": good, ".c": good, "_old/d": good, "e": b"", "f": good * 2}
+    for name, content in contents.items():
+        file = tmp_path / "inbox" / f"{name}.{extension}"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    inbox = str(tmp_path / "inbox")
+    with session_settings(spark, {uploads.MAX_FILE_BYTES: str(len(good))}):
+        assert job(uploads.read_folder(spark, inbox, "products", extension), PRODUCTS, output).count() == 2
+    refused = read_csv_output(require_current_run(spark, output).path("refused_files"))
+    assert sorted((Path(file["file_name"]).stem, file["reason"]) for file in refused) == [
+        *[(name, "hidden_name") for name in (".c", "_b", "d")],
+        ("e", "empty"),
+        ("f", "too_large"),
+    ]
+    with pytest.raises(ValueError, match=rf"\.{extension} is refused as"):
+        inputs.read_sheet(spark, inbox, PRODUCTS, extension)
+
+
+def test_a_csv_sheet_agrees_with_ingestion_on_odd_numbers_and_reordered_columns(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.csv").write_bytes(f'\n{HEADER}\n1,a,b,"c,\n""",12d,d,e\n\n2,a,b,,Infinity,NA,\n'.encode())
+    reordered = ",".join(["extra", *reversed(PRODUCTS.headers)])
+    (inbox / "b[1].CSV").write_bytes(f'{reordered}\r\nx,e,d,"1,250",c,b,a,3\r\nx,e,d, 2.5 ,c,b,a,4.0'.encode("utf-8-sig"))
+    sheet = rows_of(inputs.read_sheet(spark, str(inbox), PRODUCTS, "csv"))
+    ingested = jobs.ingest_csv(uploads.read_folder(spark, str(inbox), "products", "csv"), PRODUCTS, output)
+    assert_same_rows(sheet, rows_of(ingested.select(*PRODUCTS.names)))
+    assert {row[0]: row[4] for row in sheet} == {1: None, 2: None, 3: None, 4: 2.5}
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (f"{HEADER}\n1,a,b,c,1,250,d,e", "has a record with too few or too many fields"),
+        (f"{HEADER},extra\n1,a,b,c,1,d,e", "has a record with too few or too many fields"),
+        ("商品id\n1", "lacks the columns"),
+    ],
+)
+def test_a_faulty_csv_sheet_stops_the_job_and_names_the_file(spark, tmp_path, text, complaint):
+    (tmp_path / "good.csv").write_bytes(f"{HEADER}\n1,a,b,c,1,d,e".encode())
+    (tmp_path / "faulty.csv").write_bytes(text.encode())
+    with pytest.raises(ValueError, match=rf"faulty\.csv {complaint}"):
+        inputs.read_sheet(spark, str(tmp_path), PRODUCTS, "csv")
