@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -286,10 +287,15 @@ def stream_intents(
 
 
 @command
-def query(spark: SparkSession, query_name: str, source: str, output: str) -> None:
+def query(spark: SparkSession, query_name: str, source: str, output: str, strict: bool) -> None:
     """Run one of the ready-made queries on a folder of <table>.parquet, and write its result as CSV."""
+    chosen = QUERIES[query_name]
+    if strict:
+        if "strict" not in inspect.signature(chosen).parameters:
+            raise ValueError(f"the query {query_name} has no strict mode")
+        chosen = partial(chosen, strict=True)
     with runs.publish(spark, output) as run:
-        run.write_csv(query_name, QUERIES[query_name](spark, inputs.locate(spark, source)))
+        run.write_csv(query_name, chosen(spark, inputs.locate(spark, source)))
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnforge.functions.values import total
 from churnforge.operators.aggregation import Measure, summarize_stacked
 from churnforge.operators.reshape import aggregate_to_rows, literal_table
+from churnforge.runtime.scratch import checkpoint
 
 
 class ChecksFailed(Exception):
@@ -46,8 +47,12 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def failed_checks(report: DataFrame) -> dict[str, int]:
-    """The observed count of each failed check in a `run_checks` report."""
-    return {row.check_name: row.observed for row in report.where("NOT passed").collect()}
+    """The observed count of each failed check in a `run_checks` report, or in several that are stacked.
+
+    The columns before `check_name` say whose check it is, and lead its name, as in `raw.gaps`.
+    """
+    naming = report.columns.index("check_name") + 1
+    return {".".join(row[:naming]): row[naming] for row in report.where("NOT passed").collect()}
 
 
 def require_passed(report: DataFrame, subject: str) -> None:
@@ -56,6 +61,13 @@ def require_passed(report: DataFrame, subject: str) -> None:
         raise ChecksFailed(subject, failures)
 
 
+def enforced(report: DataFrame, subject: str) -> DataFrame:
+    """The report, measured once, if all its checks have passed; otherwise stop as `require_passed` does."""
+    measured = checkpoint(report)
+    require_passed(measured, subject)
+    return measured
+
+
 def reconcile(df: DataFrame, groupings: Sequence[Sequence[str]], counted: str) -> DataFrame:
     """For each grouping, whether its groups' counts of `counted` add up to the table's rows.
 

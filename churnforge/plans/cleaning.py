@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnforge import domain
 from churnforge.domain import AUDITED_CLEANING, BUSINESS_RULES, CUSTOMER_ID, OUTLIER_COLUMNS, RULE_COLUMNS
 from churnforge.jobs import cleaning as jobs
-from churnforge.operators import cleaning, outliers, profiling, rules
+from churnforge.operators import checks, cleaning, outliers, profiling, rules
 from churnforge.operators.duplicates import count_copies
 from churnforge.operators.reshape import stack
 from churnforge.reports import audit, updates
@@ -38,12 +38,13 @@ def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.quality_change(profiling.quality_report(raw), profiling.quality_report(cleaned))
 
 
-def post_clean_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning promises, checked before and after it; `checks.require_passed` stops on such checks."""
+def post_clean_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """What cleaning promises, checked before and after it. A strict run stops, naming every failed check."""
     raw = load(spark, data_dir, _RAW)
     cleaned = cleaning.clean(raw, AUDITED_CLEANING, keep=[*domain.GAP_COLUMNS, *domain.SYNONYMS])
     phases = {"raw": audit.cleaning_checks(raw), "cleaned": audit.cleaning_checks(audit.with_derived_columns(cleaned))}
-    return stack(phases, "phase").withColumnRenamed("observed", "violations")
+    report = stack(phases, "phase").withColumnRenamed("observed", "violations")
+    return checks.enforced(report, "the customer sheet") if strict else report
 
 
 def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,10 +59,11 @@ def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.key_conflicts(load(spark, data_dir, _RAW), CUSTOMER_ID)
 
 
-def acceptance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The acceptance checks of the raw sheet and the snapshot; `audit.require_reportable` stops on them."""
+def acceptance_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The acceptance checks of the raw sheet and the snapshot. A strict run stops, naming every failed check."""
     stored = {name: nan_to_null(load_as_stored(spark, data_dir, name)) for name in (_RAW, "customer_snapshot")}
-    return stack({name: audit.acceptance_checks(table) for name, table in stored.items()}, "table_name")
+    report = stack({name: audit.acceptance_checks(table) for name, table in stored.items()}, "table_name")
+    return checks.enforced(report, "the customer tables") if strict else report
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from churnforge import cli
+from churnforge.operators.checks import ChecksFailed
+from churnforge.plans.index import QUERIES
 from churnforge.sources.tables import table_path
 from tests.support.files import datasets, read_csv_output, stored_uploads
 
@@ -108,3 +110,15 @@ def test_failures_give_a_message_and_status_one(small_dir, output, capsys):
     assert cli.main(["segment-reports", "--input", raw, "--output", output, "--strict"]) == 1
     assert "duplicate_ids" in capsys.readouterr().err
     assert not Path(output).exists()
+
+
+@pytest.mark.parametrize(("name", "failure_count"), [("acceptance_report", 5), ("post_clean_checks", 5)])
+def test_a_strict_query_names_every_failed_check_with_its_subject(spark, small_dir, output, capsys, name, failure_count):
+    failed = {f"{row[0]}.{row[1]}": row[2] for row in QUERIES[name](spark, small_dir).collect() if not row.passed}
+    assert len(failed) == failure_count
+    with pytest.raises(ChecksFailed) as stopped:
+        QUERIES[name](spark, small_dir, strict=True)
+    assert stopped.value.failures == failed
+    assert cli.main(["query", "--name", name, "--input", small_dir, "--output", output, "--strict"]) == 1
+    assert str(stopped.value) in capsys.readouterr().err
+    assert not Path(output).exists()
