@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from churnforge.jobs import features as jobs
 from churnforge.ml import evaluation, preprocessing, split
 from churnforge.ml.baselines import ClassBalance
-from churnforge.ml.features import update_features
+from churnforge.ml.features import feature_schema, update_features
 from churnforge.ml.models import fit_preprocessor
 from churnforge.ml.preprocessing import Preprocessor, Scaler
 from churnforge.operators.checks import ChecksFailed, failed_checks
-from churnforge.plans import modelling
 from churnforge.runtime.limits import LISTED_CATEGORIES
 from churnforge.sources.runs import Run, require_current_run
 from churnforge.sources.tables import load
@@ -152,7 +151,8 @@ def test_saved_preprocessing_serves_a_later_run(spark, awkward_dir, tmp_path, ou
 
 
 def test_feature_schema_keeps_id_and_label_out_of_the_matrix(spark, small_dir):
-    roles = {row.feature: tuple(row[1:6]) for row in modelling.feature_schema(spark, small_dir).collect()}
+    described = feature_schema(load(spark, small_dir, "customer_snapshot"))
+    roles = {row.feature: tuple(row[1:6]) for row in described.collect()}
     assert len(roles) == 22
     assert roles["customer_id"] == (0, "bigint", "identifier", "drop", None)
     assert roles["churn"] == (1, "bigint", "target", "separate", None)
@@ -173,6 +173,7 @@ def test_feature_preparation(spark, small_dir, output):
         assert row[4:] == (pytest.approx(1 - row.churn_rate), 0, 0, 36)
 
     run = require_current_run(spark, output)
+    assert len(read_csv_output(run.path("feature_schema"))) == 22
     preview = read_csv_output(run.path("matrix_preview"))
     assert (len(preview), len(preview[0])) == (20, 36)
     assert read_csv_output(run.path("split_balance"))[0]["balanced"] == "true"
