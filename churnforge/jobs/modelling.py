@@ -1,5 +1,8 @@
 """Jobs that train and compare the churn models, and score customers with them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from churnforge import domain
@@ -7,12 +10,11 @@ from churnforge.ml import evaluation
 from churnforge.ml.experiment import Experiment
 from churnforge.ml.explain import feature_importance
 from churnforge.ml.models import FOREST, ChurnModel, require_known_model
-from churnforge.ml.split import SEED, held_out_rows
+from churnforge.ml.split import SEED
 from churnforge.operators.cleaning import replace_synonyms
 from churnforge.operators.ordering import SORT_ORDER
 from churnforge.reports.audit import require_trainable
 from churnforge.runtime.parallel import concurrently
-from churnforge.runtime.scratch import checkpoint
 from churnforge.sources.runs import Run, publish
 
 
@@ -23,14 +25,17 @@ def _write_risk_list(run: Run, predictions: DataFrame) -> DataFrame:
 
 
 def _write_importance(run: Run, model: ChurnModel) -> DataFrame:
-    return run.write_csv("feature_importance", feature_importance(run.spark, model))
+    """Write the importances, and stop unless they descend."""
+    importances = run.write_csv("feature_importance", feature_importance(run.spark, model))
+    evaluation.require_sound(evaluation.importance_checks(importances), "the importances")
+    return importances
 
 
-def _deliver_model(run: Run, experiment: Experiment, name: str) -> None:
+def _deliver_model(run: Run, experiment: Experiment, name: str, *alongside: Callable[[], object]) -> None:
     """Write a model with its importances, test predictions and risk list, and stop unless all check out."""
+    predictions = experiment.held_out_predictions(name)
 
     def deliver_predictions() -> None:
-        predictions = checkpoint(experiment.held_out_predictions(name))
         _, at_risk = concurrently(
             run.spark, [lambda: run.write_csv("predictions", predictions), lambda: _write_risk_list(run, predictions)]
         )
@@ -43,17 +48,17 @@ def _deliver_model(run: Run, experiment: Experiment, name: str) -> None:
             lambda: experiment.save_verified(name, run),
             deliver_predictions,
             lambda: _write_importance(run, experiment.models[name]),
+            *alongside,
         ],
     )
 
 
-def _write_comparison(run: Run, experiment: Experiment) -> DataFrame:
+def _write_comparison(run: Run, experiment: Experiment) -> None:
     """Write the metrics of all models, and stop unless each confusion matrix holds every test customer."""
     comparison = run.write_csv("model_comparison", experiment.comparison().orderBy(SORT_ORDER))
     run.write_csv("confusion_summary", comparison.selectExpr("model", *evaluation.OUTCOMES, "test_rows AS total"))
-    checks = evaluation.comparison_checks(comparison, held_out_rows(experiment.customers).count())
+    checks = evaluation.comparison_checks(comparison, experiment.test_rows)
     evaluation.require_sound(run.write_csv("comparison_checks", checks), "the comparison")
-    return comparison
 
 
 def compare_models(snapshot: DataFrame, output: str, chosen: str = FOREST, seed: int = SEED) -> DataFrame:
@@ -62,23 +67,25 @@ def compare_models(snapshot: DataFrame, output: str, chosen: str = FOREST, seed:
     require_trainable(snapshot)
     experiment = Experiment.train(snapshot, seed=seed)
     with publish(snapshot.sparkSession, output) as run:
-        comparison, _ = concurrently(
-            run.spark, [lambda: _write_comparison(run, experiment), lambda: _deliver_model(run, experiment, chosen)]
-        )
-    return comparison
+        _deliver_model(run, experiment, chosen, partial(_write_comparison, run, experiment))
+    return run.read_csv("model_comparison")
 
 
 def train_model(snapshot: DataFrame, output: str, chosen: str = FOREST, seed: int = SEED) -> None:
-    """Train one classifier, and deliver it with its test predictions, risk list and importances."""
+    """Train one classifier, and deliver it with its test predictions, risk list and importances.
+
+    For later jobs, the predictions are also written as the Parquet table `predictions_table`.
+    """
     require_trainable(snapshot)
     experiment = Experiment.train(snapshot, [chosen], seed)
     with publish(snapshot.sparkSession, output) as run:
-        _deliver_model(run, experiment, chosen)
+        predictions = experiment.held_out_predictions(chosen)
+        _deliver_model(run, experiment, chosen, partial(run.write_table, "predictions_table", predictions))
 
 
 def list_high_risk(snapshot: DataFrame, output: str, chosen: str = FOREST) -> DataFrame:
     """Train one classifier, and list the test customers whom it expects to leave, most likely first."""
-    predictions = checkpoint(Experiment.train(snapshot, [chosen]).held_out_predictions(chosen))
+    predictions = Experiment.train(snapshot, [chosen]).held_out_predictions(chosen)
     with publish(snapshot.sparkSession, output) as run:
         return _write_risk_list(run, predictions)
 

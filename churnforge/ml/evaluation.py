@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.domain import CHURN, CUSTOMER_ID
@@ -10,7 +10,7 @@ from churnforge.functions.values import holds, is_binary, ratio_or_zero, row_sum
 from churnforge.ml.baselines import BASELINE, HAND_RULE, ClassBalance, hand_rule
 from churnforge.operators.checks import Check, require_passed, run_checks
 from churnforge.operators.duplicates import surplus_keys
-from churnforge.operators.ordering import descending, number_rows
+from churnforge.operators.ordering import SORT_ORDER, descending, number_rows
 from churnforge.operators.reshape import literal_table
 
 # Each cell of the confusion matrix, with its actual and its predicted label.
@@ -19,6 +19,8 @@ OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 # The share of churners that a model has to find to be of use for retention work.
 RECALL_GOAL = 0.8
 
+_ONLY_RECORDED = ("list_empty", "baseline_finds_churners", "models_above_recall_goal")
+
 
 def as_predictions(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Scored customers as a prediction file, with `keep` after the id."""
@@ -110,17 +112,24 @@ def scoring_checks(predictions: DataFrame, at_risk: DataFrame) -> DataFrame:
 
 
 def comparison_checks(comparison: DataFrame, test_rows: int) -> DataFrame:
-    """Check that every model was judged on all test customers, and that one of them reaches the recall goal."""
+    """Check that all models saw all test customers, that the baseline finds no churner, and some model enough."""
     good_enough = (F.col("model") != BASELINE) & (F.col("churn_recall") > RECALL_GOAL)
     return run_checks(
         comparison,
         [
             Check("incomplete_confusion_matrices", F.count_if(row_sum(map(F.col, OUTCOMES)) != test_rows)),
+            Check("baseline_finds_churners", F.count_if((F.col("model") == BASELINE) & (F.col("churn_recall") > 0))),
             Check("models_above_recall_goal", F.count_if(good_enough), lambda models: models > 0),
         ],
     )
 
 
+def importance_checks(importances: DataFrame) -> DataFrame:
+    """Check that the importances, one for each column of a model's matrix, descend along their `sort_order`."""
+    paired = importances.withColumn("before", F.lag("importance").over(Window.orderBy(SORT_ORDER)))
+    return run_checks(paired, [Check("importance_out_of_order", F.expr("count_if(importance > before)"))])
+
+
 def require_sound(checks: DataFrame, subject: str) -> None:
-    """Stop on failed scoring or comparison checks, except those that show a weak model rather than a fault."""
-    require_passed(checks.where("check_name NOT IN ('list_empty', 'models_above_recall_goal')"), subject)
+    """Stop on failed scoring or comparison checks, except those that depend on the data and show no fault."""
+    require_passed(checks.where(~F.col("check_name").isin(*_ONLY_RECORDED)), subject)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,48 +13,56 @@ from churnforge.ml import evaluation
 from churnforge.ml.baselines import BASELINE, ClassBalance
 from churnforge.ml.evaluation import OUTCOMES
 from churnforge.ml.models import MODEL_NAMES, ChurnModel, saved_metadata, train_models
-from churnforge.ml.split import SEED, SPLIT, held_out_rows, stratified_split, train_rows
+from churnforge.ml.split import SEED, SPLIT, counted_split, held_out_rows, train_rows
 from churnforge.operators.aggregation import Measure, summarize
 from churnforge.operators.checks import ChecksFailed
 from churnforge.operators.ordering import SORT_ORDER
 from churnforge.operators.reshape import literal_table
 from churnforge.runtime.parallel import spread
+from churnforge.runtime.scratch import materialize
 from churnforge.sources.runs import Run
 
 _PROBABILITY_TOLERANCE = 1e-9
+_SCORES = ("churn_probability", "predicted_churn")
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """Customers with their `split`, and models that have seen only the train rows."""
+    """Customers with their `split`, models that have seen only the train rows, and the sizes of both sides."""
 
     customers: DataFrame
     models: dict[str, ChurnModel]
+    train_balance: ClassBalance
+    test_rows: int
 
     @classmethod
     def train(cls, customers: DataFrame, names: Sequence[str] = MODEL_NAMES, seed: int = SEED) -> "Experiment":
-        split = stratified_split(customers, seed=seed)
-        return cls(split, train_models(train_rows(split), names, seed))
-
-    def _held_out(self) -> DataFrame:
-        return spread(held_out_rows(self.customers))
+        split = counted_split(customers, seed=seed)
+        balance = ClassBalance(split.train_sizes[0], split.train_sizes[1])
+        models = train_models(train_rows(split.rows), balance, names, seed)
+        return cls(split.rows, models, balance, split.test_sizes.total())
+
+    @cached_property
+    def _scored_test_rows(self) -> DataFrame:
+        """The test customers with every model's scores, as a struct under its name. They are computed only once."""
+        scored = spread(held_out_rows(self.customers))
+        for name, model in self.models.items():
+            scored = model.score(scored).withColumn(name, F.struct(*_SCORES)).drop(*_SCORES)
+        return materialize(scored, "scored-test-rows")
 
     def predictions(self, name: str) -> DataFrame:
         """One model's predictions for all customers, with their split."""
         return evaluation.as_predictions(self.models[name].score(spread(self.customers)), [SPLIT])
 
     def held_out_predictions(self, name: str) -> DataFrame:
-        """One model's predictions for the test customers."""
-        return evaluation.as_predictions(self.models[name].score(self._held_out()))
+        """One model's stored predictions for the test customers."""
+        return evaluation.as_predictions(self._scored_test_rows.select("*", f"{name}.*"))
 
     def _outcomes(self) -> DataFrame:
-        """What the baseline and each model predict for each test customer, from one pass over them."""
-        scored = domain.with_stage(self._held_out())
-        for name, model in self.models.items():
-            scored = model.score(scored).drop("churn_probability").withColumnRenamed("predicted_churn", name)
-        majority = ClassBalance.of(train_rows(self.customers)).majority
-        trained = {name: F.col(name) for name in self.models}
-        return evaluation.by_model(scored, {BASELINE: majority, **trained}, ["stage"])
+        """What the baseline and each model predict for each test customer."""
+        predicted = {BASELINE: self.train_balance.majority}
+        predicted |= {name: F.col(name)["predicted_churn"] for name in self.models}
+        return evaluation.by_model(domain.with_stage(self._scored_test_rows), predicted, ["stage"])
 
     def comparison(self) -> DataFrame:
         """The metrics of the baseline and of every model, on the same test customers."""
@@ -81,7 +90,7 @@ class Experiment:
         return metrics.select("model", "stage", "users", test_rows, *OUTCOMES, "precision", "churn_recall")
 
     def save(self, name: str, run: Run) -> None:
-        self.models[name].save(run, test_rows=held_out_rows(self.customers).count())
+        self.models[name].save(run, self.test_rows)
 
     def save_verified(self, name: str, run: Run) -> DataFrame:
         """Save a model, load it again, and stop unless both copies score every test customer alike.
@@ -89,12 +98,10 @@ class Experiment:
         Returns one row with the stored metadata and the counts of the comparison.
         """
         self.save(name, run)
-        first = self.models[name].score(self._held_out()).withColumnsRenamed(
-            {"churn_probability": "first_probability", "predicted_churn": "first_prediction"}
-        )
-        gap = F.abs(F.col("churn_probability") - F.col("first_probability"))
-        agree = holds((gap <= _PROBABILITY_TOLERANCE) & (F.col("predicted_churn") == F.col("first_prediction")))
-        both = ChurnModel.load(run).score(first)
+        first = F.col(name)
+        gap = F.abs(F.col("churn_probability") - first["churn_probability"])
+        agree = holds((gap <= _PROBABILITY_TOLERANCE) & (F.col("predicted_churn") == first["predicted_churn"]))
+        both = ChurnModel.load(run).score(self._scored_test_rows)
         compared, mismatches, at_risk = both.agg(F.count("*"), F.count_if(~agree), F.sum("predicted_churn")).first()
         if mismatches:
             raise ChecksFailed("the saved model", {"mismatches": mismatches})

@@ -99,7 +99,9 @@ def require_known_model(name: str) -> None:
         raise ValueError(f"the model must be one of {', '.join(MODEL_NAMES)}, not {name!r}")
 
 
-def train_models(train: DataFrame, names: Sequence[str] = MODEL_NAMES, seed: int = SEED) -> dict[str, ChurnModel]:
+def train_models(
+    train: DataFrame, balance: ClassBalance, names: Sequence[str] = MODEL_NAMES, seed: int = SEED
+) -> dict[str, ChurnModel]:
     """Train the named classifiers side by side, on one preprocessing and one cached matrix.
 
     MLlib resamples by partition and position. The rows are therefore dealt out by id, into a number of
@@ -108,18 +110,17 @@ def train_models(train: DataFrame, names: Sequence[str] = MODEL_NAMES, seed: int
     """
     for name in names:
         require_known_model(name)
-    spark = train.sparkSession
-    balance, preprocessor = concurrently(spark, [partial(ClassBalance.of, train), partial(fit_preprocessor, train)])
     if balance.rows == 0:
         raise ValueError("there are no labelled customers to train on")
 
+    preprocessor = fit_preprocessor(train)
     tasks = max(_MIN_TRAINING_TASKS, math.ceil(balance.rows / _ROWS_PER_TRAINING_TASK))
     dealt = train.repartition(tasks, CUSTOMER_ID).sortWithinPartitions(*_TRAINING_ORDER)
     label = F.col(CHURN).cast("double").alias("label", metadata=_BINARY_LABEL)
     with cached(with_features(balance.weigh(dealt), preprocessor).select(label, "weight", "features")) as matrix:
         matrix.count()
         fits = [partial(_estimator(name, balance.rows, seed).fit, matrix) for name in names]
-        classifiers = concurrently(spark, fits)
+        classifiers = concurrently(train.sparkSession, fits)
     return {name: ChurnModel(name, preprocessor, classifier, seed) for name, classifier in zip(names, classifiers)}
 
 

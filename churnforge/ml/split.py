@@ -7,7 +7,7 @@ ranges; the split is then a comparison in each row. The hash is one-to-one on 64
 
 import math
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
@@ -30,6 +30,15 @@ _SLICE_BITS = 10
 _TICKET_BITS = 64
 
 
+@dataclass(frozen=True)
+class Split:
+    """The rows with their `split`, and how many of each label went to either side."""
+
+    rows: DataFrame
+    train_sizes: Counter[int]
+    test_sizes: Counter[int]
+
+
 @dataclass(frozen=True, order=True)
 class _Slice:
     """Neighbouring tickets of one class: the lowest, the highest, and how many there are."""
@@ -57,23 +66,30 @@ def stratified_split(
     df: DataFrame, key: str = CUSTOMER_ID, label: str = CHURN, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add the column `split`. It depends on the keys, which must be unique, the labels and the seed alone."""
+    return counted_split(df, key, label, test_share, seed).rows
+
+
+def counted_split(
+    df: DataFrame, key: str = CUSTOMER_ID, label: str = CHURN, test_share: float = TEST_SHARE, seed: int = SEED
+) -> Split:
+    """`stratified_split`, together with the counts that making it has brought to light."""
     if not 0 < test_share < 1:
         raise ValueError(f"the test share lies between 0 and 1, not at {test_share}")
     ticket = F.xxhash64(F.lit(seed).cast("bigint"), key)
-    last_tickets = _last_test_tickets(df.select(F.col(label).alias("label"), ticket.alias("ticket")), test_share)
+    tickets = df.select(F.col(label).alias("label"), ticket.alias("ticket"))
+    slices = _count_slices(tickets, _TICKET_BITS - _SLICE_BITS)
+    if None in slices:
+        raise ValueError("rows without a label cannot be stratified")
+    sizes = Counter({label: sum(part.tickets for part in parts) for label, parts in slices.items()})
+    test_sizes = Counter(held_out_counts(sizes, test_share))
+    last_tickets = _last_test_tickets(tickets, slices, +test_sizes)
     in_test = ticket <= map_labels(F.col(label), last_tickets)
-    return df.withColumn(SPLIT, F.when(in_test, TEST).otherwise(TRAIN))
+    return Split(df.withColumn(SPLIT, F.when(in_test, TEST).otherwise(TRAIN)), sizes - test_sizes, test_sizes)
 
 
-def _last_test_tickets(tickets: DataFrame, test_share: float) -> dict[int, int]:
-    """The highest ticket that still goes to test, for each class that sends any."""
+def _last_test_tickets(tickets: DataFrame, slices: dict[int, list[_Slice]], wanted: Mapping[int, int]) -> dict[int, int]:
+    """The highest of the `wanted` lowest tickets of each class, narrowed down from the `slices` of a first pass."""
     ignored_bits = _TICKET_BITS - _SLICE_BITS
-    slices = _count_slices(tickets, ignored_bits)
-    if None in slices:
-        raise ValueError("rows without a label cannot be stratified")
-    sizes = {label: sum(part.tickets for part in parts) for label, parts in slices.items()}
-    wanted = {label: count for label, count in held_out_counts(sizes, test_share).items() if count}
-
     last_tickets = {}
     while True:
         unsettled = {}

@@ -111,7 +111,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a logistic regression on the whole snapshot."""
     snapshot = load(spark, data_dir, _SNAPSHOT)
-    return explain.logistic_coefficients(models.train_models(snapshot, [LOGISTIC])[LOGISTIC], snapshot)
+    model = models.train_models(snapshot, ClassBalance.of(snapshot), [LOGISTIC])[LOGISTIC]
+    return explain.logistic_coefficients(model, snapshot)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The trained models, judged on held-out customers and against NumPy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -100,7 +102,7 @@ def test_errors_by_stage_equal_a_count_of_the_predictions(experiment, prediction
 
 
 def test_a_stage_without_test_customers_is_still_listed(experiment):
-    without = Experiment(experiment.customers.where("split = 'train' OR tenure <> 0"), experiment.models)
+    without = replace(experiment, customers=experiment.customers.where("split = 'train' OR tenure <> 0"))
     newcomers = without.errors_by_stage().where("stage = '新用户'")
     assert rows_of(newcomers.select("test_rows", "tp", "precision")) == [(0, 0, 0.0)] * 4
 
@@ -175,3 +177,25 @@ def test_a_model_with_fifty_thousand_categories_fits_saves_and_scores(spark, sma
     assert len(with_features(customers, model.preprocessor).first().features.indices) <= 20
     scored = model.score(snapshot).toPandas()
     assert learning.roc_auc(scored.churn, scored.churn_probability) > 0.9
+
+
+def test_a_baseline_that_finds_churners_and_rising_importances_are_noticed(spark):
+    columns = ["model", "churn_recall", *evaluation.OUTCOMES]
+    comparison = spark.createDataFrame([("baseline", 1.0, 0, 2, 0, 3), (TREE, 1.0, 2, 0, 0, 3)], columns)
+    assert failed_checks(evaluation.comparison_checks(comparison, 5)) == {"baseline_finds_churners": 1}
+    importances = spark.createDataFrame([(3, 0.3), (1, 0.5), (2, 0.2), (4, 0.3)], ["sort_order", "importance"])
+    assert failed_checks(evaluation.importance_checks(importances)) == {"importance_out_of_order": 1}
+
+
+def test_the_risk_list_and_the_ranking_are_those_of_the_trained_model(spark, experiment, predictions, medium_dir, output):
+    snapshot = load(spark, medium_dir, "customer_snapshot")
+    at_risk = predictions[TREE].query("split == 'test' and predicted_churn == 1")
+    expected = at_risk.sort_values(["churn_probability", "customer_id"], ascending=[False, True]).index
+    listed = jobs.list_high_risk(snapshot, output, TREE).select("risk_rank", "customer_id")
+    assert sorted(rows_of(listed)) == list(enumerate(expected, 1))
+
+    tree = experiment.models[TREE]
+    ranking = jobs.rank_features(snapshot, output, TREE).select("feature", "importance")
+    assert_same_rows(rows_of(ranking), zip(tree.preprocessor.names, tree.classifier.featureImportances.toArray().tolist()))
+    written = read_csv_output(require_current_run(spark, output).path("feature_importance"))
+    assert [int(row["sort_order"]) for row in written] == list(range(1, 37))
