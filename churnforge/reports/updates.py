@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from churnforge import domain
 from churnforge.domain import CUSTOMER_ID
 from churnforge.operators.cleaning import replace_synonyms
+from churnforge.operators.joins import Lookup
 from churnforge.operators.ordering import latest_per_key
 from churnforge.operators.rules import breaks_any, first_broken
 from churnforge.schema import CUSTOMERS
@@ -37,8 +38,16 @@ def merge_updates(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
         )
     acceptable = updates.where(~breaks_any(UNACCEPTABLE)).select(*CUSTOMERS.names, *VERSION)
     latest = replace_synonyms(latest_per_key(acceptable, [CUSTOMER_ID], VERSION), domain.SYNONYMS)
+    updated_ids = Lookup(acceptable.select(CUSTOMER_ID).distinct(), [CUSTOMER_ID])
+    if not updated_ids.is_small:
+        return _later_versions(snapshot, latest)
+    # The customers without an update go straight through, so only as many rows are shuffled as the feed touches.
+    merged = _later_versions(updated_ids.join(snapshot, "semi"), latest)
+    return merged.union(updated_ids.join(snapshot, "anti").select(*merged.columns))
 
-    # Both sides have one row per customer by now, so no key of this join is larger than another.
+
+def _later_versions(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
+    """Both sides have one row per customer, so no key of their join is larger than another."""
     row, version = F.struct(*CUSTOMERS.names, *VERSION), F.struct(*VERSION)
     stored = snapshot.select(CUSTOMER_ID, "origin", row.alias("stored"), version.alias("stored_version"))
     arrived = latest.select(CUSTOMER_ID, row.alias("arrived"), version.alias("arrived_version"))

@@ -1,5 +1,9 @@
 """Streams on the feed of customer updates."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +12,7 @@ from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.functions.instants import hours_between, utc_day
 from churnforge.functions.values import count_true, flag, is_binary, missing_cells
 from churnforge.ml.models import ChurnModel
-from churnforge.operators.aggregation import summarize
+from churnforge.operators.aggregation import Cube
 from churnforge.operators.cleaning import fill_gaps, replace_synonyms, synonym_matches
 from churnforge.operators.duplicates import drop_resent
 from churnforge.operators.ordering import latest_per_key
@@ -16,6 +20,8 @@ from churnforge.operators.quantiles import column_medians
 from churnforge.operators.rules import breaks_any
 from churnforge.reports import measures as m
 from churnforge.reports.updates import UNCOUNTABLE, UNORDERED, VERSION
+from churnforge.runtime import files
+from churnforge.runtime.scratch import cached
 from churnforge.schema import CUSTOMERS
 from churnforge.sources.runs import Run, current_run, publish
 from churnforge.streaming.live_table import LiveTable
@@ -24,22 +30,25 @@ from churnforge.streaming.runner import Streams
 CLEANED_UPDATES = "cleaned_updates"
 LATE_AFTER_HOURS = 24
 
-_MEDIANS = "medians.json"
+_CUSTOMER_BUCKETS = 4096
+_LIFECYCLE_FIGURES = (m.USERS, m.CHURNED, m.CHURN_RATE, m.AVG_ORDERS, m.AVG_CASHBACK)
+
+T = TypeVar("T")
 
 
-def _fill_values(snapshot: DataFrame, streams: Streams) -> dict[str, float]:
-    """The snapshot's medians as of the first start, so that a restart fills alike even if it has changed."""
-    location = streams.path("fill_values")
-    run = current_run(streams.spark, location)
+def _as_of_first_start(streams: Streams, folder: str, document: str, current: Callable[[], T]) -> T:
+    """A value that is recorded when the streams first start, so that a restart goes on alike even if it has changed."""
+    run = current_run(streams.spark, streams.path(folder))
     if run is None:
-        with publish(streams.spark, location) as run:
-            run.write_document(_MEDIANS, column_medians(snapshot, domain.GAP_COLUMNS))
-    return run.read_document(_MEDIANS)
+        with publish(streams.spark, streams.path(folder)) as run:
+            run.write_document(document, current())
+    return run.read_document(document)
 
 
 def clean_updates(updates: DataFrame, snapshot: DataFrame, streams: Streams) -> None:
     """Append each update once to `cleaned_updates`, with the snapshot's medians and standard spellings."""
-    fills = _fill_values(snapshot, streams)
+    medians = partial(column_medians, snapshot, domain.GAP_COLUMNS)
+    fills = _as_of_first_start(streams, "fill_values", "medians.json", medians)
     changes = {
         "cells_filled": missing_cells(fills),
         "cells_replaced": count_true(synonym_matches(domain.SYNONYMS).values()),
@@ -74,26 +83,36 @@ def monitor_quality(updates: DataFrame, streams: Streams) -> LiveTable:
 def track_lifecycle(updates: DataFrame, streams: Streams) -> LiveTable:
     """Keep churn by lifecycle stage current, counting each customer once, by their latest version.
 
-    The report is summed anew from a narrow table of current customers. Taking superseded versions back out
-    of running sums would let rounding errors pile up, and the result depend on arrival order.
+    Customers fall into buckets by a hash of their id. A batch sums only the buckets that it touches anew, and the
+    report rolls up from the buckets' sums. Taking superseded versions back out of running sums would let rounding
+    errors pile up, and the result depend on arrival order.
     """
     usable = updates.where(~breaks_any(UNCOUNTABLE))
     versions = usable.select(CUSTOMER_ID, *VERSION, CHURN, "tenure", "order_count", "cashback_amount")
-    customers = LiveTable(streams.spark, streams.path("current_customers"), [CUSTOMER_ID])
+    customers = LiveTable(streams.spark, streams.path("current_customers"), ["bucket", CUSTOMER_ID])
+    sums = LiveTable(streams.spark, streams.path("bucket_sums"), ["bucket"])
     report = LiveTable(streams.spark, streams.path("churn_by_lifecycle"), ["stage"])
 
     def refresh(changed: DataFrame, batch: int) -> None:
-        customers.upsert(changed, batch)
-        figures = [m.USERS, m.CHURNED, m.CHURN_RATE, m.AVG_ORDERS, m.AVG_CASHBACK]
-        report.replace(summarize(domain.with_stage(customers.read()), ["stage"], figures))
+        with cached(changed.withColumn("bucket", F.pmod(F.hash(CUSTOMER_ID), F.lit(_CUSTOMER_BUCKETS)))) as bucketed:
+            customers.upsert(bucketed, batch)
+            touched = domain.with_stage(customers.read_touched(bucketed))
+        cells = Cube.of(touched, ["bucket", "stage"], _LIFECYCLE_FIGURES).cells
+        # A bucket's stages are replaced together, so that one which its last customer has left disappears.
+        sums.upsert(cells.groupBy("bucket").agg(F.collect_list(F.struct("*")).alias("stages")), batch)
+        report.replace(Cube(sums.read().select(F.inline("stages"))).summarize(["stage"], _LIFECYCLE_FIGURES))
 
     streams.on_change("churn_by_lifecycle", latest_per_key(versions, [CUSTOMER_ID], VERSION), refresh)
     return report
 
 
 def track_risk(updates: DataFrame, model_run: Run, streams: Streams) -> LiveTable:
-    """Keep each customer's churn risk current, by scoring their latest version with a saved model."""
-    model = ChurnModel.load(model_run)
+    """Keep each customer's churn risk current, by scoring their latest version with a saved model.
+
+    The model is the one of the first start, so that all scores are comparable. For another, start at a new output.
+    """
+    location = partial(files.qualified, streams.spark, model_run.folder)
+    model = ChurnModel.load(Run(streams.spark, _as_of_first_start(streams, "model_in_use", "location.json", location)))
     versions = updates.where(~breaks_any(UNORDERED)).select(*CUSTOMERS.names, *VERSION).drop(CHURN)
     table = LiveTable(streams.spark, streams.path("current_risk"), [CUSTOMER_ID])
 

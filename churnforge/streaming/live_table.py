@@ -14,6 +14,7 @@ _BASE, _CHANGES, _KEY, _BATCH = "base", "changes", "key.json", "_batch"
 
 # Superseded bases stay for a while, for the readers who are still at work on them.
 _BASES_KEPT = 4
+_MOST_LISTED = 500
 
 
 def read_live_table(spark: SparkSession, location: str) -> DataFrame:
@@ -33,19 +34,31 @@ def read_live_table(spark: SparkSession, location: str) -> DataFrame:
 class LiveTable:
     """A published base, and the changes appended to it since.
 
-    A batch writes only its changed rows; every `compact_every` batches they are folded into a new base. A
-    batch that is delivered again repeats its rows under the same number, which changes nothing.
+    A batch writes only its changed rows. They are folded into a new base once they take `compact_share` of its
+    size, so the rewriting stays in proportion to what has changed. A base is sorted by the key, which lets
+    `read_touched` skip most of it. A batch that is delivered again repeats its rows under the same number, which
+    changes nothing.
     """
 
     spark: SparkSession
     location: str
     key: Sequence[str]
-    compact_every: int = 16
+    compact_share: float = 0.5
     _published: list[Run] = field(default_factory=list, init=False)
 
     def read(self) -> DataFrame:
         return read_live_table(self.spark, self.location)
 
+    def read_touched(self, changed: DataFrame) -> DataFrame:
+        """The current rows that agree with a changed one in the key's first column, a whole number or second.
+
+        A batch that touches more values than a filter should list gets the whole table.
+        """
+        leading, data_type = self.key[0], dict(changed.dtypes)[self.key[0]]
+        touched = changed.selectExpr(f"bigint({leading})").distinct().take(_MOST_LISTED + 1)
+        listed = ", ".join(f"{data_type}({value})" for (value,) in touched) or "NULL"
+        return self.read() if len(touched) > _MOST_LISTED else self.read().where(f"{leading} IN ({listed})")
+
     def replace(self, rows: DataFrame) -> None:
         """Publish a new base, and remove the oldest of those that this very object has published."""
         with publish(self.spark, self.location) as run:
@@ -59,8 +72,9 @@ class LiveTable:
         """Take in a batch that has at most one row per key."""
         run = current_run(self.spark, self.location)
         if run is None:
-            self.replace(changed)
+            self.replace(changed.sortWithinPartitions(*self.key))
             return
         changed.withColumn(_BATCH, F.lit(batch).cast("bigint")).write.mode("append").parquet(run.path(_CHANGES))
-        if batch % self.compact_every == 0:
-            self.replace(self.read())
+        base_bytes, change_bytes = (files.total_bytes(self.spark, run.path(part)) for part in (_BASE, _CHANGES))
+        if change_bytes > self.compact_share * base_bytes:
+            self.replace(self.read().orderBy(*self.key))

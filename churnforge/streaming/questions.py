@@ -32,9 +32,7 @@ def count_intents(questions: DataFrame, streams: Streams) -> LiveTable:
     def recount(changed: DataFrame, batch: int) -> None:
         with cached(changed):
             askers.upsert(changed, batch)
-            earliest, latest = changed.agg(*(end(F.unix_seconds("hour_start")) for end in (F.min, F.max))).first()
-        touched = F.col("hour_start").between(*(F.timestamp_seconds(F.lit(end)) for end in (earliest, latest)))
-        counts = askers.read().where(touched).groupBy(*_HOURLY)
+            counts = askers.read_touched(changed).groupBy(*_HOURLY)
         hourly.upsert(counts.agg(F.sum("questions").alias("questions"), F.count("username").alias("askers")), batch)
 
     streams.on_change("hourly_intents", per_asker, recount)

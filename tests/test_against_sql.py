@@ -50,6 +50,7 @@ SIZE_DEPENDENT = [
     catalogue.subcategory_price_outliers,
     cleaning.iqr_outlier_report,
     cleaning.quarantined_customers,
+    cleaning.snapshot_upsert,
     dashboard.category_api_responses,
     dashboard.dashboard_category_rows,
     modelling.fit_preprocessor,

@@ -6,6 +6,7 @@ import pytest
 
 from churnforge.plans import catalogue, cleaning, dashboard, ingestion, modelling, quality, segments
 from churnforge.reports.segments import SegmentReports
+from churnforge.reports.updates import merge_updates
 from churnforge.sources.tables import load
 
 
@@ -77,3 +78,11 @@ def test_reports_with_a_shared_pass_do_not_go_back_to_the_table(spark, small_dir
     reports = SegmentReports(load(spark, small_dir, "customer_snapshot"), shared_pass=True)
     for report in (reports.by_lifecycle(), reports.behavior_by_churn(), reports.tenure_pivot()):
         assert "Scan parquet" not in plan_of(report)
+
+
+def test_a_merge_shuffles_only_the_customers_that_a_small_feed_touches(spark, small_dir, plan_of):
+    snapshot, feed = (load(spark, small_dir, table) for table in ("customer_snapshot", "customer_updates"))
+    tree = plan_of(merge_updates(snapshot, feed)).partition("\n\n")[0]
+    merged, _, untouched = tree.partition("BroadcastHashJoin LeftAnti")
+    assert "Scan parquet" in untouched and "- Exchange" not in untouched
+    assert re.search("- Exchange.*?BroadcastHashJoin LeftSemi", merged.partition("Scan parquet")[0], re.DOTALL)

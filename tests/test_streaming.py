@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batches, their order, and the stops between them."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from churnforge import domain
 from churnforge.ml.experiment import Experiment
-from churnforge.ml.models import FOREST
+from churnforge.ml.models import FOREST, LOGISTIC, TREE
 from churnforge.operators.cleaning import replace_synonyms
-from churnforge.plans import feeds_sql
+from churnforge.plans import feeds, feeds_sql
 from churnforge.schema import CUSTOMERS, PRODUCTS
 from churnforge.sources.runs import publish
 from churnforge.sources.tables import load, table_path
@@ -21,6 +22,7 @@ from churnforge.streaming.runner import Streams, read_feed
 from tests.support.awkward_tables import write_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.files import datasets, upload, workbook
+from tests.support.learning import roc_auc
 
 UPDATES = "customer_updates"
 
@@ -55,13 +57,13 @@ def test_a_live_report_survives_a_crash_between_writing_and_committing(
         if batch == 1:
             raise OSError("made-up crash")
 
-    feeds = deliveries(spark, awkward_dir, table, tmp_path)
+    arrivals = deliveries(spark, awkward_dir, table, tmp_path)
     with monkeypatch.context() as patched:
         patched.setattr(LiveTable, "upsert", crash_after_the_second_batch)
         with pytest.raises(StreamingQueryException, match="made-up crash"), Streams(spark, output) as streams:
-            job(next(feeds), streams)
+            job(next(arrivals), streams)
     with Streams(spark, output) as streams:
-        report = job(next(feeds), streams)
+        report = job(next(arrivals), streams)
     assert_matches_sql(report.read(), awkward_dir, sql)
 
 
@@ -87,6 +89,26 @@ def test_current_risk_is_the_batch_score_of_the_latest_version(spark, small_dir,
     assert_same_rows(rows_of(risk.read()), {row[0]: row for row in rows_of(in_order)}.values())
 
 
+def test_a_restart_keeps_the_model_of_the_first_start(spark, small_dir, awkward_dir, tmp_path, output):
+    experiment = Experiment.train(load(spark, small_dir, "customer_snapshot"), [LOGISTIC, TREE])
+    model_runs = []
+    for feed, name in zip(deliveries(spark, awkward_dir, UPDATES, tmp_path), experiment.models):
+        with publish(spark, str(tmp_path / "model")) as newest:
+            experiment.save(name, newest)
+        model_runs.append(newest)
+        with Streams(spark, output) as streams:
+            restarted = customers.track_risk(feed, newest, streams)
+    with Streams(spark, str(tmp_path / "unbroken")) as streams:
+        unbroken = customers.track_risk(feed, model_runs[0], streams)
+    assert_same_rows(rows_of(restarted.read()), rows_of(unbroken.read()))
+
+
+def test_current_risk_ranks_the_churners_of_the_feed_high(spark, medium_dir):
+    labels = load(spark, medium_dir, UPDATES).where("churn IN (0, 1)").select("update_id", "churn").distinct()
+    scored = feeds.stream_score_updates(spark, medium_dir).join(labels, "update_id").toPandas()
+    assert roc_auc(scored.churn, scored.churn_probability) >= 0.86
+
+
 def test_workbooks_land_once_across_a_restart(spark, tmp_path, output):
     products = workbook({"tab": [PRODUCTS.headers, [1], [], [2]]})
     accounts = workbook({"Notes": [], "E Comm": [CUSTOMERS.headers, [7, True]]})
@@ -139,13 +161,27 @@ def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, awkward_dir
 
 
 def test_a_live_table_keeps_the_latest_row_through_replays_and_compaction(spark, output):
-    table, expected = LiveTable(spark, output, ["name"], compact_every=3), {}
+    table, expected = LiveTable(spark, output, ["name"], compact_share=4), {}
     batches = [{"a": 0, None: 0}, {"a": 1, "b": 1}, {}, {None: 3}, {"b": 4, "c": 4}]
     for number, changes in enumerate(batches):
         for _ in range(2):
             table.upsert(spark.createDataFrame(list(changes.items()), "name string, version int"), number)
         expected |= changes
         assert_same_rows(rows_of(table.read()), expected.items())
+    assert len(datasets(output)) > 1
+
+
+def test_a_small_batch_neither_rewrites_nor_reads_the_whole_table(spark, output, capsys):
+    rows = spark.range(100_000).selectExpr("timestamp_seconds(id % 100 * 3600) AS hour", "id", "xxhash64(id) AS value")
+    table, changed = LiveTable(spark, output, ["hour", "id"]), rows.where("id IN (3, 97)")
+    for batch, changes in enumerate([rows, *[changed] * 20]):
+        table.upsert(changes, batch)
+    assert len(datasets(output)) == 1
+    touched = table.read_touched(changed)
+    assert touched.count() == 2000
+    touched.explain("formatted")
+    pushed = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert len(pushed) == 3 and all("In(hour" in filters for filters in pushed)
 
 
 def test_a_live_table_removes_only_superseded_bases_of_its_own(spark, output):
