@@ -1,7 +1,6 @@
 """Jobs that clean the customer sheet and keep the snapshot current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from churnforge import domain
 from churnforge.domain import CHURN, CUSTOMER_ID
@@ -9,7 +8,7 @@ from churnforge.operators.checks import require_passed
 from churnforge.operators.cleaning import cleaning_log, fill_with_median, repair, replace_synonyms
 from churnforge.operators.duplicates import COPIES, count_copies, duplicate_summary
 from churnforge.operators.outliers import outlier_report
-from churnforge.operators.profiling import missing_report, quality_report, value_counts
+from churnforge.operators.profiling import CellCounts, missing_report, ranked_frequencies, value_counts
 from churnforge.operators.quantiles import Histogram
 from churnforge.operators.rules import rule_report
 from churnforge.reports import audit, updates
@@ -19,17 +18,13 @@ from churnforge.schema import CUSTOMERS
 from churnforge.sources.runs import Reports, publish
 
 
-def _outliers(cleaned: DataFrame) -> DataFrame:
-    return outlier_report(Histogram.of_columns(cleaned, domain.OUTLIER_COLUMNS))
-
-
-def _deliver(cleaned: DataFrame, reports: Reports, output: str) -> None:
+def _deliver(cleaned: DataFrame, reports: Reports, output: str, as_table_too: bool = False) -> None:
     """Publish the sheet as `customers`, under the headers that it has in uploaded files, with its reports."""
     with publish(cleaned.sparkSession, output) as run:
-        concurrently(
-            run.spark,
-            [lambda: run.write_csv("customers", cleaned, CUSTOMERS.header_of), lambda: run.write_reports(reports)],
-        )
+        writes = [lambda: run.write_csv("customers", cleaned, CUSTOMERS.header_of), lambda: run.write_reports(reports)]
+        if as_table_too:
+            writes.append(lambda: run.write_table("customers_table", cleaned))
+        concurrently(run.spark, writes)
 
 
 def quick_clean(raw: DataFrame, output: str) -> DataFrame:
@@ -42,36 +37,46 @@ def quick_clean(raw: DataFrame, output: str) -> DataFrame:
         "missing_after": lambda: missing_report(filled),
         "duplicates": lambda: duplicate_summary(count_copies(filled), CUSTOMER_ID),
         "frequencies": lambda: value_counts(cleaned, list(recipe.synonyms)),
-        "outliers": lambda: _outliers(cleaned),
+        "outliers": lambda: outlier_report(Histogram.of_columns(cleaned, domain.OUTLIER_COLUMNS)),
         "business_rules": lambda: rule_report(cleaned, domain.BUSINESS_RULES),
     }
     _deliver(cleaned, reports, output)
     return cleaned
 
 
-def audited_clean(raw: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def audited_clean(raw: DataFrame, output: str, strict: bool = False, as_table_too: bool = False) -> DataFrame:
     """Clean the customer sheet, and deliver it with a log of every step and its audit reports.
 
-    The job stops if cleaning has left anything undone. A strict run also stops on null labels.
+    The job stops if cleaning has left anything undone. A strict run also stops on null labels. For later jobs,
+    `as_table_too` also writes the sheet as the Parquet table `customers_table`.
     """
     recipe = domain.AUDITED_CLEANING
     if strict:
         require_passed(audit.null_label_checks(raw), "the raw sheet")
     # The only shuffle of whole rows; the cleaned table, the log and the duplicate counts all read its result.
     counted = materialize(count_copies(raw), "distinct-rows")
-    cleaned = audit.with_derived_columns(repair(counted.drop(COPIES), recipe))
-    require_passed(audit.cleaning_checks(cleaned, fillable_only=True), "the cleaned sheet")
+    before = CellCounts.of(counted, weight=COPIES).computed()
+    medians = before.unweighted().histogram(recipe.median_columns).medians()
+    cleaned = audit.with_derived_columns(repair(counted.drop(COPIES), recipe, medians))
+    after, _ = concurrently(
+        raw.sparkSession,
+        [
+            CellCounts.of(cleaned).computed,
+            lambda: require_passed(audit.cleaning_checks(cleaned, fillable_only=True), "the cleaned sheet"),
+        ],
+    )
+    labels = before.frequencies([CHURN], "double").where("value IS NOT NULL")
     reports = {
-        "quality_before": lambda: quality_report(raw).orderBy("ordinal"),
-        "quality_after": lambda: quality_report(cleaned).orderBy("ordinal"),
+        "quality_before": lambda: before.quality_report().orderBy("ordinal"),
+        "quality_after": lambda: after.quality_report().orderBy("ordinal"),
         "cleaning_log": lambda: cleaning_log(counted, recipe),
         "duplicates": lambda: duplicate_summary(counted, CUSTOMER_ID),
-        "frequencies": lambda: value_counts(raw, audit.SPELLING_COLUMNS),
-        "churn_rate": lambda: raw.agg(F.bround(F.avg(CHURN), 4).alias("churn_rate")),
-        "outliers": lambda: _outliers(cleaned),
+        "frequencies": lambda: ranked_frequencies(before.frequencies(audit.SPELLING_COLUMNS)),
+        "churn_rate": labels.selectExpr("bround(sum(value * row_count) / sum(row_count), 4) AS churn_rate"),
+        "outliers": lambda: outlier_report(after.histogram(domain.OUTLIER_COLUMNS)),
         "business_rules": lambda: rule_report(cleaned, domain.BUSINESS_RULES),
     }
-    _deliver(cleaned, reports, output)
+    _deliver(cleaned, reports, output, as_table_too)
     return cleaned
 
 

@@ -13,7 +13,7 @@ from churnforge.operators.checks import Check, ChecksFailed, failed_checks, run_
 from churnforge.operators.ordering import SORT_ORDER
 from churnforge.operators.reshape import literal_table, stack
 from churnforge.reports import audit, charts, topics
-from churnforge.reports.segments import SegmentReports, profile_distribution
+from churnforge.reports.segments import SegmentReports
 from churnforge.reports.topics import Topic
 from churnforge.runtime.parallel import concurrently
 from churnforge.runtime.scratch import checkpoint
@@ -77,7 +77,7 @@ def report_segments(snapshot: DataFrame, output: str, strict: bool = False) -> D
         written = run.write_reports(
             {
                 **{name: partial(delivery.sorted, reports) for name, delivery in _SEGMENT_REPORTS.items()},
-                "distributions": profile_distribution(snapshot).orderBy("field", F.desc("row_count"), "value"),
+                "distributions": reports.distributions().orderBy("field", F.desc("row_count"), "value"),
                 "acceptance": acceptance,
             }
         )

@@ -34,7 +34,8 @@ def run_workflow(spark: SparkSession, source: str, output: str, file_format: str
     """Clean, accept, report, train and summarize; resume where an earlier run on the same input stopped.
 
     Every phase publishes into a folder of its own and reads only what earlier phases published, so a
-    finished phase is never redone and a half-written one is never read. Returns the summary by stage.
+    finished phase is never redone and a half-written one is never read. Tables are handed on as Parquet;
+    the CSV beside them is for people. Returns the summary by stage.
     """
     workflow = _resume_or_begin(spark, output, _fingerprint(spark, inputs.locate(spark, source)))
 
@@ -46,10 +47,10 @@ def run_workflow(spark: SparkSession, source: str, output: str, file_format: str
         return require_current_run(spark, location)
 
     def clean(location: str) -> None:
-        cleaning.audited_clean(inputs.read_sheet(spark, source, CUSTOMERS, file_format), location)
+        cleaning.audited_clean(inputs.read_sheet(spark, source, CUSTOMERS, file_format), location, as_table_too=True)
 
-    cleaned = phase("clean", clean)
-    accepted = phase("accept", lambda location: cleaning.accept_customers(cleaned.read_csv("customers"), location))
+    cleaned = phase("clean", clean).read_table("customers_table")
+    accepted = phase("accept", partial(cleaning.accept_customers, cleaned))
     customers = accepted.read_table("accepted").select(*CUSTOMERS.names)
     trained, _ = concurrently(
         spark,
@@ -58,7 +59,7 @@ def run_workflow(spark: SparkSession, source: str, output: str, file_format: str
             lambda: phase("report", partial(reporting.report_segments, customers)),
         ],
     )
-    summary = phase("summarize", lambda location: _summarize(customers, trained.read_csv("predictions"), location))
+    summary = phase("summarize", partial(_summarize, customers, trained.read_table("predictions_table")))
     workflow.mark_complete()
     return summary.read_csv("risk_by_lifecycle")
 

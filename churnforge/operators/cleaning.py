@@ -57,9 +57,14 @@ def synonym_matches(synonyms: Synonyms) -> dict[str, Column]:
     return {name: column(name).isin(*spellings) for name, spellings in synonyms.items()}
 
 
-def repair(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    """Apply the steps of a recipe that come after dropping copies, to those of its columns that are there."""
-    filled = fill_with_median(rows, [name for name in recipe.median_columns if name in rows.columns])
+def repair(rows: DataFrame, recipe: Recipe, medians: Mapping[str, float] | None = None) -> DataFrame:
+    """Apply the steps of a recipe that come after dropping copies, to those of its columns that are there.
+
+    Passing the rows' `medians`, where they are known, saves a pass.
+    """
+    if medians is None:
+        medians = column_medians(rows, [name for name in recipe.median_columns if name in rows.columns])
+    filled = fill_gaps(rows, medians)
     labels = {name: column(name).cast("bigint") for name in recipe.label_columns if name in rows.columns}
     return replace_synonyms(filled, recipe.synonyms).withColumns(labels)
 

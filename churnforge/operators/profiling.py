@@ -4,6 +4,7 @@ Every profile takes one pass over the table, however many columns it covers.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from churnforge.operators import sketches
 from churnforge.operators.ordering import descending, number_report
 from churnforge.operators.quantiles import Histogram
 from churnforge.operators.reshape import literal_table
+from churnforge.runtime.scratch import checkpoint
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -24,44 +26,75 @@ def missing_report(df: DataFrame) -> DataFrame:
     return per_column.select(*_describe_ordinal(df), "row_count", "non_null_count", null_count)
 
 
-def quality_report(df: DataFrame) -> DataFrame:
-    """Per column: `column_name, ordinal, data_type, null_count, null_pct` and the exact `distinct_count`.
+@dataclass(frozen=True)
+class CellCounts:
+    """How often each value occurs in each column of a table, from which several profiles follow without a rescan.
 
-    Cells are counted by value before the shuffle. Each travels in a slot of its own type, so no value is
-    turned into text on the way.
+    `counts` has `ordinal`, `cells` and one slot per type, so no value is turned into text on its way.
     """
-    types = [data_type for _, data_type in df.dtypes]
-    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(dict.fromkeys(types))}
-
-    def cell(name: str, own_type: str) -> Column:
-        contents = {slot: f"CAST(NULL AS {data_type})" for data_type, slot in slots.items()}
-        contents[slots[own_type]] = quoted(name)
-        return F.expr("struct(" + ", ".join(f"{content} AS {slot}" for slot, content in contents.items()) + ")")
-
-    cells = [cell(name, data_type) for name, data_type in df.dtypes]
-    values = (
-        df.select(F.posexplode(F.array(*cells)).alias("ordinal", "cell"))
-        .select("ordinal", "cell.*")
-        .groupBy("ordinal", *slots.values())
-        .count()
-    )
-    present = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
-    placeholders = literal_table(
-        df.sparkSession,
-        [(ordinal, False, 0) for ordinal in range(len(types))],
-        "ordinal int, present boolean, cells bigint",
-    )
-    missing = F.sum(F.when(~F.col("present"), F.col("cells")))
-    return (
-        placeholders.union(values.select("ordinal", present, "count"))
-        .groupBy("ordinal")
-        .agg(
-            missing.alias("null_count"),
-            F.bround(percentage(missing, F.sum("cells")), 2).alias("null_pct"),
-            F.count_if("present").alias("distinct_count"),
+
+    table: DataFrame
+    counts: DataFrame
+    slots: Mapping[str, str]
+
+    @classmethod
+    def of(cls, df: DataFrame, weight: str | None = None) -> "CellCounts":
+        """With `weight`, that column says how many rows each row stands for; `stored_cells` disregards it."""
+        table = df.drop(weight) if weight else df
+        types = dict.fromkeys(data_type for _, data_type in table.dtypes)
+        slots = {data_type: f"slot_{number}" for number, data_type in enumerate(types)}
+
+        def cell(name: str, own_type: str) -> Column:
+            contents = {slot: f"CAST(NULL AS {data_type})" for data_type, slot in slots.items()}
+            contents[slots[own_type]] = quoted(name)
+            return F.expr("struct(" + ", ".join(f"{content} AS {slot}" for slot, content in contents.items()) + ")")
+
+        cells = F.posexplode(F.array(*(cell(*entry) for entry in table.dtypes))).alias("ordinal", "cell")
+        weighed = df.select(cells, (column(weight) if weight else F.lit(1)).alias("weight"))
+        grouped = weighed.select("ordinal", "cell.*", "weight").groupBy("ordinal", *slots.values())
+        return cls(table, grouped.agg(F.sum("weight").alias("cells"), F.count("*").alias("stored_cells")), slots)
+
+    def computed(self) -> "CellCounts":
+        """The counts stored, for use by several actions."""
+        return replace(self, counts=checkpoint(self.counts))
+
+    def unweighted(self) -> "CellCounts":
+        return replace(self, counts=self.counts.withColumn("cells", F.col("stored_cells")))
+
+    def quality_report(self) -> DataFrame:
+        """Per column: `column_name, ordinal, data_type, null_count, null_pct` and the exact `distinct_count`."""
+        present = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in self.slots.values()))
+        placeholders = literal_table(
+            self.table.sparkSession,
+            [(ordinal, False, 0) for ordinal in range(len(self.table.columns))],
+            "ordinal int, present boolean, cells bigint",
         )
-        .select(*_describe_ordinal(df), "null_count", "null_pct", "distinct_count")
-    )
+        missing = F.sum(F.when(~F.col("present"), F.col("cells")))
+        return (
+            placeholders.union(self.counts.select("ordinal", present, "cells"))
+            .groupBy("ordinal")
+            .agg(
+                missing.alias("null_count"),
+                F.bround(percentage(missing, F.sum("cells")), 2).alias("null_pct"),
+                F.count_if("present").alias("distinct_count"),
+            )
+            .select(*_describe_ordinal(self.table), "null_count", "null_pct", "distinct_count")
+        )
+
+    def frequencies(self, names: Sequence[str], as_type: str = "string") -> DataFrame:
+        """What `frequencies` gives on the table, with the values cast to any one type."""
+        types = dict(self.table.dtypes)
+        value = F.coalesce(*(F.col(self.slots[types[name]]).cast(as_type) for name in names)).alias("value")
+        own = self.counts.where(F.col("ordinal").isin([self.table.columns.index(name) for name in names]))
+        return own.select(_describe_ordinal(self.table)[0], value, F.col("cells").alias("row_count"))
+
+    def histogram(self, names: Sequence[str]) -> Histogram:
+        return Histogram.of_frequencies(self.frequencies(names, "double"), names)
+
+
+def quality_report(df: DataFrame) -> DataFrame:
+    """See `CellCounts.quality_report`. Cells are counted by value before the shuffle."""
+    return CellCounts.of(df).quality_report()
 
 
 def _describe_ordinal(df: DataFrame) -> list[Column]:
@@ -100,22 +133,31 @@ def describe(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return summary.select("column_name", "value_count", "mean", std, "min", "q1", "median", "q3", "max")
 
 
-def frequencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """`column_name, value, row_count` for each value of the named columns, as text; null is a value too."""
-    as_text = df.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, names)))
-    cells = as_text.unpivot([], None, "column_name", "value")
-    return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+def frequencies(df: DataFrame, names: Sequence[str], weight: str | None = None) -> DataFrame:
+    """`column_name, value, row_count` for each value of the named columns, as text; null is a value too.
+
+    With `weight`, that column says how many rows each row stands for.
+    """
+    texts = (f"string({name}) AS {name}" for name in map(quoted, names))
+    as_text = df.selectExpr(f"{quoted(weight) if weight else 1} AS _weight", *texts)
+    cells = as_text.unpivot("_weight", None, "column_name", "value")
+    return cells.groupBy("column_name", "value").agg(F.sum("_weight").alias("row_count"))
 
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The `frequencies` of the non-null values, with a `sort_order` in each column, commonest first."""
-    counts = frequencies(df, names).where("value IS NOT NULL")
-    return number_report(counts, [descending("row_count"), "value"], within=["column_name"])
+    return ranked_frequencies(frequencies(df, names))
+
+
+def ranked_frequencies(counts: DataFrame) -> DataFrame:
+    """`value_counts` from `frequencies` that are at hand."""
+    return number_report(counts.where("value IS NOT NULL"), [descending("row_count"), "value"], within=["column_name"])
 
 
-def value_shares(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def value_shares(df: DataFrame, names: Sequence[str], weight: str | None = None) -> DataFrame:
     """The `frequencies` with each value's `share` of all rows."""
-    return frequencies(df, names).withColumn("share", F.col("row_count") / df.agg(F.count("*")).scalar())
+    all_rows = df.agg(F.sum(column(weight)) if weight else F.count("*")).scalar()
+    return frequencies(df, names, weight).withColumn("share", F.col("row_count") / all_rows)
 
 
 def domain_difference(df: DataFrame, domains: Mapping[str, Sequence[object]]) -> DataFrame:

@@ -52,14 +52,16 @@ class Histogram:
     def of_columns(cls, df: DataFrame, names: Sequence[str]) -> "Histogram":
         """The values of several columns, keyed by `column_name`. An empty table keeps all its columns."""
         values = df.select(F.posexplode(F.array(*map(_as_number, names))).alias("ordinal", "value"))
-        placeholders = literal_table(
-            df.sparkSession,
-            [(ordinal, None, 0) for ordinal in range(len(names))],
-            "ordinal int, value double, frequency bigint",
-        )
-        counted = placeholders.union(values.groupBy("ordinal", "value").count())
-        column_name = F.lit(list(names))[F.col("ordinal")].alias("column_name")
-        return cls._stored(counted.select(column_name, "value", "frequency"), ["column_name"])
+        column_name = F.lit(list(names))[F.col("ordinal")]
+        counted = values.groupBy("ordinal", "value").count()
+        return cls.of_frequencies(counted.select(column_name, "value", "count"), names)
+
+    @classmethod
+    def of_frequencies(cls, counts: DataFrame, names: Sequence[str]) -> "Histogram":
+        """What `of_columns` gives, from rows of a column's name, a number, and how often it occurs there."""
+        schema = "column_name string, value double, frequency bigint"
+        placeholders = literal_table(counts.sparkSession, [(name, None, 0) for name in names], schema)
+        return cls._stored(placeholders.union(counts).withColumn("value", _as_number("value")), ["column_name"])
 
     @classmethod
     def _stored(cls, frequencies: DataFrame, keys: Sequence[str]) -> "Histogram":

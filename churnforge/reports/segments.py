@@ -9,10 +9,11 @@ from churnforge import domain
 from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.functions.labels import map_labels
 from churnforge.operators import sketches
-from churnforge.operators.aggregation import Cube, Measure, pivot_cells, summarize, to_metric_rows
+from churnforge.operators.aggregation import ROW_COUNT, Cube, Measure, pivot_cells, summarize, to_metric_rows
 from churnforge.operators.cleaning import replace_synonyms
 from churnforge.operators.ordering import SORT_ORDER, descending, number_report
 from churnforge.operators.profiling import value_shares
+from churnforge.operators.quantiles import MEDIAN, Histogram
 from churnforge.operators.selection import where_present
 from churnforge.reports import measures as m
 
@@ -24,7 +25,7 @@ SMALL_SAMPLE_BELOW = 30
 
 PROFILE_FIELDS = ("stage", "prefered_order_cat", "preferred_payment_mode", "preferred_login_device", "city_tier")
 
-_DIMENSIONS = ("tenure", "stage", "complain", "prefered_order_cat", "preferred_payment_mode", CHURN)
+_DIMENSIONS = ("tenure", "complain", CHURN, *PROFILE_FIELDS)
 _BUYING = (m.CHURN_RATE, m.AVG_ORDERS, m.AVG_COUPONS, m.AVG_CASHBACK)
 
 
@@ -63,7 +64,12 @@ class SegmentReports:
         """The ten headline figures, as `metric, sort_order, value`."""
         figures = [self._users, m.CHURNED, m.CHURN_RATE, m.AVG_ORDERS, m.MEDIAN_ORDERS, *m.BEHAVIOR[1:]]
         place = F.array_position(F.lit([figure.name for figure in figures]), F.col("metric"))
-        metrics = to_metric_rows(summarize(self._customers, [], figures))
+        if self._cube:
+            sums = self._cube.summarize([], [figure for figure in figures if figure != m.MEDIAN_ORDERS])
+            median = Histogram.of_groups(self._customers, m.MEDIAN_ORDERS.column).summary(MEDIAN).select("median")
+            metrics = to_metric_rows(sums.withColumn(m.MEDIAN_ORDERS.name, median.scalar()))
+        else:
+            metrics = to_metric_rows(summarize(self._customers, [], figures))
         return metrics.select("metric", place.alias(SORT_ORDER), "value")
 
     def by_lifecycle(self, grouping: str = "stage") -> DataFrame:
@@ -77,7 +83,7 @@ class SegmentReports:
     def by_category(self) -> DataFrame:
         """Numbered from the riskiest. `user_share` is of all rows, those without a category included."""
         report = self._by(["prefered_order_cat"], *_BUYING).withColumnRenamed("prefered_order_cat", "category")
-        share = F.col("users") / self._customers.agg(F.count("*")).scalar()
+        share = F.col("users") / self._by([], ROW_COUNT).select(ROW_COUNT.name).scalar()
         order = [descending("churn_rate"), descending("users"), "category"]
         return number_report(report.withColumn("user_share", share), order)
 
@@ -100,6 +106,13 @@ class SegmentReports:
         cells = self._by(["tenure", "complain"], m.CHURN_RATE).withColumnRenamed("churn_rate", "rate")
         return pivot_cells(cells, "tenure", "complain", {0: "no_complaint", 1: "complaint"}, {"users": 0, "rate": None})
 
+    def distributions(self) -> DataFrame:
+        """The `profile_distribution` of the table."""
+        if not self._cube:
+            return profile_distribution(self._customers)
+        cells = self._cube.summarize(PROFILE_FIELDS, [ROW_COUNT], keep_null_keys=True)
+        return value_shares(cells, PROFILE_FIELDS, ROW_COUNT.name).withColumnRenamed("column_name", "field")
+
 
 def profile_distribution(customers: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) -> DataFrame:
     """How the rows spread over each field's values, the missing value included."""
