@@ -5,6 +5,7 @@ Each command is a function whose parameters after the session are its options, a
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -14,13 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.jobs import catalogue, cleaning, dashboard, features, ingestion, modelling, reporting
+from churnforge.jobs.custom import run_reports
+from churnforge.jobs.model_audit import audit_model_run
 from churnforge.jobs.workflow import run_workflow
+from churnforge.ml.evaluation import RECALL_GOAL
+from churnforge.ml.experiment import Experiment
 from churnforge.ml.models import FOREST, MODEL_NAMES
 from churnforge.ml.split import SEED
 from churnforge.operators.checks import ChecksFailed
 from churnforge.plans.index import QUERIES, describe_queries
 from churnforge.reports.assistant import PHRASEBOOKS
+from churnforge.reports.custom import parse_definitions
 from churnforge.reports.topics import CROSS_DIMENSIONS, TOPICS, Topic
+from churnforge.runtime import files
 from churnforge.runtime.session import build_session
 from churnforge.schema import CUSTOMERS, LAYOUTS, PRODUCTS, TABLES, UPLOADS
 from churnforge.sources import inputs, runs, uploads
@@ -44,6 +51,9 @@ _OPTIONS = {
     "wording": ("--wording", {"choices": PHRASEBOOKS, "default": "current", "help": "keywords and answers"}),
     "chosen": ("--choose", {"choices": MODEL_NAMES, "default": FOREST, "help": "the model to deliver"}),
     "seed": ("--seed", {"type": int, "default": SEED, "help": "of the split and the trees"}),
+    "definitions": ("--definitions", {"required": True, "help": "a JSON file that defines the reports"}),
+    "recall": ("--recall", {"type": float, "default": RECALL_GOAL, "help": "the share of churners to exceed"}),
+    "trained": ("--trained", {"action": "store_true", "help": "the input is the output location of a training job"}),
     "interval": ("--follow", {"help": "keep running, at an interval such as '1 minute'"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "the most input files in one batch"}),
 }
@@ -135,6 +145,19 @@ def merge_updates(spark: SparkSession, source: str, snapshot: str, output: str)
     cleaning.merge_snapshot(stored, _table(spark, source, "customer_updates"), output)
 
 
+@command
+def customer_history(spark: SparkSession, source: str, snapshot: str, output: str) -> None:
+    """Turn the snapshot and its updates into each customer's periods of stage, complaint and churn."""
+    cleaning.trace_history(_customers(spark, snapshot), _table(spark, source, "customer_updates"), output)
+
+
+@command
+def custom_reports(spark: SparkSession, source: str, definitions: str, output: str) -> None:
+    """Run your own reports, each with its table, filter, dimensions and measures, on a folder of <table>.parquet."""
+    defined = parse_definitions(json.loads(files.read_text(spark, inputs.locate(spark, definitions))))
+    run_reports(spark, inputs.locate(spark, source), defined, output)
+
+
 @command
 def segment_reports(spark: SparkSession, source: str, output: str, file_format: str, strict: bool) -> None:
     """Check the snapshot and deliver the eight churn reports."""
@@ -224,6 +247,28 @@ def score(spark: SparkSession, source: str, model: str, output: str, file_format
     modelling.score_customers(_customers(spark, source, file_format), _saved(spark, model), output)
 
 
+@command
+def audit_model(
+    spark: SparkSession, source: str, model: str, output: str, file_format: str, seed: int, strict: bool
+) -> None:
+    """Audit the files that a model comparison on this input has delivered, without training."""
+    delivered = runs.Run(spark, inputs.locate(spark, model))
+    customers_compared = _customers(spark, source, file_format).count()
+    audit_model_run(runs.current_run(spark, delivered.folder) or delivered, customers_compared, output, strict, seed)
+
+
+@command
+def retention_cutoff(
+    spark: SparkSession, source: str, output: str, file_format: str, recall: float, trained: bool
+) -> None:
+    """Find the shortest contact list that meets a recall target, by a new forest or an earlier run's predictions."""
+    if trained:
+        predictions = _saved(spark, source).read_csv("predictions")
+    else:
+        predictions = Experiment.train(_customers(spark, source, file_format), [FOREST]).held_out_predictions(FOREST)
+    modelling.choose_cutoff(predictions, output, recall)
+
+
 @command
 def workflow(spark: SparkSession, source: str, output: str, file_format: str) -> None:
     """Go all the way from the raw sheet to the risk list; after a stop, resume at the unfinished phase."""

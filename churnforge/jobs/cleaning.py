@@ -1,6 +1,7 @@
 """Jobs that clean the customer sheet and keep the snapshot current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnforge import domain
 from churnforge.domain import CHURN, CUSTOMER_ID
@@ -10,8 +11,9 @@ from churnforge.operators.duplicates import COPIES, count_copies, duplicate_summ
 from churnforge.operators.outliers import outlier_report
 from churnforge.operators.profiling import CellCounts, missing_report, ranked_frequencies, value_counts
 from churnforge.operators.quantiles import Histogram
-from churnforge.operators.rules import rule_report
+from churnforge.operators.rules import breaks_any, rule_report
 from churnforge.reports import audit, updates
+from churnforge.reports.history import customer_history
 from churnforge.runtime.parallel import concurrently
 from churnforge.runtime.scratch import cached, materialize
 from churnforge.schema import CUSTOMERS
@@ -103,3 +105,11 @@ def merge_snapshot(snapshot: DataFrame, feed: DataFrame, output: str) -> DataFra
             ],
         )
     return merged
+
+
+def trace_history(snapshot: DataFrame, feed: DataFrame, output: str) -> DataFrame:
+    """Write every customer's `history`, and count the rows of the feed that were `unacceptable_updates`."""
+    unacceptable = F.count_if(breaks_any(updates.UNACCEPTABLE)).alias("unacceptable")
+    with publish(snapshot.sparkSession, output) as run:
+        run.write_csv("unacceptable_updates", feed.agg(F.count("*").alias("updates"), unacceptable))
+        return run.write_table("history", customer_history(snapshot, feed))

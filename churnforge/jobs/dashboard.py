@@ -12,7 +12,19 @@ from churnforge.reports.segments import SegmentReports
 from churnforge.runtime.parallel import concurrently
 from churnforge.runtime.scratch import checkpoint
 from churnforge.sources import exports
-from churnforge.sources.runs import publish
+from churnforge.sources.runs import Run, publish
+
+
+def _write_metrics_response(run: Run, overall_metrics: DataFrame) -> DataFrame:
+    answered = checkpoint(dashboard.metrics_response(overall_metrics))
+    answered.select("response").write.text(run.path("metrics_response"))
+    return answered
+
+
+def respond_with_metrics(snapshot: DataFrame, output: str) -> DataFrame:
+    """Publish the JSON `metrics_response` by itself. Returns it beside its unrounded figures."""
+    with publish(snapshot.sparkSession, output) as run:
+        return _write_metrics_response(run, SegmentReports(snapshot).overall())
 
 
 def build_dashboard(snapshot: DataFrame, output: str) -> DataFrame:
@@ -28,6 +40,7 @@ def build_dashboard(snapshot: DataFrame, output: str) -> DataFrame:
                 lambda: run.write_json("elements", elements),
                 lambda: run.write_json("cards", elements.where("section = 'card'").select("label", "value", "note")),
                 lambda: run.write_json("category_table", table.withColumnsRenamed(CATEGORY_HEADERS)),
+                lambda: _write_metrics_response(run, published.overall_metrics),
             ],
         )
     return elements

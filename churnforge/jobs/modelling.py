@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame
 
 from churnforge import domain
 from churnforge.ml import evaluation
+from churnforge.ml.cutoff import PROBABILITY, trade_off
 from churnforge.ml.experiment import Experiment
 from churnforge.ml.explain import feature_importance
 from churnforge.ml.models import FOREST, ChurnModel, require_known_model
 from churnforge.ml.split import SEED
 from churnforge.operators.cleaning import replace_synonyms
-from churnforge.operators.ordering import SORT_ORDER
+from churnforge.operators.joins import join_lookup
+from churnforge.operators.ordering import SORT_ORDER, descending
 from churnforge.reports.audit import require_trainable
 from churnforge.runtime.parallel import concurrently
+from churnforge.runtime.scratch import checkpoint
 from churnforge.sources.runs import Run, publish
 
 
@@ -102,3 +105,23 @@ def score_customers(customers: DataFrame, model_run: Run, output: str) -> DataFr
     scored = ChurnModel.load(model_run).score(replace_synonyms(customers.distinct(), domain.SYNONYMS))
     with publish(customers.sparkSession, output) as run:
         return run.write_table("predictions", evaluation.as_predictions(scored).drop("prediction_correct"))
+
+
+def choose_cutoff(predictions: DataFrame, output: str, recall_target: float = evaluation.RECALL_GOAL) -> DataFrame:
+    """From a model's test predictions, find the shortest contact list whose recall exceeds the target.
+
+    Writes the `trade_off` at every probability and the `selected_customers`. Returns every test customer with the
+    figures of contacting all who are at least as likely to leave.
+    """
+    customers = checkpoint(predictions.select(domain.CUSTOMER_ID, "actual_churn", PROBABILITY))
+    table = trade_off(customers, recall_target)
+    judged = join_lookup(customers, table.drop("is_cutoff"), [PROBABILITY])
+    selected = judged.where("selected").select(*customers.columns)
+    with publish(predictions.sparkSession, output) as run:
+        run.write_reports(
+            {
+                "trade_off": table.orderBy(descending(PROBABILITY)),
+                "selected_customers": selected.orderBy(descending(PROBABILITY), domain.CUSTOMER_ID),
+            }
+        )
+    return judged

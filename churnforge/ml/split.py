@@ -87,7 +87,7 @@ def counted_split(
     return Split(df.withColumn(SPLIT, F.when(in_test, TEST).otherwise(TRAIN)), sizes - test_sizes, test_sizes)
 
 
-def _last_test_tickets(tickets: DataFrame, slices: dict[int, list[_Slice]], wanted: Mapping[int, int]) -> dict[int, int]:
+def _last_test_tickets(tickets: DataFrame, slices: dict[int, list[_Slice]], wanted: dict[int, int]) -> dict[int, int]:
     """The highest of the `wanted` lowest tickets of each class, narrowed down from the `slices` of a first pass."""
     ignored_bits = _TICKET_BITS - _SLICE_BITS
     last_tickets = {}

@@ -34,17 +34,20 @@ _ROLL_UPS = {
 class Measure:
     """A figure of a report: one aggregate of one column. All but `rows` skip nulls.
 
-    The aggregates are rows, count, distinct, sum, mean, median, std, min and max. Without values, counts
-    and sums are 0 and the others null.
+    The aggregates are rows, count, distinct, sum, mean, median, quantile, std, min and max; `quantile`
+    says which one, from 0 to 1. Without values, counts and sums are 0 and the others null.
     """
 
     name: str
     column: str
     aggregate: str
+    quantile: float | None = None
 
     def __post_init__(self) -> None:
-        if self.aggregate not in (*_AGGREGATES, "median"):
+        if self.aggregate not in (*_AGGREGATES, "median", "quantile"):
             raise ValueError(f"measure {self.name} has the unknown aggregate {self.aggregate!r}")
+        if (self.aggregate == "quantile") != (self.quantile is not None) or not 0 <= (self.quantile or 0) <= 1:
+            raise ValueError(f"measure {self.name}: the aggregate quantile, and only that, takes a number from 0 to 1")
 
 
 ROW_COUNT = Measure("row_count", "*", "rows")
@@ -58,20 +61,21 @@ def summarize(
     Rows with a null in `by` belong to no group, unless `keep_null_keys` is set.
     """
     rows = df if keep_null_keys else where_present(df, by)
-    plain = [_aggregated(measure) for measure in measures if measure.aggregate != "median"]
+    plain = [_aggregated(measure) for measure in measures if measure.aggregate in _AGGREGATES]
     report = rows.groupBy(*by).agg(F.count("*"), *plain)
     for measure in measures:
-        if measure.aggregate == "median":
-            report = _with_median(report, rows, by, measure)
+        if measure.aggregate not in _AGGREGATES:
+            report = _with_quantile(report, rows, by, measure)
     return report.select(*by, *(measure.name for measure in measures))
 
 
-def _with_median(report: DataFrame, rows: DataFrame, by: Sequence[str], measure: Measure) -> DataFrame:
-    medians = Histogram.of_groups(rows, measure.column, by).summary(MEDIAN)
+def _with_quantile(report: DataFrame, rows: DataFrame, by: Sequence[str], measure: Measure) -> DataFrame:
+    wanted = {"_quantile": MEDIAN["median"] if measure.quantile is None else measure.quantile}
+    found = Histogram.of_groups(rows, measure.column, by).summary(wanted)
     if not by:
-        return report.withColumn(measure.name, medians.select("median").scalar())
+        return report.withColumn(measure.name, found.select("_quantile").scalar())
     group = F.struct(*by).alias("_group")
-    return report.select("*", group).join(medians.select(group, F.col("median").alias(measure.name)), "_group")
+    return report.select("*", group).join(found.select(group, F.col("_quantile").alias(measure.name)), "_group")
 
 
 def to_metric_rows(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:

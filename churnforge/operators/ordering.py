@@ -4,12 +4,12 @@ Tables have no row order of their own, so every operator here takes one. A plain
 `descending(name)` the other way. Nulls come last in both, and text sorts by code point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnforge.functions.values import column
+from churnforge.functions.values import column, total
 from churnforge.operators.joins import join_lookup
 from churnforge.operators.selection import column_names
 from churnforge.runtime import limits
@@ -65,6 +65,30 @@ def number_rows(df: DataFrame, order: Order, within: Sequence[str] = (), name: s
     return shifted.withColumn(name, F.col(_PLACE) + F.col("_shift")).drop(_RANGE, _PLACE, "_shift")
 
 
+def running_totals(df: DataFrame, order: Order, sums: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
+    """For each name in `sums`, add the total of its column up to and including each row, in groups of any size.
+
+    The order should be total. Every task sums its own sorted range, and adds the totals of the group's earlier ranges.
+    """
+    ranged = _sorted_ranges(df, [*within, *order])
+    blocks = ranged.groupBy(*within, _RANGE).agg(*(total(summed).alias(name) for name, summed in sums.items()))
+    earlier = Window.partitionBy(*within).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in sums))
+    shifted = join_lookup(ranged, blocks.select(*within, _RANGE, shift.alias("_shift")), [*within, _RANGE])
+    so_far = Window.partitionBy(*within, _RANGE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.col("_shift")[name] + F.zeroifnull(F.sum(summed).over(so_far)) for name, summed in sums.items()}
+    return shifted.withColumns(totals).drop(_RANGE, _PLACE, "_shift")
+
+
+def with_neighbor(numbered: DataFrame, number: str, step: int, columns: Sequence[str], name: str) -> DataFrame:
+    """Add the struct `name` with some columns of the row whose `number` is `step` greater; null if there is none.
+
+    This is `lead`, or `lag` for a negative step, as a join, so that no group has to pass through one task.
+    """
+    neighbors = numbered.select((F.col(number) - step).alias(number), F.struct(*columns).alias(name))
+    return numbered.join(neighbors, number, "left")
+
+
 def number_few_rows(df: DataFrame, order: Order, within: Sequence[str] = (), name: str = SORT_ORDER) -> DataFrame:
     """`number_rows` with one task per group, for a frame of bounded size, such as one row per column."""
     window = Window.partitionBy(*within).orderBy(*_sort_keys(order))

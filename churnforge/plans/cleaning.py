@@ -9,6 +9,7 @@ from churnforge.operators import checks, cleaning, outliers, profiling, rules
 from churnforge.operators.duplicates import count_copies
 from churnforge.operators.reshape import stack
 from churnforge.reports import audit, updates
+from churnforge.reports.history import daily_trend
 from churnforge.reports.segments import SegmentReports
 from churnforge.runtime.scratch import scratch_path
 from churnforge.sources.tables import load
@@ -93,8 +94,28 @@ def quarantined_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return refused.select("update_id", CUSTOMER_ID, "reason")
 
 
+def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each customer's periods of stage, complaint and churn, to trace what came before leaving."""
+    snapshot, feed = load(spark, data_dir, "customer_snapshot"), load(spark, data_dir, "customer_updates")
+    return jobs.trace_history(snapshot, feed, scratch_path(spark, "history"))
+
+
+def daily_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn by lifecycle stage over the whole customer base, at the end of each day."""
+    return daily_trend(load(spark, data_dir, "customer_snapshot"), load(spark, data_dir, "customer_updates"))
+
+
+def _cleaned_sheet_reports(spark: SparkSession, data_dir: str) -> SegmentReports:
+    needed = [CUSTOMER_ID, domain.CHURN, "complain", "preferred_login_device", "cashback_amount", *domain.GAP_COLUMNS]
+    cleaned = audit.with_derived_columns(cleaning.clean(load(spark, data_dir, _RAW), AUDITED_CLEANING, keep=needed))
+    return SegmentReports(cleaned, unique_ids=False)
+
+
 def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle report on the cleaned sheet itself, by its tenure bands and with its repeated ids."""
-    needed = [CUSTOMER_ID, domain.CHURN, "preferred_login_device", "cashback_amount", *domain.GAP_COLUMNS]
-    cleaned = audit.with_derived_columns(cleaning.clean(load(spark, data_dir, _RAW), AUDITED_CLEANING, keep=needed))
-    return SegmentReports(cleaned, unique_ids=False).by_lifecycle("tenure_band")
+    return _cleaned_sheet_reports(spark, data_dir).by_lifecycle("tenure_band")
+
+
+def tenure_band_complaint_cross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn by tenure band and complaint on the cleaned sheet itself, with a warning for small groups."""
+    return _cleaned_sheet_reports(spark, data_dir).lifecycle_by_complaint("tenure_band")

@@ -7,6 +7,7 @@ from churnforge.plans.shared_sql import (
     IS_MOBILE_LOGIN,
     RAW,
     SNAPSHOT,
+    STAGE,
     STANDARD_PAYMENT,
     STANDARD_SPELLINGS,
     UPDATES,
@@ -145,3 +146,51 @@ SELECT tenure_band, count(DISTINCT customer_id) AS users, coalesce(sum(churn), 0
     avg(day_since_last_order) AS avg_days_since_order
 FROM cleaned WHERE tenure_band IS NOT NULL GROUP BY tenure_band
 """
+
+TENURE_BAND_COMPLAINT_CROSS = f"""{_WITH_CLEANED}
+SELECT tenure_band, complain, CASE complain WHEN 0 THEN '无投诉' WHEN 1 THEN '有投诉' END AS complaint_status,
+    count(DISTINCT customer_id) AS users, coalesce(sum(churn), 0)::BIGINT AS churned, avg(churn) AS churn_rate,
+    avg(order_count) AS avg_orders, if(users < 30, '小样本', '正常样本') AS sample_flag
+FROM cleaned WHERE tenure_band IS NOT NULL AND complain IS NOT NULL GROUP BY tenure_band, complain
+"""
+
+_WITH_VERSIONS = f"""
+WITH versions AS (
+    SELECT customer_id, {STAGE} AS stage, complain, churn, make_timestamp(epoch_us(exported_at)) AS moment
+    FROM {UPDATES}
+    WHERE customer_id IS NOT NULL AND exported_at IS NOT NULL AND complain IS NOT NULL AND churn IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY customer_id, exported_at ORDER BY update_id DESC) = 1
+    UNION ALL SELECT customer_id, {STAGE}, complain, churn, NULL FROM {SNAPSHOT}
+)"""
+
+CUSTOMER_HISTORY_JOB = f"""{_WITH_VERSIONS},
+    marked AS (
+        SELECT *, (stage, complain, churn)::VARCHAR AS state, state IS DISTINCT FROM lag(state) OVER along AS changed
+        FROM versions WINDOW along AS (PARTITION BY customer_id ORDER BY moment NULLS FIRST)
+    ),
+    numbered AS (
+        SELECT *, count_if(changed) OVER (PARTITION BY customer_id ORDER BY moment NULLS FIRST)::BIGINT AS period_number
+        FROM marked
+    ),
+    periods AS (
+        SELECT customer_id, period_number, stage, complain, churn,
+            first(moment ORDER BY moment NULLS FIRST) AS valid_from, count(*) AS versions
+        FROM numbered GROUP BY ALL
+    )
+SELECT * EXCLUDE (versions), lead(valid_from) OVER along AS valid_to, versions,
+    coalesce(churn = 1 AND lag(churn) OVER along = 0, false) AS newly_churned
+FROM periods WINDOW along AS (PARTITION BY customer_id ORDER BY period_number)
+"""
+
+DAILY_CHURN_TREND = f"""{_WITH_VERSIONS},
+    timed AS (SELECT * REPLACE (coalesce(moment, TIMESTAMP '0001-01-01') AS moment) FROM versions),
+    days AS (SELECT DISTINCT moment::DATE AS report_day FROM versions WHERE moment IS NOT NULL),
+    standing AS (
+        SELECT report_day, arg_max_null(stage, moment) AS stage, arg_max(churn, moment) AS churn,
+            arg_max(churn, moment) FILTER (moment::DATE < report_day) AS churn_before
+        FROM days JOIN timed ON moment::DATE <= report_day GROUP BY report_day, customer_id
+    )
+SELECT report_day, stage, count(*) AS users, sum(churn)::BIGINT AS churned, avg(churn) AS churn_rate,
+    count(*) FILTER (churn = 1 AND churn_before = 0) AS newly_churned
+FROM standing WHERE stage IS NOT NULL GROUP BY ALL
+"""

@@ -16,6 +16,11 @@ def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_dashboard(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "dashboard"))
 
 
+def metrics_api_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's JSON metrics response; returns it beside its figures."""
+    return jobs.respond_with_metrics(load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "metrics-response"))
+
+
 def dashboard_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the category table that each request is shown."""
     by_category = SegmentReports(load(spark, data_dir, _SNAPSHOT)).by_category()

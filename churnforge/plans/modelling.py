@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnforge.domain import CHURN, CUSTOMER_ID
+from churnforge.domain import CHURN, CUSTOMER_ID, SYNONYMS
 from churnforge.jobs import modelling as jobs
 from churnforge.jobs.features import build_matrix, learn_preprocessing, prepare_features
+from churnforge.jobs.model_audit import audit_model_run
 from churnforge.jobs.workflow import run_workflow
 from churnforge.ml import evaluation, explain, features, models, split
 from churnforge.ml.baselines import ClassBalance
+from churnforge.ml.drift import feature_drift
 from churnforge.ml.experiment import Experiment
 from churnforge.ml.models import FOREST, LOGISTIC, TREE
+from churnforge.operators.cleaning import replace_synonyms
 from churnforge.runtime.scratch import scratch_path
-from churnforge.sources.runs import Run, publish
+from churnforge.sources.runs import Run, publish, require_current_run
 from churnforge.sources.tables import load, table_path
 
 _SNAPSHOT, _RAW = "customer_snapshot", "raw_customers"
@@ -128,6 +131,26 @@ def score_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_customers(load(spark, data_dir, _RAW), model_run, scratch_path(spark, "scores"))
 
 
+def model_output_audit_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Compare the models, then audit the files that were delivered. A strict run stops on a failed check."""
+    snapshot, location = load(spark, data_dir, _SNAPSHOT), scratch_path(spark, "model-comparison")
+    jobs.compare_models(snapshot, location)
+    return audit_model_run(require_current_run(spark, location), snapshot.count(), scratch_path(spark, "audit"), strict)
+
+
+def retention_cutoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What contacting each test customer and all likelier ones achieves, and who is needed for a recall above 0.8."""
+    predictions = _trained(spark, data_dir, FOREST).held_out_predictions(FOREST)
+    return jobs.choose_cutoff(predictions, scratch_path(spark, "cutoff"))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the raw sheet has moved from the snapshot's."""
+    new = replace_synonyms(load(spark, data_dir, _RAW).distinct(), SYNONYMS)
+    sides = map(features.with_derived_features, (load(spark, data_dir, _SNAPSHOT), new))
+    return feature_drift(*sides, features.FEATURES)
+
+
 def churn_workflow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole workflow on the raw sheet; returns churn and predicted risk by lifecycle stage."""
     return run_workflow(spark, table_path(data_dir, _RAW), scratch_path(spark, "workflow"))

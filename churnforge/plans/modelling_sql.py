@@ -72,3 +72,31 @@ SELECT model, CASE WHEN model = 'baseline' THEN (SELECT avg(churn) FROM customer
     if(tp = 0, 0, tp / (tp + fp)) AS precision, if(tp = 0, 0, tp / (tp + fn)) AS churn_recall
 FROM outcomes
 """
+
+_SHARES = """(
+    SELECT {name} AS x, count_if(side = 'train') AS t, count_if(side = 'new') AS n,
+        t / nullif(sum(t) OVER (), 0) - n / nullif(sum(n) OVER (), 0) AS gap
+    FROM sides WHERE x IS NOT NULL GROUP BY x
+)"""
+_NULL_SHARES = """'{name}' AS feature,
+    (SELECT avg(({name} IS NULL)::INT) FROM sides WHERE side = 'train') AS train_null_share,
+    (SELECT avg(({name} IS NULL)::INT) FROM sides WHERE side = 'new') AS new_null_share"""
+_NUMBER_DRIFT = f"""SELECT {_NULL_SHARES},
+    coalesce(sum(n) FILTER (below = 0 OR above = 0), 0)::BIGINT AS unseen_rows, max(abs(gaps)) AS distance
+FROM (
+    SELECT n, sum(t) OVER (ORDER BY x) AS below, sum(t) OVER (ORDER BY x DESC) AS above,
+        sum(gap) OVER (ORDER BY x) AS gaps
+    FROM {_SHARES}
+)"""
+_TEXT_DRIFT = f"SELECT {_NULL_SHARES}, coalesce(sum(n) FILTER (t = 0), 0)::BIGINT, sum(abs(gap)) / 2 FROM {_SHARES}"
+
+FEATURE_DRIFT_REPORT = f"""
+WITH sides AS MATERIALIZED (
+    SELECT *, {_DERIVED} FROM (
+        SELECT 'train' AS side, * FROM {SNAPSHOT}
+        UNION ALL SELECT 'new', * REPLACE ({STANDARD_SPELLINGS}) FROM (SELECT DISTINCT * FROM {RAW})
+    )
+)
+{union(_NUMBER_DRIFT, _NUMBERS)}
+UNION ALL {union(_TEXT_DRIFT, _TEXTS)}
+"""

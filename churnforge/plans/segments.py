@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.domain import CUSTOMER_ID
 from churnforge.jobs import reporting as jobs
+from churnforge.jobs.custom import in_long_form, run_reports
 from churnforge.operators.aggregation import summarize, to_metric_rows
-from churnforge.reports import charts, measures, segments, topics
+from churnforge.reports import charts, custom, measures, segments, topics
 from churnforge.reports.segments import SegmentReports
 from churnforge.runtime.scratch import scratch_path
 from churnforge.sources.tables import load
@@ -112,3 +113,9 @@ def chart_fill_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_cashback_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted cells of the scatter of orders against cashback."""
     return charts.order_cashback_cells(load(spark, data_dir, _RAW))
+
+
+def custom_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run three reports from their definitions; returns one row for each report, group and metric."""
+    reports = run_reports(spark, data_dir, custom.EXAMPLES, scratch_path(spark, "custom-reports"))
+    return in_long_form(custom.EXAMPLES, reports)

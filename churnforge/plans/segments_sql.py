@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from churnforge.plans.shared_sql import RAW, SNAPSHOT, STAGE, STAGE_LIST, STAGED_SNAPSHOT, union
+from churnforge.plans.shared_sql import LISTINGS, RAW, SNAPSHOT, STAGE, STAGE_LIST, STAGED_SNAPSHOT, union
 from churnforge.reports.segments import PROFILE_FIELDS
 from churnforge.reports.topics import CROSS_DIMENSIONS, TOPIC_DIMENSIONS
 
@@ -163,3 +163,21 @@ SELECT order_count, floor(cashback_amount / 10) * 10 AS cashback_from, churn, co
     avg(cashback_amount) AS avg_cashback
 FROM {RAW} WHERE order_count IS NOT NULL AND cashback_amount IS NOT NULL AND churn IS NOT NULL GROUP BY ALL
 """
+
+CUSTOM_REPORT_JOB = f"""
+WITH groups(report, segment_1, segment_2, metrics, figures) AS (
+    SELECT 'premium_prices', province, category, ['products', 'avg_price', 'median_price'],
+        [count(product_id), avg(price), median(price)]
+    FROM {LISTINGS} WHERE province IN ('浙江', '江苏') AND price >= 1000 AND category IS NOT NULL
+    GROUP BY province, category
+    UNION ALL SELECT 'early_complainers', city_tier::VARCHAR, NULL, ['users', 'churned', 'churn_rate'],
+        [count(DISTINCT customer_id), sum(churn), avg(churn)]
+    FROM {SNAPSHOT} WHERE tenure <= 3 AND complain = 1 AND city_tier IS NOT NULL GROUP BY city_tier
+    UNION ALL SELECT 'price_spread', NULL, NULL, ['prices', 'min_price', 'max_price', 'std_price'],
+        [count(price), min(price), max(price), stddev_samp(price)]
+    FROM {LISTINGS}
+)
+SELECT report, segment_1, segment_2, unnest(metrics) AS metric, unnest(figures) AS value,
+    row_number() OVER (PARTITION BY report ORDER BY figures[1] DESC, segment_1, segment_2) AS sort_order
+FROM groups
+"""

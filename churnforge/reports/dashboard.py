@@ -29,6 +29,7 @@ CATEGORY_HEADERS = {"category": "偏好品类", "users": "用户数", "churn_rat
 DOWNLOAD_ALL, DOWNLOAD_ONE = "全品类用户数据.csv", "{selection}_品类筛选数据.csv"
 
 _HEADLINE_METRICS = ("users", "churned", "churn_rate", "avg_orders", "median_orders")
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
@@ -50,20 +51,36 @@ class DashboardReports:
         Ties go to the row that comes first in its report. A figure that cannot be had is null.
         """
         rows = stack(vars(self), "report")
-        metrics = [F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in _HEADLINE_METRICS]
         return rows.agg(
-            *metrics,
+            *_headline_figures(),
             _leader("category", "users", F.col(SORT_ORDER)).alias("largest"),
             _leader("stage", "churn_rate", domain.stage_order()).alias("riskiest"),
         )
 
 
+def _headline_figures() -> list[Column]:
+    """Aggregates that turn the rows of the overall report into columns."""
+    return [F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in _HEADLINE_METRICS]
+
+
 def _leader(segment: str, measure: str, place: Column) -> Column:
     """An aggregate for the segment with the greatest measure, together with that measure."""
     eligible = F.isnotnull(segment) & F.isnotnull(measure)
     return F.max_by(F.struct(segment, measure), F.when(eligible, F.struct(measure, -place)))
 
 
+def metrics_response(overall_metrics: DataFrame) -> DataFrame:
+    """One row with the figures of the four `CARDS`, and those cards as the JSON `response` of the metrics endpoint."""
+    cards = [
+        F.struct(F.lit(label).alias("label"), sentence(value).alias("value"), F.lit(note).alias("note"))
+        for label, value, note in CARDS
+    ]
+    body = F.struct(F.lit(True).alias("ok"), F.array(*cards).alias("metrics"))
+    answered = overall_metrics.agg(*_headline_figures()).withColumn("response", F.to_json(body, _WITH_NULLS))
+    counts = (F.col(name).cast("bigint") for name in ("users", "churned"))
+    return answered.select(*counts, "churn_rate", "avg_orders", "response")
+
+
 def elements(reports: DashboardReports) -> DataFrame:
     """The page's cards, filter options and risk sentence: `section, sort_order, label, value, note`."""
 
@@ -133,7 +150,7 @@ def category_responses(requests: DataFrame, by_category: DataFrame) -> DataFrame
     bodies = shown.groupBy("selection").agg(
         F.count("*").alias("row_count"),
         total("users").alias("users_total"),
-        F.to_json(records, {"ignoreNullFields": "false"}).alias("rows"),
+        F.to_json(records, _WITH_NULLS).alias("rows"),
     )
     answered = join_lookup(_resolve_choices(requests, shown), bodies, ["selection"], "left")
 

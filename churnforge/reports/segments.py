@@ -96,8 +96,8 @@ class SegmentReports:
     def behavior_by_churn(self) -> DataFrame:
         return _with_label(self._by([CHURN], *m.BEHAVIOR), CHURN, "churn_status", CHURN_STATUS)
 
-    def lifecycle_by_complaint(self) -> DataFrame:
-        report = self._by(["stage", "complain"], m.CHURNED, m.CHURN_RATE, m.AVG_ORDERS)
+    def lifecycle_by_complaint(self, grouping: str = "stage") -> DataFrame:
+        report = self._by([grouping, "complain"], m.CHURNED, m.CHURN_RATE, m.AVG_ORDERS)
         flagged = report.withColumn("sample_flag", sample_flag())
         return _with_label(flagged, "complain", "complaint_status", COMPLAINT_STATUS)
 

@@ -78,6 +78,7 @@ def test_a_merge_continues_from_the_one_before(run, spark):
         ("export-category-slices --input {data}/customer_snapshot.parquet", "slices"),
         ("prepare-features --input {data}/customer_snapshot.parquet --seed 1", "matrix"),
         ("compare-models --input {data}/customer_snapshot.parquet --choose logistic_regression", "model"),
+        ("retention-cutoff --input {data}/customer_snapshot.parquet --recall 0.5", "selected_customers"),
         ("stream-workbooks --input {data}/workbook_files.parquet", "register"),
         ("stream-quality --input {data}/customer_updates.parquet", "daily_quality"),
         ("stream-lifecycle --input {data}/customer_updates.parquet", "churn_by_lifecycle"),
@@ -94,6 +95,7 @@ def test_a_job_on_one_input(run, line, dataset):
     [
         ("respond-to-requests --input {data}/dashboard_requests.parquet", "responses"),
         ("answer-questions --input {data}/assistant_questions.parquet --wording earlier", "answers"),
+        ("customer-history --input {data}/customer_updates.parquet", "unacceptable_updates"),
         ("stream-clean --input {data}/customer_updates.parquet", "cleaned_updates"),
     ],
     ids=lambda value: value.split()[0],
@@ -112,10 +114,10 @@ def test_failures_give_a_message_and_status_one(small_dir, output, capsys):
     assert not Path(output).exists()
 
 
-@pytest.mark.parametrize(("name", "failure_count"), [("acceptance_report", 5), ("post_clean_checks", 5)])
-def test_a_strict_query_names_every_failed_check_with_its_subject(spark, small_dir, output, capsys, name, failure_count):
+@pytest.mark.parametrize("name", ["acceptance_report", "post_clean_checks"])
+def test_a_strict_query_names_every_failed_check_with_its_subject(spark, small_dir, output, capsys, name):
     failed = {f"{row[0]}.{row[1]}": row[2] for row in QUERIES[name](spark, small_dir).collect() if not row.passed}
-    assert len(failed) == failure_count
+    assert len(failed) == 5
     with pytest.raises(ChecksFailed) as stopped:
         QUERIES[name](spark, small_dir, strict=True)
     assert stopped.value.failures == failed

@@ -175,7 +175,8 @@ def test_the_refused_uploads_are_those_that_give_no_rows(spark, medium_dir):
         header, *records = csv_records(file["content"]) or [[]]
         return set(LAYOUTS[file["kind"]].headers) <= set(header) and len(header) in map(len, records)
 
-    expected = [("csv", file["file_id"]) for file in stored_uploads(medium_dir, "csv_files") if not gives_rows(file)] + [
+    expected = [("csv", file["file_id"]) for file in stored_uploads(medium_dir, "csv_files") if not gives_rows(file)]
+    expected += [
         ("xlsx", file["file_id"])
         for file in stored_uploads(medium_dir, "workbook_files")
         if not sheet_cells(file["content"], LAYOUTS[file["kind"]])[1]
@@ -188,7 +189,7 @@ def test_a_bare_header_and_an_unknown_kind_are_reasons_in_both_formats(spark, tm
         write_table(tmp_path / f"{table}.parquet", table, [upload(1, "products", bare), upload(2, "other", bare)])
     assert_same_rows(
         rows_of(ingestion.refused_uploads(spark, str(tmp_path)).select("file_format", "file_id", "reason")),
-        [(file_format, *refusal) for file_format in ("csv", "xlsx") for refusal in [(1, "no_rows"), (2, "unknown_kind")]],
+        [(extension, *refusal) for extension in ("csv", "xlsx") for refusal in [(1, "no_rows"), (2, "unknown_kind")]],
     )
 
 
@@ -221,7 +222,8 @@ def test_a_csv_sheet_agrees_with_ingestion_on_odd_numbers_and_reordered_columns(
     inbox.mkdir()
     (inbox / "a.csv").write_bytes(f'\n{HEADER}\n1,a,b,"c,\n""",12d,d,e\n\n2,a,b,,Infinity,NA,\n'.encode())
     reordered = ",".join(["extra", *reversed(PRODUCTS.headers)])
-    (inbox / "b[1].CSV").write_bytes(f'{reordered}\r\nx,e,d,"1,250",c,b,a,3\r\nx,e,d, 2.5 ,c,b,a,4.0'.encode("utf-8-sig"))
+    records = [reordered, 'x,e,d,"1,250",c,b,a,3', "x,e,d, 2.5 ,c,b,a,4.0"]
+    (inbox / "b[1].CSV").write_bytes("\r\n".join(records).encode("utf-8-sig"))
     sheet = rows_of(inputs.read_sheet(spark, str(inbox), PRODUCTS, "csv"))
     ingested = jobs.ingest_csv(uploads.read_folder(spark, str(inbox), "products", "csv"), PRODUCTS, output)
     assert_same_rows(sheet, rows_of(ingested.select(*PRODUCTS.names)))

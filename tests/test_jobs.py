@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from churnforge.jobs import catalogue, cleaning, dashboard, modelling, reporting
 from churnforge.jobs.workflow import run_workflow
+from churnforge.operators import profiling
 from churnforge.operators.checks import ChecksFailed
 from churnforge.plans import cleaning_sql, segments_sql
+from churnforge.plans.cleaning import iqr_outlier_report
 from churnforge.plans.shared_sql import STAGE
 from churnforge.reports import audit, charts
 from churnforge.reports.dashboard import category_rows
@@ -218,3 +220,28 @@ def test_the_workflow_resumes_where_it_stopped(spark, small_dir, tmp_path, outpu
     assert_same_rows(rows_of(run_workflow(spark, source, output)), rows_of(unbroken))
     quarantine = spark.read.parquet(resolve(spark, f"{output}/@current/accept/@current/quarantine"))
     assert {row.reason for row in quarantine.collect()} == {"missing_id", "repeated_id", "bad_label"}
+
+
+def test_the_workflow_finds_most_churners_without_flagging_everyone(spark, medium_dir, output):
+    summary = run_workflow(spark, table_path(medium_dir, RAW), output)
+    churners, flagged, found = summary.agg(*map(F.sum, ("test_churners", "high_risk_users", "churners_found"))).first()
+    assert found >= 0.7 * churners
+    assert found >= 0.4 * flagged
+
+
+def test_reports_from_shared_passes_equal_those_made_one_by_one(spark, awkward_dir, tmp_path):
+    raw, snapshot = load(spark, awkward_dir, RAW), load(spark, awkward_dir, SNAPSHOT)
+    cleaned = cleaning.audited_clean(raw, str(tmp_path / "clean"))
+    reporting.report_segments(snapshot, str(tmp_path / "segments"))
+    expected = {
+        ("clean", "quality_before"): profiling.quality_report(raw),
+        ("clean", "quality_after"): profiling.quality_report(cleaned),
+        ("clean", "frequencies"): profiling.value_counts(raw, audit.SPELLING_COLUMNS),
+        ("clean", "churn_rate"): raw.agg(F.bround(F.avg("churn"), 4)),
+        ("clean", "outliers"): iqr_outlier_report(spark, awkward_dir),
+        ("segments", "overall_metrics"): SegmentReports(snapshot).overall(),
+        ("segments", "churn_by_category"): SegmentReports(snapshot).by_category(),
+        ("segments", "distributions"): SegmentReports(snapshot).distributions(),
+    }
+    for (job, name), report in expected.items():
+        assert_same_rows(rows_of(require_current_run(spark, str(tmp_path / job)).read_csv(name)), rows_of(report))

@@ -187,7 +187,7 @@ def test_a_baseline_that_finds_churners_and_rising_importances_are_noticed(spark
     assert failed_checks(evaluation.importance_checks(importances)) == {"importance_out_of_order": 1}
 
 
-def test_the_risk_list_and_the_ranking_are_those_of_the_trained_model(spark, experiment, predictions, medium_dir, output):
+def test_risk_list_and_ranking_are_those_of_the_trained_model(spark, experiment, predictions, medium_dir, output):
     snapshot = load(spark, medium_dir, "customer_snapshot")
     at_risk = predictions[TREE].query("split == 'test' and predicted_churn == 1")
     expected = at_risk.sort_values(["churn_probability", "customer_id"], ascending=[False, True]).index
@@ -196,6 +196,7 @@ def test_the_risk_list_and_the_ranking_are_those_of_the_trained_model(spark, exp
 
     tree = experiment.models[TREE]
     ranking = jobs.rank_features(snapshot, output, TREE).select("feature", "importance")
-    assert_same_rows(rows_of(ranking), zip(tree.preprocessor.names, tree.classifier.featureImportances.toArray().tolist()))
+    importances = tree.classifier.featureImportances.toArray().tolist()
+    assert_same_rows(rows_of(ranking), zip(tree.preprocessor.names, importances))
     written = read_csv_output(require_current_run(spark, output).path("feature_importance"))
     assert [int(row["sort_order"]) for row in written] == list(range(1, 37))

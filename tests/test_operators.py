@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnforge.operators import checks, cleaning, ordering, outliers, profiling
 from churnforge.operators.aggregation import Cube, Measure, summarize
 from churnforge.operators.duplicates import count_copies
-from churnforge.operators.joins import join_lookup
+from churnforge.operators.joins import frequent_keys, join_lookup
 from churnforge.operators.ordering import descending
 from churnforge.operators.quantiles import Histogram
 from churnforge.operators.reshape import literal_table
@@ -18,7 +18,7 @@ from churnforge.operators.selection import count_matches, nan_to_null
 from churnforge.runtime import limits
 from tests.support.awkward_tables import HARD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.settings import session_settings
+from tests.support.settings import LOWEST_LIMITS, session_settings
 
 
 def largest_task(df):
@@ -195,3 +195,18 @@ def test_stopping_on_checks_names_every_failure(skewed):
 def test_a_literal_table_keeps_its_values(spark):
     rows = [(text, 0.1 + 0.2, 2**62 + 1) for text in [*HARD_TEXTS, None]]
     assert rows_of(literal_table(spark, rows, "text string, number double, id bigint")) == rows
+
+
+def test_every_key_above_a_fair_share_is_split_however_many_there_are(spark):
+    rows = spark.range(1200 * 20 + 500).selectExpr("if(id < 1200 * 20, id % 1200, id) AS key")
+    with session_settings(spark, {**LOWEST_LIMITS, "spark.sql.shuffle.partitions": "2000"}):
+        assert sorted(rows_of(frequent_keys(rows, "key", "parts"))) == [(key, 4) for key in range(1200)]
+
+
+@pytest.mark.usefixtures("beyond_limits")
+def test_running_totals_carry_across_ranges_and_start_again_in_each_group(spark):
+    rows = spark.range(400).selectExpr("id", "nullif(id % 5 = 0, true) AS team", "nullif(id % 7, 3) AS points")
+    summed = rows_of(ordering.running_totals(rows, [descending("id")], {"so_far": "points"}, ["team"]))
+    assert len(summed) == 400
+    for own_id, team, _, so_far in summed:
+        assert so_far == sum(row[2] or 0 for row in summed if row[1] == team and row[0] >= own_id)
