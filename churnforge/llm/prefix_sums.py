@@ -1,6 +1,6 @@
 """Running totals along a random order, in groups of any size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.operators.joins import join_lookup
@@ -24,7 +24,7 @@ def prefix_sums(items: DataFrame) -> DataFrame:
     fraction = F.col("key") / 2.0**64 + 0.5
     ranged = join_lookup(items, range_counts, ["group"]).withColumn("range", F.floor(fraction * F.col("ranges")))
 
-    def total_before(order: str, *within: str):
+    def total_before(order: str, *within: str) -> Column:
         earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("weight").over(earlier), F.lit(0))
 

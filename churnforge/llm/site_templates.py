@@ -55,10 +55,10 @@ def find_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) ->
     counted = occurrences.agg(
         F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.bool_or("in_article").alias("in_article")
     )
-    recurs = F.col("pages") >= rules.min_pages
     # Subtrees that do not recur matter only for the amount of text in their slot.
-    counted = counted.groupBy("host", "slot", F.when(recurs, F.struct("digest", "pages", "in_article")).alias("recurring"))
-    counted = materialize(counted.agg(F.sum("chars").alias("chars")), "subtree-counts")
+    if_recurring = F.when(F.col("pages") >= rules.min_pages, F.struct("digest", "pages", "in_article"))
+    merged = counted.groupBy("host", "slot", if_recurring.alias("recurring"))
+    counted = materialize(merged.agg(F.sum("chars").alias("chars")), "subtree-counts")
     recurring_text = F.sum(F.when(F.col("recurring").isNotNull(), F.col("chars"))) / F.sum("chars")
     slots = counted.groupBy("host", "slot").agg((recurring_text >= rules.rotating_text_share).alias("rotates"))
 

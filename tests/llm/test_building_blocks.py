@@ -61,8 +61,8 @@ def test_components_equal_union_find(spark, shape):
 
 @pytest.mark.usefixtures("beyond_limits")
 def test_prefix_sums_run_through_all_ranges_of_a_group(spark):
-    items = spark.range(900).selectExpr("nullif(least(id % 9, 2), 1) AS group", "xxhash64(id) AS key", "id % 7 AS weight")
-    rows = rows_of(prefix_sums(items))
+    items = spark.range(900).selectExpr("nullif(least(id % 9, 2), 1)", "xxhash64(id)", "id % 7")
+    rows = rows_of(prefix_sums(items.toDF("group", "key", "weight")))
     assert len(rows) == 900
     for group in (0, None, 2):
         _, weights, before = zip(*sorted(row[1:] for row in rows if row[0] == group))

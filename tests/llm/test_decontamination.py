@@ -15,8 +15,8 @@ def test_hits_ignore_case_and_punctuation_and_are_cut_out(spark):
         "ten eleven, a short item, a short item",
         None,
     ]
-    benchmark = frame(spark, [(10, QUESTION), (9, QUESTION), (9, QUESTION), (None, "Short item"), (3, "?"), (4,)], ITEMS)
-    found = find_contamination(frame(spark, enumerate(texts)), benchmark)
+    items = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (None, "Short item"), (3, "?"), (4, None)]
+    found = find_contamination(frame(spark, enumerate(texts)), frame(spark, items, ITEMS))
     assert "Exchange" not in plan_of(found)
     assert sorted(rows_of(found.drop("text"))) == [
         (0, 12, 10, [{"start": 1, "stop": 11}], ["10", "9"], "Größe: ! Rest."),
@@ -40,6 +40,7 @@ def test_a_benchmark_beyond_the_broadcast_limit_is_taken_in_parts(spark):
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = with_clashes(frame(spark, [(None, QUESTION), (1, "clean")] * 2), "n_hit")
     benchmark = with_clashes(frame(spark, [(1, QUESTION)], ITEMS))
-    assert sorted(row["n_hit"] for row in assert_clashes_pass_through(find_contamination(docs, benchmark))) == [0, 0, 11, 11]
+    rows = assert_clashes_pass_through(find_contamination(docs, benchmark))
+    assert sorted(row["n_hit"] for row in rows) == [0, 0, 11, 11]
     assert_same_rows(rows_of(drop_contaminated(docs, benchmark)), rows_of(docs.where("doc_id = 1")))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4

@@ -23,7 +23,8 @@ def test_every_source_gets_its_exact_budget_in_epochs(spark):
     assert words == {None: 300, "web": round(9700 * 4 / 7), "books": round(9700 * 3 / 7)}
     assert sum(row.text != ROWS[row.doc_id][1] for row in mixed) == 2
     repeats = Counter(row.doc_id for row in mixed)
-    assert {(SOURCES[doc_id], count) for doc_id, count in repeats.items()} == {("web", 1), ("books", 2), ("books", 3), (None, 3)}
+    epochs = {(SOURCES[doc_id], count) for doc_id, count in repeats.items()}
+    assert epochs == {("web", 1), ("books", 2), ("books", 3), (None, 3)}
     assert 120 < sum(doc_id < 175 for doc_id in repeats) < 160
 
 
@@ -41,7 +42,8 @@ def test_a_budget_beyond_all_epochs_takes_all_epochs(spark):
 
 
 def test_repeated_rows_share_the_cut_and_clashing_columns_pass(spark):
-    docs = with_clashes(frame(spark, [(None, prose(1, 10), "a")] * 3 + [(1, None, "a"), (2, " ", "b")], SOURCED), "size")
+    given = [(None, prose(1, 10), "a")] * 3 + [(1, None, "a"), (2, " ", "b")]
+    docs = with_clashes(frame(spark, given, SOURCED), "size")
     rows = assert_clashes_pass_through(plan_mix(docs, repeating_weights(1), share=0.55))
     assert sorted((row["size"], row["taken"]) for row in rows) == [(0, 0)] * 2 + [(10, 5)] * 3
     mixed = mix_sources(docs, repeating_weights(1))

@@ -16,7 +16,8 @@ TRIGRAMS = NearDuplicates(shingle_words=3, threshold=0.85)
 def assert_like_brute_force(spark, texts, similarity) -> int:
     """Returns the number of groups."""
     random.Random(1).shuffle(texts)
-    expected = brute_force.near_duplicate_groups(dict(enumerate(texts)), similarity.shingle_words, str(similarity.threshold))
+    width, threshold = similarity.shingle_words, str(similarity.threshold)
+    expected = brute_force.near_duplicate_groups(dict(enumerate(texts)), width, threshold)
     assert_same_rows(rows_of(group_near_duplicates(frame(spark, enumerate(texts)), similarity).drop("text")), expected)
     return sum(row[-1] for row in expected)
 
@@ -57,7 +58,7 @@ def test_one_row_of_each_group_stays_with_null_ids_repeated_rows_and_clashing_co
     grouped = assert_clashes_pass_through(group_near_duplicates(docs))
     assert_same_rows(
         [(row["doc_id"], row["component_id"], row["kept"]) for row in grouped],
-        [(None, 5, False), (7, 5, False), *[(5, 5, True)] * 3, *[(None, None, True)] * 2, *[(n, n, True) for n in (1, 2, 3)]],
+        [(None, 5, False), (7, 5, False), *[(own, own, True) for own in (5, 5, 5, None, None, 1, 2, 3)]],
     )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -56,7 +56,8 @@ def test_context_decides_what_is_redacted(spark, detector):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, detector):
     draw = random.Random(5)
-    pieces = [*"aZ_%+-.@@. ()é😀\n0159", "255", "256", "0007", "1.2.", "b.c", "4111111111111111", "+49 30 ", "4242 4242 "]
+    pieces = [*"aZ_%+-.@@. ()é😀\n0159", "255", "256", "0007", "1.2.", "b.c"]
+    pieces += ["4111111111111111", "+49 30 ", "4242 4242 "]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "1.2.3.999.1.1.1", "é a@b.cd 10.0.0.1, " * 400]
     for row in find_personal_data(frame(spark, enumerate(texts)), detector).collect():

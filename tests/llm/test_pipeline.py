@@ -20,7 +20,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     junk = dict(enumerate([*ODD_TEXTS, prose(500, 200).upper(), prose(501, 200).replace(" ", "$$$ ")], 100))
     copies = {200: texts[1], 201: edited(texts[2], 2, 0)}
     leaks = {300: f"{prose(600, 100)} {question}"}
-    rows = [(n, text, [None, "en"][n % 2], [None, "a", "b"][n % 3]) for n, text in (texts | junk | copies | leaks).items()]
+    texts |= junk | copies | leaks
+    rows = [(n, text, [None, "en"][n % 2], [None, "a", "b"][n % 3]) for n, text in texts.items()]
     write_table(tmp_path, "benchmark", [(1, question), (None, None)], BENCHMARK)
     data_dir = write_table(tmp_path, "documents", [*rows, rows[3], (None, prose(700, 200), "en", "a")])
 

@@ -52,7 +52,7 @@ def test_the_word_histogram_needs_a_long_text_and_a_known_language(spark, refere
 
 
 def test_without_references_the_base_rules_decide(spark):
-    docs = with_clashes(frame(spark, [(0, CLEAN.upper()), (1, prose(1, 19)), (2, "spam " * 50), (3,)], LABELLED), "kept")
+    docs = with_clashes(frame(spark, enumerate([CLEAN.upper(), prose(1, 19), "spam " * 50, None]), LABELLED), "kept")
     assert learn_references(docs) == []
     rows = assert_clashes_pass_through(judge_quality(docs, []))
     assert [(row["kept"], row["class_distance"]) for row in rows] == [(True, None), *[(False, None)] * 3]

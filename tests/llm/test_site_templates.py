@@ -5,7 +5,6 @@ import pytest
 from churnforge.llm.html_tree import Page
 from churnforge.llm.site_templates import extract_main_text, find_templates
 from tests.llm.corpora import assert_clashes_pass_through, edited, frame, prose, with_clashes
-from tests.support.compare import rows_of
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -19,7 +18,8 @@ def unmarked_page(number: int, site: int) -> str:
     """Nothing in its markup tells the article from the rest. Five adverts take turns."""
     return (
         f"<div class=a><div>Home</div><div>{prose(site, 5)}</div></div><div class=b>{prose(900 + number % 5, 25)}</div>"
-        f"<div class=c{number}><p>{prose(100 + number, 50)}<p>{prose(200 + number, 30)}</div><div>{prose(site, 40)}</div>"
+        f"<div class=c{number}><p>{prose(100 + number, 50)}<p>{prose(200 + number, 30)}</div>"
+        f"<div>{prose(site, 40)}</div>"
     )
 
 
@@ -38,15 +38,16 @@ def test_inside_an_article_only_what_nearly_every_page_has_goes(spark):
     def body(number):
         return [prose(number, 60), *["A much quoted line."] * (number % 3 > 0)]
 
-    pages = [(f"http://a.example/{n}", f"<article><p>{'<p>'.join(body(n))}<p>Sign up today!</article>") for n in range(30)]
+    pages = [(f"http://a.example/{n}", f"<article><p>{'<p>'.join(body(n))}<p>Sign up!</article>") for n in range(30)]
     assert texts_of(spark, pages) == ["\n".join(body(number)) for number in range(30)]
 
 
 def test_copies_and_near_copies_of_an_article_are_no_template(spark):
     story = prose(1, 200)
     copies = [(f"http://a.example/{n}", f"<div class=ad>{n}</div><div><p>{story}</div>") for n in range(9)]
-    near = [(f"http://b.example/{n}", f"<article><p>{story}<p>{edited(prose(2, 20), 1, n)}</article>") for n in range(9)]
-    assert texts_of(spark, copies + near) == [story] * 9 + [f"{story}\n{edited(prose(2, 20), 1, n)}" for n in range(9)]
+    endings = [edited(prose(2, 20), 1, n) for n in range(9)]
+    near = [("http://b.example/", f"<article><p>{story}<p>{ending}</article>") for ending in endings]
+    assert texts_of(spark, copies + near) == [story] * 9 + [f"{story}\n{ending}" for ending in endings]
 
 
 MARKED = {

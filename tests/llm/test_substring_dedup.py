@@ -6,7 +6,7 @@ from churnforge.llm import substring_dedup
 from churnforge.llm.substring_dedup import remove_repeats, repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpora import assert_clashes_pass_through, frame, prose, with_clashes
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 
 
 def assert_like_brute_force(spark, texts, k):

@@ -20,7 +20,8 @@ def test_a_block_spreads_to_all_aliases_but_those_explicitly_allowed(spark, requ
     if limits:
         request.getfixturevalue(limits)
     hops = [f"http://hop{number}.example/" for number in range(6)]
-    redirects = [*zip(hops, hops[1:]), ("HTTPS://HOP5.example:443?utm_source=x#top", "http://www.spam.example/never-crawled")]
+    redirects = list(zip(hops, hops[1:]))
+    redirects += [("HTTPS://HOP5.example:443?utm_source=x#top", "http://www.spam.example/never-crawled")]
     redirects += [("http://good.example/a", hops[2]), ("http://behind.example/", "http://good.example/a")]
     redirects += [("http://a.example/", "http://b.example/"), ("http://b.example/", "http://a.example/")]
     redirects += [(None, hops[0]), ("no scheme", hops[0]), ("http://self.example/", "http://self.example/")]
@@ -31,7 +32,8 @@ def test_a_block_spreads_to_all_aliases_but_those_explicitly_allowed(spark, requ
         **dict.fromkeys(["http://hop0.example/?page=2", "http://nospam.example/", "http://a.example/"], (None, ALLOW)),
         **dict.fromkeys([None, "no scheme", "http://self.example/", "http://" + "a." * 50_000], (None, ALLOW)),
     }
-    judged = judge_urls(frame(spark, zip(expected), "url string"), rule_table(spark, RULES), frame(spark, redirects, ALIASES))
+    pages = frame(spark, zip(expected), "url string")
+    judged = judge_urls(pages, rule_table(spark, RULES), frame(spark, redirects, ALIASES))
     assert_native(judged)
     assert_same_rows(rows_of(judged.select("url", "rule", "verdict")), [(url, *it) for url, it in expected.items()])
 
@@ -59,10 +61,12 @@ def test_links_resolve_as_in_the_standard_library(spark):
 
 
 def test_repeated_rows_clashing_columns_and_no_rules(spark):
-    pages = with_clashes(frame(spark, [("http://spam.example/",), ("http://b.example/",)] * 2, "url string"), "host", "rule")
+    urls = ["http://spam.example/", "http://b.example/"] * 2
+    pages = with_clashes(frame(spark, zip(urls), "url string"), "host", "rule")
     rules, aliases = with_clashes(rule_table(spark, RULES)), with_clashes(frame(spark, [], ALIASES))
     rows = assert_clashes_pass_through(judge_urls(pages, rules, aliases))
-    assert sorted((row["host"], row["verdict"]) for row in rows) == [("b.example", ALLOW)] * 2 + [("spam.example", BLOCK)] * 2
+    verdicts = sorted((row["host"], row["verdict"]) for row in rows)
+    assert verdicts == [("b.example", ALLOW)] * 2 + [("spam.example", BLOCK)] * 2
     assert_same_rows(rows_of(drop_blocked(pages, rules, aliases)), rows_of(pages.where("url LIKE '%b.example/'")))
     assert drop_blocked(pages, rule_table(spark, []), aliases).count() == 4
 
