@@ -17,15 +17,15 @@ _BASES_KEPT = 4
 _MOST_LISTED = 500
 
 
-def read_live_table(spark: SparkSession, location: str) -> DataFrame:
-    """The current row of every key of the `LiveTable` at a location."""
+def read_live_table(spark: SparkSession, location: str, key_filter: str = "true") -> DataFrame:
+    """The current row of every key of the `LiveTable` at a location, or of the keys that meet a SQL condition."""
     run = require_current_run(spark, location)
-    base = run.read_table(_BASE)
+    base = run.read_table(_BASE).where(key_filter)
     if not run.has(_CHANGES):
         return base
     key = run.read_document(_KEY)
     changes = spark.read.schema(f"{base.schema.toDDL()}, {_BATCH} bigint").parquet(run.path(_CHANGES))
-    latest = latest_per_key(changes, key, [_BATCH]).drop(_BATCH)
+    latest = latest_per_key(changes.where(key_filter), key, [_BATCH]).drop(_BATCH)
     unchanged = base.join(latest, [base[name].eqNullSafe(latest[name]) for name in key], "left_anti")
     return unchanged.unionByName(latest)
 
@@ -50,14 +50,15 @@ class LiveTable:
         return read_live_table(self.spark, self.location)
 
     def read_touched(self, changed: DataFrame) -> DataFrame:
-        """The current rows that agree with a changed one in the key's first column, a whole number or second.
+        """The current rows that agree with a changed one in the key's first column, which is a whole number.
 
         A batch that touches more values than a filter should list gets the whole table.
         """
-        leading, data_type = self.key[0], dict(changed.dtypes)[self.key[0]]
-        touched = changed.selectExpr(f"bigint({leading})").distinct().take(_MOST_LISTED + 1)
-        listed = ", ".join(f"{data_type}({value})" for (value,) in touched) or "NULL"
-        return self.read() if len(touched) > _MOST_LISTED else self.read().where(f"{leading} IN ({listed})")
+        touched = changed.select(self.key[0]).distinct().take(_MOST_LISTED + 1)
+        if len(touched) > _MOST_LISTED:
+            return self.read()
+        listed = ", ".join(str(value) for (value,) in touched)
+        return read_live_table(self.spark, self.location, f"{self.key[0]} IN ({listed or 'NULL'})")
 
     def replace(self, rows: DataFrame) -> None:
         """Publish a new base, and remove the oldest of those that this very object has published."""

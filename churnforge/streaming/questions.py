@@ -26,13 +26,14 @@ def count_intents(questions: DataFrame, streams: Streams) -> LiveTable:
         .groupBy(*_HOURLY, "username")
         .agg(F.count("*").alias("questions"))
     )
-    askers = LiveTable(streams.spark, streams.path("hourly_askers"), [*_HOURLY, "username"])
+    askers = LiveTable(streams.spark, streams.path("hourly_askers"), ["hour_seconds", "intent", "username"])
     hourly = LiveTable(streams.spark, streams.path("hourly_intents"), _HOURLY)
 
     def recount(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            askers.upsert(changed, batch)
-            counts = askers.read_touched(changed).groupBy(*_HOURLY)
+        # Parquet can skip rows by a number, but not by a timestamp as Spark stores it.
+        with cached(changed.withColumn("hour_seconds", F.unix_seconds("hour_start"))) as numbered:
+            askers.upsert(numbered, batch)
+            counts = askers.read_touched(numbered).groupBy(*_HOURLY)
         hourly.upsert(counts.agg(F.sum("questions").alias("questions"), F.count("username").alias("askers")), batch)
 
     streams.on_change("hourly_intents", per_asker, recount)

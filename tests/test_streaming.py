@@ -172,7 +172,7 @@ def test_a_live_table_keeps_the_latest_row_through_replays_and_compaction(spark,
 
 
 def test_a_small_batch_neither_rewrites_nor_reads_the_whole_table(spark, output, capsys):
-    rows = spark.range(100_000).selectExpr("timestamp_seconds(id % 100 * 3600) AS hour", "id", "xxhash64(id) AS value")
+    rows = spark.range(100_000).selectExpr("id % 100 AS hour", "id", "xxhash64(id) AS value")
     table, changed = LiveTable(spark, output, ["hour", "id"]), rows.where("id IN (3, 97)")
     for batch, changes in enumerate([rows, *[changed] * 20]):
         table.upsert(changes, batch)
