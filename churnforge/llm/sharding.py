@@ -5,6 +5,8 @@ a task's memory. The second gathers each bucket, shuffles it by Fisher-Yates and
 buckets are a uniform random permutation, and the shards are consecutive stretches of it.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from churnforge.functions.values import total
 from churnforge.operators.joins import Lookup
 from churnforge.runtime.scratch import checkpoint
 
-BUCKET_BYTES = 16 * 1024 * 1024
+BUCKET_BYTES = 128 * 1024 * 1024
 
-_MIN_BUCKETS = 32
+# Smaller buckets suit small executors, and are used for as long as they do not make too many tasks.
+_SMALL_BUCKET_BYTES = 16 * 1024 * 1024
+_MIN_BUCKETS, _MAX_SMALL_BUCKETS = 32, 16_384
 # What a record takes in a bucket beside its values.
 _RECORD_OVERHEAD_BYTES = 128
 _COPIES_PER_BLOCK = 10_000
@@ -24,8 +28,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     """Add each row's `shard`, from 0, and its `slot` in the shard, gapless from 0.
 
     The shards' row counts are at most one apart. The same rows, seed and bucket size give the same order, however
-    the input is partitioned. Every bucket is one task and holds about `bucket_bytes`; raise that with the
-    executors' memory, to keep the number of tasks down on a large corpus.
+    the input is partitioned. Every bucket is one task and holds at most about `bucket_bytes`; the task needs
+    several times that in memory.
 
     No column is required, and any may be null. Repeated rows all stay and are scattered independently. With fewer
     rows than shards, some shards are empty; no rows give no rows.
@@ -38,7 +42,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     size = F.sum(F.octet_length(as_text) + _RECORD_OVERHEAD_BYTES)
     census = checkpoint(keyed.groupBy("key").agg(F.count("*").alias("copies"), size.alias("size")))
     row_count, total_bytes = census.agg(total("copies"), total("size")).first()
-    buckets = max(_MIN_BUCKETS, -(-total_bytes // bucket_bytes))
+    small_buckets = min(math.ceil(total_bytes / _SMALL_BUCKET_BYTES), _MAX_SMALL_BUCKETS)
+    buckets = max(_MIN_BUCKETS, small_buckets, math.ceil(total_bytes / bucket_bytes))
 
     distinct_keys = _key_copies_apart(keyed, Lookup(census.where("copies > 1").select("key"), ["key"]))
     scattered = distinct_keys.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
