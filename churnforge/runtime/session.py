@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests run in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside the block, as far as the session has made no choice."""
+    added = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in added.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

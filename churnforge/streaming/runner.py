@@ -1,8 +1,7 @@
 """Reading a feed, and running streams so that they can stop and resume."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from churnforge.operators.selection import nan_to_null
 from churnforge.runtime import files
-from churnforge.runtime.session import is_local
+from churnforge.runtime.session import is_local, session_defaults
 from churnforge.schema import TABLES
 from churnforge.sources.inputs import locate
 
@@ -92,13 +91,12 @@ class Streams:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.path(f"progress/{name}"))
-        with _STARTING, _state_defaults(self.spark):
+        with _STARTING, session_defaults(self.spark, _state_defaults(self.spark)):
             self.queries.append(writer.start())
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the streams that start inside the block, as far as the session has made no choice.
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream that starts.
 
     Every shuffle partition of a stream is a state store of its own, and adaptive execution cannot merge them.
     On one machine, Spark's default of 200 would spend more time on stores than on rows.
@@ -106,11 +104,4 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = dict(_STATE_ON_DISK)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    added = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in added.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+    return defaults
