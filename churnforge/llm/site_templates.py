@@ -3,11 +3,12 @@
 One pass hashes the subtrees of every page. Spark counts on how many pages of its host each subtree stands, and
 those that recur are the host's template. A second pass deletes them. Counting cannot find what differs on every
 page, such as reader comments, nor anything on a host with a page or two; for those, what is left goes through
-the page's own markup: `nav`, `aside`, `form`, class names like `comments`, and `article` or `main`.
+the page's own markup: `nav`, `aside`, `form`, class names like `comments`, `article`, `main` and the title.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +123,24 @@ def _read_markup(page: Page) -> tuple[set[int], set[int]]:
     return in_article - other or _blocks_of(by_role[MAIN]) - other, other
 
 
+def _unmarked_article(page: Page, remaining: set[int]) -> set[int]:
+    """The article among the remaining blocks of a page that marks none.
+
+    Blocks of nothing but links are menus. If an element around the title holds most of the other text, the article
+    is that element, and whatever stands elsewhere in the same slots of the layout.
+    """
+    titles = _blocks_of([tree for tree in page.subtrees if tree.tag == "h1"]) & remaining
+    prose = {block for block in remaining if not page.links[block]} | titles
+    before = list(accumulate((len(text) * (block in prose) for block, text in enumerate(page.blocks)), initial=0))
+    title = min(titles, default=-1)
+    # Subtrees are listed as they close, so the innermost comes first.
+    for holder in page.subtrees:
+        if holder.first <= title < holder.stop - 1 and 2 * (before[holder.stop] - before[holder.first]) > before[-1]:
+            slots = {tree.slot for tree in page.subtrees if holder.first <= tree.first and tree.stop <= holder.stop}
+            return prose & _blocks_of([tree for tree in page.subtrees if tree.slot in slots])
+    return prose
+
+
 def _outline(documents: list[bytes]) -> pa.Array:
     """Each page's distinct subtrees, and as `content` a hash that pages with the same main text share."""
     contents, counts, rows = [], [], []
@@ -149,7 +168,7 @@ def _extract(use_markup: bool, documents: list[bytes], templates: pa.Array) -> p
             article, other = _read_markup(page)
             if 2 * _size(page, repeated & article) > _size(page, article):
                 repeated -= article
-            wanted = article or {block for block in wanted - other if not page.links[block]}
+            wanted = article or _unmarked_article(page, wanted - other - repeated)
         texts.append("\n".join(page.blocks[block] for block in sorted(wanted - repeated)))
         template_sizes.append(_size(page, repeated))
     return struct_array(text=pa.array(texts, pa.string()), n_template_chars=np.array(template_sizes))

@@ -57,6 +57,9 @@ MARKED = {
     "<div>x</div><article><header><h1>Title</h1><p>by</header><p>text</article><div>y</div>": "Title\ntext",
     "<main><article>text</article><section id=comments><article>a long reader's comment</article></section>": "text",
     "<form><div class=page-sidebar><h1>Title</h1><p>all of the text</div></form>": "Title\nall of the text",
+    "<div class=a><h1><a href=/>T</a></h1><p>the long story</div><div class=b>hi</div><div class=a><p>ends": (
+        "T\nthe long story\nends"
+    ),
     "<ul><li><a href=/>Home</a> |<li><a href=/b>B</a></ul><p>see <a href=/c>this</a>": "see this",
     "<p>a<b>b</b> \n\t c <span class=ad>x<span>y</span></span>d<br>e": "ab c d\ne",
     "<p>a <svg><path d=1></path><text>t</text></svg> b": "a b",
