@@ -205,6 +205,7 @@ def features(candidate: Column) -> Column:
         candidate["well_formed"],
         F.length(value),
         *(_count(value, characters) for characters in ("0-9", "a-z", "A-Z", " ", ".", "/-", r"\[({<@")),
+        F.size(F.array_distinct(F.regexp_extract_all(value, F.lit("[ ./-]"), 0))),
         value.rlike("(?i) dot "),
     ]
     of_context = [

@@ -55,7 +55,7 @@ _HARMLESS = {
     "time": ["20##-0!-1# 1#:##:##", "1#:##:##", "!#:##:##:##", "starts at !.##"],
     "version": ["!.##.###.####", "!##.!##.!##.!#", "!#.!#.!.!##", "3##.4##.5##.6##"],
     "amount": ["!.###.###", "!.########", "!#.######", "! ### ### ###", "!###### km", "!######## views", "+!# ### ##"],
-    "series": ["978-!-##-######-#", "! ! !# !# !# !##"],
+    "series": ["978-!-##-######-#", "! ! !# !# !# !##", "!#.### !#.## !.### !#.#", "!##-#### !##.# !#.###"],
     "name": ["%%%%%%%#-%%%%-4%%%-a%%%-%%%%%%%%%%%%", "~~~~~/~~~~/20##/~~~~~~", "~~~~~_~~~~~~~_v#_~~~~"],
     "phrase": ["~~~~~-~~~-~~~~~~-20##", "look at ~~~~.~~~~~", "abc::def"],
 }

@@ -32,6 +32,7 @@ SENTENCES = {
     "Her card 4000 1234 5678 9011 expired": "Her card [CARD] expired",
     "Pay with 4242-4242-4242-4242.": "Pay with [CARD].",
     "Seen on 192.0.2.17 and 2001:db8::8a2e:370": "Seen on [IP] and [IP]",
+    "At +1 (843) 555-7672 170.106.47.218 then": "At [PHONE] [IP] then",
     "It says 219-09-9999 there": "It says [SSN] there",
     "Send it to FR14 2004 1010 0505 0001 3M02 606 soon": "Send it to [IBAN] soon",
     'with token = "0123456789abcdef0123456789abcdef01234567" set': 'with token = "[SECRET]" set',
