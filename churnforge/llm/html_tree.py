@@ -136,6 +136,7 @@ class Page:
     def _close(self) -> str:
         subtree = self._open.pop()
         self._open_tags[subtree.tag] -= 1
+        self._in_link = False
         if len(self._open) < self._muted_depth:
             self._muted_count = 0
         subtree.stop = len(self.blocks)

@@ -106,21 +106,22 @@ def _size(page: Page, blocks: set[int]) -> int:
 
 def _read_markup(page: Page) -> tuple[set[int], set[int]]:
     """The blocks that the page marks as its article, if any, and those that it marks as something else."""
-    by_role = {role: [tree for tree in page.subtrees if tree.role == role] for role in (ARTICLE, MAIN, CHROME)}
-    in_article = _blocks_of(by_role[ARTICLE])
-    headings = _blocks_of([tree for tree in page.subtrees if tree.tag in ("h1", "h2")])
-    cores = [tree for tree in page.subtrees if tree.tag == "h1" or tree.role == MAIN]
+    titles = [tree for tree in page.subtrees if tree.tag == "h1"]
+    cores = titles + [tree for tree in page.subtrees if tree.role == MAIN]
 
     def is_layout(tree: Subtree) -> bool:
         """Whether it only wraps the page, as a form or a `div` named after its sidebar may."""
         holds_most = tree.tag in ("div", "form") and 2 * page.chars(tree) > page.ends[-1]
         return holds_most and any(tree.first <= core.first < tree.stop for core in cores)
 
-    chrome = [tree for tree in by_role[CHROME] if not is_layout(tree)]
-    # An article's title often stands in a header of its own.
-    titles = in_article & headings & _blocks_of([tree for tree in chrome if tree.tag == "header"])
-    other = _blocks_of(chrome) - (titles - _blocks_of([tree for tree in chrome if tree.tag != "header"]))
-    return in_article - other or _blocks_of(by_role[MAIN]) - other, other
+    other = _blocks_of([tree for tree in page.subtrees if tree.role == CHROME and not is_layout(tree)])
+    for role in (ARTICLE, MAIN):
+        marked = _blocks_of([tree for tree in page.subtrees if tree.role == role])
+        if article := marked - other:
+            # The title may stand in a header of the article's own, just above its text.
+            above = _blocks_of(titles) & marked & set(range(min(article) + 1))
+            return article | set(sorted(above)[-1:]), other
+    return set(), other
 
 
 def _unmarked_article(page: Page, remaining: set[int]) -> set[int]:

@@ -55,6 +55,8 @@ MARKED = {
     "<header>h</header><nav>n</nav><p>kept<aside>a</aside><form><label>f</label></form><footer>f</footer>": "kept",
     "<div id=cookie-notice>c</div><p>kept</p><div class='x ad'>a</div><p hidden>h<div role=search>s</div>": "kept",
     "<div>x</div><article><header><h1>Title</h1><p>by</header><p>text</article><div>y</div>": "Title\ntext",
+    "<header><h1>Site</h1></header><main><div class=post-header><h1>Title</h1></div><p>text</main>": "Title\ntext",
+    "<ul><li><a href=/>never closed</ul><p>text": "text",
     "<main><article>text</article><section id=comments><article>a long reader's comment</article></section>": "text",
     "<form><div class=page-sidebar><h1>Title</h1><p>all of the text</div></form>": "Title\nall of the text",
     "<div class=a><h1><a href=/>T</a></h1><p>the long story</div><div class=b>hi</div><div class=a><p>ends": (
