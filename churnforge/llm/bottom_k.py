@@ -48,23 +48,23 @@ def least_shared(sample: int, threshold: Fraction) -> int:
 
 
 def link_blocks(threshold: Fraction, k: int, blocks: pa.Array) -> pa.Array:
-    """For each list of members `node, size, values`, the members with a similar one, each with its cluster's `root`.
+    """For each list of `centrality, node, size, values`, the members with a similar one, and their clusters' `root`.
 
-    A cluster is what similar pairs connect within the block, and its root is its smallest node. So a block gives at
-    most one row per member, however many pairs are similar.
+    A cluster is what similar pairs connect within the block, and its root is its first node in the list. So a block
+    gives at most one row per member, however many pairs are similar.
     """
     needed = np.array([least_shared(sample, threshold) for sample in range(2 * k + 1)])
-    nodes, sizes, value_lists = blocks.flatten().flatten()
-    nodes, sizes, values = nodes.to_numpy(), sizes.to_numpy(), value_lists.flatten().to_numpy()
+    *fields, value_lists = blocks.flatten().flatten()
+    centrality, nodes, sizes, values = (field.to_numpy() for field in (*fields, value_lists.flatten()))
     members, offsets = (lists.offsets.to_numpy() - lists.offsets[0].as_py() for lists in (blocks, value_lists))
-    roots, is_linked = nodes.copy(), np.zeros(len(nodes), bool)
+    roots, linked = nodes.copy(), np.zeros(len(nodes), bool)
     for low, high in zip(members.tolist(), members[1:].tolist()):
         lengths = np.diff(offsets[low : high + 1])
         similar = _similar(values[offsets[low] : offsets[high]], lengths, sizes[low:high], threshold, needed)
-        is_linked[low:high] = similar.sum(axis=1) > 1
-        roots[low:high] = _smallest_reachable(similar, nodes[low:high])
-    counts = np.diff(np.concatenate([[0], np.cumsum(is_linked)])[members])
-    return list_array(counts, struct_array(node=nodes[is_linked], root=roots[is_linked]))
+        linked[low:high] = similar.sum(axis=1) > 1
+        roots[low:high] = nodes[low + _first_reachable(similar)]
+    counts = np.diff(np.concatenate([[0], np.cumsum(linked)])[members])
+    return list_array(counts, struct_array(centrality=centrality[linked], node=nodes[linked], root=roots[linked]))
 
 
 def _shared_counts(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -100,9 +100,10 @@ def _similar(
     return np.where(is_whole[:, None] & is_whole, exact, likely & not_too_small & not_too_small.T)
 
 
-def _smallest_reachable(adjacent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+def _first_reachable(adjacent: np.ndarray) -> np.ndarray:
+    labels = np.arange(len(adjacent))
     while True:
-        smallest = np.where(adjacent, nodes, nodes[:, None]).min(axis=1)
-        if (smallest == nodes).all():
-            return nodes
-        nodes = smallest
+        smallest = np.where(adjacent, labels, labels[:, None]).min(axis=1)
+        if (smallest == labels).all():
+            return labels
+        labels = smallest[smallest]

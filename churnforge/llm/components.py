@@ -21,14 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         parents = _smallest_neighbours(links)
         lifted = checkpoint(_large_star(links, parents))
-        if lifted.where("moved").isEmpty() and parents.where("neighbours > 1").isEmpty():
+        if not parents.where("forks").isEmpty():
+            links = checkpoint(_small_star(lifted, _smallest_neighbours(lifted)))
+        elif not lifted.where("moved").isEmpty():
+            # A forest stays a forest, and only has to get flatter.
+            links = lifted.drop("moved")
+        else:
             return links
-        links = checkpoint(_small_star(lifted, _smallest_neighbours(lifted)))
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    """For each node with smaller neighbours, the smallest as its `parent`, and how many there are."""
-    return checkpoint(links.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("neighbours")))
+    """For each node with smaller neighbours, the smallest as its `parent`, and whether it `forks` to several."""
+    return checkpoint(links.groupBy("node").agg(F.min("root").alias("parent"), (F.count("*") > 1).alias("forks")))
 
 
 def _large_star(links: DataFrame, parents: DataFrame) -> DataFrame:

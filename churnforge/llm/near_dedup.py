@@ -5,30 +5,34 @@
    values that they meet in one of the rarest of each. Only those lists are joined, so boilerplate and common
    phrases make no candidates. Lists with the same smallest node are merged into one *neighbourhood*.
 3. Neighbourhoods are cut into blocks of bounded size. In a block, union-sketch estimates pick out the clusters of
-   likely partners; only these fetch their full sets, and exact Jaccard similarity confirms their links.
-4. The links' connected components are the groups. Members of a neighbourhood who were in different blocks and are
-   still in different groups are then compared too. A mass of near copies is one group by then and costs nothing.
+   likely partners; only these build their full sets, and exact Jaccard similarity confirms their links.
+4. The most central members of a large neighbourhood sit in all its blocks, so a mass of near copies gathers around
+   one of them in linear time. Only the members left outside are then compared with the other blocks too.
+5. The links' connected components are the groups.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.llm.bottom_k import least_shared, link_blocks, sketch_texts
 from churnforge.llm.components import connected_components
 from churnforge.llm.documents import whole_text, with_fields
+from churnforge.llm.staging import stage
 from churnforge.llm.words import text_udf
 from churnforge.operators.joins import Lookup, join_lookup
+from churnforge.operators.ordering import top_rows
 from churnforge.operators.selection import unused_name
-from churnforge.runtime.scratch import checkpoint, materialize
+from churnforge.runtime.scratch import checkpoint
 
 # In a block, a member with more shingles than this counts as several.
 _SHINGLES_PER_SEAT = 1024
-# One in so many members also sits in the parent of its block, in a tree of blocks with this many children each.
-_ENVOY_ODDS, _BLOCK_CHILDREN = 16, 4
+# So many members of a neighbourhood sit in all its blocks.
+_ENVOYS = 8
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ def group_near_duplicates(docs: DataFrame, similarity: NearDuplicates = NearDupl
     component = F.when(F.col("size") > 0, F.col("keeper.doc_id")).otherwise(F.col("row.doc_id"))
     kept = F.col("row.doc_id").eqNullSafe(component)
     group = F.struct(F.col("size").alias("n_shingles"), component.alias("component_id"), kept.alias("kept"))
-    grouped = _groups(docs, similarity).join(_digested(docs)).select("row.*", group.alias(name))
+    grouped = _digested(docs).join(_groups(docs, similarity), "digest").select("row.*", group.alias(name))
     return with_fields(grouped, F.col(name)).drop(name)
 
 
@@ -78,9 +82,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: NearDuplicates = NearDupli
 
     Exactly one stays even if ids or whole rows repeat. Null and blank texts all stay.
     """
-    keepers = _groups(docs, similarity).table.where("digest = keeper.digest")
-    chosen = join_lookup(_digested(docs), keepers.select("digest", "size", "copies", "keeper.doc_id"), ["digest"])
-    chosen = chosen.where("size = 0 OR row.doc_id <=> doc_id")
+    keepers = _groups(docs, similarity).where("digest = keeper.digest")
+    chosen = _digested(docs).join(keepers, "digest").where("size = 0 OR row.doc_id <=> keeper.doc_id")
     may_repeat = F.expr("size > 0 AND copies > 1")
     one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     single = chosen.where(may_repeat).groupBy("digest").agg(one_row)
@@ -99,25 +102,30 @@ def _sketch(similarity: NearDuplicates, k: int | None) -> Column:
     return text_udf(partial(sketch_texts, similarity.shingle_words, k), "size bigint, values array<bigint>")("text")
 
 
-def _groups(docs: DataFrame, similarity: NearDuplicates) -> Lookup:
+def _groups(docs: DataFrame, similarity: NearDuplicates) -> DataFrame:
     """For each text's `digest`: its `size`, its `copies`, and its group's `keeper`, with `doc_id` and `digest`."""
     texts = docs.select("doc_id", _digest(), "text")
     distinct = with_fields(texts, _sketch(similarity, similarity.sketch_size)).groupBy("digest", "size", "values")
     distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "sketches")
-
-    members = _with_block_counts(checkpoint(_neighbourhoods(nodes, similarity)), similarity)
-    roots = connected_components(_confirmed_links(_first_blocks(members), nodes, texts, similarity))
-    remaining = checkpoint(_remaining_blocks(members.where("blocks > 1"), roots, similarity))
+    nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "sketches")
+
+    placed = nodes.drop("values").join(_roots(nodes, texts, similarity), "node", "left")
+    own = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")
+    placed = checkpoint(placed.withColumns({"root": F.coalesce("root", "node"), "own": own}))
+    keepers = placed.groupBy("root").agg(F.min("own").alias("keeper"), F.count("*").alias("n")).where("n > 1")
+    groups = placed.join(checkpoint(keepers), "root", "left")
+    return stage(groups.select("digest", "size", "copies", F.coalesce("keeper", "own").alias("keeper")), "groups")
+
+
+def _roots(nodes: DataFrame, texts: DataFrame, similarity: NearDuplicates) -> DataFrame:
+    """The `connected_components` of all links between the nodes."""
+    members = checkpoint(_with_block_counts(stage(_neighbourhoods(nodes, similarity), "neighbourhoods"), similarity))
+    profiles = _profiles(members, nodes, texts)
+    links = _confirmed_links(_first_blocks(members), profiles, similarity)
+    remaining = checkpoint(_remaining_blocks(members.where("blocks > 1"), links, similarity))
     if not remaining.isEmpty():
-        roots = connected_components(roots.unionByName(_confirmed_links(remaining, nodes, texts, similarity)))
-
-    placed = nodes.drop("values").join(roots, "node", "left")
-    placed = checkpoint(placed.withColumn("own", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")))
-    in_group = placed.withColumn("root", F.coalesce("root", "node"))
-    keepers = in_group.groupBy("root").agg(F.min("own").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    groups = in_group.join(checkpoint(keepers), "root", "left")
-    return Lookup(groups.select("digest", "size", "copies", F.coalesce("keeper", "own").alias("keeper")), ["digest"])
+        links = links.union(_confirmed_links(remaining, profiles, similarity))
+    return connected_components(links.select("node", "root"))
 
 
 def _least_overlap(size: Column, similarity: NearDuplicates) -> Column:
@@ -130,17 +138,19 @@ def _least_overlap(size: Column, similarity: NearDuplicates) -> Column:
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: NearDuplicates) -> DataFrame:
-    """`hub, node, seats`: any two nodes that can be linked have a hub in common."""
+    """`hub, node, seats, centrality`: any two nodes that can be linked have a hub in common.
+
+    A node's centrality is its total overlap with all sketches, which is highest for the text that others copy.
+    """
     postings = nodes.select("node", "size", F.explode("values").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("node").alias("hub"))
-    # Stored, so that both sides of the join are plain shuffles, which adaptive execution splits at frequent values.
-    lists = materialize(lists.where("length > 1"), "inverted-lists")
+    shared = postings.join(stage(lists.where("length > 1"), "inverted-lists"), "value").groupBy("node", "size")
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "value", "hub")))
-    overlapping = postings.join(lists, "value").groupBy("node", "size").agg(rarest_first["hub"].alias("hubs"))
+    overlapping = shared.agg(rarest_first["hub"].alias("hubs"), F.sum("length").alias("centrality"))
     # If m of a node's n lists hold a partner, the rarest of those m is among its n - m + 1 rarest.
     probes = F.greatest(F.size("hubs") - _least_overlap(F.col("size"), similarity) + 1, F.lit(0)).cast("int")
-    hub = F.explode(F.array_distinct(F.slice("hubs", 1, probes)))
-    return overlapping.select(hub.alias("hub"), "node", F.ceil(F.col("size") / _SHINGLES_PER_SEAT).alias("seats"))
+    hub = F.explode(F.array_distinct(F.slice("hubs", 1, probes))).alias("hub")
+    return overlapping.select(hub, "node", F.ceil(F.col("size") / _SHINGLES_PER_SEAT).alias("seats"), "centrality")
 
 
 def _with_block_counts(members: DataFrame, similarity: NearDuplicates) -> DataFrame:
@@ -150,51 +160,60 @@ def _with_block_counts(members: DataFrame, similarity: NearDuplicates) -> DataFr
     return join_lookup(members, sized, ["hub"])
 
 
+def _profiles(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """`node, size, values, text` of the members, so that the corpus is read only once more."""
+    wanted = Lookup(nodes.join(members, "node", "semi").select("node", "digest", "doc_id"), ["digest", "doc_id"])
+    own_texts = wanted.join(texts).groupBy("node").agg(F.first("text").alias("text"))
+    return stage(wanted.join(nodes, "semi").select("node", "size", "values").join(own_texts, "node"), "profiles")
+
+
 def _first_blocks(members: DataFrame) -> DataFrame:
-    """`block, node`: each member in one block of its neighbourhood, and a few envoys that tie the blocks together."""
+    """Give each member one `block` of its neighbourhood, and the most central ones all of them."""
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    is_envoy = (own > 0) & (F.pmod(F.hash("node"), F.lit(_ENVOY_ODDS)) == 0)
-    numbers = F.when(is_envoy, F.array(own, F.floor((own - 1) / _BLOCK_CHILDREN))).otherwise(F.array(own))
-    return members.withColumn("number", F.explode(numbers)).select(F.xxhash64("hub", "number").alias("block"), "node")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    envoys = top_rows(members.where("blocks > 1"), [F.desc("centrality"), F.desc("node")], _ENVOYS, ["hub"])
+    return members.withColumn("block", own).union(envoys.select(*members.columns, F.explode(others)))
 
 
-def _remaining_blocks(members: DataFrame, roots: DataFrame, similarity: NearDuplicates) -> DataFrame:
-    """`block, node`: blocks in which the members outside a neighbourhood's largest group meet all its members.
+def _remaining_blocks(members: DataFrame, links: DataFrame, similarity: NearDuplicates) -> DataFrame:
+    """Blocks in which the members outside a neighbourhood's largest cluster meet all its members.
 
-    The outsiders are cut into the first parts and the others into the rest. Two parts share a block unless both
-    are of the largest group.
+    The outsiders are cut into the first parts and the insiders into the rest. Two parts share a block unless both
+    are inside, where a further link would connect nothing new.
     """
-    placed = checkpoint(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    groups = placed.groupBy("hub", "root").agg(F.sum("seats").alias("seats"))
+    roots = links.groupBy("hub", "node").agg(F.min("root").alias("root"))
+    placed = checkpoint(members.join(roots, ["hub", "node"], "left").withColumn("root", F.coalesce("root", "node")))
+    clusters = placed.groupBy("hub", "root").agg(F.sum("seats").alias("seats"))
     largest = F.max(F.struct("seats", "root"))
-    layout = groups.groupBy("hub").agg(
+    layout = clusters.groupBy("hub").agg(
         largest["root"].alias("main"),
-        F.ceil((F.sum("seats") - largest["seats"]) / similarity.block_members).alias("outer"),
-        F.ceil(largest["seats"] / similarity.block_members).alias("inner"),
+        F.ceil((F.sum("seats") - largest["seats"]) / similarity.block_members).alias("outside"),
+        F.ceil(largest["seats"] / similarity.block_members).alias("inside"),
     )
-    parted = join_lookup(placed, layout.where(F.col("outer") > 0), ["hub"]).selectExpr(
-        "hub",
-        "node",
-        "if(root = main, `outer` + pmod(hash(node), `inner`), pmod(hash(node), `outer`)) AS part",
-        "explode(sequence(0, if(root = main, `outer`, `outer` + `inner`) - 1)) AS other",
+    parted = join_lookup(placed, layout.where("outside > 0"), ["hub"]).selectExpr(
+        "*",
+        "if(root = main, outside + pmod(hash(node), inside), pmod(hash(node), outside)) AS part",
+        "explode(sequence(0, if(root = main, outside, outside + inside) - 1)) AS other",
     )
-    return parted.selectExpr("xxhash64(hub, least(part, other), greatest(part, other)) AS block", "node")
+    return parted.selectExpr(*members.columns, "xxhash64(least(part, other), greatest(part, other)) AS block")
 
 
-def _confirmed_links(blocks: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: NearDuplicates) -> DataFrame:
-    """`node, root`: edges that connect exactly what the links inside the blocks connect."""
-    sketches = blocks.join(nodes.select("node", "size", "values"), "node")
-    likely = checkpoint(_clusters(sketches, similarity).select(F.xxhash64("block", "root").alias("block"), "node"))
-    wanted = nodes.select("node", "digest", "doc_id").join(likely, "node", "semi")
-    own_texts = join_lookup(texts, wanted, ["digest", "doc_id"]).select("node", "text").distinct()
-    full_sets = with_fields(likely.join(own_texts, "node"), _sketch(similarity, None))
-    return _clusters(full_sets, similarity).select("node", "root")
+def _confirmed_links(blocks: DataFrame, profiles: DataFrame, similarity: NearDuplicates) -> DataFrame:
+    """`hub, node, root`: edges that connect exactly what the links inside the blocks connect."""
+    likely = _clusters(blocks.join(profiles.drop("text"), "node"), similarity)
+    with_texts = likely.withColumn("block", F.xxhash64("block", "root")).join(profiles.select("node", "text"), "node")
+    confirmed = _clusters(with_fields(with_texts, _sketch(similarity, None)), similarity)
+    return stage(confirmed.select("hub", "node", "root"), "links")
 
 
 def _clusters(members: DataFrame, similarity: NearDuplicates) -> DataFrame:
-    """`block, node, root` for the members of each block that are similar to another."""
-    link = partial(link_blocks, similarity.ratio, similarity.sketch_size)
-    link_udf = F.arrow_udf(lambda blocks: link(blocks), "array<struct<node: bigint, root: bigint>>")
-    gathered = members.groupBy("block").agg(F.collect_list(F.struct("node", "size", "values")).alias("members"))
-    linked = gathered.select("block", link_udf.asNondeterministic()("members").alias("linked"))
-    return linked.select("block", F.inline("linked"))
+    """`hub, block, centrality, node, root` for the members of each block that are similar to another."""
+
+    @F.arrow_udf("array<struct<centrality: bigint, node: bigint, root: bigint>>")
+    def link(blocks: pa.Array) -> pa.Array:
+        return link_blocks(similarity.ratio, similarity.sketch_size, blocks)
+
+    member = F.struct("centrality", "node", "size", "values")
+    gathered = members.groupBy("hub", "block").agg(F.sort_array(F.collect_list(member), asc=False).alias("members"))
+    linked = gathered.select("hub", "block", link.asNondeterministic()("members").alias("linked"))
+    return linked.select("hub", "block", F.inline("linked"))
