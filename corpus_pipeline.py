@@ -4,6 +4,9 @@ Each stage takes all that the stage before it kept. Its result is written as Par
 again, so a lost executor never costs more than the stage that is running.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,10 @@ from churnforge.llm.mixing import mix_sources, repeating_weights
 from churnforge.llm.near_dedup import NearDuplicates, drop_near_duplicates
 from churnforge.llm.quality import drop_low_quality, learn_references
 from churnforge.llm.queries import SHARDS, SOURCE_WEIGHTS
-from churnforge.llm.sharding import shuffle_into_shards
-from churnforge.runtime.scratch import materialize
+from churnforge.llm.sharding import shuffle_into_shards, write_shards
+from churnforge.llm.staging import stage
+from churnforge.runtime.session import build_session
+from churnforge.sources.runs import publish
 from churnforge.sources.tables import load_as_stored
 
 
@@ -52,13 +57,34 @@ STAGES = [
 ]
 
 
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = load_as_stored(spark, sf_dir, "documents")
+    for name, function in stages:
+        docs = stage(function(spark, docs, sf_dir), name)
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the data folder's `documents`.
 
     Null and blank texts go in the first stage, and repeated rows in the second. Nulls in other columns and extra
     columns pass through, except that the last stage replaces a `shard` or `slot`. No rows give no rows.
     """
-    docs = load_as_stored(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish the result of `run` as one folder per shard, and print where."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the location at which the shards are published")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="how many shards to make")
+    options = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("churnforge corpus pipeline")
+    with publish(spark, options.output) as published:
+        write_shards(_apply(STAGES[:-1], spark, options.input), published.path("shards"), options.shards)
+    print(published.path("shards"))
+
+
+if __name__ == "__main__":
+    main()

@@ -9,6 +9,7 @@ from churnforge.runtime.scratch import materialize
 from churnforge.sources.tables import load_as_stored
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_pass_through, edited, prose, with_clashes, write_table
+from tests.support.compare import assert_same_rows, rows_of
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -45,9 +46,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert all(row["n_chars"] == len(row["text"]) for row in kept["sharding"])
 
 
-def test_the_whole_run(spark, small_dir):
-    sizes = Counter(row.shard for row in corpus_pipeline.run(spark, small_dir).collect())
+def test_the_command_publishes_the_rows_of_a_run(spark, small_dir, output, capsys):
+    result = corpus_pipeline.run(spark, small_dir)
+    sizes = Counter(row.shard for row in result.collect())
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1
+    corpus_pipeline.main(["--input", small_dir, "--output", output])
+    published = spark.read.parquet(capsys.readouterr().out.strip())
+    assert_same_rows(rows_of(published.select(*result.columns)), rows_of(result))
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
