@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from churnforge.functions.values import total
 from churnforge.llm.documents import DOCUMENT_KEY_TYPE, document_key, with_fields
+from churnforge.llm.staging import stage
 from churnforge.llm.words import (
     Words,
     chain,
@@ -37,16 +38,16 @@ from churnforge.llm.words import (
     text_slices,
     text_udf,
 )
+from churnforge.operators.joins import join_lookup
 from churnforge.operators.selection import unused_name
 from churnforge.runtime import limits
-from churnforge.runtime.scratch import materialize
 
 K = 35
 
 _MINIMIZER_WORDS = 8
 # An edge is known by its minimizer and this many bytes of its own hash.
 _TAG_BYTES = 6
-_BUCKET_SEGMENTS = 40_000
+_BUCKET_EDGES = 500_000
 _BUCKETS_PER_PARTITION = 8
 _SPANS_PER_BUNDLE = 4096
 _MATCH_TYPE = (
@@ -66,7 +67,7 @@ def repeated_passages(docs: DataFrame, k: int = K) -> DataFrame:
         raise ValueError("k must be at least 1")
     texts = docs.select(document_key().alias("document"), "text")
     paths = _compact(_match_edges(texts, k)).withColumn("stop", F.col("stop") + (k - 1))
-    return _verify(materialize(paths, "repeated-paths"), texts)
+    return _verify(stage(paths, "repeated-paths"), texts)
 
 
 def remove_repeats(docs: DataFrame, k: int = K) -> DataFrame:
@@ -84,7 +85,7 @@ def remove_repeats(docs: DataFrame, k: int = K) -> DataFrame:
     # One span per starting word bounds a document's list by its length, however many documents repeat it.
     longest = spans.groupBy("document", "start").agg(F.max("stop").alias("stop"))
     listed = longest.groupBy(F.col("document").alias(key)).agg(F.collect_list(F.struct("start", "stop")).alias(name))
-    joined = docs.withColumn(key, document_key()).join(listed, key, "left")
+    joined = docs.withColumn(key, document_key()).join(stage(listed, "repeated-spans"), key, "left")
     cut = joined.withColumn(name, text_udf(_cut, _CUT_TYPE)("text", name))
     fields = F.col(name).withField("text", F.coalesce(F.col(name)["text"].cast("string"), "text"))
     return with_fields(cut, fields).drop(key, name)
@@ -93,26 +94,25 @@ def remove_repeats(docs: DataFrame, k: int = K) -> DataFrame:
 def _match_edges(texts: DataFrame, k: int) -> DataFrame:
     """Runs of edges `start` to `stop` (excluded) of a `document` that are, `shift` edges later, in `source`.
 
-    Segments are dealt into buckets of bounded size. A minimizer with too many segments for one bucket is salted
+    Segments are dealt into buckets of bounded size. A minimizer with too many edges for one bucket is salted
     over several. Each of those matches its own occurrences, and only its first ones meet in a second step.
     """
-    counted = texts.select("text").mapInArrow(partial(_count_minimizers, k), "minimizer bigint, segments bigint")
-    counted = materialize(counted, "minimizers")
-    segment_count = counted.agg(total("segments")).first()[0]
+    counted = texts.select("text").mapInArrow(partial(_count_minimizers, k), "minimizer bigint, edges bigint")
+    counted = stage(counted, "minimizers")
+    edge_count = counted.agg(total("edges")).first()[0]
     partitions = limits.shuffle_partitions(texts.sparkSession)
-    buckets = max(_BUCKETS_PER_PARTITION * partitions, segment_count // _BUCKET_SEGMENTS)
-    # Fewer minimizers than buckets can be larger than a bucket, which bounds the broadcast.
-    salts = F.ceil(F.sum("segments") / (segment_count // buckets + 1)).alias("salts")
-    hot = F.broadcast(counted.groupBy("minimizer").agg(salts).where("salts > 1"))
+    buckets = max(_BUCKETS_PER_PARTITION * partitions, edge_count // _BUCKET_EDGES)
+    salts = F.ceil(F.sum("edges") / (edge_count // buckets + 1)).alias("salts")
+    hot = counted.groupBy("minimizer").agg(salts).where("salts > 1")
 
     segment_type = f"minimizer bigint, document {DOCUMENT_KEY_TYPE}, start int, tags binary"
-    segments = texts.mapInArrow(partial(_segments, k), segment_type).join(hot, "minimizer", "left")
+    segments = join_lookup(texts.mapInArrow(partial(_segments, k), segment_type), hot, ["minimizer"], "left")
     # The input partition tells even repeated rows apart, and is the same when a task is run again.
     salt = F.pmod(F.xxhash64("document", "start", F.spark_partition_id()), F.coalesce("salts", F.lit(1)))
     bucket = F.pmod(F.xxhash64("minimizer", salt), F.lit(buckets)).cast("int")
     dealt = segments.withColumns({"bucket": bucket, "salted": F.col("salts").isNotNull()}).drop("salts")
     found = dealt.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(_match_bucket, _MATCH_TYPE)
-    found = materialize(found, "repeated-edges")
+    found = stage(found, "repeated-edges")
 
     # An edge has at most one first occurrence per bucket, which bounds this window.
     same_edge = Window.partitionBy("minimizer", "tag").orderBy("document", "start")
@@ -157,8 +157,9 @@ def _verify(paths: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = _both_ends(paths).distinct().withColumn("bundle", F.floor(place / _SPANS_PER_BUNDLE))
     bundles = wanted.groupBy("document", "bundle").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     digest_spans = text_udf(_digest_spans, "array<struct<start: int, stop: int, digest: binary>>")
-    read = texts.join(bundles, "document").select("document", digest_spans("text", "spans").alias("spans"))
-    digests = materialize(read.select("document", F.inline("spans")).distinct(), "path-digests")
+    located = texts.join(stage(bundles, "spans-to-verify"), "document")
+    read = located.select("document", digest_spans("text", "spans").alias("spans"))
+    digests = stage(read.select("document", F.inline("spans")).distinct(), "path-digests")
 
     own = paths.join(digests, ["document", "start", "stop"])
     at_source = own.selectExpr("*", "start + shift AS source_start", "stop + shift AS source_stop")
@@ -176,9 +177,10 @@ def _edges(words: Words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 def _count_minimizers(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        edges = (_edges(Words(texts), k) for _, texts in text_slices(batch["text"]))
-        per_segment = np.concatenate([minimizers[bounds[:-1]] for _, _, minimizers, bounds in edges])
-        yield pa.record_batch(list(np.unique(per_segment, return_counts=True)), ["minimizer", "segments"])
+        for _, texts in text_slices(batch["text"]):
+            _, _, minimizers, bounds = _edges(Words(texts), k)
+            distinct, which = np.unique(minimizers[bounds[:-1]], return_inverse=True)
+            yield pa.record_batch({"minimizer": distinct, "edges": np.bincount(which, np.diff(bounds)).astype(int)})
 
 
 def _segments(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
