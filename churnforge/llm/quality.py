@@ -53,6 +53,8 @@ _DIGIT, _SYMBOL = (list(CHARACTER_CLASSES).index(name) for name in ("digit", "sy
 _SPACES_AND_CONTINUATIONS = CHARACTER_CLASSES["space"] + bytes(range(0x80, 0xC0))
 # Shares are aggregated as whole numbers of these parts, which makes their sums exact and bounds their medians' state.
 _PARTS = 10_000
+# A common word occurs at least this often per document.
+_COMMON_WORD_RATE = 0.1
 _VERDICT_TYPE = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, nearest_lang string, class_distance double, word_distance double, kept boolean"
@@ -96,20 +98,14 @@ def learn_references(
     texts of `min_words` words. Each distinct text weighs the same in the shares, so neither a long text nor a mass
     of copies bends them. Class shares are medians, which the junk in the corpus does not move either.
     """
-    large = docs.groupBy("lang").count().where(F.col("count") >= min_share * docs.count())
-    langs = sorted((row.lang for row in large.collect()), key=lambda lang: (lang is None, lang))
+    sizes = dict(docs.groupBy("lang").count().where(F.col("count") >= min_share * docs.count()).collect())
+    langs = sorted(sizes, key=lambda lang: (lang is None, lang))
     if not langs:
         return []
     place = F.array_position(F.array(*(F.array(F.lit(lang).cast("string")) for lang in langs)), F.array("lang")) - 1
     texts = docs.select(place.cast("int").alias("language"), "text").where("language >= 0")
 
-    word_counts = texts.mapInArrow(_count_words, "language int, word string, count bigint")
-    totals = word_counts.groupBy("language", "word").agg(F.sum("count").alias("count"))
-    vocabularies = [[] for _ in langs]
-    for row in top_rows(totals, [F.desc("count"), "word"], common_words, ["language"]).collect():
-        vocabularies[row.language].append(row.word)
-    vocabularies = [sorted(words) for words in vocabularies]
-
+    vocabularies = _common_words(texts, [sizes[lang] for lang in langs], common_words)
     shares_type = "n_words bigint, classes array<int>, words array<int>"
     shares = text_udf(partial(_shares, vocabularies, common_words), shares_type)("text", "language")
     per_text = with_fields(texts.withColumn("digest", F.xxhash64("text")), shares).drop("text")
@@ -172,6 +168,17 @@ def _verdict(references: Sequence[Reference], rules: QualityRules) -> Column:
     return text_udf(partial(_judge, references, rules), _VERDICT_TYPE)("text", "lang")
 
 
+def _common_words(texts: DataFrame, sizes: Sequence[int], count: int) -> list[list[str]]:
+    """The commonest words of each `language`, which has so many documents. Rare words are not even ranked."""
+    word_counts = texts.mapInArrow(_count_words, "language int, word string, count bigint")
+    totals = word_counts.groupBy("language", "word").agg(F.sum("count").alias("count"))
+    frequent = totals.where(F.col("count") >= _COMMON_WORD_RATE * F.lit(list(sizes))[F.col("language")])
+    vocabularies = [[] for _ in sizes]
+    for row in sorted(top_rows(frequent, [F.desc("count"), "word"], count, ["language"]).collect()):
+        vocabularies[row.language].append(row.word)
+    return vocabularies
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counters = defaultdict(Counter)
