@@ -148,10 +148,16 @@ class Preprocessor:
         placed = df.withColumn("_positions", F.array().cast("array<int>"))
         for encoder in self.encoders:
             keyed = placed.withColumns(dict(zip(_CATEGORY, (F.lit(encoder.feature), encoder.filled()))))
-            found = self.vocabulary.join(keyed, "left")
+            found = self._vocabulary_of(encoder).join(keyed, "left")
             placed = found.withColumn("_positions", F.expr("array_append(_positions, _position)")).drop("_position")
         return placed.drop(*_CATEGORY)
 
+    def _vocabulary_of(self, encoder: OneHot) -> Lookup:
+        """A vocabulary that is too large to broadcast is taken apart, so that only its large features shuffle rows."""
+        if self.vocabulary.is_small:
+            return self.vocabulary
+        return Lookup(self.vocabulary.table.where(F.col("_feature") == encoder.feature), _CATEGORY)
+
     def _indicators(self) -> list[str]:
         """SQL over `_positions` for each listed category's 0/1 column."""
         owners = [number for number, encoder in enumerate(self.encoders) for _ in encoder.categories]

@@ -73,7 +73,7 @@ def test_audited_cleaning_stops_on_null_labels_when_strict(spark, awkward_dir, o
 
 
 def test_audited_cleaning_stops_on_what_it_has_left_undone(spark, awkward_dir, output, monkeypatch):
-    monkeypatch.setattr(cleaning, "repair", lambda rows, recipe: rows)
+    monkeypatch.setattr(cleaning, "repair", lambda rows, recipe, medians: rows)
     monkeypatch.setattr(audit, "with_derived_columns", lambda rows: rows)
     with pytest.raises(ChecksFailed) as stopped:
         cleaning.audited_clean(load(spark, awkward_dir, RAW), output)
