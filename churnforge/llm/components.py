@@ -1,7 +1,7 @@
 """Connected components of a graph of any size, with DataFrame operations only.
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014). It needs few rounds even on long chains, and never adds to the number of edges.
+and Beyond" (2014). It needs few iterations even on long chains, and never adds to the number of edges.
 """
 
 from pyspark.sql import DataFrame
