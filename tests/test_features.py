@@ -112,8 +112,16 @@ def test_a_joined_vocabulary_encodes_like_listed_categories(spark, small_dir, aw
 
 
 @pytest.mark.usefixtures("beyond_limits")
+def test_a_vocabulary_that_is_too_large_to_broadcast(spark):
+    codes = spark.range(300).selectExpr("id", "format_string('%03d', id) AS code", "if(id < 9, 'a', 'b') AS letter")
+    fitted = Preprocessor.fit(codes.where("id < 200"), ["letter", "code"])
+    expected = [(number, [int(number >= 9)] + [2 + number] * (number < 200)) for number in range(300)]
+    assert sorted(rows_of(fitted.matrix(codes, ["id"]))) == expected
+
+
 def test_a_sparse_matrix_comes_with_the_names_of_its_columns(spark, awkward_dir, output):
-    compact = jobs.build_matrix(load(spark, awkward_dir, "customer_snapshot"), output)
+    with session_settings(spark, {LISTED_CATEGORIES: "0"}):
+        compact = jobs.build_matrix(load(spark, awkward_dir, "customer_snapshot"), output)
     run = require_current_run(spark, output)
     names = dict(rows_of(run.read_table("matrix_columns")))
     written = rows_of(run.read_table("matrix").select("customer_id", preprocessing.ACTIVE_COLUMNS))
