@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.functions.values import holds
 from churnforge.llm.bottom_k import least_shared, link_blocks, sketch_texts
 from churnforge.llm.components import connected_components
 from churnforge.llm.documents import whole_text, with_fields
@@ -82,12 +83,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: NearDuplicates = NearDupli
 
     Exactly one stays even if ids or whole rows repeat. Null and blank texts all stay.
     """
-    keepers = _groups(docs, similarity).where("digest = keeper.digest")
-    chosen = _digested(docs).join(keepers, "digest").where("size = 0 OR row.doc_id <=> keeper.doc_id")
-    may_repeat = F.expr("size > 0 AND copies > 1")
+    keepers = _groups(docs, similarity).where("size > 0 AND digest = keeper.digest").select("keeper", "copies")
+    # With the id in the key, the copies of one text do not meet in one task.
+    marked = _digested(docs).withColumn("keeper", _precedence(F.col("row.doc_id"))).join(keepers, "keeper", "left")
+    is_blank = ~holds(F.col("row.text").rlike(r"\S"))
     one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    single = chosen.where(may_repeat).groupBy("digest").agg(one_row)
-    return chosen.where(~may_repeat).select("row.*").union(single.select("row.*"))
+    from_copies = marked.where("copies > 1").groupBy("keeper.digest").agg(one_row)
+    return marked.where((F.col("copies") == 1) | is_blank).select("row.*").union(from_copies.select("row.*"))
+
+
+def _precedence(doc_id: Column) -> Column:
+    """What the smallest of a group, its keeper, is chosen by."""
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), "digest")
 
 
 def _digest() -> Column:
@@ -110,8 +117,7 @@ def _groups(docs: DataFrame, similarity: NearDuplicates) -> DataFrame:
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
     placed = nodes.drop("values").join(_roots(nodes, texts, similarity), "node", "left")
-    own = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")
-    placed = checkpoint(placed.withColumns({"root": F.coalesce("root", "node"), "own": own}))
+    placed = checkpoint(placed.withColumns({"root": F.coalesce("root", "node"), "own": _precedence(F.col("doc_id"))}))
     keepers = placed.groupBy("root").agg(F.min("own").alias("keeper"), F.count("*").alias("n")).where("n > 1")
     groups = placed.join(checkpoint(keepers), "root", "left")
     return stage(groups.select("digest", "size", "copies", F.coalesce("keeper", "own").alias("keeper")), "groups")
