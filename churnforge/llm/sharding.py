@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.functions.values import total
-from churnforge.operators.joins import Lookup
-from churnforge.runtime.scratch import checkpoint
+from churnforge.runtime import limits
 
 BUCKET_BYTES = 128 * 1024 * 1024
 
@@ -31,8 +30,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     the input is partitioned. Every bucket is one task and holds at most about `bucket_bytes`; the task needs
     several times that in memory.
 
-    No column is required, and any may be null. Repeated rows all stay and are scattered independently. With fewer
-    rows than shards, some shards are empty; no rows give no rows.
+    No column is required, and any may be null. Repeated rows all stay and are scattered independently, which takes
+    one more shuffle. With fewer rows than shards, some shards are empty; no rows give no rows.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("the number of shards and the bucket size must be positive")
@@ -40,12 +39,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     as_text = F.col("record").cast("string")
     keyed = records.withColumn("key", F.xxhash64(F.lit(seed), as_text))
     size = F.sum(F.octet_length(as_text) + _RECORD_OVERHEAD_BYTES)
-    census = checkpoint(keyed.groupBy("key").agg(F.count("*").alias("copies"), size.alias("size")))
-    row_count, total_bytes = census.agg(total("copies"), total("size")).first()
+    census = keyed.groupBy("key").agg(F.count("*").alias("copies"), size.alias("size"))
+    key_count, row_count, total_bytes = census.agg(F.count("*"), total("copies"), total("size")).first()
     small_buckets = min(math.ceil(total_bytes / _SMALL_BUCKET_BYTES), _MAX_SMALL_BUCKETS)
     buckets = max(_MIN_BUCKETS, small_buckets, math.ceil(total_bytes / bucket_bytes))
 
-    distinct_keys = _key_copies_apart(keyed, Lookup(census.where("copies > 1").select("key"), ["key"]))
+    distinct_keys = keyed if key_count == row_count else _key_copies_apart(keyed)
     scattered = distinct_keys.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
     # There is one offset per bucket, that is per task, which bounds the window and the broadcast.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -68,20 +67,18 @@ def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0, bucket_
     return rows.sparkSession.read.schema(sharded.schema).parquet(path).to(sharded.schema)
 
 
-def _key_copies_apart(keyed: DataFrame, repeated: Lookup) -> DataFrame:
+def _key_copies_apart(keyed: DataFrame) -> DataFrame:
     """Give each copy of a repeated record a key of its own, or all its copies would fall into one bucket.
 
     The copies are counted by a partial aggregate and made anew, in blocks that spread over the tasks.
     """
-    if not repeated.row_count:
-        return keyed
-    counted = repeated.join(keyed, "semi").groupBy("key", "record").count()
+    counted = keyed.groupBy("key", "record").count()
     blocks = counted.withColumn("block", F.expr(f"explode(sequence(0, count - 1, {_COPIES_PER_BLOCK}))"))
-    copy = F.expr(f"explode(sequence(block, least(block + {_COPIES_PER_BLOCK}, count) - 1))")
     # Nearly every record has a single block, which stays where it is.
-    dealt = blocks.where("block = 0").unionByName(blocks.where("block > 0").repartition("key", "block"))
-    copies = dealt.withColumn("copy", copy).select("record", F.xxhash64("key", "copy").alias("key"))
-    return repeated.join(keyed, "anti").unionByName(copies)
+    further = blocks.where("block > 0").repartition(limits.shuffle_partitions(keyed.sparkSession), "key", "block")
+    copy = F.expr(f"explode(sequence(block, least(block + {_COPIES_PER_BLOCK}, count) - 1))")
+    copies = blocks.where("block = 0").union(further).withColumn("copy", copy)
+    return copies.select("record", F.xxhash64("key", "copy").alias("key"))
 
 
 def _shuffle_buckets(scattered: DataFrame, buckets: int, seed: int) -> DataFrame:

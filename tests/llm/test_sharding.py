@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnforge.llm.sharding import shuffle_into_shards, write_shards
 from tests.llm.corpora import assert_clashes_pass_through, assert_native, frame, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.settings import LOWEST_LIMITS, session_settings
+from tests.support.settings import session_settings
 
 
 def order_of(sharded) -> list[int]:
@@ -24,7 +24,7 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     assert sorted(order) == sorted([*range(4000), *range(100)])
     assert abs(np.corrcoef(order, range(4100))[0, 1]) < 0.06
     assert abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 0.06
-    with session_settings(spark, {**LOWEST_LIMITS, "spark.sql.shuffle.partitions": "3"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert order_of(shuffle_into_shards(rows.repartition(5), 3, bucket_bytes=10_000)) == order
     assert order_of(shuffle_into_shards(rows, 8, seed=1, bucket_bytes=10_000)) != order
 
