@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.llm.documents import document_key, lower_ascii, whole_text
+from churnforge.llm.staging import stage
 from churnforge.operators.selection import unused_name
 from churnforge.runtime import limits
-from churnforge.runtime.scratch import checkpoint, materialize
+from churnforge.runtime.scratch import checkpoint
 
 MIN_CHARS = 10
 
@@ -32,7 +33,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     a null id last. Rows equal in id and text are one document. No rows give no rows.
     """
     line_hashes = F.transform(_stripped(_lines()), lambda line: _line_hash(line, min_chars))
-    hashed = materialize(docs.select(document_key().alias("document"), line_hashes.alias("hashes")), "line-hashes")
+    hashed = stage(docs.select(document_key().alias("document"), line_hashes.alias("hashes")), "line-hashes")
     occurrences = hashed.select("document", F.posexplode("hashes").alias("position", "hash")).where("hash IS NOT NULL")
     # The position just after its last line gives every document a row, and ends its last run.
     ends = hashed.select("document", F.size("hashes").alias("position"))
@@ -64,7 +65,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     # Passing the lines through an array of one splits the text once, not once for every run.
     text = F.when(bitmap["n_dropped"] > 0, F.transform(F.array(_lines()), kept_text)[0]).otherwise(F.col("text"))
-    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    joined = docs.withColumn(key, document_key()).join(stage(packed, "bitmaps"), key, "left")
     counts = {count: bitmap[count] for count in ("n_lines", "n_dropped")}
     return joined.withColumns({"text": text, **counts}).drop(key, name)
 
