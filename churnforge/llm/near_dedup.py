@@ -7,7 +7,8 @@
 3. Neighbourhoods are cut into blocks of bounded size. In a block, union-sketch estimates pick out the clusters of
    likely partners; only these build their full sets, and exact Jaccard similarity confirms their links.
 4. The most central members of a large neighbourhood sit in all its blocks, so a mass of near copies gathers around
-   one of them in linear time. Only the members left outside are then compared with the other blocks too.
+   one of them in linear time. Those left outside are compared with ever more members, until they are linked too
+   or have met them all.
 5. The links' connected components are the groups.
 """
 
@@ -34,6 +35,8 @@ from churnforge.runtime.scratch import checkpoint
 _SHINGLES_PER_SEAT = 1024
 # So many members of a neighbourhood sit in all its blocks.
 _ENVOYS = 8
+# Each pass compares a neighbourhood's outsiders with so many times more of its members than the pass before.
+_REACH_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -128,10 +131,17 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: NearDuplicates) -> Da
     members = checkpoint(_with_block_counts(stage(_neighbourhoods(nodes, similarity), "neighbourhoods"), similarity))
     profiles = _profiles(members, nodes, texts)
     links = _confirmed_links(_first_blocks(members), profiles, similarity)
-    remaining = checkpoint(_remaining_blocks(members.where("blocks > 1"), links, similarity))
-    if not remaining.isEmpty():
-        links = links.union(_confirmed_links(remaining, profiles, similarity))
-    return connected_components(links.select("node", "root"))
+    unsettled, roots = members.where("blocks > 1"), links.groupBy("hub", "node").agg(F.min("root").alias("root"))
+    reach = _REACH_GROWTH
+    while True:
+        is_last = F.col("blocks") <= _REACH_GROWTH * reach
+        further = checkpoint(_further_blocks(unsettled, roots, F.when(~is_last, reach), similarity))
+        if not further.isEmpty():
+            links = links.union(_confirmed_links(further, profiles, similarity))
+        unsettled, roots = unsettled.where(~is_last), connected_components(links.select("node", "root"))
+        if further.isEmpty() or unsettled.isEmpty():
+            return roots
+        reach *= _REACH_GROWTH
 
 
 def _least_overlap(size: Column, similarity: NearDuplicates) -> Column:
@@ -181,14 +191,15 @@ def _first_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("block", own).union(envoys.select(*members.columns, F.explode(others)))
 
 
-def _remaining_blocks(members: DataFrame, links: DataFrame, similarity: NearDuplicates) -> DataFrame:
-    """Blocks in which the members outside a neighbourhood's largest cluster meet all its members.
+def _further_blocks(members: DataFrame, roots: DataFrame, reach: Column, similarity: NearDuplicates) -> DataFrame:
+    """Blocks in which the members outside a neighbourhood's largest cluster meet its other members.
 
     The outsiders are cut into the first parts and the insiders into the rest. Two parts share a block unless both
-    are inside, where a further link would connect nothing new.
+    are inside, where a further link would connect nothing new. Where `reach` is not null, one of the two must be
+    among that many last parts.
     """
-    roots = links.groupBy("hub", "node").agg(F.min("root").alias("root"))
-    placed = checkpoint(members.join(roots, ["hub", "node"], "left").withColumn("root", F.coalesce("root", "node")))
+    placed = members.join(roots, roots.drop("root").columns, "left")
+    placed = checkpoint(placed.withColumn("root", F.coalesce("root", "node")))
     clusters = placed.groupBy("hub", "root").agg(F.sum("seats").alias("seats"))
     largest = F.max(F.struct("seats", "root"))
     layout = clusters.groupBy("hub").agg(
@@ -196,12 +207,15 @@ def _remaining_blocks(members: DataFrame, links: DataFrame, similarity: NearDupl
         F.ceil((F.sum("seats") - largest["seats"]) / similarity.block_members).alias("outside"),
         F.ceil(largest["seats"] / similarity.block_members).alias("inside"),
     )
-    parted = join_lookup(placed, layout.where("outside > 0"), ["hub"]).selectExpr(
+    parted = join_lookup(placed, layout.where("outside > 0"), ["hub"]).withColumn("reach", reach)
+    ranged = parted.selectExpr(
         "*",
         "if(root = main, outside + pmod(hash(node), inside), pmod(hash(node), outside)) AS part",
-        "explode(sequence(0, if(root = main, outside, outside + inside) - 1)) AS other",
+        "if(part < outside + inside - reach, outside + inside - reach, 0) AS lowest",
+        "if(root = main, outside, outside + inside) - 1 AS highest",
     )
-    return parted.selectExpr(*members.columns, "xxhash64(least(part, other), greatest(part, other)) AS block")
+    paired = ranged.where("lowest <= highest").withColumn("other", F.explode(F.sequence("lowest", "highest")))
+    return paired.selectExpr(*members.columns, "xxhash64(least(part, other), greatest(part, other)) AS block")
 
 
 def _confirmed_links(blocks: DataFrame, profiles: DataFrame, similarity: NearDuplicates) -> DataFrame:

@@ -44,7 +44,7 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_neighbourhood(spark):
     lookalikes = [edited(base, 9, seed) for seed in range(100, 140)]
     twins = [edited(text, 2, 999) for text in lookalikes[:20]]
     drifting = [" ".join(base.split()[step:] + prose(1, 96).split()[:step]) for step in range(0, 96, 12)]
-    groups = assert_like_brute_force(spark, close + lookalikes + twins + drifting, replace(TRIGRAMS, block_members=7))
+    groups = assert_like_brute_force(spark, close + lookalikes + twins + drifting, replace(TRIGRAMS, block_members=5))
     assert groups == 41
 
 
