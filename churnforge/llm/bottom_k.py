@@ -50,21 +50,24 @@ def least_shared(sample: int, threshold: Fraction) -> int:
 def link_blocks(threshold: Fraction, k: int, blocks: pa.Array) -> pa.Array:
     """For each list of `centrality, node, size, values`, the members with a similar one, and their clusters' `root`.
 
-    A cluster is what similar pairs connect within the block, and its root is its first node in the list. So a block
-    gives at most one row per member, however many pairs are similar.
+    A cluster is what similar pairs connect within the block, and its root is its first node in the list; `smallest`
+    is its smallest. So a block gives at most one row per member, however many pairs are similar.
     """
     needed = np.array([least_shared(sample, threshold) for sample in range(2 * k + 1)])
     *fields, value_lists = blocks.flatten().flatten()
     centrality, nodes, sizes, values = (field.to_numpy() for field in (*fields, value_lists.flatten()))
     members, offsets = (lists.offsets.to_numpy() - lists.offsets[0].as_py() for lists in (blocks, value_lists))
-    roots, linked = nodes.copy(), np.zeros(len(nodes), bool)
+    roots, smallest, linked = nodes.copy(), nodes.copy(), np.zeros(len(nodes), bool)
     for low, high in zip(members.tolist(), members[1:].tolist()):
         lengths = np.diff(offsets[low : high + 1])
         similar = _similar(values[offsets[low] : offsets[high]], lengths, sizes[low:high], threshold, needed)
         linked[low:high] = similar.sum(axis=1) > 1
-        roots[low:high] = nodes[low + _first_reachable(similar)]
+        first = low + _first_reachable(similar)
+        np.minimum.at(smallest, first, nodes[low:high])
+        roots[low:high], smallest[low:high] = nodes[first], smallest[first]
     counts = np.diff(np.concatenate([[0], np.cumsum(linked)])[members])
-    return list_array(counts, struct_array(centrality=centrality[linked], node=nodes[linked], root=roots[linked]))
+    clustered = struct_array(centrality=centrality, node=nodes, root=roots, smallest=smallest)
+    return list_array(counts, clustered.filter(linked))
 
 
 def _shared_counts(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Connected components of a graph of any size, with DataFrame operations only.
 
-This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014). It needs few iterations even on long chains, and never adds to the number of edges.
+Each iteration connects every node to its smallest neighbour, shortcuts that link to the grandparent, and moves all
+other edges to the parents of their ends; compare Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
+Connected Components" (2019). It needs few iterations even on long chains, and never adds to the number of edges.
 """
 
 from pyspark.sql import DataFrame
@@ -16,31 +17,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns of one sortable type. Direction, repeats, loops and edges with a null end are ignored.
     No neighbours are ever gathered: a hub is reduced by a partial aggregate, and split by adaptive skew joins.
     """
-    ends = edges.toDF("one", "other").where("one != other")
-    links = checkpoint(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
+    links = _downward_links(edges.toDF("one", "other"))
     while True:
-        parents = _smallest_neighbours(links)
-        lifted = checkpoint(_large_star(links, parents))
-        if not parents.where("forks").isEmpty():
-            links = checkpoint(_small_star(lifted, _smallest_neighbours(lifted)))
-        elif not lifted.where("moved").isEmpty():
-            # A forest stays a forest, and only has to get flatter.
-            links = lifted.drop("moved")
-        else:
+        ends = links.selectExpr("inline(array(struct(node, root), struct(root AS node, NULL AS root)))")
+        # In a finished star, a node has either one smaller neighbour and no other, or none that is smaller.
+        unfinished = F.expr("count(root) > 0 AND count(*) > 1 AS unfinished")
+        parents = checkpoint(ends.groupBy("node").agg(F.expr("coalesce(min(root), node) AS parent"), unfinished))
+        if parents.where("unfinished").isEmpty():
             return links
+        with_parents = links.join(parents.select("node", "parent"), "node").join(
+            parents.selectExpr("node AS root", "parent AS other"), "root"
+        )
+        links = _downward_links(with_parents.selectExpr("if(root = parent, node, parent) AS one", "other"))
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    """For each node with smaller neighbours, the smallest as its `parent`, and whether it `forks` to several."""
-    return checkpoint(links.groupBy("node").agg(F.min("root").alias("parent"), (F.count("*") > 1).alias("forks")))
-
-
-def _large_star(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours on to its parent."""
-    joined = links.join(parents.selectExpr("node AS root", "parent"), "root", "left")
-    return joined.selectExpr("node", "coalesce(parent, root) AS root", "parent IS NOT NULL AS moved")
-
-
-def _small_star(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """Attach each node and its other smaller neighbours to its parent."""
-    return links.join(parents, "node").selectExpr("if(root = parent, node, root) AS node", "parent AS root").distinct()
+def _downward_links(edges: DataFrame) -> DataFrame:
+    """The distinct edges between `one` and `other`, each from its larger `node` to its smaller `root`."""
+    oriented = edges.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    return checkpoint(oriented.distinct())

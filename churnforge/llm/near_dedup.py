@@ -138,7 +138,7 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: NearDuplicates) -> Da
         further = checkpoint(_further_blocks(unsettled, roots, F.when(~is_last, reach), similarity))
         if not further.isEmpty():
             links = links.union(_confirmed_links(further, profiles, similarity))
-        unsettled, roots = unsettled.where(~is_last), connected_components(links.select("node", "root"))
+        unsettled, roots = unsettled.where(~is_last), connected_components(links.select("node", "smallest"))
         if further.isEmpty() or unsettled.isEmpty():
             return roots
         reach *= _REACH_GROWTH
@@ -219,17 +219,17 @@ def _further_blocks(members: DataFrame, roots: DataFrame, reach: Column, similar
 
 
 def _confirmed_links(blocks: DataFrame, profiles: DataFrame, similarity: NearDuplicates) -> DataFrame:
-    """`hub, node, root`: edges that connect exactly what the links inside the blocks connect."""
+    """`hub, node`, and the `root` and the `smallest` node of what the links inside a block connect it with."""
     likely = _clusters(blocks.join(profiles.drop("text"), "node"), similarity)
     with_texts = likely.withColumn("block", F.xxhash64("block", "root")).join(profiles.select("node", "text"), "node")
     confirmed = _clusters(with_fields(with_texts, _sketch(similarity, None)), similarity)
-    return stage(confirmed.select("hub", "node", "root"), "links")
+    return stage(confirmed.select("hub", "node", "root", "smallest"), "links")
 
 
 def _clusters(members: DataFrame, similarity: NearDuplicates) -> DataFrame:
-    """`hub, block, centrality, node, root` for the members of each block that are similar to another."""
+    """`hub, block, centrality, node, root, smallest` for the members of each block that are similar to another."""
 
-    @F.arrow_udf("array<struct<centrality: bigint, node: bigint, root: bigint>>")
+    @F.arrow_udf("array<struct<centrality: bigint, node: bigint, root: bigint, smallest: bigint>>")
     def link(blocks: pa.Array) -> pa.Array:
         return link_blocks(similarity.ratio, similarity.sketch_size, blocks)
 
