@@ -7,6 +7,7 @@ from churnforge.operators.joins import join_lookup
 from churnforge.runtime import limits
 
 _RANGES_PER_PARTITION = 16
+_MIN_RANGE_ROWS = 1000
 
 
 def prefix_sums(items: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def prefix_sums(items: DataFrame) -> DataFrame:
     """
     spark = items.sparkSession
     even_share = items.count() // (_RANGES_PER_PARTITION * limits.shuffle_partitions(spark)) + 1
-    range_rows = min(limits.task_rows(spark), even_share)
+    range_rows = min(limits.task_rows(spark), max(even_share, _MIN_RANGE_ROWS))
     range_counts = items.groupBy("group").agg(F.ceil(F.count("*") / range_rows).alias("ranges"))
     fraction = F.col("key") / 2.0**64 + 0.5
     ranged = join_lookup(items, range_counts, ["group"]).withColumn("range", F.floor(fraction * F.col("ranges")))
