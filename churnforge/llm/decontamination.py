@@ -3,9 +3,12 @@
 Words are runs of ASCII letters and digits and of non-ASCII characters, with A to Z lower-cased. The hashes of all
 the benchmark's windows of words are broadcast. Each task hashes every window of its documents, looks it up, and
 verifies a hit by comparing the words themselves. The documents are never shuffled.
+
+Of a benchmark beyond the broadcast limit, only a Bloom filter within that limit is sent. The windows that pass it
+are verified by a join, so the corpus is searched once, however large the benchmark is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from types import SimpleNamespace
 
@@ -16,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.functions.values import total
-from churnforge.llm.documents import with_fields
-from churnforge.llm.prefix_sums import prefix_sums
-from churnforge.llm.words import ALPHANUMERIC, PUNCTUATION_TO_SPACE, Words, struct_array, text_udf
-from churnforge.operators.joins import join_lookup
+from churnforge.llm.documents import DOCUMENT_KEY_TYPE, document_key, with_fields
+from churnforge.llm.staging import stage
+from churnforge.llm.words import ALPHANUMERIC, PUNCTUATION_TO_SPACE, Words, struct_array, text_slices, text_udf
+from churnforge.operators.joins import Lookup, join_lookup
 from churnforge.operators.selection import unused_name
 from churnforge.runtime import limits
-from churnforge.runtime.scratch import checkpoint, materialize
 
 WINDOW = 10
 
@@ -33,6 +35,7 @@ _HITS_TYPE = (
 # What the index holds for each word of the benchmark: a hash, an item, two byte positions and its part of the sieve.
 _INDEX_BYTES_PER_WORD = 36
 _SIEVE_SLOTS_PER_WINDOW = 16
+_BLOOM_BITS_PER_WINDOW = 4
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -58,34 +61,101 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 
 def _with_hits(docs: DataFrame, name: str, benchmark: DataFrame, window: int) -> DataFrame:
-    """Scan the documents once for each part of the benchmark, adding to the hits of the parts before."""
+    """`docs` with the columns of `find_contamination` as one struct; its `clean_text` is null without a hit."""
     if window < 1:
         raise ValueError("a window has at least one word")
-    scanned = docs.withColumn(name, F.lit(None).cast(_HITS_TYPE))
-    for number, items in enumerate(_parts(benchmark)):
-        if number:
-            scanned = materialize(scanned, "decontamination")
-        index = docs.sparkSession.sparkContext.broadcast(_build_index(items.toArrow(), window))
-        scan = text_udf(partial(_scan, index), _HITS_TYPE)
-        scanned = scanned.withColumn(name, scan("text", F.col(name)["hit_spans"], F.col(name)["item_ids"]))
-    return scanned
-
-
-def _parts(benchmark: DataFrame) -> Iterator[DataFrame]:
-    """The benchmark in parts, usually one, whose indexes exceed the broadcast limit by at most their last item."""
-    limit = max(1, limits.broadcast_bytes(benchmark.sparkSession))
     items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id) AS item_id", "text")
     words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("bigint")
     size = words * _INDEX_BYTES_PER_WORD + F.octet_length(F.concat_ws("", "item_id", "text"))
-    if items.agg(total(size)).first()[0] <= limit:
-        yield items
-        return
-    keyed = items.distinct().withColumn("key", F.xxhash64("item_id", "text"))
-    sizes = checkpoint(keyed.groupBy("key").agg(F.sum(size).alias("weight")).withColumn("group", F.lit(0)))
-    numbers = prefix_sums(sizes).selectExpr("key", f"before DIV {limit} AS part")
-    numbered = checkpoint(join_lookup(keyed, numbers, ["key"]))
-    for (part,) in numbered.select("part").distinct().collect():
-        yield numbered.where(F.col("part") == part).select("item_id", "text")
+    if items.agg(total(size)).first()[0] <= limits.broadcast_bytes(docs.sparkSession):
+        index = docs.sparkSession.sparkContext.broadcast(_build_index(items.toArrow(), window))
+        return docs.withColumn(name, text_udf(partial(_scan, index), _HITS_TYPE)("text"))
+
+    key = unused_name("document", docs)
+    found = _joined_hits(docs.select(document_key().alias("document"), "text"), items, window)
+    packed = found.select(F.col("document").alias(key), F.struct("spans", "item_ids").alias(name))
+    joined = join_lookup(docs.withColumn(key, document_key()), packed, [key], "left")
+    hits = text_udf(_apply_hits, _HITS_TYPE)("text", F.col(name)["spans"], F.col(name)["item_ids"])
+    return joined.withColumn(name, hits).drop(key)
+
+
+def _joined_hits(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """For each `document` that holds windows of the items, their `spans` and `item_ids`."""
+    windows_type = "item_id string, width bigint, cell bigint, bits bigint, wording binary"
+    windows = stage(items.mapInArrow(partial(_item_windows, window), windows_type), "benchmark-windows")
+    window_count, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
+    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(windows, window_count))
+    likely_type = f"document {DOCUMENT_KEY_TYPE}, start bigint, stop bigint, wording binary"
+    likely = stage(texts.mapInArrow(partial(_likely_windows, bloom, widths), likely_type), "likely-windows")
+
+    # Spans and items are joined apart, or a wording that many items share would multiply its occurrences.
+    holders = Lookup(windows.select("wording", "item_id").distinct(), ["wording"])
+    verified, quoted = holders.join(likely, "semi"), holders.join(likely.select("document", "wording").distinct())
+    spans = verified.groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return spans.join(quoted.groupBy("document").agg(F.collect_set("item_id").alias("item_ids")), "document")
+
+
+def _bloom_filter(windows: DataFrame, window_count: int) -> np.ndarray:
+    """The windows' `bits`, merged by `cell`. There is a cell per window, as far as the broadcast limit allows."""
+    bloom = np.zeros(max(1, min(window_count, limits.broadcast_bytes(windows.sparkSession) // 8)), np.int64)
+    cells = windows.groupBy((F.col("cell") % len(bloom)).alias("cell")).agg(F.bit_or("bits").alias("bits")).toArrow()
+    bloom[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return bloom
+
+
+def _bloom_marks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, a number that picks its 64-bit cell of the filter, and the bits that it sets there."""
+    bits = np.zeros_like(hashes)
+    for _ in range(_BLOOM_BITS_PER_WINDOW):
+        bits |= np.uint64(1) << (hashes & np.uint64(63))
+        hashes = hashes >> np.uint64(6)
+    return hashes.view(np.int64), bits.view(np.int64)
+
+
+def _wordings(words: Words, first_words: np.ndarray, widths: np.ndarray | int) -> pa.Array:
+    """The words of each window, with one space between them."""
+    spaced = words.data.translate(PUNCTUATION_TO_SPACE)
+    ranges = zip(words.starts[first_words].tolist(), words.ends[first_words + widths - 1].tolist())
+    return pa.array([b" ".join(spaced[low:high].split()) for low, high in ranges], pa.binary())
+
+
+def _item_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            words = Words(texts, ALPHANUMERIC, lower=True)
+            first_words, hashes = words.shingles(window)
+            item = words.owner[first_words]
+            widths = np.minimum(words.counts[item], window)
+            cells, bits = _bloom_marks(hashes)
+            columns = {
+                "item_id": batch["item_id"][rows].take(item),
+                "width": widths,
+                "cell": cells,
+                "bits": bits,
+                "wording": _wordings(words, first_words, widths),
+            }
+            yield pa.record_batch(columns)
+
+
+def _likely_windows(
+    bloom: Broadcast, widths: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            words = Words(texts, ALPHANUMERIC, lower=True)
+            word_hashes = words.hashes()
+            for width in widths:
+                first_words, hashes = words.windows(word_hashes, width)
+                cells, bits = _bloom_marks(hashes)
+                first_words = first_words[(bloom.value[cells % len(bloom.value)] & bits) == bits]
+                owner = words.owner[first_words]
+                columns = {
+                    "document": batch["document"][rows].take(owner),
+                    "start": first_words - words.first[owner],
+                    "stop": first_words - words.first[owner] + width,
+                    "wording": _wordings(words, first_words, width),
+                }
+                yield pa.record_batch(columns)
 
 
 def _build_index(items: pa.Table, window: int) -> SimpleNamespace:
@@ -134,22 +204,26 @@ def _verified_hits(words: Words, index: SimpleNamespace) -> Iterator[tuple[int,
                 yield first, width, items_by_wording[wording]
 
 
-def _scan(index: Broadcast, texts: list[bytes], earlier_spans: pa.Array, earlier_ids: pa.Array) -> pa.Array:
+def _scan(index: Broadcast, texts: list[bytes]) -> pa.Array:
     words = Words(texts, ALPHANUMERIC, lower=True)
-    item_ids = [set(ids or ()) for ids in earlier_ids.to_pylist()]
-    windows = [
-        (first + span["start"], span["stop"] - span["start"])
-        for first, spans in zip(words.first, earlier_spans.to_pylist())
-        for span in spans or ()
-    ]
+    windows, item_ids = [], [set() for _ in texts]
     for first, width, ids in _verified_hits(words, index.value):
         windows.append((first, width))
         item_ids[words.owner[first]] |= ids
-    cover = words.cover(*np.array(windows, np.int64).reshape(-1, 2).T)
+    return _hits(words, *np.array(windows, np.int64).reshape(-1, 2).T, (ids - {None} for ids in item_ids))
+
+
+def _apply_hits(texts: list[bytes], spans: pa.Array, item_ids: pa.Array) -> pa.Array:
+    words = Words(texts, ALPHANUMERIC, lower=True)
+    return _hits(words, *words.ranges(spans), (ids or () for ids in item_ids.to_pylist()))
+
+
+def _hits(words: Words, first_words: np.ndarray, widths: np.ndarray, item_ids: Iterable[Iterable[str]]) -> pa.Array:
+    cover = words.cover(first_words, widths)
     return struct_array(
         n_words=words.counts,
         n_hit=words.covered_counts(*cover),
         hit_spans=words.spans(*cover),
-        item_ids=pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string())),
+        item_ids=pa.array([sorted(ids) for ids in item_ids], pa.list_(pa.string())),
         clean_text=words.without(*cover),
     )

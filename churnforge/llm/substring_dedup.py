@@ -239,16 +239,9 @@ def _match_bucket(segments: pa.Table) -> pa.Table:
     return pa.table(columns)
 
 
-def _word_ranges(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the width of all the texts' spans."""
-    owner, _ = expand(pc.list_value_length(spans).fill_null(0).to_numpy())
-    start, stop = (field.to_numpy() for field in spans.flatten().flatten())
-    return words.first[owner] + start, stop - start
-
-
 def _digest_spans(texts: list[bytes], spans: pa.Array) -> pa.Array:
     words = Words([b" ".join(text.split()) for text in texts])
-    first_words, widths = _word_ranges(words, spans)
+    first_words, widths = words.ranges(spans)
     ranges = zip(words.starts[first_words].tolist(), words.ends[first_words + widths - 1].tolist())
     digests = [hashlib.blake2b(words.data[low:high], digest_size=16).digest() for low, high in ranges]
     start, stop = spans.flatten().flatten()
@@ -258,7 +251,7 @@ def _digest_spans(texts: list[bytes], spans: pa.Array) -> pa.Array:
 
 def _cut(texts: list[bytes], spans: pa.Array) -> pa.Array:
     words = Words(texts)
-    cover = words.cover(*_word_ranges(words, spans))
+    cover = words.cover(*words.ranges(spans))
     return struct_array(
         n_words=words.counts,
         n_removed=words.covered_counts(*cover),

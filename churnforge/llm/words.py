@@ -155,6 +155,12 @@ class Words:
         first_words, values = zip(*parts)
         return np.concatenate(first_words), np.concatenate(values)
 
+    def ranges(self, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the width of all spans, given for each text as a list of `start, stop` or as null."""
+        owner, _ = expand(spans.value_lengths().fill_null(0).to_numpy())
+        start, stop = (field.to_numpy() for field in spans.flatten().flatten())
+        return self.first[owner] + start, stop - start
+
     def cover(self, first_words: np.ndarray, widths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The first and last word of each longest stretch of one text that these windows cover."""
         # Leaving a gap between texts keeps their stretches from merging.

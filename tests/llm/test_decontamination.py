@@ -1,6 +1,10 @@
+import pytest
+
+from churnforge.llm import decontamination
 from churnforge.llm.decontamination import drop_contaminated, find_contamination
+from churnforge.llm.staging import stage
 from churnforge.runtime.limits import BROADCAST_BYTES
-from tests.llm.corpora import assert_clashes_pass_through, frame, plan_of, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, assert_clashes_pass_through, frame, plan_of, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.settings import session_settings
 
@@ -26,21 +30,37 @@ def test_hits_ignore_case_and_punctuation_and_are_cut_out(spark):
     ]
 
 
-def test_a_benchmark_beyond_the_broadcast_limit_is_taken_in_parts(spark):
+@pytest.mark.parametrize("limit", ["4000", "0"])
+def test_a_benchmark_beyond_the_broadcast_limit_gives_the_same_hits(spark, limit):
     items = [prose(seed, 30) for seed in range(8)]
-    docs = frame(spark, [(n, f"{items[n]} {prose(50 + n, 9)} {items[(3 * n) % 8]} {items[n - 1]}") for n in range(8)])
-    benchmark = frame(spark, enumerate(items), ITEMS)
-    at_once = rows_of(find_contamination(docs, benchmark))
+    texts = [f"{items[n]} {prose(50 + n, 9)} {items[(3 * n) % 8]} {items[n - 1]}" for n in range(8)]
+    docs = frame(spark, enumerate([*texts, *ODD_TEXTS, f"{prose(99, 50_000)} {items[0].upper().replace(' ', ', ')}"]))
+    benchmark = frame(spark, [*enumerate([*items, *ODD_TEXTS, items[0]]), (None, prose(50, 9))], ITEMS)
+    broadcast = rows_of(find_contamination(docs, benchmark))
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        joined = find_contamination(docs, benchmark)
+    assert "Join" in plan_of(joined)
+    assert_same_rows(rows_of(joined), broadcast)
+
+
+def test_a_large_benchmark_stores_few_windows_beside_its_hits(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(decontamination, "stage", lambda df, label: stored.setdefault(label, stage(df, label)))
+    docs = frame(spark, enumerate([prose(100, 20_000), prose(0, 60)]))
+    benchmark = frame(spark, [(seed, prose(seed, 60)) for seed in range(20)], ITEMS)
     with session_settings(spark, {BROADCAST_BYTES: "4000"}):
-        in_parts = find_contamination(docs, benchmark)
-    assert "decontamination-" in " ".join(in_parts.inputFiles())
-    assert_same_rows(rows_of(in_parts), at_once)
+        assert rows_of(drop_contaminated(docs, benchmark).select("doc_id")) == [(0,)]
+    assert 51 <= stored["likely-windows"].count() < 200
 
 
-def test_null_ids_repeated_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("limits", [None, "beyond_limits"])
+def test_null_ids_repeated_rows_and_clashing_columns(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
     docs = with_clashes(frame(spark, [(None, QUESTION), (1, "clean")] * 2), "n_hit")
     benchmark = with_clashes(frame(spark, [(1, QUESTION)], ITEMS))
     rows = assert_clashes_pass_through(find_contamination(docs, benchmark))
     assert sorted(row["n_hit"] for row in rows) == [0, 0, 11, 11]
     assert_same_rows(rows_of(drop_contaminated(docs, benchmark)), rows_of(docs.where("doc_id = 1")))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
+    assert drop_contaminated(docs.limit(0), benchmark).count() == 0
