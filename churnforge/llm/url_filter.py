@@ -25,6 +25,8 @@ _CANONICAL = r"""(?is)^link(?=.*?\srel\s*=\s*["']?\s*canonical\b).*?\shref\s*=\s
 _REFRESH = r"""(?is)^meta(?=.*?\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^"'\s]+)"""
 # The most labels that a domain name can have.
 _MAX_LABELS = 127
+# Up to so many rules of a domain are tried in turn on each of its URLs. More are looked up by their paths.
+_LISTED_RULES = 100
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -69,10 +71,10 @@ def _with_judgement(pages: DataFrame, name: str, rules: DataFrame, aliases: Data
     links = checkpoint(aliases.select("url", "target"))
     linked = _parsed(links.select(F.explode(F.array("url", "target")).alias("url")))
     parsed = _parsed(pages.select(F.struct("*").alias("row"), "url"))
-    host_rules = _rules_by_host(parsed.select("host").unionByName(linked.select("host")).distinct(), rules)
-    blocked = _blocked_aliases(links, _with_rule(linked, host_rules)).withColumn("inherited", F.lit(BLOCK))
+    lookups = _rule_lookups(parsed.select("host", "path").union(linked.select("host", "path")), _by_domain(rules))
+    blocked = _blocked_aliases(links, _with_rule(linked, lookups)).withColumn("inherited", F.lit(BLOCK))
 
-    judged = join_lookup(_with_rule(parsed, host_rules), blocked, ["node"], "left")
+    judged = join_lookup(_with_rule(parsed, lookups), blocked, ["node"], "left")
     verdict = F.coalesce("rule.verdict", "inherited", F.lit(ALLOW))
     judgement = F.struct("host", "path", F.col("rule.name").alias("rule"), verdict.alias("verdict"))
     return judged.select("row.*", judgement.alias(name))
@@ -89,21 +91,45 @@ def _domains(host: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), labels), lambda n: F.call_function("substring_index", host, F.lit("."), -n))
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> Lookup:
-    """For each host, the `rules` of all its domains in the order in which they win."""
+def _by_domain(rules: DataFrame) -> DataFrame:
+    """`domain, rule`. Of the rules that fit a URL, the smallest wins."""
     domain, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     is_known = F.col("verdict").isin(ALLOW, BLOCK)
     verdict = F.when(is_known, F.col("verdict")).otherwise(F.raise_error("a rule's verdict must be allow or block"))
     name = F.concat(domain, path)
     rule = F.struct((-F.length(name)).alias("rank"), verdict.alias("verdict"), name.alias("name"), path.alias("path"))
-    by_domain = rules.where(domain != "").select(domain.alias("domain"), rule.alias("rule"))
-    fitting = join_lookup(hosts.withColumn("domain", F.explode(_domains(F.col("host")))), by_domain, ["domain"])
-    return Lookup(fitting.groupBy("host").agg(F.sort_array(F.collect_set("rule")).alias("rules")), ["host"])
+    return rules.where(domain != "").select(domain.alias("domain"), rule.alias("rule"))
 
 
-def _with_rule(parsed: DataFrame, host_rules: Lookup) -> DataFrame:
+def _rule_lookups(places: DataFrame, rules: DataFrame) -> list[Lookup]:
+    """Short lists of `rules` that together hold all that fit the `host` and `path` of each place.
+
+    Most rules are listed per host. Those of a crowded domain are never gathered: each path under that domain is cut
+    to the lengths that their paths have, and these prefixes are joined to them.
+    """
+
+    def listed(fitting: DataFrame, *on: str) -> Lookup:
+        return Lookup(fitting.groupBy(*on).agg(F.collect_set("rule").alias("rules")), on)
+
+    sizes = rules.groupBy("domain").agg(F.count("*").alias("n"), F.collect_set(F.length("rule.path")).alias("lengths"))
+    crowded = Lookup(sizes.where(F.col("n") > _LISTED_RULES).drop("n"), ["domain"])
+    domain = F.explode(_domains(F.col("host")))
+    hosts = places.select("host").distinct().withColumn("domain", domain)
+    by_host = listed(join_lookup(hosts, crowded.join(rules, "anti"), ["domain"]), "host")
+    if not crowded.row_count:
+        return [by_host]
+    cuts = crowded.join(places.withColumn("domain", domain)).withColumn("cut", F.explode("lengths"))
+    prefixes = cuts.where("cut <= length(path)").selectExpr("host", "path", "domain", "left(path, cut) AS prefix")
+    by_prefix = crowded.join(rules, "semi").withColumn("prefix", F.col("rule.path"))
+    return [by_host, listed(join_lookup(prefixes, by_prefix.distinct(), ["domain", "prefix"]), "host", "path")]
+
+
+def _with_rule(parsed: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
-    return host_rules.join(parsed, "left").withColumn("rule", F.get(fitting, 0)).drop("rules")
+    ruled = parsed.withColumn("rule", F.lit(None))
+    for lookup in lookups:
+        ruled = lookup.join(ruled, "left").withColumn("rule", F.least("rule", F.array_min(fitting))).drop("rules")
+    return ruled
 
 
 def _blocked_aliases(links: DataFrame, linked: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from churnforge.llm import url_filter
 from churnforge.llm.url_filter import ALLOW, BLOCK, drop_blocked, judge_urls, page_aliases, rule_table
 from churnforge.llm.urls import resolve_url
+from churnforge.operators.joins import Lookup
+from tests.llm import brute_force
 from tests.llm.corpora import assert_clashes_pass_through, assert_native, frame, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -38,6 +41,27 @@ def test_a_block_spreads_to_all_aliases_but_those_explicitly_allowed(spark, requ
     assert_same_rows(rows_of(judged.select("url", "rule", "verdict")), [(url, *it) for url, it in expected.items()])
 
 
+def test_the_rules_of_a_crowded_domain_all_count_but_are_never_gathered(spark, monkeypatch):
+    lookups = []
+
+    def recorded(table, on):
+        lookups.append(Lookup(table, on))
+        return lookups[-1]
+
+    monkeypatch.setattr(url_filter, "Lookup", recorded)
+    rules = [(BLOCK if number % 3 else ALLOW, "tube.example", f"/user/{number}") for number in range(2, 3000)]
+    rules += [(BLOCK, "tube.example", ""), (ALLOW, "example", "/"), (ALLOW, "kids.tube.example", "/user/2")]
+    paths = ["", "/", "/user/", "/user/1", "/user/2/ü", "/user/27", "/user/2999", "/user/29999?x", "/user/400"]
+    hosts = ["tube.example", "kids.tube.example", "other.example", "tube.test"]
+    urls = [None, *(f"http://{host}{path}" for host in hosts for path in paths)] * 2
+    judged = judge_urls(frame(spark, zip(urls), "url string"), rule_table(spark, rules), frame(spark, [], ALIASES))
+    assert_native(judged)
+    ruled = [(url, *brute_force.url_rule(url, rules)) for url in urls]
+    assert_same_rows(rows_of(judged), [(*row[:4], row[4] or ALLOW) for row in ruled])
+    lists = [row.rules for lookup in lookups if "rules" in lookup.table.columns for row in lookup.table.collect()]
+    assert max(map(len, lists)) == 5
+
+
 def test_aliases_come_from_canonical_links_and_refresh_redirects(spark):
     heads = {
         '<link rel="canonical" href="https://b.example/?a=1&amp;b=2">': "https://b.example/?a=1&b=2",
