@@ -1,4 +1,4 @@
-"""The ready-made corpus queries against their brute-force definitions, on the data folder and on odd rows."""
+"""The ready-made corpus queries against their SQL and brute-force definitions, on the data folder and on odd rows."""
 
 import html
 import re
@@ -6,11 +6,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrame
 
-from churnforge.llm import queries
+from churnforge.llm import queries, queries_sql
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, edited, prose, read_rows, read_texts, write_table
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 PAGES, BENCHMARK = "page_id bigint, url string, html string", "item_id bigint, text string"
 ALL_QUERIES = [
@@ -46,6 +47,13 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def assert_as_defined(result: DataFrame, data_dir: str, sql: str, by_brute_force: list[tuple]) -> None:
+    rows, (columns, by_sql) = rows_of(result), run_sql(data_dir, sql)
+    assert result.columns == columns
+    assert_same_rows(rows, by_sql)
+    assert_same_rows(rows, by_brute_force)
+
+
 def test_page_texts(spark, data_dir):
     def article(markup: str | None) -> str:
         inside = (markup or "").partition("<article>")[2].partition("</article>")[0]
@@ -60,7 +68,7 @@ def test_page_texts(spark, data_dir):
 def test_benchmark_hits(spark, data_dir):
     expected = brute_force.benchmark_hits(read_texts(data_dir), read_rows(data_dir, "benchmark", "item_id", "text"))
     assert any(row[-1] for row in expected)
-    assert_same_rows(rows_of(queries.benchmark_hits(spark, data_dir)), expected)
+    assert_as_defined(queries.benchmark_hits(spark, data_dir), data_dir, queries_sql.BENCHMARK_HITS, expected)
 
 
 def test_url_verdicts(spark, data_dir):
@@ -103,7 +111,7 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, medium_di
 
 def test_repeated_substrings(spark, data_dir):
     expected = brute_force.repeated_substrings(read_texts(data_dir))
-    assert_same_rows(rows_of(queries.repeated_substrings(spark, data_dir)), expected)
+    assert_as_defined(queries.repeated_substrings(spark, data_dir), data_dir, queries_sql.REPEATED_SUBSTRINGS, expected)
 
 
 def test_personal_data(spark, data_dir):
@@ -130,12 +138,14 @@ def test_shuffled_shards(spark, data_dir):
 
 
 def test_repeated_lines(spark, data_dir):
-    assert_same_rows(rows_of(queries.repeated_lines(spark, data_dir)), brute_force.repeated_lines(read_texts(data_dir)))
+    expected = brute_force.repeated_lines(read_texts(data_dir))
+    assert_as_defined(queries.repeated_lines(spark, data_dir), data_dir, queries_sql.REPEATED_LINES, expected)
 
 
 def test_near_duplicate_groups(spark, data_dir):
     expected = brute_force.near_duplicate_groups(read_texts(data_dir))
-    assert_same_rows(rows_of(queries.near_duplicate_groups(spark, data_dir)), expected)
+    groups = queries.near_duplicate_groups(spark, data_dir)
+    assert_as_defined(groups, data_dir, queries_sql.NEAR_DUPLICATE_GROUPS, expected)
 
 
 @pytest.mark.parametrize("query", ALL_QUERIES)
