@@ -5,6 +5,7 @@ A document is compared with the references by Jensen-Shannon distance. Short tex
 chance, so the limits widen as texts get shorter, and below a minimum length a histogram is not judged at all.
 """
 
+import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -22,12 +23,15 @@ from churnforge.llm.words import (
     PUNCTUATION_TO_SPACE,
     Words,
     chain,
+    expand,
     list_array,
     struct_array,
     text_slices,
     text_udf,
 )
+from churnforge.operators.joins import join_lookup
 from churnforge.operators.ordering import top_rows
+from churnforge.operators.reshape import literal_table
 from churnforge.operators.selection import unused_name
 
 # The character classes, by the first byte of a character in UTF-8.
@@ -50,6 +54,10 @@ _CLASS_OF_BYTE = bytes(
     for value in range(256)
 )
 _DIGIT, _SYMBOL = (list(CHARACTER_CLASSES).index(name) for name in ("digit", "symbol"))
+_LATIN = [list(CHARACTER_CLASSES).index(name) for name in ("lower", "upper")]
+_NOT_LATIN = [list(CHARACTER_CLASSES).index(name) for name in ("other_alphabet", "east_asian")]
+# How a character of any other script begins in UTF-8. Signs, emoji and the replacement character belong to none.
+_OTHER_SCRIPT = re.compile(rb"[\xca-\xe1\xe3-\xee]|\xe2[\xb0-\xb7]|\xef(?!\xbf\xbd)|\xf0[^\x9f]")
 _SPACES_AND_CONTINUATIONS = CHARACTER_CLASSES["space"] + bytes(range(0x80, 0xC0))
 # Shares are aggregated as whole numbers of these parts, which makes their sums exact and bounds their medians' state.
 _PARTS = 10_000
@@ -90,20 +98,21 @@ class QualityRules:
 
 
 def learn_references(
-    docs: DataFrame, common_words: int = 24, min_texts: int = 10, min_share: float = 0.001, min_words: int = 20
+    docs: DataFrame, common_words: int = 24, min_texts: int = 10, min_words: int = 20
 ) -> list[Reference]:
     """A reference for each value of `lang`, null included, from all its documents.
 
-    A language needs `min_share` of the documents, which bounds the number of references, and `min_texts` distinct
-    texts of `min_words` words. Each distinct text weighs the same in the shares, so neither a long text nor a mass
-    of copies bends them. Class shares are medians, which the junk in the corpus does not move either.
+    A language needs `min_texts` distinct texts of `min_words` words, however small its share of the corpus. Each
+    distinct text weighs the same in the shares, so neither a long text nor a mass of copies bends them. Class shares
+    are medians, which the junk in the corpus does not move either.
     """
-    sizes = dict(docs.groupBy("lang").count().where(F.col("count") >= min_share * docs.count()).collect())
+    labelled = docs.select(F.col("lang").cast("string"), "text")
+    sizes = dict(labelled.groupBy("lang").count().where(F.col("count") >= min_texts).collect())
     langs = sorted(sizes, key=lambda lang: (lang is None, lang))
     if not langs:
         return []
-    place = F.array_position(F.array(*(F.array(F.lit(lang).cast("string")) for lang in langs)), F.array("lang")) - 1
-    texts = docs.select(place.cast("int").alias("language"), "text").where("language >= 0")
+    numbered = literal_table(docs.sparkSession, enumerate(langs), "language int, lang string")
+    texts = join_lookup(labelled, numbered, ["lang"]).select("language", "text")
 
     vocabularies = _common_words(texts, [sizes[lang] for lang in langs], common_words)
     shares_type = "n_words bigint, classes array<int>, words array<int>"
@@ -134,7 +143,9 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Quali
 
     `class_distance` and `word_distance`, from 0 to 1, are those to the reference that fits best, `nearest_lang`.
     So a wrong `lang` does not condemn a text. If the document's own `lang` has no reference, its common words are
-    unknown and only its character classes are judged. Without any references the distances are null, and the base
+    unknown and only its character classes are judged, without holding its script against it: a text mostly in Latin
+    letters is compared with the references in Latin letters, and a text in another script with none, since the
+    classes do not tell those scripts apart. With no reference to compare, the distances are null, and the base
     rules decide alone.
 
     Null and blank texts have no words and fail. Every row is judged by itself. No rows give no rows.
@@ -165,7 +176,7 @@ def _normalized(counts: np.ndarray) -> np.ndarray:
 
 
 def _verdict(references: Sequence[Reference], rules: QualityRules) -> Column:
-    return text_udf(partial(_judge, references, rules), _VERDICT_TYPE)("text", "lang")
+    return text_udf(partial(_judge, references, rules), _VERDICT_TYPE)("text", F.col("lang").cast("string"))
 
 
 def _common_words(texts: DataFrame, sizes: Sequence[int], count: int) -> list[list[str]]:
@@ -214,17 +225,22 @@ def _word_histograms(texts: list[bytes], vocabularies: Sequence[Sequence[str]])
     hashes = words.hashes()
     place = np.searchsorted(known, hashes)
     is_known = np.append(known, np.uint64(0))[place] == hashes
-    cells = words.owner[is_known] * len(known) + place[is_known]
-    counts = np.bincount(cells, minlength=len(texts) * len(known)).reshape(len(texts), len(known))
+    # Only the pairs of word and text that occur are counted, so many languages need no more memory than a few.
+    cells, counts = np.unique(place[is_known] * len(texts) + words.owner[is_known], return_counts=True)
+    bounds = np.searchsorted(cells, np.arange(len(known) + 1) * len(texts))
     for own_columns in np.split(columns, np.cumsum([len(vocabulary) for vocabulary in vocabularies])[:-1]):
-        own = counts[:, own_columns]
+        column, step = expand(bounds[own_columns + 1] - bounds[own_columns])
+        found = bounds[own_columns][column] + step
+        own = np.zeros((len(texts), len(own_columns)), np.int64)
+        own[cells[found] % len(texts), column] = counts[found]
         yield np.column_stack([own, words.counts - own.sum(axis=1)])
 
 
 def _shares(vocabularies: Sequence[Sequence[str]], width: int, texts: list[bytes], languages: pa.Array) -> pa.Array:
     """Each text's shares of the character classes and of its own language's common words, in `_PARTS`."""
     word_shares = np.zeros((len(texts), width))
-    for language, counts in enumerate(_word_histograms(texts, vocabularies)):
+    present = np.unique(languages.to_numpy())
+    for language, counts in zip(present, _word_histograms(texts, [vocabularies[language] for language in present])):
         is_own = languages.to_numpy() == language
         word_shares[is_own, : counts.shape[1] - 1] = _normalized(counts)[is_own, :-1]
 
@@ -247,6 +263,18 @@ def _repeated_words(words: Words, window: int) -> np.ndarray:
     return words.covered_counts(*words.cover(first_words[counts[which] > 1], window))
 
 
+def _as_latin(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's classes with other scripts counted as lower case, and whether those are most of its letters."""
+    rewritten, replaced = zip(*(_OTHER_SCRIPT.subn(b"a", text) for text in texts))
+    classes = _class_histograms(list(rewritten))
+    return classes, 2 * np.array(replaced) > classes[:, _LATIN].sum(axis=1)
+
+
+def _is_latin(reference: Reference) -> bool:
+    shares = np.asarray(reference.class_shares)
+    return shares[_LATIN].sum() > shares[_NOT_LATIN].sum()
+
+
 def _judge(references: Sequence[Reference], rules: QualityRules, texts: list[bytes], langs: pa.Array) -> pa.Array:
     words, classes = Words(texts), _class_histograms(texts)
     repeated = _repeated_words(words, rules.repeat_window)
@@ -254,6 +282,10 @@ def _judge(references: Sequence[Reference], rules: QualityRules, texts: list[byt
 
     known_langs = {reference.lang for reference in references}
     has_reference = np.array([lang in known_langs for lang in langs.to_pylist()])
+    other_script = np.zeros(len(texts), bool)
+    if len(unknown := np.flatnonzero(~has_reference)):
+        classes[unknown], other_script[unknown] = _as_latin([texts[row] for row in unknown])
+    fits_any_script = has_reference | (classes[:, _LATIN].sum(axis=1) == 0)
     words_judged = has_reference & (words.counts >= rules.min_histogram_words)
     class_limit = np.sqrt(rules.class_limit**2 + rules.class_slack / np.maximum(words.counts, 1))
     word_limit = np.sqrt(rules.word_limit**2 + rules.word_slack / np.maximum(words.counts, 1))
@@ -266,7 +298,8 @@ def _judge(references: Sequence[Reference], rules: QualityRules, texts: list[byt
         by_class = jensen_shannon(classes, reference.class_shares)
         by_word = jensen_shannon(histogram, reference.word_shares)
         strain = np.maximum(by_class / class_limit, words_judged * by_word / word_limit)
-        is_better = (strain < best[0]) & (words.counts > 0)
+        comparable = fits_any_script | (~other_script & _is_latin(reference))
+        is_better = comparable & (strain < best[0]) & (words.counts > 0)
         best[:, is_better] = np.stack([strain, by_class, by_word])[:, is_better]
         nearest[is_better] = reference.lang
 

@@ -51,6 +51,39 @@ def test_the_word_histogram_needs_a_long_text_and_a_known_language(spark, refere
     assert sorted(rows_of(drop_low_quality(frame(spark, rows, LABELLED), references).select("doc_id"))) == [(0,), (1,)]
 
 
+def in_script(text: str, first_letter: str) -> str:
+    """Made-up prose of another script: the same text, letter for letter."""
+    return text.lower().translate({97 + n: ord(first_letter) + n for n in range(26)})
+
+
+def test_a_language_gets_a_reference_however_small_its_share(spark):
+    rows = [(0, prose(n, 150), "en") for n in range(12)] + [(0, "short", "en")] * 15_000
+    rows += [(1, in_script(prose(n, 150), "а"), "ru") for n in range(12)]
+    docs = frame(spark, [*rows, (2, in_script(JUNK["keywords"], "а"), "ru")], LABELLED)
+    learned = learn_references(docs)
+    assert rows_of(drop_low_quality(docs, learned).where("lang = 'ru'").select("doc_id")) == [(1,)] * 12
+    assert [reference.lang for reference in learned] == ["en", "ru"]
+
+
+def test_over_a_thousand_languages_each_get_their_own_reference(spark):
+    rows = [(n, prose(n % 10, 60).replace(" ", f"q{n // 10} "), str(n // 10)) for n in range(11_000)]
+    learned = learn_references(frame(spark, rows, LABELLED))
+    assert len(learned) == 1100
+    judged = judge_quality(frame(spark, rows[::97], LABELLED), learned).collect()
+    assert all(row.kept and row.nearest_lang == row.lang for row in judged)
+
+
+def test_without_a_reference_a_text_is_not_rejected_for_its_script(spark, references):
+    texts = [*(in_script(CLEAN, letter) for letter in "аαა가ⴰ𐐨"), CLEAN.replace("e", "ệ")]
+    rows = [(1, text, "rare") for text in texts] + [(0, JUNK[name], "rare") for name in ("numbers", "symbols")]
+    rows.append((0, in_script("spam " * 50, "α"), "rare"))
+    judged = judge_quality(frame(spark, rows, LABELLED), references)
+    assert set(rows_of(judged.select("doc_id", "kept"))) == {(0, False), (1, True)}
+
+    greek = learn_references(frame(spark, [(n, in_script(prose(n, 150), "α"), "el") for n in range(12)], LABELLED))
+    assert drop_low_quality(frame(spark, [(0, CLEAN, "en")], LABELLED), greek).count() == 1
+
+
 def test_without_references_the_base_rules_decide(spark):
     docs = with_clashes(frame(spark, enumerate([CLEAN.upper(), prose(1, 19), "spam " * 50, None]), LABELLED), "kept")
     assert learn_references(docs) == []
