@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnforge.llm.documents import whole_text
-from churnforge.llm.pii_candidates import KINDS, LOOSE_GENERATORS, STRICT_GENERATORS, bound, candidates, features
+from churnforge.llm.pii_candidates import (
+    KINDS,
+    LOOSE_GENERATORS,
+    STRICT_GENERATORS,
+    bound,
+    candidates,
+    features,
+    running,
+)
 from churnforge.operators.selection import unused_name
 from churnforge.runtime.scratch import checkpoint
 
@@ -72,7 +80,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """Add `pii_spans`: the personal data in `text` as `kind, start, end, certain, score`, ordered by start.
 
     Positions are code points from 0, `end` excluded. Every well-formed match of a strict pattern is there as
-    `certain`, with score 1. A selected candidate is added unless it lies within the span before it, so of several
+    `certain`, with score 1. A selected candidate is added unless it lies within an earlier span, so of several
     readings of the same characters the best one stays. Spans may still overlap in part.
 
     Null and empty texts have no spans. Every row is judged by itself. No rows give no rows.
@@ -101,11 +109,15 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, name: str, detector: Detector) -> DataFrame:
-    loose = unused_name("candidates", docs)
-    described = F.transform(candidates(whole_text(), LOOSE_GENERATORS), lambda c: c.withField("features", features(c)))
-    scored = F.expr(f"transform({loose}, candidate -> named_struct('found', candidate, 'score', {detector.score_sql}))")
+    with_score = F.expr(f"candidate -> named_struct('found', candidate, 'score', {detector.score_sql})")
     thresholds = F.create_map(*(F.lit(part) for item in detector.thresholds.items() for part in item))
-    selected = F.filter(scored, lambda c: c["score"] >= thresholds[c["found"]["kind"]])
+
+    def select(found: Column) -> Column:
+        described = F.transform(found, lambda c: c.withField("features", features(c)))
+        scored = F.call_function("transform", described, with_score)
+        return F.filter(scored, lambda c: c["score"] >= thresholds[c["found"]["kind"]])
+
+    selected = candidates(whole_text(), LOOSE_GENERATORS, select)
     certain = F.filter(candidates(whole_text(), STRICT_GENERATORS), lambda c: c["well_formed"])
     ranked = F.concat(
         F.transform(certain, lambda c: _ranked(c, True, F.lit(1.0))),
@@ -113,10 +125,12 @@ def _with_spans(docs: DataFrame, name: str, detector: Detector) -> DataFrame:
     )
 
     def outermost(spans: Column) -> Column:
-        return F.filter(spans, lambda span, n: span["certain"] | (n == 0) | (span["end"] > F.get(spans, n - 1)["end"]))
+        def beyond(reached: Column) -> Column:
+            return F.filter(spans, lambda span, n: span["certain"] | (n == 0) | (span["end"] > F.get(reached, n - 1)))
+
+        return bound(bound(spans["end"], lambda ends: running(ends, lambda a, b: F.greatest(a, b))), beyond)
 
-    spans = bound(F.sort_array(ranked)["span"], outermost)
-    return docs.withColumn(loose, described).withColumn(name, spans).drop(loose)
+    return docs.withColumn(name, bound(F.sort_array(ranked)["span"], outermost))
 
 
 def _ranked(found: Column, certain: bool, score: Column) -> Column:

@@ -2,6 +2,8 @@
 
 Everything is a column expression over one text, so no row moves. The patterns run in linear time and without
 recursion on any text: they start only where a run of their characters starts, and do not backtrack into it.
+Numbers may stand side by side in one run, so it is read from every group of digits to every later one. A reading has
+a bounded number of digits, which keeps that linear too.
 """
 
 from collections.abc import Callable, Sequence
@@ -31,6 +33,8 @@ _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _AT = r"(?: ?[\[({<] ?(?i:at) ?[\])}>] ?| (?i:at) | @ )"
 _DOT = r"(?: ?[\[({<] ?(?i:dot) ?[\])}>] ?| (?i:dot) |\.)"
 _NUMBER_START = r"(?<![\w+])(?<![0-9][ ./-])"
+_CARD_LAYOUT = r"[0-9]{13,19}|[0-9]{4}([ ./-])(?:(?:[0-9]{4}\1){2}[0-9]{4}(?:\1[0-9]{3})?|[0-9]{6}\1[0-9]{4,5})"
+_CARD_ISSUER = "[3-6]|2[2-7]"
 _EUROPEAN_PHONE = r"0[1-9](?:[ .][0-9]{2}){4}|\(?0[1-9][0-9]{1,3}\)?[ /][0-9]{3,4} ?[0-9]{3,4}"
 _AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
 
@@ -76,13 +80,15 @@ def _is_iban(value: Column) -> Column:
 class Generator:
     """Proposes the leftmost matches of `pattern` that do not overlap; `well_formed` is a strict test of one.
 
-    `hint` is a cheaper pattern that every text with a match has too.
+    `hint` is a cheaper pattern that every text with a match has too. With `digits`, the fewest and the most, a match
+    is a run of numbers, and all stretches of its groups that have so many digits are proposed in its place.
     """
 
     kind: str
     hint: str
     pattern: str
     well_formed: Callable[[Column], Column]
+    digits: tuple[int, int] | None = None
 
 
 # A well-formed match of these is personal data for certain.
@@ -111,13 +117,14 @@ LOOSE_GENERATORS = (
         r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])",
         _like(r"(?:\w+:){7}\w+|(?=.*[0-9])\w{4}:.*(?<=:):.*"),
     ),
-    Generator("card", "[0-9]", rf"{_NUMBER_START}[0-9](?:[ ./-]?[0-9]){{11,18}}+(?![0-9])", _is_card),
+    Generator("card", "[0-9]", r"(?<![\w+])[0-9](?:[ ./-]?[0-9]){11,}+", _is_card, digits=(12, 19)),
     Generator("phone", "[0-9]", rf"(?<![\w+.-]){_AMERICAN_PHONE}(?![0-9])", F.isnotnull),
     Generator(
         "phone",
         "[0-9]",
-        rf"{_NUMBER_START}\+?\(?[0-9](?:[ ()./-]{{0,2}}+[0-9]){{6,14}}+(?![0-9])",
+        r"(?<![\w+])\+?\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+",
         _like(f"{_AMERICAN_PHONE}|{_EUROPEAN_PHONE}"),
+        digits=(7, 15),
     ),
     Generator(
         "ssn",
@@ -135,35 +142,49 @@ LOOSE_GENERATORS = (
 )
 
 
-def candidates(text: Column, generators: Sequence[Generator]) -> Column:
-    """All proposals as `kind, start, end, value, before, after, well_formed`; positions are code points from 0."""
+def candidates(
+    text: Column, generators: Sequence[Generator], choose: Callable[[Column], Column] = lambda found: found
+) -> Column:
+    """All proposals as `kind, start, end, value, before, after, well_formed`; positions are code points from 0.
+
+    `choose` turns an array of proposals into what is kept of them. It is given the readings of a run a few at a
+    time, so those of a long run are never all in memory.
+    """
     hints = sorted({generator.hint for generator in generators})
 
     def propose(hinted: Column) -> Column:
-        found = (
-            F.when(hinted[hints.index(generator.hint)], _matches(text, generator)).otherwise(F.array())
-            for generator in generators
-        )
-        return F.concat(*found)
+        def matches(generator: Generator) -> Column:
+            return F.when(hinted[hints.index(generator.hint)], _matches(text, generator)).otherwise(F.array())
+
+        def readings(generator: Generator) -> Column:
+            return F.flatten(F.transform(matches(generator), lambda run: _readings(run, generator, choose)))
+
+        whole = [matches(generator) for generator in generators if not generator.digits]
+        in_runs = [readings(generator) for generator in generators if generator.digits]
+        return F.concat(*([choose(F.concat(*whole))] if whole else []), *in_runs)
 
     return bound(F.array(*(text.rlike(hint) for hint in hints)), propose)
 
 
-def _running_sums(numbers: Column) -> Column:
-    """The sum up to each element. Summing in blocks keeps a text with very many matches from costing their square."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = lambda a, b: a + b) -> Column:
+    """The fold from 0 up to each element. Folding in blocks keeps very many elements from costing their square."""
 
-    def block(number: Column, length: Column | int) -> Column:
-        return _sum(F.slice(numbers, number * _SUM_BLOCK + 1, length))
+    def block(number: Column, length: Column | int, initial: Column) -> Column:
+        return F.aggregate(F.slice(numbers, number * _SUM_BLOCK + 1, length), initial, combine)
 
-    def with_totals(totals: Column) -> Column:
+    def before_each(totals: Column) -> Column:
+        return F.transform(totals, lambda _, number: F.aggregate(F.slice(totals, 1, number), F.lit(0), combine))
+
+    def with_earlier(earlier: Column) -> Column:
         def up_to(_: Column, place: Column) -> Column:
             number = (place / _SUM_BLOCK).cast("int")
-            return _sum(F.slice(totals, 1, number)) + block(number, place % _SUM_BLOCK + 1)
+            return block(number, place % _SUM_BLOCK + 1, earlier[number])
 
         return F.transform(numbers, up_to)
 
     block_numbers = F.sequence(F.lit(0), (F.size(numbers) / _SUM_BLOCK).cast("int"))
-    return bound(F.transform(block_numbers, lambda number: block(number, _SUM_BLOCK)), with_totals)
+    totals = F.transform(block_numbers, lambda number: block(number, _SUM_BLOCK, F.lit(0)))
+    return bound(bound(totals, before_each), with_earlier)
 
 
 def _matches(text: Column, generator: Generator) -> Column:
@@ -180,11 +201,11 @@ def _matches(text: Column, generator: Generator) -> Column:
                 values[place].alias("value"),
                 F.right(gaps[place], F.lit(_CONTEXT_BEFORE)).alias("before"),
                 F.left(gaps[place + 1], F.lit(_CONTEXT_AFTER)).alias("after"),
-                generator.well_formed(values[place]).alias("well_formed"),
+                (F.lit(False) if generator.digits else generator.well_formed(values[place])).alias("well_formed"),
             )
 
         strides = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
-        return F.transform(bound(strides, _running_sums), candidate)
+        return F.transform(bound(strides, running), candidate)
 
     def with_gaps(values: Column) -> Column:
         pieces = F.struct(values.alias("values"), F.split(text, generator.pattern).alias("gaps"))
@@ -193,6 +214,49 @@ def _matches(text: Column, generator: Generator) -> Column:
     return bound(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
 
 
+def _readings(run: Column, generator: Generator, choose: Callable[[Column], Column]) -> Column:
+    """What `choose` keeps of the stretches of a run, from each group of digits to itself and to each later one."""
+    fewest, most = generator.digits
+
+    def read(pieces: Column) -> Column:
+        groups, ends, digits = pieces["groups"], pieces["ends"], pieces["digits"]
+
+        def joined(first: Column, count: Column | int) -> Column:
+            return F.array_join(F.slice(groups, first + 1, count), "")
+
+        def starting_at(gap: Column, first: Column) -> Column:
+            shown = F.least(first, F.lit(_CONTEXT_BEFORE))
+            before = F.right(F.concat(run["before"], joined(first - shown, shown), gap), F.lit(_CONTEXT_BEFORE))
+
+            def candidate(last: Column) -> Column:
+                value = F.substr(joined(first, last - first + 1), F.length(gap) + 1)
+                after = F.concat(joined(last + 1, _CONTEXT_AFTER), run["after"])
+                return F.struct(
+                    run["kind"].alias("kind"),
+                    (run["start"] + ends[first] - F.length(groups[first]) + F.length(gap)).alias("start"),
+                    (run["start"] + ends[last]).alias("end"),
+                    value.alias("value"),
+                    before.alias("before"),
+                    F.left(after, F.lit(_CONTEXT_AFTER)).alias("after"),
+                    generator.well_formed(value).alias("well_formed"),
+                )
+
+            in_reach = F.sequence(first, F.least(first + most, F.size(groups)) - 1)
+            lasts = F.filter(in_reach, lambda last: (digits[last + 1] - digits[first]).between(fewest, most))
+            return choose(F.transform(lasts, candidate))
+
+        gaps = F.transform(groups, lambda group: F.regexp_replace(group, r"\+?\(?[0-9]++", ""))
+        return F.flatten(F.transform(gaps, starting_at))
+
+    def measured(groups: Column) -> Column:
+        ends = bound(F.transform(groups, lambda group: F.length(group)), running)
+        digits = bound(F.transform(groups, lambda group: _count(group, "0-9")), running)
+        return F.struct(groups.alias("groups"), ends.alias("ends"), F.array_prepend(digits, 0).alias("digits"))
+
+    # Each group of digits comes with the separators before it.
+    return bound(bound(F.regexp_extract_all(run["value"], F.lit("[^0-9]*+[0-9]++"), 0), measured), read)
+
+
 def features(candidate: Column) -> Column:
     """A candidate's kind, format and context, as an array of numbers."""
     kind, value, before, after = (candidate[field] for field in ("kind", "value", "before", "after"))
@@ -207,6 +271,8 @@ def features(candidate: Column) -> Column:
         *(_count(value, characters) for characters in ("0-9", "a-z", "A-Z", " ", ".", "/-", r"\[({<@")),
         F.size(F.array_distinct(F.regexp_extract_all(value, F.lit("[ ./-]"), 0))),
         value.rlike("(?i) dot "),
+        (kind == "card") & _like(_CARD_LAYOUT)(value),
+        (kind == "card") & candidate["well_formed"] & _like(f"(?={_CARD_ISSUER})(?:{_CARD_LAYOUT})")(value),
     ]
     of_context = [
         F.coalesce(*(F.when(kind == name, announced(cues)) for name, cues in CUES.items())),
@@ -214,5 +280,7 @@ def features(candidate: Column) -> Column:
         before.rlike(r"""[:=] ?["']?\z"""),
         before.rlike(r"[$€£#/] ?\z"),
         after.rlike(rf"(?i)\A ?(?:{_UNITS})"),
+        F.right(before, F.lit(3)).rlike(r"[0-9][ ()./-]{1,2}\z") | after.rlike(r"\A[ ()./-]{1,2}[0-9]"),
+        F.right(before, F.lit(2)).rlike(r"[0-9][./-]") | after.rlike(r"\A[./-][0-9]"),
     ]
     return F.array(*(feature.cast("double") for feature in of_format + of_context))

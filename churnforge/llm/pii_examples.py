@@ -1,10 +1,12 @@
 """Made-up labelled sentences, to fit a detector of personal data where no labelled text is at hand.
 
-Each sentence has one value: personal data, or a harmless number or code that looks like it. The values are drawn
-from masks, or are the test numbers that card schemes and banks publish. None belongs to a person.
+Each sentence has one value: personal data, or a harmless number or code that looks like it. Some have a second
+number right beside it. The values are drawn from masks, or are the test numbers that card schemes and banks publish.
+None belongs to a person.
 """
 
 import string
+from itertools import cycle, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +58,24 @@ _HARMLESS = {
     "version": ["!.##.###.####", "!##.!##.!##.!#", "!#.!#.!.!##", "3##.4##.5##.6##"],
     "amount": ["!.###.###", "!.########", "!#.######", "! ### ### ###", "!###### km", "!######## views", "+!# ### ##"],
     "series": ["978-!-##-######-#", "! ! !# !# !# !##", "!#.### !#.## !.### !#.#", "!##-#### !##.# !#.###"],
+    "table": ["19## 19## 20## 20## 20## 20##", "# # # # # # # # # # # # # #", "!# !## !# !### !## ! !## !#"],
     "name": ["%%%%%%%#-%%%%-4%%%-a%%%-%%%%%%%%%%%%", "~~~~~/~~~~/20##/~~~~~~", "~~~~~_~~~~~~~_v#_~~~~"],
     "phrase": ["~~~~~-~~~-~~~~~~-20##", "look at ~~~~.~~~~~", "abc::def"],
 }
+# Numbers that stand side by side in one run of digits and separators.
+_ADJACENT = {
+    "card": [
+        "4000056655665556",
+        "5200 8282 8282 8210",
+        "5105-1051-0510-5100",
+        "6011 0009 9013 9424",
+        "3714 496353 98431",
+        "378734493671000",
+        "2223.0031.2200.3222",
+    ],
+    "phone": ["(!##) ###-####", "!##-###-####", "0! ## ## ## ##", "0!# #### ####"],
+    None: ["1#/2#", "0!/20## ###", "20##", "!####", "20##-0!-1#"],
+}
 _FILLERS = ["and", "so we", "then", "as I said,", "see", "it was", "here.", "but", "de la", "und", "Thanks.\n", ""]
 
 
@@ -72,8 +89,10 @@ def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> D
     for kind, masks in _AMBIGUOUS.items():
         cases += [(kind, lead_in, mask) for mask in masks for lead_in in _LEAD_INS[kind]]
         cases += [(None, lead_in, mask) for mask in masks for lead_in in ["", "", "", *_HARMLESS_LEAD_INS]]
+    cases = [(*case, "", None, "") for case in cases] + _adjacent_cases()
     rows = ((n, *case) for n, case in enumerate(cases))
-    numbered = literal_table(spark, rows, "n bigint, kind string, lead string, mask string")
+    schema = "n bigint, kind string, lead string, mask string, gap string, next_kind string, next_mask string"
+    numbered = literal_table(spark, rows, schema)
 
     def draw(choices: Column | int, *salt: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "id", *salt), F.lit(choices)).cast("int")
@@ -82,6 +101,10 @@ def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> D
         choices = F.coalesce(*(F.when(sign == key, signs) for key, signs in _MASK_SIGNS.items()), sign)
         return F.substr(choices, draw(F.length(choices), place) + 1, F.lit(1))
 
+    def filled(mask: str, first_place: Column) -> Column:
+        signs = F.regexp_extract_all(mask, F.lit("."), 0)
+        return F.array_join(F.transform(signs, lambda sign, place: fill_in(sign, first_place + place)), "")
+
     def filler(slot: str) -> Column:
         return F.lit(_FILLERS)[draw(len(_FILLERS), F.lit(slot))]
 
@@ -89,8 +112,35 @@ def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> D
     parts = drawn.select(
         "kind",
         F.concat_ws(" ", filler("first"), filler("second"), "lead").alias("opening"),
-        F.array_join(F.transform(F.split("mask", ""), fill_in), "").alias("value"),
+        filled("mask", F.lit(0)).alias("value"),
+        "gap",
+        "next_kind",
+        filled("next_mask", F.length("mask")).alias("next_value"),
         F.concat(F.lit([" ", ", ", ". ", '" '])[draw(4)], filler("last")).alias("ending"),
     )
-    span = "named_struct('kind', kind, 'start', length(opening), 'end', length(opening) + length(value))"
-    return parts.selectExpr("opening || value || ending AS text", f"if(kind IS NULL, array(), array({span})) AS spans")
+
+    def span(kind: str, before: Column, value: str) -> Column:
+        start = F.length(before)
+        return F.struct(F.col(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"))
+
+    up_to_next = F.concat("opening", "value", "gap")
+    spans = F.array(span("kind", F.col("opening"), "value"), span("next_kind", up_to_next, "next_value"))
+    return parts.select(
+        F.concat(up_to_next, "next_value", "ending").alias("text"),
+        F.filter(spans, lambda found: found["kind"].isNotNull()).alias("spans"),
+    )
+
+
+def _adjacent_cases() -> list[tuple]:
+    """The kind, lead-in and mask of a number, the gap after it, and the kind and mask of the next number."""
+    numbers = [(kind, mask) for kind, masks in _ADJACENT.items() for mask in masks]
+    cases = []
+    for kind, mask in numbers:
+        lead_ins = cycle(["", "", *_LEAD_INS.get(kind, _HARMLESS_LEAD_INS[:2])])
+        cases += [(kind, next(lead_ins), mask, " ", *other) for other in numbers]
+    cases += [("card", "", mask, gap, None, "1#/2#") for mask in _ADJACENT["card"] for gap in "/-"]
+    for kind in ("card", "phone"):
+        for mask, lead_in in product(_AMBIGUOUS[kind], _LEAD_INS[kind][:2]):
+            cases += [(kind, lead_in, mask, " ", None, "1#/2#"), (kind, lead_in, mask, " ", kind, mask)]
+        cases += [(None, lead_in, mask, " ", None, mask) for mask in _AMBIGUOUS[kind] for lead_in in ("", "order ")]
+    return cases

@@ -1,10 +1,13 @@
 """Personal data in sentences. Every address, number and credential here is made up for the tests."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnforge.llm.pii import find_personal_data, fit_detector, redact
+from churnforge.llm.pii_candidates import LOOSE_GENERATORS, candidates
 from churnforge.llm.pii_examples import made_up_examples
 from tests.llm import brute_force
 from tests.llm.corpora import assert_clashes_pass_through, assert_native, frame, prose, with_clashes
@@ -55,6 +58,39 @@ def test_context_decides_what_is_redacted(spark, detector):
     assert [row.text for row in sorted(redacted.collect())] == [*SENTENCES.values(), *HARMLESS]
 
 
+# Made-up numbers that share one run of digits and separators.
+ADJACENT = {
+    "Pay with 4242424242424242 12/25 today": "Pay with [CARD] 12/25 today",
+    "Pay with 4242 4242 4242 4242 12/25 today": "Pay with [CARD] 12/25 today",
+    "Use 4242424242424242 5555555555554444 now": "Use [CARD] [CARD] now",
+    "Use 4242-4242-4242-4242 5555-5555-5555-4444 4111-1111-1111-1111 now": "Use [CARD] [CARD] [CARD] now",
+    "On 2021-03-14 5555555555554444 was used": "On 2021-03-14 [CARD] was used",
+    "From 192.0.2.17 4242 4242 4242 4242 came": "From [IP] [CARD] came",
+    "Tel. 030 5550 1871 030 5550 1872 today": "Tel. [PHONE] [PHONE] today",
+    "You can call 2125550187 2125550188 now": "You can call [PHONE] [PHONE] now",
+    "In 1998 2004 2011 2015 2019 2023 it rained": "In 1998 2004 2011 2015 2019 2023 it rained",
+}
+
+
+def test_numbers_side_by_side_are_told_apart(spark, detector):
+    redacted = redact(frame(spark, enumerate(ADJACENT)), detector)
+    assert [row.text for row in sorted(redacted.collect())] == list(ADJACENT.values())
+
+
+def test_every_stretch_of_a_run_is_proposed(spark):
+    draw = random.Random(3)
+    text = "é " + "".join(f"{draw.randrange(10 ** draw.randint(1, 9))}{draw.choice(' ./-')}" for _ in range(300))
+    groups, expected = list(re.finditer("[0-9]+", text)), set()
+    for place, first in enumerate(groups):
+        for last in groups[place : place + 19]:
+            value = text[first.start() : last.end()]
+            for kind, fewest, most in (("card", 12, 19), ("phone", 7, 15)):
+                if fewest <= sum(map(str.isdigit, value)) <= most:
+                    expected.add((kind, first.start(), last.end(), value))
+    proposed = frame(spark, [(0, text)]).select(candidates(F.col("text"), LOOSE_GENERATORS)).first()[0]
+    assert {found[:4] for found in proposed if found.kind in ("card", "phone")} == expected
+
+
 def test_certain_spans_are_those_of_the_plain_patterns(spark, detector):
     draw = random.Random(5)
     pieces = [*"aZ_%+-.@@. ()é😀\n0159", "255", "256", "0007", "1.2.", "b.c"]
