@@ -33,7 +33,8 @@ class TemplateRules:
 
     It must stand on `min_pages` pages and on `min_share` of the host's pages; inside what a page marks as its
     article, on `min_article_share`. Adverts and teasers take turns, so `min_rotating_share` is enough in a place
-    of the layout where `rotating_text_share` of all text recurs.
+    of the layout where `rotating_text_share` of all text recurs. Outside the article, `enough_pages` pages do in place
+    of any share, however large the host.
     """
 
     min_pages: int = 3
@@ -41,12 +42,14 @@ class TemplateRules:
     min_article_share: float = 0.9
     min_rotating_share: float = 0.01
     rotating_text_share: float = 0.7
+    enough_pages: int = 20
 
 
 def find_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """`host, templates`: the digests of the subtrees that each host repeats, from the `url` and `html` of pages.
+    """`host, digest, sitewide`: a row for each subtree that a host repeats, from the `url` and `html` of pages.
 
-    Since each stands on a fixed share of the host's pages, their number does not grow with the host.
+    The `sitewide` ones stand on a fixed share of the host's pages, so their number does not grow with the host.
+    The others just stand on `enough_pages`, and a host may have any number of them.
     """
     hosted = pages.select(url_host(F.col("url")).alias("host"), "html").where("host != ''")
     outlined = with_fields(hosted, text_udf(_outline, _OUTLINE_TYPE)("html")).where("size(subtrees) > 0")
@@ -71,8 +74,9 @@ def find_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) ->
         .when(F.col("rotates"), rules.min_rotating_share)
         .otherwise(rules.min_share)
     )
-    templates = recurring.where(F.col("pages") >= share * F.col("host_pages"))
-    return templates.groupBy("host").agg(F.collect_list("digest").alias("templates"))
+    sitewide = F.col("pages") >= share * F.col("host_pages")
+    templates = recurring.where(sitewide | (~F.col("in_article") & (F.col("pages") >= rules.enough_pages)))
+    return materialize(templates.groupBy("host", "digest").agg(F.bool_or(sitewide).alias("sitewide")), "templates")
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame, use_markup: bool = True) -> DataFrame:
@@ -80,16 +84,35 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, use_markup: bool =
 
     The text is the remaining blocks in page order, one per line, with character references decoded and each run of
     white space turned into one space. A `br` ends a block. Templates never take most of an article that the page
-    marks as such, however many near copies the host has. Without `use_markup`, templates alone decide.
+    marks as such, however many near copies the host has. Where none is marked, templates that are not sitewide never
+    take most of what is left, for they may be a story that some pages share. Without `use_markup`, templates alone
+    decide.
 
     Null or empty HTML gives empty text, and broken HTML is read as far as it goes. A page with a null URL or
     without a host has no templates. Repeated rows get the same text. No rows give no rows.
     """
-    host, digests = unused_name("host", pages), unused_name("templates", pages)
-    known = templates.select(F.col("host").alias(host), F.col("templates").alias(digests))
-    joined = join_lookup(pages.withColumn(host, url_host(F.col("url"))), known, [host], "left")
+    host, page, sitewide, local = (unused_name(name, pages) for name in ("host", "page", "templates", "local"))
+    of_host = templates.where("sitewide").groupBy("host").agg(F.collect_list("digest")).toDF(host, sitewide)
+    joined = pages.withColumns({host: url_host(F.col("url")), page: F.xxhash64("html")})
+    joined = join_lookup(joined, _local_templates(pages, templates).toDF(host, page, local), [host, page], "left")
+    joined = join_lookup(joined, of_host, [host], "left")
     extract = text_udf(partial(_extract, use_markup), "text string, n_template_chars bigint")
-    return with_fields(joined, extract("html", digests)).drop(host, digests)
+    return with_fields(joined, extract("html", sitewide, local)).drop(host, page, sitewide, local)
+
+
+def _local_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """`host, page, digests`: for each hash of a page's HTML, its subtrees that are templates but not sitewide.
+
+    They are joined digest by digest, so no list outgrows its page. Only hosts that have any are parsed for it.
+    """
+    local = templates.where("NOT sitewide").select("host", "digest")
+    hosted = pages.select(url_host(F.col("url")).alias("host"), "html")
+    hosted = join_lookup(hosted, local.select("host").distinct(), ["host"], "semi")
+    digests = text_udf(_digests, "array<bigint>")("html").alias("digests")
+    listed = materialize(hosted.select("host", F.xxhash64("html").alias("page"), digests), "page-digests")
+    subtrees = listed.select("host", "page", F.explode("digests").alias("digest"))
+    found = join_lookup(subtrees, local, ["host", "digest"], "semi")
+    return found.groupBy("host", "page").agg(F.collect_set("digest").alias("digests"))
 
 
 def _blocks_of(subtrees: list[Subtree]) -> set[int]:
@@ -158,18 +181,30 @@ def _outline(documents: list[bytes]) -> pa.Array:
     return struct_array(content=np.array(contents, np.uint64).view(np.int64), subtrees=list_array(counts, subtrees))
 
 
-def _extract(use_markup: bool, documents: list[bytes], templates: pa.Array) -> pa.Array:
+def _digests(documents: list[bytes]) -> pa.Array:
+    distinct = [{tree.digest for tree in Page(html.decode(errors="replace")).subtrees} for html in documents]
+    values = np.array([digest for digests in distinct for digest in digests], np.uint64).view(np.int64)
+    return list_array([len(digests) for digests in distinct], values)
+
+
+def _listed_blocks(page: Page, listed: pa.ListScalar) -> set[int]:
+    digests = set(listed.values.to_numpy().view(np.uint64).tolist()) if listed.is_valid else set()
+    return _blocks_of([tree for tree in page.subtrees if tree.digest in digests])
+
+
+def _extract(use_markup: bool, documents: list[bytes], sitewide: pa.Array, local: pa.Array) -> pa.Array:
     texts, template_sizes = [], []
-    for html, listed in zip(documents, templates):
+    for html, of_host, of_page in zip(documents, sitewide, local):
         page = Page(html.decode(errors="replace"))
-        digests = set(listed.values.to_numpy().view(np.uint64).tolist()) if listed.is_valid else set()
-        repeated = _blocks_of([tree for tree in page.subtrees if tree.digest in digests])
-        wanted = set(range(len(page.blocks)))
+        repeated = _listed_blocks(page, of_host)
+        wanted, article = set(range(len(page.blocks))), set()
         if use_markup:
             article, other = _read_markup(page)
             if 2 * _size(page, repeated & article) > _size(page, article):
                 repeated -= article
             wanted = article or _unmarked_article(page, wanted - other - repeated)
+        shared, left = _listed_blocks(page, of_page) - article, wanted - repeated
+        repeated |= shared - left if 2 * _size(page, shared & left) > _size(page, left) else shared
         texts.append("\n".join(page.blocks[block] for block in sorted(wanted - repeated)))
         template_sizes.append(_size(page, repeated))
     return struct_array(text=pa.array(texts, pa.string()), n_template_chars=np.array(template_sizes))

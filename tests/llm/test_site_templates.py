@@ -34,6 +34,20 @@ def test_counting_alone_removes_what_a_host_repeats(spark, request, limits):
     assert elsewhere.startswith("Home\n") and elsewhere.endswith(prose(0, 40))
 
 
+@pytest.mark.parametrize("limits", [None, "beyond_limits"])
+def test_a_large_host_loses_a_notice_of_few_pages_but_not_a_story_that_as_many_share(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    stories = [[prose(number, 40)] for number in range(3000)]
+    stories += [[prose(5000, 200), prose(6000 + number, 10)] for number in range(25)]
+    notices = ["<div class=b>This section has moved.</div>" * (number < 25) for number in range(len(stories))]
+    markups = [f"{notice}<div class=c><p>{'<p>'.join(story)}</div>" for notice, story in zip(notices, stories)]
+    pages = [(f"http://a.example/{number}", markup) for number, markup in enumerate(markups)]
+    *texts, elsewhere = texts_of(spark, [*pages, ("http://other.example/", markups[0])])
+    assert [text.split("\n") for text in texts] == stories
+    assert elsewhere.startswith("This section has moved.")
+
+
 def test_inside_an_article_only_what_nearly_every_page_has_goes(spark):
     def body(number):
         return [prose(number, 60), *["A much quoted line."] * (number % 3 > 0)]
