@@ -61,8 +61,6 @@ _OTHER_SCRIPT = re.compile(rb"[\xca-\xe1\xe3-\xee]|\xe2[\xb0-\xb7]|\xef(?!\xbf\x
 _SPACES_AND_CONTINUATIONS = CHARACTER_CLASSES["space"] + bytes(range(0x80, 0xC0))
 # Shares are aggregated as whole numbers of these parts, which makes their sums exact and bounds their medians' state.
 _PARTS = 10_000
-# A common word occurs at least this often per document.
-_COMMON_WORD_RATE = 0.1
 _VERDICT_TYPE = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, nearest_lang string, class_distance double, word_distance double, kept boolean"
@@ -107,14 +105,14 @@ def learn_references(
     are medians, which the junk in the corpus does not move either.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text")
-    sizes = dict(labelled.groupBy("lang").count().where(F.col("count") >= min_texts).collect())
-    langs = sorted(sizes, key=lambda lang: (lang is None, lang))
+    eligible = labelled.groupBy("lang").count().where(F.col("count") >= min_texts)
+    langs = sorted((row.lang for row in eligible.collect()), key=lambda lang: (lang is None, lang))
     if not langs:
         return []
     numbered = literal_table(docs.sparkSession, enumerate(langs), "language int, lang string")
     texts = join_lookup(labelled, numbered, ["lang"]).select("language", "text")
 
-    vocabularies = _common_words(texts, [sizes[lang] for lang in langs], common_words)
+    vocabularies = _common_words(texts, len(langs), common_words)
     shares_type = "n_words bigint, classes array<int>, words array<int>"
     shares = text_udf(partial(_shares, vocabularies, common_words), shares_type)("text", "language")
     per_text = with_fields(texts.withColumn("digest", F.xxhash64("text")), shares).drop("text")
@@ -179,13 +177,12 @@ def _verdict(references: Sequence[Reference], rules: QualityRules) -> Column:
     return text_udf(partial(_judge, references, rules), _VERDICT_TYPE)("text", F.col("lang").cast("string"))
 
 
-def _common_words(texts: DataFrame, sizes: Sequence[int], count: int) -> list[list[str]]:
-    """The commonest words of each `language`, which has so many documents. Rare words are not even ranked."""
+def _common_words(texts: DataFrame, languages: int, count: int) -> list[list[str]]:
+    """The commonest words of each `language`, of which there are so many, numbered from 0."""
     word_counts = texts.mapInArrow(_count_words, "language int, word string, count bigint")
     totals = word_counts.groupBy("language", "word").agg(F.sum("count").alias("count"))
-    frequent = totals.where(F.col("count") >= _COMMON_WORD_RATE * F.lit(list(sizes))[F.col("language")])
-    vocabularies = [[] for _ in sizes]
-    for row in sorted(top_rows(frequent, [F.desc("count"), "word"], count, ["language"]).collect()):
+    vocabularies = [[] for _ in range(languages)]
+    for row in sorted(top_rows(totals, [F.desc("count"), "word"], count, ["language"]).collect()):
         vocabularies[row.language].append(row.word)
     return vocabularies
 

@@ -36,6 +36,14 @@ def test_references_hold_the_common_words_and_shrug_off_junk(references):
     assert np.abs(german - english).max() < 0.02
 
 
+def test_short_and_empty_rows_do_not_shrink_a_vocabulary(spark):
+    rows = [(n, prose(n, 150), "en") for n in range(12)]
+    padding = [(None, text, "en") for text in (None, "", "The")] * 400
+    alone, padded = (learn_references(frame(spark, table, LABELLED)) for table in (rows, rows + padding))
+    assert len(padded[0].words) == 24
+    assert padded == alone
+
+
 def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
     clean = [(CLEAN, "en"), (CLEAN, "de"), (CLEAN, None), (prose(5, 22), "en"), (prose(6, 100_000, "de"), "de")]
     rows = [(0, text, "en") for text in JUNK.values()] + [(1, *row) for row in clean * 2]
