@@ -38,6 +38,11 @@ class ClassBalance:
         """What the baseline predicts for everyone: the larger class, and staying on a tie."""
         return int(self.churners > self.stayers)
 
+    @property
+    def weights(self) -> tuple[float, ...]:
+        """What `weigh` gives a stayer and a churner; 0 for a class without rows."""
+        return tuple(self.rows / (size * 2) if size else 0.0 for size in (self.stayers, self.churners))
+
     def weigh(self, train: DataFrame) -> DataFrame:
         """Add each row's `class_size`, and a `weight` that gives both classes half of the total."""
         size = map_labels(F.col(CHURN), {0: self.stayers, 1: self.churners}).cast("bigint")

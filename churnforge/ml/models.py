@@ -16,15 +16,18 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.functions.values import flag
 from churnforge.ml.baselines import ClassBalance
 from churnforge.ml.features import FEATURES, with_derived_features
+from churnforge.ml.forest import grow_forest
 from churnforge.ml.preprocessing import Preprocessor
 from churnforge.ml.split import SEED
+from churnforge.ml.trees import MAX_DEPTH, PackedForest, forest_probability, store_forest
+from churnforge.runtime import limits
 from churnforge.runtime.parallel import concurrently
 from churnforge.runtime.scratch import cached
 from churnforge.sources.runs import Run
@@ -58,11 +61,16 @@ class ChurnModel:
     preprocessor: Preprocessor
     classifier: ProbabilisticClassificationModel
     seed: int = SEED
+    packed: PackedForest | None = None
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add `churn_probability` and `predicted_churn`. Gaps and unseen categories never block a score."""
-        scored = self.classifier.transform(with_features(customers, self.preprocessor))
-        probability = vector_to_array("probability")[1].alias("churn_probability")
+        if self.packed:
+            scored = with_derived_features(customers)
+            probability = forest_probability(self.packed, self.preprocessor.cells()).alias("churn_probability")
+        else:
+            scored = self.classifier.transform(with_features(customers, self.preprocessor))
+            probability = vector_to_array("probability")[1].alias("churn_probability")
         predicted = flag(F.col("churn_probability") > CHURN_THRESHOLD)
         return scored.select(*customers.columns, probability).withColumn("predicted_churn", predicted)
 
@@ -76,9 +84,17 @@ class ChurnModel:
     @classmethod
     def load(cls, run: Run) -> "ChurnModel":
         metadata = saved_metadata(run)
-        name = metadata["selected_model"]
-        preprocessor = Preprocessor.load(run.within(MODEL_FOLDER))
-        return cls(name, preprocessor, _MODEL_CLASSES[name].load(run.path(CLASSIFIER)), metadata["random_state"])
+        name, seed = metadata["selected_model"], metadata["random_state"]
+        return cls.of_stored(run.spark, run.path(CLASSIFIER), name, Preprocessor.load(run.within(MODEL_FOLDER)), seed)
+
+    @classmethod
+    def of_stored(
+        cls, spark: SparkSession, path: str, name: str, preprocessor: Preprocessor, seed: int
+    ) -> "ChurnModel":
+        """The model whose classifier lies at `path`, in MLlib's format."""
+        classifier = _MODEL_CLASSES[name].load(path)
+        can_pack = name == FOREST and not preprocessor.vocabulary and classifier.getMaxDepth() <= MAX_DEPTH
+        return cls(name, preprocessor, classifier, seed, PackedForest.read(spark, path) if can_pack else None)
 
 
 def saved_metadata(run: Run) -> dict:
@@ -102,26 +118,43 @@ def require_known_model(name: str) -> None:
 def train_models(
     train: DataFrame, balance: ClassBalance, names: Sequence[str] = MODEL_NAMES, seed: int = SEED
 ) -> dict[str, ChurnModel]:
-    """Train the named classifiers side by side, on one preprocessing and one cached matrix.
-
-    MLlib resamples by partition and position. The rows are therefore dealt out by id, into a number of
-    partitions that follows from their count alone, and sorted: the same customers then give the same trees on
-    any cluster, and after the loss of an executor.
-    """
+    """Train the named classifiers on one preprocessing. The same customers give the same trees on any cluster."""
     for name in names:
         require_known_model(name)
     if balance.rows == 0:
         raise ValueError("there are no labelled customers to train on")
 
-    preprocessor = fit_preprocessor(train)
+    spark, preprocessor = train.sparkSession, fit_preprocessor(train)
+    estimators = {name: _estimator(name, balance.rows, seed) for name in names}
+    models = {}
+    # A sparse matrix is too wide to be kept as a byte per column.
+    if FOREST in names and balance.rows > limits.small_forest_rows(spark) and not preprocessor.vocabulary:
+        settings = estimators.pop(FOREST)
+        matrix = with_derived_features(train).select(CUSTOMER_ID, CHURN, *preprocessor.cells())
+        path = store_forest(spark, grow_forest(matrix, balance, settings), preprocessor.width, settings)
+        models[FOREST] = ChurnModel.of_stored(spark, path, FOREST, preprocessor, seed)
+    if estimators:
+        classifiers = _fit_side_by_side(train, balance, preprocessor, estimators)
+        models |= {name: ChurnModel(name, preprocessor, classifier, seed) for name, classifier in classifiers.items()}
+    return {name: models[name] for name in names}
+
+
+def _fit_side_by_side(
+    train: DataFrame, balance: ClassBalance, preprocessor: Preprocessor, estimators: dict[str, ProbabilisticClassifier]
+) -> dict[str, ProbabilisticClassificationModel]:
+    """Fit MLlib's estimators on one cached matrix.
+
+    MLlib resamples by partition and position. The rows are therefore dealt out by id, into a number of
+    partitions that follows from their count alone, and sorted: the same customers then give the same trees on
+    any cluster, and after the loss of an executor.
+    """
     tasks = max(_MIN_TRAINING_TASKS, math.ceil(balance.rows / _ROWS_PER_TRAINING_TASK))
     dealt = train.repartition(tasks, CUSTOMER_ID).sortWithinPartitions(*_TRAINING_ORDER)
     label = F.col(CHURN).cast("double").alias("label", metadata=_BINARY_LABEL)
     with cached(with_features(balance.weigh(dealt), preprocessor).select(label, "weight", "features")) as matrix:
         matrix.count()
-        fits = [partial(_estimator(name, balance.rows, seed).fit, matrix) for name in names]
-        classifiers = concurrently(train.sparkSession, fits)
-    return {name: ChurnModel(name, preprocessor, classifier, seed) for name, classifier in zip(names, classifiers)}
+        fits = [partial(estimator.fit, matrix) for estimator in estimators.values()]
+        return dict(zip(estimators, concurrently(train.sparkSession, fits)))
 
 
 def _estimator(name: str, rows: int, seed: int) -> ProbabilisticClassifier:

@@ -174,6 +174,11 @@ class Preprocessor:
             vector = array_to_vector(F.concat(numbers, F.expr(f"array({', '.join(self._indicators())})")))
         return self._with_positions(df).withColumn(name, vector).drop("_positions")
 
+    def cells(self) -> list[Column]:
+        """The columns of a dense matrix, with the categories' as booleans."""
+        flags = [encoder.filled() == value for encoder in self.encoders for value in encoder.categories]
+        return [scaler.scaled() for scaler in self.scalers] + flags
+
     def matrix(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The columns `keep`, followed by the whole matrix: its `names`, and with a vocabulary `ACTIVE_COLUMNS`.
 

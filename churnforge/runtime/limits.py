@@ -1,6 +1,7 @@
 """Sizes up to which operators take their cheap route. Beyond them they take a distributed one.
 
-The limits never change a value in a result. All are session settings.
+The limits never change a value in a result, except that a forest's two routes draw different random numbers. All
+are session settings.
 """
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.churnforge.taskRows"
 BROADCAST_BYTES = "spark.churnforge.broadcastBytes"
 LISTED_CATEGORIES = "spark.churnforge.listedCategories"
+SMALL_FOREST_ROWS = "spark.churnforge.smallForestRows"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -25,6 +27,11 @@ def listed_categories(spark: SparkSession) -> int:
     return int(spark.conf.get(LISTED_CATEGORIES, "500"))
 
 
+def small_forest_rows(spark: SparkSession) -> int:
+    """The most train rows on which MLlib grows a forest itself. More are counted in blocks, which costs far less."""
+    return int(spark.conf.get(SMALL_FOREST_ROWS, "200000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Spark's own setting, which is the most parts that it helps to split anything into before a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
