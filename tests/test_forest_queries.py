@@ -13,6 +13,7 @@ from tests.support.settings import session_settings
 # Of the 500 customers 100 leave, and so do 20 of the 100 in the test split.
 CASES = [
     (modelling.high_risk_customers, "sum(actual_churn) = 20 AND max(risk_rank) = 20"),
+    (modelling.model_errors_by_lifecycle, "sum(if(model = 'random_forest', tp + tn, 0)) = 100"),
 ]
 
 
