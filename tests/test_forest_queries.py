@@ -15,6 +15,7 @@ CASES = [
     (modelling.high_risk_customers, "sum(actual_churn) = 20 AND max(risk_rank) = 20"),
     (modelling.model_errors_by_lifecycle, "sum(if(model = 'random_forest', tp + tn, 0)) = 100"),
     (modelling.model_comparison_job, "count(*) = 4 AND any(model = 'random_forest' AND sort_order = 4 AND tp = 20)"),
+    (modelling.score_raw_customers, "count_if(predicted_churn = actual_churn) = 500"),
 ]
 
 
