@@ -16,6 +16,7 @@ CASES = [
     (modelling.model_errors_by_lifecycle, "sum(if(model = 'random_forest', tp + tn, 0)) = 100"),
     (modelling.model_comparison_job, "count(*) = 4 AND any(model = 'random_forest' AND sort_order = 4 AND tp = 20)"),
     (modelling.score_raw_customers, "count_if(predicted_churn = actual_churn) = 500"),
+    (modelling.feature_importance, "round(sum(importance), 9) = 1 AND min_by(feature, sort_order) LIKE '%tenure%'"),
 ]
 
 
