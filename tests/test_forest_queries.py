@@ -17,6 +17,7 @@ CASES = [
     (modelling.model_comparison_job, "count(*) = 4 AND any(model = 'random_forest' AND sort_order = 4 AND tp = 20)"),
     (modelling.score_raw_customers, "count_if(predicted_churn = actual_churn) = 500"),
     (modelling.feature_importance, "round(sum(importance), 9) = 1 AND min_by(feature, sort_order) LIKE '%tenure%'"),
+    (modelling.retention_cutoff_job, "count(*) = 100 AND count_if(selected) BETWEEN 17 AND 20"),
 ]
 
 
