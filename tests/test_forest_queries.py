@@ -19,6 +19,7 @@ CASES = [
     (modelling.feature_importance, "round(sum(importance), 9) = 1 AND min_by(feature, sort_order) LIKE '%tenure%'"),
     (modelling.retention_cutoff_job, "count(*) = 100 AND count_if(selected) BETWEEN 17 AND 20"),
     (feeds.stream_score_updates, "count_if(predicted_churn = int(customer_id % 5 = 0)) = 500"),
+    (modelling.churn_workflow_job, "sum(users) = 500 AND sum(churners_found) = 20 AND sum(high_risk_users) = 20"),
 ]
 
 
