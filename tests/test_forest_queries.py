@@ -21,6 +21,7 @@ CASES = [
     (feeds.stream_score_updates, "count_if(predicted_churn = int(customer_id % 5 = 0)) = 500"),
     (modelling.churn_workflow_job, "sum(users) = 500 AND sum(churners_found) = 20 AND sum(high_risk_users) = 20"),
     (modelling.model_roundtrip, "every(compared_rows = 100 AND mismatches = 0 AND predicted_churn_count = 20)"),
+    (modelling.model_output_audit_job, "count_if(passed AND check_name <> 'importance_rows') = 14"),
 ]
 
 

@@ -57,6 +57,7 @@ def test_damage_fails_its_own_checks_and_no_others(spark, snapshot, location, tm
         **dict.fromkeys(["list_not_positive", "list_out_of_order"], 1),
         **dict.fromkeys(["bad_probability", "metadata_faults"], 2),
         **dict.fromkeys(["confusion_totals", "importance_out_of_order", "importance_rows"]),
+        "prediction_rows": -(-snapshot.count() // 5) + 2,
     }
     report = audit_model_run(Run(spark, str(copy)), snapshot.count(), output)
     assert (report.count(), failed_checks(report)) == (15, expected)
