@@ -15,7 +15,7 @@ from churnforge.operators.rules import breaks_any, rule_report
 from churnforge.reports import audit, updates
 from churnforge.reports.history import customer_history
 from churnforge.runtime.parallel import concurrently
-from churnforge.runtime.scratch import cached, materialize
+from churnforge.runtime.scratch import materialize
 from churnforge.schema import CUSTOMERS
 from churnforge.sources.runs import Reports, publish
 
@@ -84,7 +84,9 @@ def audited_clean(raw: DataFrame, output: str, strict: bool = False, as_table_to
 
 def accept_customers(cleaned: DataFrame, output: str) -> DataFrame:
     """Part a cleaned sheet into the `accepted` customers and a `quarantine` of bad ids and labels."""
-    with publish(cleaned.sparkSession, output) as run, cached(audit.with_quarantine_reason(cleaned)) as judged:
+    # The repeated ids are stored. Looking them up for each part costs far less than caching every row.
+    judged = audit.with_quarantine_reason(cleaned)
+    with publish(cleaned.sparkSession, output) as run:
         accepted = run.write_table("accepted", judged.where("reason IS NULL").drop("reason"))
         run.write_table("quarantine", judged.where("reason IS NOT NULL"))
     return accepted
