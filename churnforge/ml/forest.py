@@ -24,14 +24,18 @@ from pyspark.sql import functions as F
 import churnforge
 from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.ml.baselines import ClassBalance
-from churnforge.ml.trees import Node, impurity_mass, nodes_reached
+from churnforge.ml.trees import CellLayout, Node, impurity_mass, nodes_reached
 from churnforge.operators.ordering import running_totals
 from churnforge.runtime.scratch import cached, checkpoint
 
-# The arrays of one block fit a core's cache, and the blocks of one task take some 50 MB.
-_BLOCK_ROWS = 40_000
+# Blocks are small enough to be dealt out evenly, and those of one task take some 50 MB.
+_BLOCK_ROWS = 10_000
 _CELLS_PER_TASK = 40_000_000
 
+# A tree sorts rows by a key of 32 bits. From the top: not drawn (1), node (8), class (1), position, times drawn.
+_POSITION_BITS, _TIMES_BITS = 18, 4
+_GROUP_SHIFT = _POSITION_BITS + _TIMES_BITS
+
 _BLOCK = "tickets binary, labels binary, bins binary"
 _COUNTS = "tree bigint, counts binary"
 _SPLITS = "tree bigint, node bigint, column bigint, last_bin bigint, below array<bigint>, above array<bigint>"
@@ -73,7 +77,9 @@ def grow_forest(matrix: DataFrame, balance: ClassBalance, settings: RandomForest
 
     # The split into train and test hashes the same seed and id; the text makes these tickets independent of it.
     ticket = F.xxhash64(F.lit("resampling"), F.lit(settings.getSeed()).cast("bigint"), CUSTOMER_ID)
-    binned = rows.select(ticket, CHURN, *names).mapInArrow(partial(_as_blocks, thresholds), _BLOCK)
+    layout = CellLayout([data_type == "boolean" for _, data_type in rows.dtypes[2:]])
+    packed = rows.select(ticket, CHURN, *layout.pack([F.col(name) for name in names]))
+    binned = packed.mapInArrow(partial(_as_blocks, thresholds, layout), _BLOCK)
     cores = spark.sparkContext.defaultParallelism
     tasks = cores * math.ceil(balance.rows * width / _CELLS_PER_TASK / cores)
 
@@ -134,11 +140,14 @@ def _thresholds(rows: DataFrame, names: list[str], balance: ClassBalance, bins:
     return [midpoints.get(name, [0.5]) for name in names]
 
 
-def _as_blocks(thresholds: list[list[float]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_blocks(
+    thresholds: list[list[float]], layout: CellLayout, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace each value by its bin, and pack the rows into blocks, column by column."""
 
     def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        tickets, labels, *columns = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        tickets, labels, *packed = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        columns = layout.unpack(packed)
         bins = np.stack([np.searchsorted(cuts, values).astype(np.uint8) for cuts, values in zip(thresholds, columns)])
         parts = {"tickets": tickets, "labels": labels.astype(np.uint8), "bins": bins}
         return pa.RecordBatch.from_pydict({name: [part.tobytes()] for name, part in parts.items()})
@@ -177,30 +186,78 @@ def _times_drawn() -> np.ndarray:
 
 def _count_rows(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each tree, the counts of the rows that it draws from one task's blocks."""
-    counts, times_drawn = np.zeros(level.shape, np.int32), _times_drawn()
+    counts, draws = np.zeros(level.shape, np.int32), _times_drawn().astype(np.uint32)
+    draws[draws == 0] = 2**31
     distinct, tests = np.unique(level.splits.reshape(-1, 2), axis=0, return_inverse=True)
     tests = tests.reshape(level.splits.shape[:2])
-    for block in (block for batch in batches for block in zip(*batch.columns)):
-        tickets, labels, bins = map(np.frombuffer, (part.as_py() for part in block), (np.uint64, np.uint8, np.uint8))
+    for tickets, labels, bins in _stretches(batches):
         size = len(tickets)
-        bins = bins.reshape(-1, size)
         above = np.array([np.packbits(bins[column] > last_bin) for column, last_bin in distinct.tolist()])
-        cells = (bins + labels.astype(np.int32) * level.bins).astype(np.min_scalar_type(2 * level.bins)).ravel()
+        bits, flags = _packed_flags(bins)
+        cells = bins + labels * np.array([level.bins], np.min_scalar_type(2 * level.bins))
+        places = labels.astype(np.uint32) << _GROUP_SHIFT | np.arange(size, dtype=np.uint32) << _TIMES_BITS
         for tree, multiplier in enumerate(level.multipliers):
-            times = times_drawn.take((tickets * multiplier >> np.uint64(48)).view(np.int64))
-            drawn = np.flatnonzero(times > 0)
-            times = times.take(drawn).astype(np.float64)
-            nodes = nodes_reached(above, tests[tree], size).take(drawn)
-            first_cells, nodes = nodes.astype(np.uint16) * (2 * level.bins), nodes.astype(np.intp)
-            for starts, total in zip(level.candidates[tree].astype(np.intp) * size, counts[tree]):
-                places = starts.take(nodes)
-                places += drawn
-                counted = np.bincount(first_cells + cells.take(places), times, total.size)
-                total += counted.astype(np.int32).reshape(total.shape)
+            keys = draws.take((tickets * multiplier >> np.uint64(48)).view(np.int64))
+            keys |= places
+            keys |= nodes_reached(above, tests[tree], size).astype(np.uint32) << (_GROUP_SHIFT + 1)
+            keys.sort()
+            _add_counts(counts[tree], level.candidates[tree], keys, cells, bits, flags)
     for tree, total in enumerate(counts):
         yield pa.RecordBatch.from_pydict({"tree": [tree], "counts": [total.tobytes()]})
 
 
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The tickets, labels and bins of one task's blocks, in equal stretches whose positions fit the sort key."""
+    blocks = []
+    for block in (block for batch in batches for block in zip(*batch.columns)):
+        tickets, labels, bins = map(np.frombuffer, (part.as_py() for part in block), (np.uint64, np.uint8, np.uint8))
+        blocks.append((tickets, labels, bins.reshape(-1, len(tickets))))
+    if stretches := math.ceil(sum(len(block[0]) for block in blocks) / 2**_POSITION_BITS):
+        joined = [np.concatenate(parts, axis=-1) for parts in zip(*blocks)]
+        blocks.clear()
+        yield from zip(*(np.array_split(whole, stretches, axis=-1) for whole in joined))
+
+
+def _packed_flags(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pack as many columns of two bins as fit into one word per row. Returns each column's bit, or 0, and the words.
+
+    Every bit is worth more than a row can be drawn, so the lesser of the two is what the row adds to the upper bin.
+    """
+    bits, flags = np.zeros(len(bins), np.uint32), np.zeros(bins.shape[1], np.uint32)
+    for place, column in zip(range(_TIMES_BITS, 32), np.flatnonzero(bins.max(axis=1) <= 1)):
+        bits[column] = 2**place
+        flags |= bins[column].astype(np.uint32) << place
+    return bits, flags
+
+
+def _add_counts(
+    counts: np.ndarray, candidates: np.ndarray, keys: np.ndarray, cells: np.ndarray, bits: np.ndarray, flags: np.ndarray
+) -> None:
+    """Add one tree's drawn rows to its counts. The sorted `keys` put the rows of each node and class side by side."""
+    edges = keys.searchsorted(np.arange(2 * candidates.shape[1] + 1, dtype=np.uint32) << _GROUP_SHIFT)
+    drawn, sizes = keys[: edges[-1]], np.diff(edges)
+    rows, times = ((drawn >> _TIMES_BITS) & (2**_POSITION_BITS - 1)).astype(np.intp), drawn & (2**_TIMES_BITS - 1)
+    groups, words = np.flatnonzero(sizes), flags.take(rows)
+    (nodes, labels), starts = np.divmod(groups, 2), edges[groups]
+
+    # A packed column needs only a sum over each group, which costs a fraction of counting row by row into bins.
+    totals = np.add.reduceat(times, starts, dtype=np.uint32)
+    for slot, wanted in zip(counts, bits[candidates[:, nodes]]):
+        upper = wanted.repeat(sizes[groups])
+        upper &= words
+        upper = np.add.reduceat(np.minimum(upper, times, out=upper), starts, dtype=np.uint32)
+        slot[nodes, labels, 0] += (totals - upper) * (wanted > 0)
+        slot[nodes, labels, 1] += upper
+
+    bounds, weights, by_cell = edges[::2].tolist(), times.astype(np.float64), counts.reshape(*candidates.shape, -1)
+    unpacked = bits[candidates] == 0
+    counted = []
+    for node, column in zip(unpacked.nonzero()[1].tolist(), candidates[unpacked].tolist()):
+        own = slice(bounds[node], bounds[node + 1])
+        counted.append(np.bincount(cells[column].take(rows[own]), weights[own], by_cell.shape[2]))
+    by_cell[unpacked] += np.array(counted, np.int32).reshape(-1, by_cell.shape[2])
+
+
 def _best_splits(counts: np.ndarray, candidates: np.ndarray, weights: np.ndarray, leaf_rows: int) -> dict:
     """Of one tree's nodes, the splits that lower the impurity most and leave enough rows on both sides."""
     _, nodes, _, bins = counts.shape

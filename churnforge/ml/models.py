@@ -26,7 +26,7 @@ from churnforge.ml.features import FEATURES, with_derived_features
 from churnforge.ml.forest import grow_forest
 from churnforge.ml.preprocessing import Preprocessor
 from churnforge.ml.split import SEED
-from churnforge.ml.trees import MAX_DEPTH, PackedForest, forest_probability, store_forest
+from churnforge.ml.trees import MAX_DEPTH, CellLayout, PackedForest, forest_probability, store_forest
 from churnforge.runtime import limits
 from churnforge.runtime.parallel import concurrently
 from churnforge.runtime.scratch import cached
@@ -66,8 +66,9 @@ class ChurnModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add `churn_probability` and `predicted_churn`. Gaps and unseen categories never block a score."""
         if self.packed:
-            scored = with_derived_features(customers)
-            probability = forest_probability(self.packed, self.preprocessor.cells()).alias("churn_probability")
+            scored, cells = with_derived_features(customers), self.preprocessor.cells()
+            layout = CellLayout([place >= len(self.preprocessor.scalers) for place in range(len(cells))])
+            probability = forest_probability(self.packed, cells, layout).alias("churn_probability")
         else:
             scored = self.classifier.transform(with_features(customers, self.preprocessor))
             probability = vector_to_array("probability")[1].alias("churn_probability")

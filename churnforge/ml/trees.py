@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import churnforge
 from churnforge.runtime import files
@@ -18,6 +20,8 @@ from churnforge.runtime.scratch import scratch_path
 # The number of a node within its depth has to fit a byte.
 MAX_DEPTH = 8
 
+_FLAGS_PER_WORD = 31
+
 _TREES = "treeID int, metadata string, weights double"
 _NODES = (
     "treeID int, nodeData struct<id int, prediction double, impurity double, impurityStats array<double>, "
@@ -32,6 +36,25 @@ def impurity_mass(weighed: np.ndarray) -> np.ndarray:
     return 2 * stayers * churners / np.maximum(stayers + churners, np.finfo(float).tiny)
 
 
+@dataclass(frozen=True)
+class CellLayout:
+    """How the matrix travels to Python, where each value costs about the same: numbers as they are, flags as bits."""
+
+    is_flag: Sequence[bool]
+
+    def pack(self, cells: Sequence[Column]) -> list[Column]:
+        numbers = [cell for cell, is_flag in zip(cells, self.is_flag) if not is_flag]
+        flags = [cell for cell, is_flag in zip(cells, self.is_flag) if is_flag]
+        bits = [F.shiftleft(flag.cast("int"), place % _FLAGS_PER_WORD) for place, flag in enumerate(flags)]
+        words = (bits[start : start + _FLAGS_PER_WORD] for start in range(0, len(bits), _FLAGS_PER_WORD))
+        return numbers + [reduce(lambda word, bit: word.bitwiseOR(bit), own) for own in words]
+
+    def unpack(self, arrays: Sequence[np.ndarray]) -> list[np.ndarray]:
+        numbers, words = iter(arrays), arrays[self.is_flag.count(False) :]
+        flags = ((word & 2**place) > 0 for word in words for place in range(_FLAGS_PER_WORD))
+        return [next(flags if is_flag else numbers) for is_flag in self.is_flag]
+
+
 @dataclass(frozen=True)
 class Node:
     """The drawn rows that reach a node, and their weight by class. Values up to the threshold go left."""
@@ -74,8 +97,10 @@ def store_forest(spark: SparkSession, roots: Sequence[Node], width: int, setting
     nodes = [(tree, node) for tree, root in enumerate(roots) for node in _stored_nodes(root, 0)]
     files.write_text(spark, f"{path}/metadata/part-00000", forest)
     files.remove_own(spark, path, at_exit=True)
-    spark.createDataFrame(trees, _TREES).coalesce(1).write.parquet(f"{path}/treesMetadata")
-    spark.createDataFrame(nodes, _NODES).coalesce(1).write.parquet(f"{path}/data")
+    for folder, rows, ddl in (("treesMetadata", trees, _TREES), ("data", nodes, _NODES)):
+        schema = StructType.fromDDL(ddl)
+        table = pa.table([list(values) for values in zip(*rows)], schema.names)
+        spark.createDataFrame(table, schema).coalesce(1).write.parquet(f"{path}/{folder}")
     return path
 
 
@@ -100,11 +125,15 @@ def nodes_reached(above: np.ndarray, tests: np.ndarray, size: int) -> np.ndarray
 
     `above` has a bit per row for each distinct split, and `tests` says which of those each node makes.
     """
-    nodes, members = np.zeros(size, np.uint8), np.packbits(np.ones((1, size), bool), axis=1)
-    while (width := len(members)) <= len(tests):
-        right = members & above[tests[width - 1 : 2 * width - 1]]
+    nodes, members = np.zeros(size, np.uint8), np.empty((len(tests) // 2 + 1, (size + 7) // 8), np.uint8)
+    members[0] = 255
+    for width in (2**depth for depth in range(len(tests).bit_length())):
+        right = above[tests[width - 1 : 2 * width - 1]]
+        right &= members[:width]
         nodes += np.unpackbits(np.bitwise_or.reduce(right), count=size) * np.uint8(width)
-        members = np.concatenate([members ^ right, right])
+        if width < len(members):
+            members[:width] ^= right
+            members[width : 2 * width] = right
     return nodes
 
 
@@ -151,11 +180,12 @@ class PackedForest:
         return votes[:, 1] / votes.sum(axis=1)
 
 
-def forest_probability(forest: PackedForest, cells: Sequence[Column]) -> Column:
+def forest_probability(forest: PackedForest, cells: Sequence[Column], layout: CellLayout) -> Column:
     """The trees' mean share of churners, from the columns of the matrix."""
 
     def score(*arrays: pa.Array) -> pa.Array:
-        return pa.array(forest.probabilities([array.to_numpy(zero_copy_only=False) for array in arrays]))
+        columns = layout.unpack([array.to_numpy(zero_copy_only=False) for array in arrays])
+        return pa.array(forest.probabilities(columns))
 
     cloudpickle.register_pickle_by_value(churnforge)
-    return F.arrow_udf(score, "double")(*cells)
+    return F.arrow_udf(score, "double")(*layout.pack(cells))

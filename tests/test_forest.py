@@ -4,11 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from churnforge.ml import forest
+from churnforge.ml import forest, trees
 from churnforge.ml.baselines import ClassBalance
 from churnforge.ml.experiment import Experiment
 from churnforge.ml.models import FOREST
@@ -120,3 +121,35 @@ def test_batches_are_scored_exactly_as_mllib_scores_rows(experiment, customers,
     assert model.classifier.getNumTrees == 100
     held_out = experiment.predictions(FOREST).where("split = 'test'").toPandas()
     assert learning.roc_auc(held_out.actual_churn, held_out.churn_probability) >= 0.90
+
+
+@pytest.mark.parametrize(("flags", "numbers", "bins"), [(24, 6, 32), (40, 2, 255), (6, 0, 2), (0, 6, 200)])
+def test_counts_are_exact_and_only_unpacked_columns_are_counted_row_by_row(monkeypatch, flags, numbers, bins):
+    random, size, width = np.random.default_rng(2), 300_001, flags + numbers
+    tickets, labels = random.integers(2**64, size=size, dtype=np.uint64), random.integers(2, size=size, dtype=np.uint8)
+    cells = np.stack([random.integers(most, size=size, dtype=np.uint8) for most in [2] * flags + [bins] * numbers])
+    candidates = random.random((1, width, 4)).argsort(axis=1)[:, :6]
+    splits = np.array([[(0, 0), (1, 0), forest._NO_SPLIT]], np.int16)
+    level = forest._Level(np.array([3], np.uint64), splits, candidates, bins)
+
+    nodes, expected = np.where(cells[0] > 0, 1, 2 * (cells[1] > 0)), np.zeros(level.shape[1:], np.int32)
+    times = forest._times_drawn()[tickets * np.uint64(3) >> np.uint64(48)]
+    for slot, columns in zip(expected, candidates[0]):
+        np.add.at(slot, (nodes, labels, cells[columns[nodes], np.arange(size)]), times)
+
+    visited, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda rows, *rest: visited.append(len(rows)) or bincount(rows, *rest))
+    blocks = [[part.tobytes() for part in np.array_split(whole, 7, axis=-1)] for whole in (tickets, labels, cells)]
+    (counted,) = forest._count_rows(level, [pa.record_batch(blocks, ["tickets", "labels", "bins"])])
+    assert counted["counts"][0].as_py() == expected.tobytes()
+    assert sum(visited) == (candidates[0] >= min(flags, 28)).sum(axis=0)[nodes[times > 0]].sum()
+
+
+def test_flags_travel_as_bits_and_come_back_in_their_places(spark):
+    random = np.random.default_rng(3)
+    layout = trees.CellLayout([place % 30 != 7 for place in range(73)])
+    columns = [random.random(50) < 0.5 if is_flag else random.normal(size=50) for is_flag in layout.is_flag]
+    rows = spark.createDataFrame(pa.table(columns, [f"cell_{place}" for place in range(73)]))
+    packed = rows.select(layout.pack([F.col(name) for name in rows.columns])).toArrow()
+    assert packed.num_columns == 6
+    assert np.array_equal(layout.unpack([column.to_numpy() for column in packed.columns]), columns)
