@@ -20,6 +20,7 @@ from churnforge.operators.ordering import SORT_ORDER
 from churnforge.operators.reshape import literal_table
 from churnforge.runtime.parallel import spread
 from churnforge.runtime.scratch import materialize
+from churnforge.runtime.session import SMALL_METHODS, session_defaults
 from churnforge.sources.runs import Run
 
 _PROBABILITY_TOLERANCE = 1e-9
@@ -48,7 +49,8 @@ class Experiment:
         scored = spread(held_out_rows(self.customers))
         for name, model in self.models.items():
             scored = model.score(scored).withColumn(name, F.struct(*_SCORES)).drop(*_SCORES)
-        return materialize(scored, "scored-test-rows")
+        with session_defaults(scored.sparkSession, SMALL_METHODS):
+            return materialize(scored, "scored-test-rows")
 
     def predictions(self, name: str) -> DataFrame:
         """One model's predictions for all customers, with their split."""

@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The JVM interprets a method of over 8,000 bytes instead of compiling it. Under this limit Spark runs a stage that
+# would need one as separate operators, whose code it splits into small methods.
+SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; its master, memory and partition counts are left to `spark-submit`."""

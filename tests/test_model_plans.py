@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnforge.jobs.cleaning import accept_customers
+from churnforge.ml import experiment, models
 from churnforge.runtime.scratch import materialize
 from churnforge.schema import TABLES
 from churnforge.sources.runs import require_current_run
@@ -23,3 +24,17 @@ def test_accepting_parts_the_rows_without_caching_them(spark, customers, output,
     quarantine = require_current_run(spark, output).read_table("quarantine")
     assert sorted(row.customer_id for row in accepted.collect()) == [0, 1, 2, *range(4, 200)]
     assert quarantine.select("customer_id", "reason").collect() == [(3, "repeated_id")] * 2
+
+
+def test_several_models_are_scored_without_methods_too_large_to_compile(spark, customers, monkeypatch):
+    setting, limits = "spark.sql.codegen.hugeMethodLimit", []
+    given = spark.conf.get(setting)
+
+    def stored(scored, label):
+        limits.append(spark.conf.get(setting))
+        return materialize(scored, label)
+
+    monkeypatch.setattr(experiment, "materialize", stored)
+    comparison = experiment.Experiment.train(customers, [models.LOGISTIC, models.TREE]).comparison()
+    assert comparison.orderBy("sort_order").select("tn", "tp").collect() == [(32, 0), (32, 8), (32, 8)]
+    assert (limits, spark.conf.get(setting)) == (["8000"], given)
