@@ -165,13 +165,11 @@ class Preprocessor:
 
     def with_vector(self, df: DataFrame, name: str) -> DataFrame:
         """Add each row of the matrix as the vector that MLlib takes."""
-        numbers = F.array(*(scaler.scaled() for scaler in self.scalers))
-        if self.vocabulary:
-            active = F.array_compact("_positions")
-            indices = F.concat(F.lit(list(range(len(self.scalers)))), active)
-            vector = _sparse_vector(self.width, indices, F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(active))))
-        else:
-            vector = array_to_vector(F.concat(numbers, F.expr(f"array({', '.join(self._indicators())})")))
+        if not self.vocabulary:
+            return df.withColumn(name, array_to_vector(F.array(*(cell.cast("double") for cell in self.cells()))))
+        numbers, active = F.array(*(scaler.scaled() for scaler in self.scalers)), F.array_compact("_positions")
+        indices = F.concat(F.lit(list(range(len(self.scalers)))), active)
+        vector = _sparse_vector(self.width, indices, F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(active))))
         return self._with_positions(df).withColumn(name, vector).drop("_positions")
 
     def cells(self) -> list[Column]:

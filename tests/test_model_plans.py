@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnforge.jobs.cleaning import accept_customers
 from churnforge.ml import experiment, models
+from churnforge.ml.features import with_derived_features
 from churnforge.runtime.scratch import materialize
 from churnforge.schema import TABLES
 from churnforge.sources.runs import require_current_run
@@ -38,3 +39,13 @@ def test_several_models_are_scored_without_methods_too_large_to_compile(spark, c
     comparison = experiment.Experiment.train(customers, [models.LOGISTIC, models.TREE]).comparison()
     assert comparison.orderBy("sort_order").select("tn", "tp").collect() == [(32, 0), (32, 8), (32, 8)]
     assert (limits, spark.conf.get(setting)) == (["8000"], given)
+
+
+def test_a_dense_vector_is_the_row_of_the_matrix_and_is_built_as_one_array(customers, capsys):
+    preprocessor = models.fit_preprocessor(customers.where("NOT gender <=> '2'"))
+    vectors = models.with_features(customers, preprocessor).select("customer_id", "features")
+    matrix = preprocessor.matrix(with_derived_features(customers), ["customer_id"])
+    assert sorted((key, *vector) for key, vector in vectors.collect()) == sorted(matrix.collect())
+    vectors.explain()
+    plan = capsys.readouterr().out
+    assert "concat(" not in plan and "array_position(" not in plan
