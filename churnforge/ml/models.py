@@ -66,14 +66,15 @@ class ChurnModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add `churn_probability` and `predicted_churn`. Gaps and unseen categories never block a score."""
         if self.packed:
-            scored, cells = with_derived_features(customers), self.preprocessor.cells()
+            cells = self.preprocessor.cells()
             layout = CellLayout([place >= len(self.preprocessor.scalers) for place in range(len(cells))])
-            probability = forest_probability(self.packed, cells, layout).alias("churn_probability")
+            scored, probability = forest_probability(self.packed, with_derived_features(customers), cells, layout)
         else:
             scored = self.classifier.transform(with_features(customers, self.preprocessor))
-            probability = vector_to_array("probability")[1].alias("churn_probability")
+            probability = vector_to_array("probability")[1]
         predicted = flag(F.col("churn_probability") > CHURN_THRESHOLD)
-        return scored.select(*customers.columns, probability).withColumn("predicted_churn", predicted)
+        kept = scored.select(*customers.columns, probability.alias("churn_probability"))
+        return kept.withColumn("predicted_churn", predicted)
 
     def save(self, run: Run, test_rows: int) -> None:
         """Store the classifier, the preprocessing and their metadata in the run's folder `model`."""

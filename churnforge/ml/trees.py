@@ -1,6 +1,7 @@
 """A forest's trees: storing them in MLlib's format, and sending many rows through them at once."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -9,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import churnforge
+from churnforge.operators.selection import unused_name
 from churnforge.runtime import files
 from churnforge.runtime.scratch import scratch_path
 
@@ -21,6 +24,7 @@ from churnforge.runtime.scratch import scratch_path
 MAX_DEPTH = 8
 
 _FLAGS_PER_WORD = 31
+_BUCKET_BITS_PER_WORD = 63
 
 _TREES = "treeID int, metadata string, weights double"
 _NODES = (
@@ -55,6 +59,60 @@ class CellLayout:
         return [next(flags if is_flag else numbers) for is_flag in self.is_flag]
 
 
+@dataclass(frozen=True)
+class BucketLayout:
+    """A `CellLayout` in which several numbers share a word too, each as its bucket between the column's thresholds.
+
+    A number arrives as the lowest of its bucket, which lies on the same side of every threshold.
+    """
+
+    plain: CellLayout
+    # For each number, where its buckets begin. NaN has the last one to itself.
+    lowest: Sequence[list[float]]
+
+    @classmethod
+    def around(cls, plain: CellLayout, thresholds: Sequence[Sequence[float]]) -> "BucketLayout":
+        """From the thresholds of every column of the matrix."""
+
+        def lowest(cuts: Sequence[float]) -> list[float]:
+            above = (math.nextafter(cut, math.inf) for cut in cuts)
+            # `Bucketizer` wants two buckets even for a column without thresholds, so one always begins at 1.
+            return [*sorted({-math.inf, 1.0, *filter(math.isfinite, above)}), math.nan]
+
+        return cls(plain, [lowest(cuts) for cuts, is_flag in zip(thresholds, plain.is_flag) if not is_flag])
+
+    @property
+    def _bits(self) -> int:
+        return max(map(len, self.lowest), default=1).bit_length()
+
+    @property
+    def _per_word(self) -> int:
+        return _BUCKET_BITS_PER_WORD // self._bits
+
+    def pack(self, rows: DataFrame, cells: Sequence[Column]) -> tuple[DataFrame, list[Column]]:
+        """The rows with their buckets added, and the words to select from them."""
+        packed, per_word = self.plain.pack(cells), self._per_word
+        if not self.lowest:
+            return rows, packed
+        numbers, buckets = (
+            [unused_name(f"{kind}_{place}", rows) for place in range(len(self.lowest))] for kind in ("number", "bucket")
+        )
+        splits = [[*own[:-1], math.inf] for own in self.lowest]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=numbers, outputCols=buckets, handleInvalid="keep")
+        bucketed = bucketizer.transform(rows.withColumns(dict(zip(numbers, packed))))
+        bits = [f"shiftleft(bigint({name}), {place % per_word * self._bits})" for place, name in enumerate(buckets)]
+        words = [F.expr(" | ".join(bits[start : start + per_word])) for start in range(0, len(bits), per_word)]
+        return bucketed, words + packed[len(numbers) :]
+
+    def unpack(self, arrays: Sequence[np.ndarray]) -> list[np.ndarray]:
+        bits, per_word = self._bits, self._per_word
+        numbers = [
+            np.take(own, (arrays[place // per_word] >> (place % per_word * bits)) & (2**bits - 1))
+            for place, own in enumerate(self.lowest)
+        ]
+        return self.plain.unpack([*numbers, *arrays[math.ceil(len(numbers) / per_word) :]])
+
+
 @dataclass(frozen=True)
 class Node:
     """The drawn rows that reach a node, and their weight by class. Values up to the threshold go left."""
@@ -180,12 +238,19 @@ class PackedForest:
         return votes[:, 1] / votes.sum(axis=1)
 
 
-def forest_probability(forest: PackedForest, cells: Sequence[Column], layout: CellLayout) -> Column:
-    """The trees' mean share of churners, from the columns of the matrix."""
+def forest_probability(
+    forest: PackedForest, rows: DataFrame, cells: Sequence[Column], plain: CellLayout
+) -> tuple[DataFrame, Column]:
+    """The rows with helper columns, and the trees' mean share of churners in them, from the cells of the matrix."""
+    thresholds = [[] for _ in cells]
+    for column, threshold in forest.splits[1:]:
+        thresholds[column].append(threshold)
+    layout = BucketLayout.around(plain, thresholds)
 
     def score(*arrays: pa.Array) -> pa.Array:
         columns = layout.unpack([array.to_numpy(zero_copy_only=False) for array in arrays])
         return pa.array(forest.probabilities(columns))
 
     cloudpickle.register_pickle_by_value(churnforge)
-    return F.arrow_udf(score, "double")(*layout.pack(cells))
+    bucketed, words = layout.pack(rows, cells)
+    return bucketed, F.arrow_udf(score, "double")(*words)
