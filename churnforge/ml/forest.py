@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 import churnforge
 from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.ml.baselines import ClassBalance
-from churnforge.ml.trees import CellLayout, Node, impurity_mass, nodes_reached
+from churnforge.ml.trees import MAX_DEPTH, CellLayout, Node, impurity_mass, nodes_reached
 from churnforge.operators.ordering import running_totals
 from churnforge.runtime.scratch import cached, checkpoint
 
@@ -32,9 +32,11 @@ from churnforge.runtime.scratch import cached, checkpoint
 _BLOCK_ROWS = 10_000
 _CELLS_PER_TASK = 40_000_000
 
-# A tree sorts rows by a key of 32 bits. From the top: not drawn (1), node (8), class (1), position, times drawn.
-_POSITION_BITS, _TIMES_BITS = 18, 4
-_GROUP_SHIFT = _POSITION_BITS + _TIMES_BITS
+# Short stretches of rows stay in the processor's cache. The more nodes share one, the longer it has to be.
+_STRETCH_ROWS = 2**16
+# How often a row is drawn fits this many bits. Rows that are not drawn stand at a node after all that can split.
+_TIMES_BITS = 4
+_NOT_DRAWN = np.uint8(2 ** (MAX_DEPTH - 1))
 
 _BLOCK = "tickets binary, labels binary, bins binary"
 _COUNTS = "tree bigint, counts binary"
@@ -186,36 +188,55 @@ def _times_drawn() -> np.ndarray:
 
 def _count_rows(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each tree, the counts of the rows that it draws from one task's blocks."""
-    counts, draws = np.zeros(level.shape, np.int32), _times_drawn().astype(np.uint32)
-    draws[draws == 0] = 2**31
+    counts, draws = np.zeros(level.shape, np.int32), _times_drawn()
     distinct, tests = np.unique(level.splits.reshape(-1, 2), axis=0, return_inverse=True)
     tests = tests.reshape(level.splits.shape[:2])
-    for tickets, labels, bins in _stretches(batches):
-        size = len(tickets)
+    for tickets, labels, bins in _stretches(batches, _STRETCH_ROWS * math.isqrt(level.candidates.shape[2])):
         above = np.array([np.packbits(bins[column] > last_bin) for column, last_bin in distinct.tolist()])
         bits, flags = _packed_flags(bins)
         cells = bins + labels * np.array([level.bins], np.min_scalar_type(2 * level.bins))
-        places = labels.astype(np.uint32) << _GROUP_SHIFT | np.arange(size, dtype=np.uint32) << _TIMES_BITS
+        numbers = np.empty_like(tickets)
         for tree, multiplier in enumerate(level.multipliers):
-            keys = draws.take((tickets * multiplier >> np.uint64(48)).view(np.int64))
-            keys |= places
-            keys |= nodes_reached(above, tests[tree], size).astype(np.uint32) << (_GROUP_SHIFT + 1)
-            keys.sort()
-            _add_counts(counts[tree], level.candidates[tree], keys, cells, bits, flags)
+            np.multiply(tickets, multiplier, out=numbers)
+            numbers >>= np.uint64(48)
+            times = draws.take(numbers.view(np.int64))
+            nodes = nodes_reached(above, tests[tree], len(tickets))
+            rows, edges = _drawn_by_group(nodes, labels, times, level.candidates.shape[2])
+            _add_counts(counts[tree], level.candidates[tree], rows, edges, times.take(rows), cells, bits, flags)
     for tree, total in enumerate(counts):
         yield pa.RecordBatch.from_pydict({"tree": [tree], "counts": [total.tobytes()]})
 
 
-def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The tickets, labels and bins of one task's blocks, in equal stretches whose positions fit the sort key."""
-    blocks = []
+def _stretches(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The tickets, labels and bins of one task's blocks, a few blocks at a time, with the stayers first."""
+
+    def joined(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        tickets, labels, bins = (np.concatenate(parts, axis=-1) for parts in zip(*held))
+        order = labels.argsort(kind="stable")
+        return tuple(part.take(order, axis=-1) for part in (tickets, labels, bins))
+
+    held, rows = [], 0
     for block in (block for batch in batches for block in zip(*batch.columns)):
         tickets, labels, bins = map(np.frombuffer, (part.as_py() for part in block), (np.uint64, np.uint8, np.uint8))
-        blocks.append((tickets, labels, bins.reshape(-1, len(tickets))))
-    if stretches := math.ceil(sum(len(block[0]) for block in blocks) / 2**_POSITION_BITS):
-        joined = [np.concatenate(parts, axis=-1) for parts in zip(*blocks)]
-        blocks.clear()
-        yield from zip(*(np.array_split(whole, stretches, axis=-1) for whole in joined))
+        held.append((tickets, labels, bins.reshape(-1, len(tickets))))
+        rows += len(tickets)
+        if rows >= least_rows:
+            yield joined(held)
+            held, rows = [], 0
+    if held:
+        yield joined(held)
+
+
+def _drawn_by_group(nodes: np.ndarray, labels: np.ndarray, times: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The positions of the drawn rows by node and class, and the edges between those groups. `labels` must ascend.
+
+    NumPy's stable sort orders single bytes by counting them, in linear time, and keeps the classes apart.
+    """
+    keys = nodes | (times == 0).view(np.uint8) * _NOT_DRAWN
+    order = keys.argsort(kind="stable")
+    groups = keys.astype(np.uint16) * np.uint16(2) + labels
+    edges = groups.searchsorted(np.arange(2 * width + 1, dtype=np.uint16), sorter=order)
+    return order[: edges[-1]], edges
 
 
 def _packed_flags(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,12 +252,17 @@ def _packed_flags(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _add_counts(
-    counts: np.ndarray, candidates: np.ndarray, keys: np.ndarray, cells: np.ndarray, bits: np.ndarray, flags: np.ndarray
+    counts: np.ndarray,
+    candidates: np.ndarray,
+    rows: np.ndarray,
+    edges: np.ndarray,
+    times: np.ndarray,
+    cells: np.ndarray,
+    bits: np.ndarray,
+    flags: np.ndarray,
 ) -> None:
-    """Add one tree's drawn rows to its counts. The sorted `keys` put the rows of each node and class side by side."""
-    edges = keys.searchsorted(np.arange(2 * candidates.shape[1] + 1, dtype=np.uint32) << _GROUP_SHIFT)
-    drawn, sizes = keys[: edges[-1]], np.diff(edges)
-    rows, times = ((drawn >> _TIMES_BITS) & (2**_POSITION_BITS - 1)).astype(np.intp), drawn & (2**_TIMES_BITS - 1)
+    """Add one tree's drawn `rows` to its counts. Those of each node and class lie side by side, between two `edges`."""
+    sizes, times = np.diff(edges), times.astype(np.uint32)
     groups, words = np.flatnonzero(sizes), flags.take(rows)
     (nodes, labels), starts = np.divmod(groups, 2), edges[groups]
 
