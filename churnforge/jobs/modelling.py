@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from churnforge import domain
 from churnforge.ml import evaluation
-from churnforge.ml.cutoff import PROBABILITY, trade_off
+from churnforge.ml.cutoff import PROBABILITY, selected_customers, trade_off
 from churnforge.ml.experiment import Experiment
 from churnforge.ml.explain import feature_importance
 from churnforge.ml.models import FOREST, ChurnModel, require_known_model
@@ -116,7 +116,7 @@ def choose_cutoff(predictions: DataFrame, output: str, recall_target: float = ev
     customers = checkpoint(predictions.select(domain.CUSTOMER_ID, "actual_churn", PROBABILITY))
     table = trade_off(customers, recall_target)
     judged = join_lookup(customers, table.drop("is_cutoff"), [PROBABILITY])
-    selected = judged.where("selected").select(*customers.columns)
+    selected = selected_customers(customers, table)
     with publish(predictions.sparkSession, output) as run:
         run.write_reports(
             {

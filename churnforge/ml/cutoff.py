@@ -38,3 +38,9 @@ def trade_off(predictions: DataFrame, recall_target: float) -> DataFrame:
     cutoff = table.where(F.col("churn_recall") > recall_target).agg(F.max(PROBABILITY)).first()[0]
     probability = F.col(PROBABILITY)
     return table.withColumns({"selected": holds(probability >= cutoff), "is_cutoff": holds(probability == cutoff)})
+
+
+def selected_customers(predictions: DataFrame, table: DataFrame) -> DataFrame:
+    """The predictions from the cutoff of their `trade_off` table upwards; none if it has no cutoff."""
+    cutoff = table.where("is_cutoff").agg(F.max(PROBABILITY)).first()[0]
+    return predictions.where(F.col(PROBABILITY) >= cutoff)
