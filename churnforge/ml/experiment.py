@@ -1,6 +1,6 @@
 """One split, and the models trained on its train rows and judged on its test rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -43,14 +43,18 @@ class Experiment:
         models = train_models(train_rows(split.rows), balance, names, seed)
         return cls(split.rows, models, balance, split.test_sizes.total())
 
+    def _score_test_rows(self, names: Iterable[str]) -> DataFrame:
+        """The test customers with each named model's scores, as a struct under its name."""
+        scored = spread(held_out_rows(self.customers))
+        for name in names:
+            scored = self.models[name].score(scored).withColumn(name, F.struct(*_SCORES)).drop(*_SCORES)
+        return scored
+
     @cached_property
     def _scored_test_rows(self) -> DataFrame:
-        """The test customers with every model's scores, as a struct under its name. They are computed only once."""
-        scored = spread(held_out_rows(self.customers))
-        for name, model in self.models.items():
-            scored = model.score(scored).withColumn(name, F.struct(*_SCORES)).drop(*_SCORES)
-        with session_defaults(scored.sparkSession, SMALL_METHODS):
-            return materialize(scored, "scored-test-rows")
+        """The test customers with every model's scores. They are computed only once."""
+        with session_defaults(self.customers.sparkSession, SMALL_METHODS):
+            return materialize(self._score_test_rows(self.models), "scored-test-rows")
 
     def predictions(self, name: str) -> DataFrame:
         """One model's predictions for all customers, with their split."""
@@ -103,8 +107,11 @@ class Experiment:
         first = F.col(name)
         gap = F.abs(F.col("churn_probability") - first["churn_probability"])
         agree = holds((gap <= _PROBABILITY_TOLERANCE) & (F.col("predicted_churn") == first["predicted_churn"]))
-        both = ChurnModel.load(run).score(self._scored_test_rows)
-        compared, mismatches, at_risk = both.agg(F.count("*"), F.count_if(~agree), F.sum("predicted_churn")).first()
+        # Stored scores are reused, but none are stored just for this: both copies then score in the same pass.
+        is_stored = "_scored_test_rows" in vars(self)
+        both = ChurnModel.load(run).score(self._scored_test_rows if is_stored else self._score_test_rows([name]))
+        with session_defaults(run.spark, SMALL_METHODS):
+            compared, mismatches, at_risk = both.agg(F.count("*"), F.count_if(~agree), F.sum("predicted_churn")).first()
         if mismatches:
             raise ChecksFailed("the saved model", {"mismatches": mismatches})
 
