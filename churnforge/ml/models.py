@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -153,7 +154,9 @@ def _fit_side_by_side(
     tasks = max(_MIN_TRAINING_TASKS, math.ceil(balance.rows / _ROWS_PER_TRAINING_TASK))
     dealt = train.repartition(tasks, CUSTOMER_ID).sortWithinPartitions(*_TRAINING_ORDER)
     label = F.col(CHURN).cast("double").alias("label", metadata=_BINARY_LABEL)
-    with cached(with_features(balance.weigh(dealt), preprocessor).select(label, "weight", "features")) as matrix:
+    vectors = with_features(balance.weigh(dealt), preprocessor).select(label, "weight", "features")
+    # Spark compresses vectors only in a serialized cache. That leaves room for the copies that the estimators keep.
+    with cached(vectors, StorageLevel.MEMORY_AND_DISK) as matrix:
         matrix.count()
         fits = [partial(estimator.fit, matrix) for estimator in estimators.values()]
         return dict(zip(estimators, concurrently(train.sparkSession, fits)))

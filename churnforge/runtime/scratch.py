@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.runtime import files
@@ -54,9 +55,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
+def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Cache `df` for the actions inside the block. Lost blocks are rebuilt from its lineage."""
-    df.persist()
+    df.persist(level)
     try:
         yield df
     finally:
