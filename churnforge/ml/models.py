@@ -137,12 +137,12 @@ def train_models(
         path = store_forest(spark, grow_forest(matrix, balance, settings), preprocessor.width, settings)
         models[FOREST] = ChurnModel.of_stored(spark, path, FOREST, preprocessor, seed)
     if estimators:
-        classifiers = _fit_side_by_side(train, balance, preprocessor, estimators)
+        classifiers = _fit_estimators(train, balance, preprocessor, estimators)
         models |= {name: ChurnModel(name, preprocessor, classifier, seed) for name, classifier in classifiers.items()}
     return {name: models[name] for name in names}
 
 
-def _fit_side_by_side(
+def _fit_estimators(
     train: DataFrame, balance: ClassBalance, preprocessor: Preprocessor, estimators: dict[str, ProbabilisticClassifier]
 ) -> dict[str, ProbabilisticClassificationModel]:
     """Fit MLlib's estimators on one cached matrix.
@@ -150,16 +150,21 @@ def _fit_side_by_side(
     MLlib resamples by partition and position. The rows are therefore dealt out by id, into a number of
     partitions that follows from their count alone, and sorted: the same customers then give the same trees on
     any cluster, and after the loss of an executor.
+
+    Each estimator caches its own copy of the rows and reads it in every iteration. On a large table they take turns
+    and the matrix stays on disk, so that one copy has the memory to itself. On a small one they run side by side.
     """
     tasks = max(_MIN_TRAINING_TASKS, math.ceil(balance.rows / _ROWS_PER_TRAINING_TASK))
+    is_large = tasks > _MIN_TRAINING_TASKS
     dealt = train.repartition(tasks, CUSTOMER_ID).sortWithinPartitions(*_TRAINING_ORDER)
     label = F.col(CHURN).cast("double").alias("label", metadata=_BINARY_LABEL)
     vectors = with_features(balance.weigh(dealt), preprocessor).select(label, "weight", "features")
     # Spark compresses vectors only in a serialized cache. That leaves room for the copies that the estimators keep.
-    with cached(vectors, StorageLevel.MEMORY_AND_DISK) as matrix:
+    with cached(vectors, StorageLevel.DISK_ONLY if is_large else StorageLevel.MEMORY_AND_DISK) as matrix:
         matrix.count()
         fits = [partial(estimator.fit, matrix) for estimator in estimators.values()]
-        return dict(zip(estimators, concurrently(train.sparkSession, fits)))
+        classifiers = [fit() for fit in fits] if is_large else concurrently(train.sparkSession, fits)
+        return dict(zip(estimators, classifiers))
 
 
 def _estimator(name: str, rows: int, seed: int) -> ProbabilisticClassifier:

@@ -1,6 +1,8 @@
 """Memory per row that training has to save on large tables. The customers are made up."""
 
-from pyspark.ml.classification import LogisticRegression
+import time
+
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 
 from churnforge.ml import models
 from churnforge.ml.baselines import ClassBalance
@@ -16,3 +18,20 @@ def test_the_cached_matrix_takes_less_room_than_its_numbers(spark, monkeypatch):
     trained = models.train_models(customers, ClassBalance.of(customers), [models.LOGISTIC])
     (size,) = (size for cache, size in sizes.items() if cache not in earlier)
     assert size < 5000 * trained[models.LOGISTIC].preprocessor.width * 8 / 2
+
+
+def test_on_a_large_table_each_estimator_has_the_memory_to_itself(spark, monkeypatch):
+    running, seen = set(), []
+
+    def fit(estimator, matrix):
+        running.add(estimator.uid)
+        time.sleep(0.5)
+        seen.append((len(running), matrix.storageLevel.useMemory, matrix.count()))
+        running.remove(estimator.uid)
+
+    monkeypatch.setattr(models, "_ROWS_PER_TRAINING_TASK", 50)
+    monkeypatch.setattr(LogisticRegression, "fit", fit)
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", fit)
+    customers = newcomers(spark, 500)
+    models.train_models(customers, ClassBalance.of(customers), [models.LOGISTIC, models.TREE])
+    assert seen == [(1, False, 500)] * 2
