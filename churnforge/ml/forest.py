@@ -4,21 +4,25 @@ MLlib keeps two numbers per row and tree, and visits each such pair by itself at
 once, as a byte per column, in blocks. Each depth is one Spark job: the tasks count the rows of their blocks by
 tree, node, bin and class, the counts are grouped by tree, and each group gives its nodes' best splits.
 
+Of two sibling nodes only the smaller is counted, in all columns: the other's counts are what remains of their
+parent's. A matrix with too many columns for that is counted in every node, but only in the node's candidate columns.
+
 Every row takes part. How often a tree draws it follows from its id and the seed, and counts are whole numbers, so
 the forest depends on neither the order nor the partitioning of the rows.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 import churnforge
@@ -26,18 +30,31 @@ from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.ml.baselines import ClassBalance
 from churnforge.ml.trees import MAX_DEPTH, CellLayout, Node, impurity_mass, nodes_reached
 from churnforge.operators.ordering import running_totals
-from churnforge.runtime.scratch import cached, checkpoint
+from churnforge.runtime.scratch import cached, checkpoint, materialize
+from churnforge.runtime.session import session_defaults
 
-# Blocks are small enough to be dealt out evenly, and those of one task take some 50 MB.
+# Blocks are small enough to be dealt out evenly, and those of one task take some 200 MB.
 _BLOCK_ROWS = 10_000
-_CELLS_PER_TASK = 40_000_000
+_CELLS_PER_TASK = 160_000_000
+
+# Under any lower limit Spark measures a batch again after each row, which costs more than sending the row. The rows of
+# the matrix have one width, so the limit on their number is enough.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BUILDING_BLOCKS = {_BATCH_BYTES: str(2**31 - 1), "spark.sql.inMemoryColumnarStorage.batchSize": "1"}
+_READING_BLOCKS = {_BATCH_BYTES: "1m"}
 
 # Short stretches of rows stay in the processor's cache. The more nodes share one, the longer it has to be.
 _STRETCH_ROWS = 2**16
+_PRODUCT_ROWS = 2**9
 # How often a row is drawn fits this many bits. Rows that are not drawn stand at a node after all that can split.
 _TIMES_BITS = 4
 _NOT_DRAWN = np.uint8(2 ** (MAX_DEPTH - 1))
 
+# A bundle of columns is counted at once, by the combination of their bins. A tree has this many counters per bundle,
+# so with 100 trees a bundle costs a task some 6.5 MB.
+_BUNDLE_COUNTERS = 2**14
+_MAX_BUNDLES = 32
+
 _BLOCK = "tickets binary, labels binary, bins binary"
 _COUNTS = "tree bigint, counts binary"
 _SPLITS = "tree bigint, node bigint, column bigint, last_bin bigint, below array<bigint>, above array<bigint>"
@@ -64,18 +81,23 @@ class _Level:
         return *self.candidates.shape, 2, self.bins
 
 
-def grow_forest(matrix: DataFrame, balance: ClassBalance, settings: RandomForestClassifier) -> list[Node]:
+def grow_forest(
+    matrix: DataFrame, balance: ClassBalance, settings: RandomForestClassifier, values: DataFrame | None = None
+) -> list[Node]:
     """Fit a class-balanced forest on rows of `customer_id`, `churn` and any number of columns without gaps.
 
     `settings` gives the number of trees, their depth (up to 8), the rows per leaf, the bins (up to 255) and the
     seed. Trees draw rows with replacement, and split by Gini impurity on the square root of the columns.
+    `values` spares a pass over the rows, if the `count_values` of the columns of numbers are at hand.
     """
     cloudpickle.register_pickle_by_value(churnforge)
     spark, width, trees = matrix.sparkSession, len(matrix.columns) - 2, settings.getNumTrees()
     names = [f"cell_{place}" for place in range(width)]
     rows = matrix.toDF(CUSTOMER_ID, CHURN, *names)
-    thresholds = _thresholds(rows, names, balance, settings.getMaxBins())
-    weights = np.array(balance.weights)
+    thresholds = _thresholds(rows, names, balance, settings.getMaxBins(), values)
+    weights, leaf_rows = np.array(balance.weights), settings.getMinInstancesPerNode()
+    sizes = np.array([len(cuts) + 1 for cuts in thresholds])
+    is_wide = len(_bundles(sizes, 2 ** (MAX_DEPTH - 1))) > _MAX_BUNDLES
 
     # The split into train and test hashes the same seed and id; the text makes these tickets independent of it.
     ticket = F.xxhash64(F.lit("resampling"), F.lit(settings.getSeed()).cast("bigint"), CUSTOMER_ID)
@@ -88,17 +110,27 @@ def grow_forest(matrix: DataFrame, balance: ClassBalance, settings: RandomForest
     random = np.random.default_rng(settings.getSeed() % 2**64)
     multipliers = random.integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)
     splits, found = np.empty((trees, 0, 2), np.int16), {}
-    with cached(binned.repartition(tasks)) as blocks:
+    parents, left_is_smaller = None, np.empty((trees, 0), bool)
+    with _cached_blocks(binned.repartition(tasks)) as blocks:
         for depth in range(settings.getMaxDepth()):
             shuffled = random.random((trees, width, 2**depth)).argsort(axis=1).astype(np.int16)
             level = _Level(multipliers, splits, shuffled[:, : math.ceil(math.sqrt(width))], settings.getMaxBins())
-            chosen = _split_level(blocks, level, weights, settings.getMinInstancesPerNode())
+            if is_wide:
+                chosen = _split_level(blocks, level, weights, leaf_rows)
+            else:
+                count = partial(_count_smaller_siblings, left_is_smaller) if depth else _count_roots
+                counted = blocks.mapInArrow(partial(count, level, sizes), _COUNTS)
+                parents = materialize(_split_siblings(counted, parents, level, sizes, weights, leaf_rows), "nodes")
+                chosen = parents.drop("counts")
             added = np.full((trees, 2**depth, 2), _NO_SPLIT, np.int16)
+            left_is_smaller = np.zeros((trees, 2**depth), bool)
             # At most one row for each node of the level.
             for split in chosen.collect():
                 added[split.tree, split.node] = split.column, split.last_bin
+                left_is_smaller[split.tree, split.node] = sum(split.below) < sum(split.above)
                 found[split.tree, depth, split.node] = split
             splits = np.concatenate([splits, added], axis=1)
+            left_is_smaller &= added[..., 1] != _NO_SPLIT[1]
 
     def assemble(tree: int, depth: int, node: int, counts: list[int]) -> Node:
         split = found.get((tree, depth, node))
@@ -114,15 +146,24 @@ def grow_forest(matrix: DataFrame, balance: ClassBalance, settings: RandomForest
     return [assemble(tree, 0, 0, [0, 0]) for tree in range(trees)]
 
 
-def _thresholds(rows: DataFrame, names: list[str], balance: ClassBalance, bins: int) -> list[list[float]]:
+def count_values(rows: DataFrame, numbers: list[str]) -> DataFrame:
+    """How many `stayers` and `churners` have each `value` in the column at each `place` of `numbers`."""
+    cells = F.array(*(F.col(name).cast("double") for name in numbers)).cast("array<double>")
+    sizes = (F.count_if(F.col(CHURN) == label).alias(name) for label, name in enumerate(["stayers", "churners"]))
+    return rows.select(CHURN, F.posexplode(cells).alias("place", "value")).groupBy("place", "value").agg(*sizes)
+
+
+def _thresholds(
+    rows: DataFrame, names: list[str], balance: ClassBalance, bins: int, values: DataFrame | None = None
+) -> list[list[float]]:
     """For each column, the midpoints between its values, or, if it has more than `bins`, between as many quantiles.
 
     In the quantiles both classes weigh the same. Columns of booleans need no counting.
     """
     types = dict(rows.dtypes)
     numbers = [name for name in names if types[name] != "boolean"]
-    values = rows.select(CHURN, F.posexplode(F.array(*numbers).cast("array<double>")).alias("place", "value"))
-    sizes = (F.count_if(F.col(CHURN) == label).alias(name) for label, name in enumerate(["stayers", "churners"]))
+    values = count_values(rows, numbers) if values is None else values
+    sizes = (F.sum(name).alias(name) for name in ("stayers", "churners"))
     counted = checkpoint(values.groupBy("place", "value").agg(*sizes).withColumn("one", F.lit(1)))
     sums = {"rank": "one", "stayers_so_far": "stayers", "churners_so_far": "churners"}
     stayers, churners = (F.col(f"{name}_so_far") - F.col(name) / 2 for name in ("stayers", "churners"))
@@ -142,26 +183,86 @@ def _thresholds(rows: DataFrame, names: list[str], balance: ClassBalance, bins:
     return [midpoints.get(name, [0.5]) for name in names]
 
 
+def _bins(cuts: list[float], values: np.ndarray) -> np.ndarray:
+    """How many `cuts` lie below each value, with NaN above all. For so few, comparing is faster than searching."""
+    bins = np.zeros(len(values), np.uint8)
+    for cut in filterfalse(math.isnan, np.array(cuts)):
+        bins += (~(values <= cut)).view(np.uint8)
+    return bins
+
+
 def _as_blocks(
     thresholds: list[list[float]], layout: CellLayout, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each value by its bin, and pack the rows into blocks, column by column."""
+    """Replace each value by its bin, and pack the rows into blocks, column by column.
+
+    The size of the batches has no bearing on the blocks, so a lost one is rebuilt with the same rows.
+    """
 
-    def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        tickets, labels, *packed = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        columns = layout.unpack(packed)
-        bins = np.stack([np.searchsorted(cuts, values).astype(np.uint8) for cuts, values in zip(thresholds, columns)])
+    def block(rows: pa.Table) -> pa.RecordBatch:
+        tickets, labels, *packed = (column.to_numpy() for column in rows.columns)
+        bins = np.stack(list(map(_bins, thresholds, layout.unpack(packed))))
         parts = {"tickets": tickets, "labels": labels.astype(np.uint8), "bins": bins}
         return pa.RecordBatch.from_pydict({name: [part.tobytes()] for name, part in parts.items()})
 
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _BLOCK_ROWS:
-            yield block(held)
-            held = []
-    if held:
-        yield block(held)
+        while sum(map(len, held)) >= _BLOCK_ROWS:
+            rows = pa.Table.from_batches(held)
+            yield block(rows.slice(0, _BLOCK_ROWS))
+            held = rows.slice(_BLOCK_ROWS).to_batches()
+    if any(map(len, held)):
+        yield block(pa.Table.from_batches(held))
+
+
+@contextmanager
+def _cached_blocks(blocks: DataFrame) -> Iterator[DataFrame]:
+    """Build the blocks, and let the actions inside the `with` read them a few at a time."""
+    with ExitStack() as stack:
+        with session_defaults(blocks.sparkSession, _BUILDING_BLOCKS):
+            stack.enter_context(cached(blocks)).count()
+        with session_defaults(blocks.sparkSession, _READING_BLOCKS):
+            yield blocks
+
+
+def _split_siblings(
+    counted: DataFrame, parents: DataFrame | None, level: _Level, sizes: np.ndarray, weights: np.ndarray, leaf_rows: int
+) -> DataFrame:
+    """What `_split_level` gives, and each node's `counts` in all columns, from those of the smaller siblings.
+
+    `parents` is the result for the depth above, or None for the roots.
+    """
+    cells, bins = int(sizes.sum()), np.arange(level.bins)
+    # By column and bin: whether the column has that bin, and where it lies among the bins of all columns.
+    exists = bins < sizes[:, None]
+    places = ((sizes.cumsum() - sizes)[:, None] + bins) * exists
+
+    def choose(group: pa.Table) -> pa.Table:
+        tree, width = group["tree"][0].as_py(), level.candidates.shape[2]
+        counts = np.zeros((width, 2, cells), np.int64)
+        left, right = counts[: width // 2], counts[width // 2 :]
+        # The tasks' counts are added up on the right, and each parent then says on which side they belong.
+        for part, node in zip(group["counts"], group["node"]):
+            if not node.is_valid:
+                right += np.frombuffer(part.as_buffer(), np.int32).reshape(right.shape)
+        for parent in group.filter(group["node"].is_valid()).to_pylist():
+            node = parent["node"]
+            smaller = right[node].copy()
+            larger = np.frombuffer(parent["counts"], np.int64).reshape(smaller.shape) - smaller
+            left_is_smaller = sum(parent["below"]) < sum(parent["above"])
+            left[node], right[node] = (smaller, larger) if left_is_smaller else (larger, smaller)
+
+        candidates = level.candidates[tree]
+        offered = counts[np.arange(width)[:, None], :, places[candidates]] * exists[candidates][..., None]
+        best = _best_splits(offered.swapaxes(2, 3), candidates, weights, leaf_rows)
+        kept = pa.array([counts[node].tobytes() for node in best["node"]], pa.binary())
+        return pa.table({"tree": np.full(len(kept), tree), **best, "counts": kept})
+
+    known = counted.withColumn("node", F.lit(None).cast("bigint"))
+    if parents is not None:
+        known = known.unionByName(parents.where(F.col("last_bin") != _NO_SPLIT[1]), allowMissingColumns=True)
+    return _by_tree(known).applyInArrow(choose, f"{_SPLITS}, counts binary")
 
 
 def _split_level(blocks: DataFrame, level: _Level, weights: np.ndarray, leaf_rows: int) -> DataFrame:
@@ -174,10 +275,12 @@ def _split_level(blocks: DataFrame, level: _Level, weights: np.ndarray, leaf_row
         best = _best_splits(counts, level.candidates[tree := group["tree"][0].as_py()], weights, leaf_rows)
         return pa.table({"tree": np.full(len(best["node"]), tree), **best})
 
-    counted = blocks.mapInArrow(partial(_count_rows, level), _COUNTS)
+    return _by_tree(blocks.mapInArrow(partial(_count_rows, level), _COUNTS)).applyInArrow(choose, _SPLITS)
+
+
+def _by_tree(counted: DataFrame) -> GroupedData:
     # The counts compress so well that adaptive execution would leave all trees to one task.
-    dealt = counted.repartition(blocks.sparkSession.sparkContext.defaultParallelism, "tree")
-    return dealt.groupBy("tree").applyInArrow(choose, _SPLITS)
+    return counted.repartition(counted.sparkSession.sparkContext.defaultParallelism, "tree").groupBy("tree")
 
 
 def _times_drawn() -> np.ndarray:
@@ -186,6 +289,94 @@ def _times_drawn() -> np.ndarray:
     return np.searchsorted(at_most, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
+def _bundles(sizes: np.ndarray, groups: int) -> list[list[int]]:
+    """Deal out columns of `sizes` bins, the largest first, into bundles whose counters last for `groups` of rows."""
+    bundles, most = [], _BUNDLE_COUNTERS // groups
+    for column in np.argsort(-sizes, kind="stable").tolist():
+        fitting = next((bundle for bundle in bundles if sizes[bundle].prod() * sizes[column] <= most), None)
+        if fitting is None:
+            bundles.append([column])
+        else:
+            fitting.append(column)
+    return bundles
+
+
+def _count_roots(level: _Level, sizes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each tree, one task's counts by class and bin. Each column has `sizes` bins, and they follow each other.
+
+    The roots differ only in their draws, so one product of matrices counts for all. Its sums are small, and so exact.
+    """
+    columns, places = np.arange(len(sizes)).repeat(sizes), np.concatenate(list(map(np.arange, sizes))).astype(np.uint8)
+    counts, draws = np.zeros((len(level.multipliers), 2, len(places)), np.int32), _times_drawn().astype(np.float32)
+    for tickets, labels, bins in _stretches(batches, _STRETCH_ROWS):
+        edges = {*range(0, len(labels), _PRODUCT_ROWS), np.count_nonzero(labels == 0), len(labels)}
+        for start, stop in pairwise(sorted(edges)):
+            numbers = level.multipliers[:, None] * tickets[start:stop]
+            numbers >>= np.uint64(48)
+            in_bin = (bins[columns, start:stop] == places[:, None]).astype(np.float32)
+            counts[:, labels[stop - 1]] += (draws.take(numbers.view(np.int64)) @ in_bin.T).astype(np.int32)
+    yield from _as_counts(counts)
+
+
+def _count_smaller_siblings(
+    left_is_smaller: np.ndarray, level: _Level, sizes: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each tree, one task's counts in the smaller child of each parent: by parent, class and bin.
+
+    `left_is_smaller` is by tree and parent. The bins are laid out as in `_count_roots`.
+    """
+    trees, parents = left_is_smaller.shape
+    bundles, draws = _bundles(sizes, 2 * parents), _times_drawn().astype(np.int32)
+    least_drawn = np.uint64(np.count_nonzero(draws == 0)) << np.uint64(48)
+    most_combinations = max(sizes[bundle].prod() for bundle in bundles)
+    counters = np.zeros((trees, len(bundles), 2 * parents, most_combinations), np.int32)
+
+    # The parents' splits are mirrored where needed, so that the smaller children are the second half of the nodes.
+    mirrored = np.pad(left_is_smaller, ((0, 0), (level.splits.shape[1] - parents, 0)))
+    distinct, tests = np.unique(np.dstack([level.splits, mirrored]).reshape(-1, 3), axis=0, return_inverse=True)
+    tests = tests.reshape(mirrored.shape)
+    for tickets, labels, bins in _stretches(batches, 2 * _STRETCH_ROWS):
+        sides = (bins[column] <= last if mirror else bins[column] > last for column, last, mirror in distinct.tolist())
+        above = np.array(list(map(np.packbits, sides)))
+        combinations = np.array([_combined(bins[bundle], sizes[bundle]) for bundle in bundles])
+        numbers = np.empty_like(tickets)
+        for tree, multiplier in enumerate(level.multipliers):
+            nodes = nodes_reached(above, tests[tree], len(tickets))
+            np.multiply(tickets, multiplier, out=numbers)
+            rows = np.flatnonzero((numbers >= least_drawn) & (nodes >= parents))
+            times = draws.take((numbers.take(rows) >> np.uint64(48)).view(np.int64))
+            members = ((nodes - np.uint8(parents)) * np.uint8(2) + labels).take(rows)
+            _add_combinations(counters[tree], members, combinations.take(rows, axis=1, mode="wrap"), times)
+    yield from _as_counts(_by_column(own, bundles, sizes) for own in counters)
+
+
+def _combined(bins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The number of each row's combination of bins in the columns of one bundle."""
+    numbers = np.zeros(bins.shape[1], np.uint16)
+    for own, size in zip(bins, sizes.tolist()):
+        numbers *= size
+        numbers += own
+    return numbers
+
+
+def _add_combinations(counters: np.ndarray, groups: np.ndarray, combinations: np.ndarray, times: np.ndarray) -> None:
+    """Add rows to one tree's counters, from each row's group, its combination in each bundle, and its draws."""
+    starts = groups.astype(np.uint16) * np.uint16(counters.shape[2])
+    for own, places in zip(counters.reshape(len(counters), -1), combinations + starts):
+        np.add.at(own, places.astype(np.intp), times)
+
+
+def _by_column(counters: np.ndarray, bundles: list[list[int]], sizes: np.ndarray) -> np.ndarray:
+    """From counts by bundle, group and combination to counts by group and bin, column after column."""
+    columns = {}
+    for bundle, own in zip(bundles, counters):
+        rest = own[:, : sizes[bundle].prod()]
+        for column in bundle:
+            rest = rest.reshape(len(own), sizes[column], -1)
+            columns[column], rest = rest.sum(axis=2, dtype=np.int32), rest.sum(axis=1, dtype=np.int32)
+    return np.concatenate([columns[column] for column in range(len(sizes))], axis=1)
+
+
 def _count_rows(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each tree, the counts of the rows that it draws from one task's blocks."""
     counts, draws = np.zeros(level.shape, np.int32), _times_drawn()
@@ -203,6 +394,10 @@ def _count_rows(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             nodes = nodes_reached(above, tests[tree], len(tickets))
             rows, edges = _drawn_by_group(nodes, labels, times, level.candidates.shape[2])
             _add_counts(counts[tree], level.candidates[tree], rows, edges, times.take(rows), cells, bits, flags)
+    yield from _as_counts(counts)
+
+
+def _as_counts(counts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for tree, total in enumerate(counts):
         yield pa.RecordBatch.from_pydict({"tree": [tree], "counts": [total.tobytes()]})
 

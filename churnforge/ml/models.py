@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import StorageLevel
@@ -24,13 +24,14 @@ from churnforge.domain import CHURN, CUSTOMER_ID
 from churnforge.functions.values import flag
 from churnforge.ml.baselines import ClassBalance
 from churnforge.ml.features import FEATURES, with_derived_features
-from churnforge.ml.forest import grow_forest
-from churnforge.ml.preprocessing import Preprocessor
+from churnforge.ml.forest import count_values, grow_forest
+from churnforge.ml.preprocessing import Preprocessor, number_features
 from churnforge.ml.split import SEED
 from churnforge.ml.trees import MAX_DEPTH, CellLayout, PackedForest, forest_probability, store_forest
+from churnforge.operators.quantiles import Histogram
 from churnforge.runtime import limits
 from churnforge.runtime.parallel import concurrently
-from churnforge.runtime.scratch import cached
+from churnforge.runtime.scratch import cached, checkpoint
 from churnforge.sources.runs import Run
 
 LOGISTIC, TREE, FOREST = "logistic_regression", "decision_tree", "random_forest"
@@ -113,6 +114,17 @@ def fit_preprocessor(train: DataFrame) -> Preprocessor:
     return Preprocessor.fit(with_derived_features(train), FEATURES)
 
 
+def _fit_with_values(train: DataFrame) -> tuple[Preprocessor, DataFrame]:
+    """The preprocessing, and the `count_values` of the numbers in its matrix, from one pass over those numbers."""
+    customers = with_derived_features(train)
+    numbers, place = number_features(customers, FEATURES), F.col("place")
+    values = checkpoint(count_values(customers, numbers))
+    named = values.select(F.lit(numbers)[place], "value", F.expr("stayers + churners"))
+    preprocessor = Preprocessor.fit(customers, FEATURES, Histogram.of_frequencies(named, numbers))
+    scaled = F.array(*(replace(scaler, feature="value").scaled() for scaler in preprocessor.scalers))
+    return preprocessor, values.withColumn("value", scaled[place])
+
+
 def require_known_model(name: str) -> None:
     if name not in MODEL_NAMES:
         raise ValueError(f"the model must be one of {', '.join(MODEL_NAMES)}, not {name!r}")
@@ -127,14 +139,16 @@ def train_models(
     if balance.rows == 0:
         raise ValueError("there are no labelled customers to train on")
 
-    spark, preprocessor = train.sparkSession, fit_preprocessor(train)
+    spark = train.sparkSession
+    has_large_forest = FOREST in names and balance.rows > limits.small_forest_rows(spark)
+    preprocessor, values = _fit_with_values(train) if has_large_forest else (fit_preprocessor(train), None)
     estimators = {name: _estimator(name, balance.rows, seed) for name in names}
     models = {}
     # A sparse matrix is too wide to be kept as a byte per column.
-    if FOREST in names and balance.rows > limits.small_forest_rows(spark) and not preprocessor.vocabulary:
+    if has_large_forest and not preprocessor.vocabulary:
         settings = estimators.pop(FOREST)
         matrix = with_derived_features(train).select(CUSTOMER_ID, CHURN, *preprocessor.cells())
-        path = store_forest(spark, grow_forest(matrix, balance, settings), preprocessor.width, settings)
+        path = store_forest(spark, grow_forest(matrix, balance, settings, values), preprocessor.width, settings)
         models[FOREST] = ChurnModel.of_stored(spark, path, FOREST, preprocessor, seed)
     if estimators:
         classifiers = _fit_estimators(train, balance, preprocessor, estimators)

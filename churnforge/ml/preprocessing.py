@@ -97,11 +97,14 @@ class Preprocessor:
     vocabulary: Lookup | None = None
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str]) -> "Preprocessor":
-        """Learn exact medians, means and deviations of the numbers, and the modes and values of the text."""
-        texts = [name for name in features if name in columns_of_type(train, StringType)]
-        numbers = [name for name in features if name not in texts]
-        fits = [partial(_fit_scalers, train, numbers), partial(_fit_encoders, train, texts, len(numbers))]
+    def fit(cls, train: DataFrame, features: Sequence[str], histogram: Histogram | None = None) -> "Preprocessor":
+        """Learn exact medians, means and deviations of the numbers, and the modes and values of the text.
+
+        `histogram` spares a pass over the rows, if that of the `number_features` is at hand.
+        """
+        numbers = number_features(train, features)
+        texts = [name for name in features if name not in numbers]
+        fits = [partial(_fit_scalers, train, numbers, histogram), partial(_fit_encoders, train, texts, len(numbers))]
         scalers, (encoders, vocabulary) = concurrently(train.sparkSession, fits)
         return cls(scalers, encoders, vocabulary)
 
@@ -226,17 +229,25 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(as_json, ArrayType(VectorUDT()))[0]
 
 
-def _fit_scalers(train: DataFrame, names: Sequence[str]) -> list[Scaler]:
+def number_features(train: DataFrame, features: Sequence[str]) -> list[str]:
+    """The features that are scaled, which are all but the text."""
+    return [name for name in features if name not in columns_of_type(train, StringType)]
+
+
+def _fit_scalers(train: DataFrame, names: Sequence[str], histogram: Histogram | None) -> list[Scaler]:
     if not names:
         return []
-    summaries = {row.column_name: row for row in Histogram.of_columns(train, names).summary(MEDIAN).collect()}
+    histogram = histogram or Histogram.of_columns(train, names)
+    summaries = {row.column_name: row for row in histogram.summary(MEDIAN).collect()}
     return [Scaler.from_summary(summaries[name]) for name in names]
 
 
 def _fit_encoders(train: DataFrame, names: Sequence[str], first_position: int) -> tuple[list[OneHot], Lookup | None]:
     if not names:
         return [], None
-    counted = frequencies(train, names).where("value IS NOT NULL")
+    # Counting combinations first takes one lookup per row instead of one per cell.
+    combinations = train.groupBy(*map(column, names)).agg(F.count("*").alias("_rows"))
+    counted = frequencies(combinations, names, "_rows").where("value IS NOT NULL")
     most_listed = limits.listed_categories(train.sparkSession)
     if len(found := counted.take(most_listed + 1)) <= most_listed:
         counts = {name: dict(sorted(row[1:] for row in found if row.column_name == name)) for name in names}
