customer_history_job: stop reshuffling every customer

Symptom: Tracing histories shuffled about ten times the size of its input.
Evidence: On 0.04 GB it wrote 366 MB of shuffle and read 384; two neighbor self-joins wrote 149 MB and the first-period lookup 108 MB, mostly for customers with a single version.
Fix: Send rows only through the shuffles they need: a customer's only version goes straight to the result, with_neighbor uses one window over short blocks instead of a self-join, and only later periods look up the first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 553 s, shuffle 3.83 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.46 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 2251 -> 1278 s, shuffle 23.06 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.70 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 638 -> 546 s, shuffle 3.83 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.46 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 436 -> 84 MB.

@@ -20,6 +20,10 @@ Order = Sequence[str | Column]
 SORT_ORDER = "sort_order"
 _RANGE = "_range"
 _PLACE = "_place"
+_BLOCK = "_block"
+
+# Spark holds a window's group in a plain list up to 4,096 rows, and takes a sorter's memory for a larger one.
+_BLOCK_ROWS = 2048
 
 
 def descending(name: str) -> Column:
@@ -83,10 +87,17 @@ def running_totals(df: DataFrame, order: Order, sums: Mapping[str, str], within:
 def with_neighbor(numbered: DataFrame, number: str, step: int, columns: Sequence[str], name: str) -> DataFrame:
     """Add the struct `name` with some columns of the row whose `number` is `step` greater; null if there is none.
 
-    This is `lead`, or `lag` for a negative step, as a join, so that no group has to pass through one task.
+    This is `lead`, or `lag` for a negative step, over distinct numbers such as those of `number_rows`. The rows are
+    shuffled once, in short blocks of consecutive numbers, so that no group has to pass through one task. A row at
+    the edge of its block also visits the block that needs it as a neighbor.
     """
-    neighbors = numbered.select((F.col(number) - step).alias(number), F.struct(*columns).alias(name))
-    return numbered.join(neighbors, number, "left")
+    size, own = min(_BLOCK_ROWS, limits.task_rows(numbered.sparkSession)), F.col(number)
+    home, visited = F.floor(own / size), F.floor((own - step) / size)
+    blocks = numbered.withColumn(_BLOCK, F.explode(F.array_distinct(F.array(home, visited))))
+    at_step = Window.partitionBy(_BLOCK).orderBy(number).rangeBetween(step, step)
+    fields = [F.first(field).over(at_step).alias(field) for field in columns]
+    neighbor = F.when(F.first(number).over(at_step).isNotNull(), F.struct(*fields))
+    return blocks.withColumn(name, neighbor).where(home.eqNullSafe(F.col(_BLOCK))).drop(_BLOCK)
 
 
 def number_few_rows(df: DataFrame, order: Order, within: Sequence[str] = (), name: str = SORT_ORDER) -> DataFrame:

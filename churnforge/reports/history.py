@@ -9,7 +9,9 @@ from churnforge.functions.instants import utc_day
 from churnforge.functions.values import flag, holds, total
 from churnforge.operators.ordering import latest_per_key, number_rows, with_neighbor
 from churnforge.operators.rules import breaks_any
+from churnforge.operators.selection import where_present
 from churnforge.reports.updates import UNACCEPTABLE, VERSION
+from churnforge.runtime import limits
 from churnforge.runtime.scratch import checkpoint
 
 _STATE = ("stage", "complain", CHURN)
@@ -27,29 +29,64 @@ def customer_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     A customer's versions are their snapshot row, then their acceptable updates by time; of updates at the same
     time only the last counts. `valid_from` is null for the snapshot's period and `valid_to` for the current one.
     `newly_churned` marks a period of churn that follows one without.
+    """
+    stored, updated = _versions(snapshot, updates)
+    moments = latest_per_key(updated, [CUSTOMER_ID, "exported_at"], ["update_id"]).drop("update_id")
+    marked = checkpoint(_mark_only_versions(where_present(stored, [CUSTOMER_ID]), updated))
+    traced = _periods(marked.where("NOT only").drop("only").unionByName(moments, allowMissingColumns=True))
+    # A customer's only version is their only period, so it goes straight through.
+    untouched = marked.where("only").selectExpr(
+        CUSTOMER_ID,
+        "1L AS period_number",
+        *_STATE,
+        "timestamp(NULL) AS valid_from",
+        "timestamp(NULL) AS valid_to",
+        "1L AS versions",
+        "false AS newly_churned",
+    )
+    return traced.unionByName(untouched)
+
+
+def _mark_only_versions(stored: DataFrame, updated: DataFrame) -> DataFrame:
+    """Tell of each snapshot row whether it is the `only` version of its customer.
+
+    A customer's updates are reduced to one row first, so that a shared account is no larger a group than any other.
+    The partition count is fixed, or adaptive execution would merge these narrow rows into a few large sorts.
+    """
+    updated_ids = updated.select(CUSTOMER_ID).distinct().withColumn("is_update", F.lit(True))
+    rows = stored.unionByName(updated_ids, allowMissingColumns=True)
+    by_customer = rows.repartition(limits.shuffle_partitions(rows.sparkSession), CUSTOMER_ID)
+    only = F.count("*").over(Window.partitionBy(CUSTOMER_ID)) == 1
+    return by_customer.withColumn("only", only).where("is_update IS NULL").drop("is_update")
+
+
+def _periods(versions: DataFrame) -> DataFrame:
+    """The periods of `customer_history` that these versions fall into.
 
     A shared account can have a large part of all versions. So the versions are numbered in ranges, and find
     their neighbors by that number rather than in a window per customer.
     """
-    stored, updated = _versions(snapshot, updates)
-    moments = latest_per_key(updated, [CUSTOMER_ID, "exported_at"], ["update_id"]).drop("update_id")
-    versions = stored.unionByName(moments, allowMissingColumns=True)
     numbered = number_rows(versions, [CUSTOMER_ID, F.col("exported_at").asc_nulls_first()], name="version")
     paired = with_neighbor(numbered, "version", -1, [CUSTOMER_ID, *_STATE], "before")
-    changes = checkpoint(paired.where(~F.struct(CUSTOMER_ID, *_STATE).eqNullSafe(F.col("before"))))
+    follows = holds(F.expr("before.customer_id = customer_id"))
+    marks = {"follows": follows, "newly_churned": follows & holds(F.expr("before.churn = 0 AND churn = 1"))}
+    changed = paired.where(~F.struct(CUSTOMER_ID, *_STATE).eqNullSafe(F.col("before")))
+    changes = checkpoint(changed.withColumns(marks).drop("before"))
 
     periods = number_rows(changes, ["version"], name="period")
-    firsts = checkpoint(periods.groupBy(CUSTOMER_ID).agg(F.min("period").alias("first_period")))
-    bounded = with_neighbor(periods, "period", 1, [CUSTOMER_ID, "exported_at", "version"], "after")
+    # Only a period that follows another has to look up its customer's first.
+    firsts = periods.where("NOT follows").withColumn("first_period", F.col("period"))
+    later = periods.where("follows").join(firsts.select(CUSTOMER_ID, "first_period"), CUSTOMER_ID)
+    bounded = with_neighbor(firsts.unionByName(later), "period", 1, ["follows", "exported_at", "version"], "after")
     after_all = numbered.agg(F.count("*") + 1).scalar()
-    return bounded.join(firsts, CUSTOMER_ID).select(
+    return bounded.select(
         CUSTOMER_ID,
         F.expr("period - first_period + 1 AS period_number"),
         *_STATE,
         F.col("exported_at").alias("valid_from"),
-        F.expr("if(after.customer_id = customer_id, after.exported_at, NULL) AS valid_to"),
+        F.expr("if(after.follows, after.exported_at, NULL) AS valid_to"),
         (F.coalesce("after.version", after_all) - F.col("version")).alias("versions"),
-        holds(F.expr("before.customer_id = customer_id AND before.churn = 0 AND churn = 1")).alias("newly_churned"),
+        "newly_churned",
     )
 
 
