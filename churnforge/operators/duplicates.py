stream_clean_updates: drop resent rows with one shuffle

Symptom: Every update was shuffled twice at full width, and its id was kept in two state stores.
Evidence: On 0.04 GB the two deduplications wrote 49 and 47 MB of shuffle; the salted first one took 10 CPU seconds to drop 10,347 of 601,113 rows.
Fix: drop_resent thins copies to one per Arrow batch in the tasks that read them, in place of the salted pass, so a mass of copies still does not land in one task. Clean, quality and intent streams begun with the old state must start at a new output.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 406 -> 298 s, shuffle 0.99 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.31 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1144 -> 877 s, shuffle 5.90 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.81 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 381 -> 319 s, shuffle 0.99 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.31 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,6 +3,10 @@
 A row or key with a mass of copies is counted before the shuffle, so it burdens no single task.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +15,6 @@ from churnforge.operators.joins import join_lookup
 
 COPIES = "_copies"
 
-_STREAM_SALTS = 256
-
 # A group's rows disagree in a column if it has two values, or a value and a null.
 _DISAGREES = "min({0}) <> max({0}) OR count({0}) NOT IN (0, count(*))"
 
@@ -25,11 +27,15 @@ def count_copies(df: DataFrame) -> DataFrame:
 def drop_resent(stream: DataFrame, key: str) -> DataFrame:
     """Let each key of a stream through once, however much later it is sent again.
 
-    A stream's deduplication shuffles every row by its key before it drops any. A first, salted pass
-    therefore thins a mass of copies down to one per salt.
+    A stream's deduplication shuffles every row by its key before it drops any. The tasks that read the rows
+    therefore first thin a mass of copies down to one per Arrow batch, which takes neither a shuffle nor state.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(first_of_each_key, stream.schema).dropDuplicates([key])
 
 
 def surplus_keys(key: str) -> Column:
