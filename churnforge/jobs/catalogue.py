@@ -1,6 +1,6 @@
 """Jobs on the product catalogue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -8,6 +8,7 @@ from churnforge.operators.ordering import SORT_ORDER
 from churnforge.operators.selection import columns_of_type
 from churnforge.reports import catalogue
 from churnforge.runtime.parallel import spread
+from churnforge.runtime.session import in_own_session
 from churnforge.schema import PRODUCTS
 from churnforge.sources.runs import publish
 
@@ -37,7 +38,10 @@ def export_catalogue(listings: DataFrame, output: str) -> DataFrame:
     A spreadsheet knows no empty text, so that is exported as a missing value.
     """
     no_empty_text = {name: F.nullif(F.col(name), F.lit("")) for name in columns_of_type(listings, StringType)}
+    # The rows are counted on their way to the files. Ahead of a shuffle, a task that runs again would count twice.
+    given = Observation()
+    sheet = in_own_session(spread(listings).withColumns(no_empty_text)).observe(given, F.count("*").alias("rows"))
     with publish(listings.sparkSession, output) as run:
-        exported = run.write_csv("catalogue", spread(listings).withColumns(no_empty_text), PRODUCTS.header_of)
-        run.verify_csv("catalogue", PRODUCTS.headers, listings.count())
+        exported = run.write_csv("catalogue", sheet, PRODUCTS.header_of)
+        run.verify_csv("catalogue", PRODUCTS.headers, given.get["rows"])
     return exported

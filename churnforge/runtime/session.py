@@ -1,9 +1,10 @@
 """The Spark session that the command line and the tests run in."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +30,23 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def in_own_session(df: DataFrame) -> DataFrame:
+    """The same frame in a new session with the same settings, for work that takes an `Observation`.
+
+    Spark 4.1 cannot serialize a session that has had one, and MLlib's classifiers could then no longer score in it.
+    """
+    spark, view = df.sparkSession, f"churnforge_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    df.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block, as far as the session has made no choice."""
